@@ -3,6 +3,8 @@
 Results always come from the model as read back, so what was saved is what was tested.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -14,15 +16,21 @@ from barloom.operators.daily import SYMBOL_DAY, daily_returns, daily_summary
 from barloom.sources.folders import write_folder
 from barloom.workspace import materialize, run_together
 
+log = logging.getLogger(__name__)
+
 
 def run_volatility_forecast(rows: DataFrame, cutoff: DateLike, folder: str) -> DataFrame:
     """Train on the days before ``cutoff``, and forecast the volatility of every day from then on."""
     cutoff = as_date(cutoff)
     summary = materialize(daily_summary(rows).select(*SYMBOL_DAY, "volatility", "daily_return", "bar_count"))
     days = materialize(forecasts.examples(summary, "volatility"))
-    forecasts.train_volatility_model(days, cutoff).save(f"{folder}/model")
-    model = LinearRegressionModel.load(f"{folder}/model")
-    result = forecasts.forecast_volatility(model, DateRange(start=cutoff).select(days))
+    later_days = DateRange(start=cutoff).select(days)
+    try:
+        forecasts.train_volatility_model(days, cutoff).save(f"{folder}/model")
+    except forecasts.NoTrainingData as reason:
+        log.warning("no volatility model is saved: %s", reason)
+        return forecasts.untrained_forecast(later_days)
+    result = forecasts.forecast_volatility(LinearRegressionModel.load(f"{folder}/model"), later_days)
     report_figures(forecasts.forecast_errors(result, summary, cutoff), f"{folder}/quality", "volatility forecast")
     return result
 
@@ -31,9 +39,13 @@ def run_move_classifier(rows: DataFrame, cutoff: DateLike, folder: str) -> DataF
     """Train on the days before ``cutoff``, and give every day from then on its chance of a large move."""
     cutoff = as_date(cutoff)
     days = materialize(forecasts.examples(daily_summary(rows), "daily_return"))
-    forecasts.train_move_model(days, cutoff).save(f"{folder}/model")
-    model = LogisticRegressionModel.load(f"{folder}/model")
-    result = forecasts.score_moves(model, DateRange(start=cutoff).select(days))
+    later_days = DateRange(start=cutoff).select(days)
+    try:
+        forecasts.train_move_model(days, cutoff).save(f"{folder}/model")
+    except forecasts.NoTrainingData as reason:
+        log.warning("no large move model is saved: %s", reason)
+        return forecasts.untrained_scores(later_days)
+    result = forecasts.score_moves(LogisticRegressionModel.load(f"{folder}/model"), later_days)
     report_figures(forecasts.move_scores_quality(result), f"{folder}/quality", "large move classifier")
     return result
 

@@ -74,6 +74,12 @@ def forecast_volatility(model: LinearRegressionModel, days: DataFrame) -> DataFr
     )
 
 
+def untrained_forecast(days: DataFrame) -> DataFrame:
+    """:func:`forecast_volatility` when there was nothing to learn from: each day is expected to repeat the last."""
+    previous = F.col("previous")
+    return days.select(*SYMBOL_DAY, "volatility", previous.alias("previous_volatility"), F.abs(previous).alias("forecast"))
+
+
 def forecast_errors(forecasts: DataFrame, summary: DataFrame, cutoff: dt.date) -> DataFrame:
     """One row of mean absolute errors: the model's, the previous day's, and that of the median before the cutoff."""
     training_median = summary.where(F.col("date") < cutoff).select(F.median("volatility")).scalar()
@@ -97,6 +103,11 @@ def score_moves(model: LogisticRegressionModel, days: DataFrame) -> DataFrame:
     return model.transform(days).select(*SYMBOL_DAY, _is_large_move().alias("large_move"), chance.alias("probability"))
 
 
+def untrained_scores(days: DataFrame) -> DataFrame:
+    """:func:`score_moves` when there was nothing to learn from: every day has even odds."""
+    return days.select(*SYMBOL_DAY, _is_large_move().alias("large_move"), F.lit(0.5).alias("probability"))
+
+
 def move_scores_quality(scores: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, and the predicted and the actual share of large moves."""
     labelled = scores.withColumn("label", F.col("large_move").cast("double"))

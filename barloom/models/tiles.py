@@ -57,6 +57,8 @@ def score_tiles(
 
     def score(tile: pa.Table) -> pa.Table:
         is_seeker = tile["is_seeker"].to_numpy()
+        if is_seeker.all() or not is_seeker.any():
+            return arrow_columns.empty_table()
         return pa.Table.from_pydict(scorer(tile.filter(is_seeker), tile.filter(~is_seeker)), arrow_columns)
 
     return placed.groupBy("cell", "seeker_block", "candidate_block").applyInArrow(score, columns)

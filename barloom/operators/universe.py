@@ -1,5 +1,7 @@
 """Index lists: who is on them, and under which company, sector and industry."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from barloom.functions.text import is_blank, typed_symbols
 from barloom.market import UNCLASSIFIED
 from barloom.operators.rows import last_listed
 
+# Symbols as a person typed them: a comma list, or its items.
+TypedSymbols = str | Sequence[str] | None
+
 
 def index_list(constituents: DataFrame, name: str) -> DataFrame:
     """The rows of one list that name a symbol. A symbol can have several."""
@@ -44,9 +49,9 @@ def with_tile_sector(rows: DataFrame, members: DataFrame) -> DataFrame:
     return classified(rows, members, "industry", default=UNCLASSIFIED).withColumnRenamed("industry", "sector")
 
 
-def watchlist(typed: str | None, default_members: DataFrame) -> DataFrame:
+def watchlist(typed: TypedSymbols, default_members: DataFrame) -> DataFrame:
     """The symbols in a typed comma list. Blank text means those of the default list, a lone comma none."""
-    text = F.lit(typed).cast("string")
+    text = F.lit(typed if isinstance(typed, str) else ",".join(typed or []))
     chosen = default_members.sparkSession.range(1, numPartitions=1).where(~is_blank(text))
     chosen = chosen.select(F.explode(typed_symbols(text)).alias("symbol"))
     return chosen.unionByName(default_members.where(is_blank(text)).select("symbol"))

@@ -7,7 +7,7 @@ from barloom.jobs import publishing
 from barloom.market import BROAD_LIST, NARROW_LIST
 from barloom.operators import daily, dashboard_requests, heatmaps, sketches
 from barloom.operators.bars import Symbols, of_symbols
-from barloom.operators.universe import classified, index_list, watchlist, with_tile_sector
+from barloom.operators.universe import TypedSymbols, classified, index_list, watchlist, with_tile_sector
 from barloom.plans.inputs import DASHBOARD_END, DASHBOARD_START, broad_list, equity_rows, list_files, narrow_list
 from barloom.sources.dataset import read_table
 from barloom.sources.index_lists import read_index_lists
@@ -59,7 +59,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_heatmap(
     spark: SparkSession,
     data_dir: str,
-    symbols: str | None = "",
+    symbols: TypedSymbols = "",
     start_date: DateLike | None = DASHBOARD_START,
     end_date: DateLike | None = DASHBOARD_END,
 ) -> DataFrame:
@@ -72,7 +72,7 @@ def returns_heatmap(
 def volatility_heatmap(
     spark: SparkSession,
     data_dir: str,
-    symbols: str | None = "",
+    symbols: TypedSymbols = "",
     start_date: DateLike | None = DASHBOARD_START,
     end_date: DateLike | None = DASHBOARD_END,
     *,
@@ -90,7 +90,7 @@ def volatility_heatmap(
 def volatility_matrix(
     spark: SparkSession,
     data_dir: str,
-    symbols: str | None = "",
+    symbols: TypedSymbols = "",
     start_date: DateLike | None = DASHBOARD_START,
     end_date: DateLike | None = DASHBOARD_END,
 ) -> DataFrame:

@@ -9,8 +9,12 @@ from importlib.resources import files
 _COMMON = "common.sql"
 
 
+def with_common(statement: str) -> str:
+    """Put the shared definitions of ``common.sql`` in front of a statement."""
+    return f"{(files(__name__) / _COMMON).read_text('utf-8')}SELECT * FROM (\n{statement})"
+
+
 def statements() -> dict[str, str]:
-    """Every statement by query name, with the shared definitions of ``common.sql`` in front."""
-    texts = {path.name: path.read_text("utf-8") for path in files(__name__).iterdir() if path.name.endswith(".sql")}
-    common = texts.pop(_COMMON)
-    return {name.removesuffix(".sql"): f"{common}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+    """Every statement, ready to run, by query name."""
+    found = {path.name: path for path in files(__name__).iterdir() if path.name.endswith(".sql") and path.name != _COMMON}
+    return {name.removesuffix(".sql"): with_common(found[name].read_text("utf-8")) for name in sorted(found)}

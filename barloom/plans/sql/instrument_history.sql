@@ -4,7 +4,7 @@ WITH dumps AS (
 ), listings AS (
     SELECT * FROM instrument_archive JOIN dumps USING (dump_date)
     WHERE exchange IS NOT NULL AND tradingsymbol IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY dump_date, exchange, tradingsymbol ORDER BY pos) = 1
+        AND pos IN (SELECT min(pos) FROM instrument_archive GROUP BY dump_date, exchange, tradingsymbol)
 ), starts AS (
     SELECT *, NOT EXISTS (
         SELECT 1 FROM listings p

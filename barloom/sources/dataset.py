@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.schemas import TABLES
 from barloom.sources.folders import is_folder
 
+# By default a file stream skips files that are a week older than the newest, such as a late one that was copied in.
+_ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table lies in the data folder."""
@@ -24,5 +27,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     if not is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    rows = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
-    return rows.select(TABLES[name].names)
+    reader = spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.parquet(path).select(TABLES[name].names)

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from barloom.plans import sql
 from barloom.schemas import TABLES
 
 
@@ -19,6 +21,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def query_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    """Run a statement that may use the shared definitions, such as ``equity_bars``."""
+    return run_sql(sql.with_common(statement), data_dir).to_pandas()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
