@@ -14,7 +14,10 @@ def median_of_sorted(values: ColumnOrName) -> Column:
 
 
 def missing_runs(present: ColumnOrName, length: Column | int) -> Column:
-    """The maximal runs of ``0 .. length - 1`` that are absent from ``present``, as ``(first, last)`` structs."""
+    """The maximal runs of ``0 .. length - 1`` that are absent from ``present``, as ``(first, last)`` structs.
+
+    ``present`` may also hold -1 and ``length``, which have no effect.
+    """
     present = F.sort_array(present)
     gaps = F.zip_with(
         F.array_prepend(present, -1),

@@ -39,6 +39,11 @@ def exact_mean(rounded: ColumnOrName) -> Column:
     return F.try_divide(F.sum(hundredths(rounded)), 100 * F.count(rounded))
 
 
+def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
+    """Limit a non-null value to a range."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for null, NaN and the infinities."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

@@ -7,6 +7,7 @@ from barloom.dates import DateLike, as_date, on_days
 from barloom.functions.times import date_of
 from barloom.operators.bars import dated
 from barloom.operators.daily import SYMBOL_DAY, daily_summary
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.rows import distinct_dates
 from barloom.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from barloom.sources.keyed_table import KeyedTable, Layout
@@ -43,7 +44,7 @@ def refresh_daily_table(table: KeyedTable, marked_rows: DataFrame) -> None:
     not from the table's state, so repeating a refresh changes nothing.
     """
     rows = dated(marked_rows)
-    rows = on_days(rows, distinct_dates(rows.where("is_new")))
     action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
-    touched = materialize(rows.groupBy(SYMBOL_DAY).agg(action.alias("action")).dropna())
-    table.upsert(_daily_figures(rows.join(touched, SYMBOL_DAY, "left_semi")).join(touched, SYMBOL_DAY))
+    touched = broadcast_if_small(rows.groupBy(SYMBOL_DAY).agg(action.alias("action")).dropna())
+    their_rows = on_days(rows, distinct_dates(touched)).join(touched, SYMBOL_DAY, "left_semi")
+    table.upsert(materialize(_daily_figures(their_rows).join(touched, SYMBOL_DAY)))

@@ -15,6 +15,7 @@ from barloom.operators.candles import accepted, as_equity_rows, check_values, di
 from barloom.operators.fetching import request_windows
 from barloom.operators.instruments import member_tokens
 from barloom.operators.revisions import with_mismatch
+from barloom.operators.rows import latest_rows
 from barloom.sources.broker import CandleSource
 from barloom.sources.folders import append_new, write_folder
 from barloom.sources.index_lists import read_index_lists
@@ -49,47 +50,44 @@ class EquityLoader:
         the range afterwards. A ``mismatch`` is reported but doesn't fail the load.
         """
         dates = DateRange.closed(start_date, end_date)
-        warehouse = self.warehouse
+        warehouse, spark = self.warehouse, self.warehouse.spark
         table = warehouse.bars("equity_1min")
-        load_id = warehouse.log_load(dates)
+        load_id, members, master = run_together(
+            spark,
+            lambda: warehouse.log_load(dates),
+            lambda: read_index_lists(spark, {BROAD_LIST: self.list_paths}),
+            lambda: refresh_master(spark, self.instrument_dump, warehouse.folder("instruments.csv")),
+        )
         reports = warehouse.folder("reports", str(load_id))
         log.info("load %d: equity bars from %s to %s", load_id, dates.start, dates.end)
 
-        tokens = write_folder(self._tokens(), f"{reports}/tokens")
+        tokens = write_folder(member_tokens(members, master), f"{reports}/tokens")
         unresolved = F.col("instrument_token").isNull()
         report_findings(tokens.where(unresolved), f"{reports}/unresolved", "symbols have no token and are not fetched")
 
         checked = materialize(check_values(self.source.fetch(_minute_windows(tokens.where(~unresolved), dates))))
-        batch, _ = run_together(
-            warehouse.spark,
-            lambda: materialize(distinct_candles(accepted(checked))),
+        batch = as_equity_rows(distinct_candles(accepted(checked)), load_id)
+        bars, _ = run_together(
+            spark,
+            lambda: materialize(latest_rows(batch, table.layout.key, "ingest_seq", F.count("*").alias("candles"))),
             lambda: append_new(rejected(checked), warehouse.folder("quarantine", "equity")),
         )
-        table.upsert(as_equity_rows(batch, load_id))
+        table.upsert(bars)
 
-        counts = write_folder(_count_check(tokens, batch, table.rows(dates)), f"{reports}/counts")
+        counts = write_folder(_count_check(tokens, bars, table.rows(dates)), f"{reports}/counts")
         if mismatches := counts.where("mismatch").count():
             log.warning("%d symbols have other counts stored than fetched, flagged in %s/counts", mismatches, reports)
         return counts
 
-    def _tokens(self) -> DataFrame:
-        spark = self.warehouse.spark
-        members, master = run_together(
-            spark,
-            lambda: read_index_lists(spark, {BROAD_LIST: self.list_paths}),
-            lambda: refresh_master(spark, self.instrument_dump, self.warehouse.folder("instruments.csv")),
-        )
-        return member_tokens(members, master)
-
 
 def _minute_windows(tokens: DataFrame, dates: DateRange) -> DataFrame:
     wish = {"bar_interval": F.lit("minute"), "start_date": F.lit(dates.start), "end_date": F.lit(dates.end)}
     return request_windows(tokens.select("symbol", "instrument_token").withColumns(wish))
 
 
-def _count_check(tokens: DataFrame, batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _count_check(tokens: DataFrame, fetched: DataFrame, stored: DataFrame) -> DataFrame:
     return with_mismatch(
         tokens.select("symbol", "instrument_token")
-        .join(batch.groupBy("symbol").agg(F.count("*").alias("batch_count")), "symbol", "left")
+        .join(fetched.groupBy("symbol").agg(F.sum("candles").alias("batch_count")), "symbol", "left")
         .join(stored_counts(stored), "symbol", "left")
     )

@@ -9,6 +9,7 @@ from barloom.operators.instruments import LISTING, listing_changes, listing_hist
 from barloom.schemas import DATE, INT, LONG, TEXT, schema
 from barloom.sources.instrument_files import read_instrument_dump, write_snapshot
 from barloom.sources.keyed_table import KeyedTable, Layout
+from barloom.workspace import materialize
 
 HISTORY = Layout(
     schema(
@@ -45,4 +46,4 @@ def merge_dump(history: KeyedTable, dump: DataFrame, dump_date: dt.date) -> None
     (last_change,) = history.rows().agg(F.max(F.greatest("valid_from", "valid_to"))).first()
     if last_change is not None and dump_date < last_change:
         raise ValueError(f"the history has a change on {last_change}, after the dump of {dump_date}")
-    history.upsert(listing_changes(history.current(), dump, dump_date))
+    history.upsert(materialize(listing_changes(history.current(), dump, dump_date)))

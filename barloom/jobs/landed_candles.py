@@ -6,7 +6,7 @@ from barloom.operators.candles import accepted, as_rows, check_futures, check_la
 from barloom.sources.folders import append_new
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.warehouse import Warehouse, new_load_id
-from barloom.workspace import run_together
+from barloom.workspace import materialize, run_together
 
 
 def sort_out_candles(candles: DataFrame, instruments: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _load(warehouse: Warehouse, kind: str, checked: DataFrame) -> KeyedTable:
     run_together(
         warehouse.spark,
         lambda: append_new(rejected(checked), warehouse.folder("quarantine", kind)),
-        lambda: table.upsert(rows),
+        lambda: table.upsert(materialize(table.layout.latest(rows))),
     )
     return table
 

@@ -13,8 +13,8 @@ from barloom.functions.times import seconds_between
 from barloom.market import MINUTE
 from barloom.operators.bars import current_bars
 from barloom.operators.daily import SYMBOL_DAY
+from barloom.operators.joins import join_lookup
 from barloom.operators.quality import has_bad_range, has_nonpositive_price
-from barloom.operators.rows import lookup_table
 
 # The features, each with the least spread that it is given, so that a symbol that never varies has finite scores.
 _MIN_SPREADS = {"price": 1e-4, "range": 1e-4, "volume": 0.25}
@@ -69,7 +69,7 @@ def learn_normal(features: DataFrame) -> DataFrame:
         quantiles = F.percentile_approx(name, [0.5, _UPPER_QUANTILE], _SKETCH_ACCURACY)
         spread = (quantiles[1] - quantiles[0]) / NormalDist().inv_cdf(_UPPER_QUANTILE)
         figures += [quantiles[0].alias(f"{name}_median"), F.greatest(spread, F.lit(least)).alias(f"{name}_spread")]
-    return lookup_table(features.where(~F.col("impossible")), ["symbol"], *figures)
+    return features.where(~F.col("impossible")).groupBy("symbol").agg(*figures)
 
 
 def score_bars(features: DataFrame, normal: DataFrame, threshold: float = 6) -> DataFrame:
@@ -89,7 +89,7 @@ def score_bars(features: DataFrame, normal: DataFrame, threshold: float = 6) ->
         .otherwise("normal")
     )
     return (
-        features.join(normal, "symbol", "left")
+        join_lookup(features, normal, ["symbol"], "left")
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores, F.when(F.col("impossible"), _IMPOSSIBLE_SCORE)))
         .select("symbol", "timestamp", "close", *scores, "score", verdict.alias("verdict"))

@@ -10,7 +10,8 @@ from barloom.functions.numbers import hundredths
 from barloom.models.arrays import flat, largest_per_row, lengths
 from barloom.models.tiles import BLOCK_SIZE, on_both_sides, score_tiles
 from barloom.operators.components import connected_components
-from barloom.operators.rows import lookup_table, top_rows
+from barloom.operators.joins import join_lookup
+from barloom.operators.rows import top_rows
 from barloom.operators.universe import classified
 from barloom.schemas import DOUBLE, LONG, TEXT, schema
 from barloom.workspace import materialize
@@ -29,15 +30,11 @@ def _return_series(returns: DataFrame) -> DataFrame:
 
 
 def _on_calendar(block: pa.Table, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A block's returns as a symbol-by-day matrix, and a matrix that is 1 where there is one.
-
-    Each symbol is shifted by a whole number near its median, which changes no correlation and keeps the sums small.
-    """
-    values = np.full((len(block), len(calendar)), np.nan)
-    rows = np.repeat(np.arange(len(block)), lengths(block["days"]))
-    values[rows, np.searchsorted(calendar, flat(block["days"]))] = flat(block["hundredths"])
-    values -= np.rint(np.nanmedian(values, axis=1, keepdims=True))
-    return np.nan_to_num(values), np.isfinite(values).astype(float)
+    """A block's returns as a symbol-by-day matrix, and a matrix that is 1 where there is one."""
+    values, present = np.zeros((2, len(block), len(calendar)))
+    cells = np.repeat(np.arange(len(block)), lengths(block["days"])), np.searchsorted(calendar, flat(block["days"]))
+    values[cells], present[cells] = flat(block["hundredths"]), 1
+    return values, present
 
 
 def exclude_self(scores: np.ndarray, seekers: pa.Table, candidates: pa.Table) -> None:
@@ -49,7 +46,7 @@ def exclude_self(scores: np.ndarray, seekers: pa.Table, candidates: pa.Table) ->
 
 def _correlations(seekers: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Correlations and common days. A pair with too few days, or a side constant on them, has minus infinity."""
-    calendar = np.union1d(flat(seekers["days"]), flat(candidates["days"]))
+    calendar = np.union1d(*[pc.unique(pc.list_flatten(block["days"])) for block in (seekers, candidates)])
     (x, has_x), (y, has_y) = _on_calendar(seekers, calendar), _on_calendar(candidates, calendar)
     days = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
@@ -109,7 +106,7 @@ def comovement_groups(returns: DataFrame, threshold: float = 0.7, block_size: in
         ends, other_ends = nodes[ends], nodes[len(seekers) + other_ends]
         sees_both_directions = seekers["block"][0] == candidates["block"][0]
         links = np.bincount(ends if sees_both_directions else np.append(ends, other_ends), minlength=len(symbols))
-        linked = np.flatnonzero(links)
+        linked = np.flatnonzero(links + np.bincount(other_ends, minlength=len(symbols)))
         labels = _component_labels(ends, other_ends, len(symbols))
         return {"symbol": symbols[linked], "connected_to": symbols[labels[linked]], "links": links[linked]}
 
@@ -118,12 +115,12 @@ def comovement_groups(returns: DataFrame, threshold: float = 0.7, block_size: in
     columns = schema(symbol=TEXT, connected_to=TEXT, links=LONG)
     found = materialize(score_tiles(sides, links_in_tile, columns, block_size, symmetric=True))
     roots = connected_components(found, "symbol", "connected_to").withColumnRenamed("node", "symbol")
-    others = lookup_table(roots.toDF("symbol", "group_symbol"), ["group_symbol"], F.count("*").alias("others"))
-    return (
+    others = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
+    grouped = (
         series.join(found.groupBy("symbol").agg(F.sum("links").alias("links")), "symbol", "left")
         .join(roots, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("root", "symbol"))
-        .join(others, "group_symbol", "left")
-        .withColumns({"group_size": F.zeroifnull("others") + 1, "links": F.zeroifnull("links")})
-        .select("symbol", "group_symbol", "group_size", "links")
+    )
+    return join_lookup(grouped, others, ["group_symbol"], "left").select(
+        "symbol", "group_symbol", (F.zeroifnull("others") + 1).alias("group_size"), F.zeroifnull("links").alias("links")
     )

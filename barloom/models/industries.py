@@ -7,7 +7,9 @@ industry's mean remaining move per date, and a symbol is placed in the industry
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.rows import lookup_table, numbered_within
+from barloom.functions.numbers import clamp
+from barloom.operators.joins import join_lookup
+from barloom.operators.rows import numbered_within
 from barloom.operators.universe import classified
 from barloom.workspace import materialize
 
@@ -32,7 +34,7 @@ def relative_moves(returns: DataFrame) -> DataFrame:
     change = F.col("daily_return")
     usual = F.percentile_approx(F.nullifzero(F.abs(change)), 0.5).over(Window.partitionBy("symbol"))
     scaled = returns.select("symbol", "date", (change / usual).alias("move")).dropna()
-    moves = scaled.withColumn("move", F.greatest(F.least("move", F.lit(_MAX_MOVE)), F.lit(-_MAX_MOVE)))
+    moves = scaled.withColumn("move", clamp("move", -_MAX_MOVE, _MAX_MOVE))
 
     # The market has one row per date, whatever the number of symbols.
     market = F.broadcast(moves.groupBy("date").agg(F.avg("move").alias("market")))
@@ -53,9 +55,9 @@ def train_industry_model(moves: DataFrame, labels: DataFrame) -> DataFrame:
 
 def predict_industries(model: DataFrame, moves: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``predicted_industry`` to ``labels``. A symbol without usable moves gets the largest training industry."""
-    weights = lookup_table(model, ["date"], F.collect_list(F.struct("industry", "weight")).alias("weights"))
+    weights = model.groupBy("date").agg(F.collect_list(F.struct("industry", "weight")).alias("weights"))
     closest = (
-        moves.join(weights, "date")
+        join_lookup(moves, weights, ["date"])
         .select("symbol", "move", F.inline("weights"))
         .groupBy("symbol", "industry")
         .agg(F.sum(F.col("move") * F.col("weight")).alias("likeness"))

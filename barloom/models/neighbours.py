@@ -56,7 +56,7 @@ def _with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) ->
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             points = matrix(batch)
-            blocks = np.array_split(points, math.ceil(len(points) / BLOCK_SIZE))
+            blocks = np.array_split(points, math.ceil(len(points) * len(centres) / _MAX_CENTRE_VALUES))
             order = np.vstack([np.argsort(-block @ centres.T, axis=1, kind="stable")[:, :count] for block in blocks])
             yield pa.ListArray.from_arrays(np.arange(len(points) + 1) * count, order.astype(np.int32).ravel())
 
@@ -81,10 +81,12 @@ def similar_symbols(vectors: DataFrame, count: int = 5, recall: float = 0.97, bl
     """
     vectors = materialize(vectors.withColumn("cell", F.lit(0)))
     size, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if size < _MIN_CELLS * block_size:
+
+    # A visit costs a shuffled copy of the seeker, which only pays for cells of at least half a block.
+    cells = min(math.isqrt(size), 2 * size // block_size, _MAX_CENTRE_VALUES // (dimensions or 1))
+    if cells < _MIN_CELLS:
         return _search(on_both_sides(vectors), count, block_size)
 
-    cells = max(_MIN_CELLS, min(math.isqrt(size), _MAX_CENTRE_VALUES // dimensions))
     clustering = KMeans(k=cells, initMode="random", maxIter=5, seed=0)
     centres = np.array(clustering.fit(vectors.select(array_to_vector("vector").alias("features"))).clusterCenters())
     centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from barloom.functions.numbers import clamp
 from barloom.functions.times import at_second
 from barloom.market import SESSION_LENGTH, SESSION_OPEN
 from barloom.models.arrays import flat, lengths
 from barloom.models.black_scholes import years_to_expiry
 from barloom.operators.bars import dated
 from barloom.operators.daily import SYMBOL_DAY
-from barloom.operators.rows import lookup_table
+from barloom.operators.joins import join_lookup
 from barloom.schemas import DOUBLE, schema
 from barloom.workspace import materialize
 
@@ -108,9 +109,9 @@ def volatility_surfaces(solved: DataFrame) -> DataFrame:
         )
         .where(F.col("quotes") > 0)
     )
-    spots = lookup_table(strikes, SYMBOL_DAY, F.percentile_approx("quoted_spot", 0.5).alias("spot"))
+    spots = strikes.groupBy(SYMBOL_DAY).agg(F.percentile_approx("quoted_spot", 0.5).alias("spot"))
     k, years, vol = F.col("log_moneyness"), F.col("years"), F.col("market_vol")
-    quotes = strikes.join(spots, SYMBOL_DAY).withColumns(
+    quotes = join_lookup(strikes, spots, SYMBOL_DAY).withColumns(
         {
             "years": years_to_expiry(at_second("date", SESSION_OPEN + SESSION_LENGTH // 2)),
             "log_moneyness": F.log(F.col("strike") / F.col("spot")),
@@ -119,19 +120,19 @@ def volatility_surfaces(solved: DataFrame) -> DataFrame:
 
     # Far from the money a price says little about volatility, so such quotes weigh less.
     weight = F.sqrt("quotes") / (1 + k * k / (vol * vol * years))
-    band = F.greatest(F.least(F.rint(k / _BAND_WIDTH), F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND))
+    band = clamp(F.rint(k / _BAND_WIDTH), -_OUTERMOST_BAND, _OUTERMOST_BAND)
     points = quotes.groupBy(*SYMBOL_DAY, "expiry", years, band).agg(
         (F.sum(weight * k) / F.sum(weight)).alias("k"),
         (F.sum(weight * vol) / F.sum(weight)).alias("vol"),
         F.sum(weight).alias("weight"),
     )
-    days = lookup_table(
-        points,
-        SYMBOL_DAY,
+
+    # Fitting is slow for the size of its input, so it is spread over all cores, not partitioned by size.
+    points = points.repartition(solved.sparkSession.sparkContext.defaultParallelism, *SYMBOL_DAY)
+    days = points.groupBy(SYMBOL_DAY).agg(
         F.sort_array(F.collect_list(F.struct(years, "k", "vol", "weight"))).alias("points"),
         F.sort_array(F.collect_set("expiry")).alias("expiries"),
     )
-    days = days.repartition(solved.sparkSession.sparkContext.defaultParallelism)
     fits = days.withColumn("fit", _fitted("points.years", "points.k", "points.vol", "points.weight"))
     slices = fits.select(
         *SYMBOL_DAY,

@@ -4,18 +4,22 @@ Rows for pairs of symbols are never made. A task gets two blocks of bounded size
 and passes on only a few rows per symbol. A cell with many symbols just becomes more tiles.
 """
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barloom.operators.rows import lookup_table
+from barloom.operators.joins import broadcast_if_small, join_lookup
 
-# The average number of symbols on each side of a tile. A matrix of scores then takes 8 MB.
-BLOCK_SIZE = 1024
+# The average number of symbols on each side of a tile. The larger it is, the fewer tiles each symbol is sent to.
+BLOCK_SIZE = 4096
+
+# A tile's seekers are scored in this many slices, which keeps each matrix of scores to about 8 MB.
+_SLICES = 16
 
 TileScorer = Callable[[pa.Table, pa.Table], dict]
 
@@ -35,30 +39,31 @@ def score_tiles(
     blocks meet in one direction only.
     """
     seeker = F.col("is_seeker")
-    sizes = lookup_table(
-        sides,
-        ["cell"],
+    sizes = sides.groupBy("cell").agg(
         F.ceil(F.count_if(seeker) / block_size).alias("seeker_blocks"),
         F.ceil(F.count_if(~seeker) / block_size).alias("candidate_blocks"),
-    ).where(F.least("seeker_blocks", "candidate_blocks") > 0)
+    )
+    sizes = broadcast_if_small(sizes.where(F.least("seeker_blocks", "candidate_blocks") > 0))
 
-    def by_side(for_seeker: str, for_candidate: str):
+    def by_side(for_seeker: str, for_candidate: str) -> Column:
         return F.when(seeker, F.col(for_seeker)).otherwise(F.col(for_candidate))
 
     placed = (
-        sides.join(sizes, "cell")
+        join_lookup(sides, sizes, ["cell"])
         .withColumn("block", F.pmod(F.xxhash64("symbol"), by_side("seeker_blocks", "candidate_blocks")))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), by_side("candidate_blocks", "seeker_blocks") - 1)))
         .withColumns({"seeker_block": by_side("block", "facing"), "candidate_block": by_side("facing", "block")})
     )
     if symmetric:
         placed = placed.where(F.col("seeker_block") <= F.col("candidate_block"))
-    arrow_columns = to_arrow_schema(columns)
+    arrow_columns, slice_size = to_arrow_schema(columns), math.ceil(block_size / _SLICES)
 
     def score(tile: pa.Table) -> pa.Table:
         is_seeker = tile["is_seeker"].to_numpy()
         if is_seeker.all() or not is_seeker.any():
             return arrow_columns.empty_table()
-        return pa.Table.from_pydict(scorer(tile.filter(is_seeker), tile.filter(~is_seeker)), arrow_columns)
+        seekers, candidates = tile.filter(is_seeker), tile.filter(~is_seeker).combine_chunks()
+        slices = [seekers.slice(start, slice_size) for start in range(0, len(seekers), slice_size)]
+        return pa.concat_tables(pa.Table.from_pydict(scorer(part, candidates), arrow_columns) for part in slices)
 
     return placed.groupBy("cell", "seeker_block", "candidate_block").applyInArrow(score, columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import ColumnOrName
 from barloom.functions.times import date_of
+from barloom.operators.joins import join_lookup
 from barloom.operators.rows import latest_rows
 from barloom.schemas import SHARE_ID
 
@@ -52,7 +53,7 @@ def of_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     if symbols is None:
         return rows
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi").select(rows.columns)
+        return join_lookup(rows, symbols.select("symbol").distinct(), ["symbol"], "left_semi").select(rows.columns)
     if isinstance(symbols, str):
         raise TypeError("symbols must be a collection of symbols, not one string")
     return rows.where(F.col("symbol").isin(list(symbols)))

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import is_count, is_finite
 from barloom.functions.times import parse_date, parse_wall_clock
 from barloom.market import CALL, FUTURE, HOME_EXCHANGE, PUT
+from barloom.operators.joins import join_lookup
 from barloom.operators.rows import first_listed
-from barloom.schemas import BAR_VALUES, EQUITY_BARS, PRICES, STRIKE
+from barloom.schemas import BAR_VALUES, CANDLE_FIELDS, EQUITY_BARS, PRICES, STRIKE
+
+_TOKEN = ["instrument_token"]
 
 
 def _reject(checked: DataFrame, fault: Column, reason: str) -> DataFrame:
@@ -32,20 +35,24 @@ def check_values(candles: DataFrame) -> DataFrame:
 
 def check_landed(candles: DataFrame, instruments: DataFrame) -> DataFrame:
     """:func:`check_values` for candles of any kind. The token must be known, and a derivative needs its ``oi``."""
-    kinds = first_listed(instruments, ["instrument_token"], "pos", "instrument_type")
-    checked = check_values(candles.join(kinds, "instrument_token", "left"))
+    kinds = first_listed(instruments, _TOKEN, "pos", "instrument_type")
+    checked = check_values(join_lookup(candles, kinds, _TOKEN, "left"))
     checked = _reject(checked, F.col("instrument_type").isin(FUTURE, CALL, PUT) & ~is_count("oi"), "bad_oi")
     reason = F.when(F.col("pos").isNull(), "unknown_token").otherwise(F.col("reason"))
     return checked.select(*candles.columns, "timestamp", reason.alias("reason"))
 
 
+def check_shares(candles: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The candles of the resolved ``tokens``, checked, once for each ``symbol`` that their token stands for."""
+    listed = join_lookup(candles, tokens.select("symbol", *_TOKEN), _TOKEN)
+    return check_values(listed.select("symbol", *_TOKEN, "candle_seq", *CANDLE_FIELDS))
+
+
 def _check_derivatives(candles: DataFrame, instruments: DataFrame, kinds: list[str], **terms: Column) -> DataFrame:
-    described = first_listed(
-        instruments, ["instrument_token"], "instrument_type", "exchange", "name", "expiry", "strike"
-    )
+    described = first_listed(instruments, _TOKEN, "instrument_type", "exchange", "name", "expiry", "strike")
     contracts = described.where(F.col("instrument_type").isin(kinds))
     contracts = contracts.select("instrument_token", *[term.alias(name) for name, term in terms.items()])
-    checked = _reject(check_values(candles.join(contracts, "instrument_token")), ~is_count("oi"), "bad_oi")
+    checked = _reject(check_values(join_lookup(candles, contracts, _TOKEN)), ~is_count("oi"), "bad_oi")
     return _reject(checked, ~reduce(and_, [F.col(name).isNotNull() for name in terms]), "bad_instrument")
 
 

@@ -7,7 +7,7 @@ grows with the logarithm of the component size, and a node's neighbours are only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.rows import lookup_table
+from barloom.operators.joins import join_lookup
 from barloom.workspace import materialize
 
 
@@ -17,19 +17,19 @@ def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return lookup_table(edges, ["node"], F.min("root").alias("lowest"))
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
-    handed = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    handed = join_lookup(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return handed.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    ends = edges.join(_lowest_neighbours(edges), "node").withColumn("end", F.explode(F.array("node", "root")))
-    return _edges(ends, "end", "lowest")
+    attached = join_lookup(edges, _lowest_neighbours(edges), ["node"])
+    return _edges(attached.withColumn("end", F.explode(F.array("node", "root"))), "end", "lowest")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from barloom.functions.numbers import exact_mean
 from barloom.operators.bars import of_symbols
 from barloom.operators.rows import top_rows
 from barloom.operators.universe import classified
+from barloom.workspace import materialize
 
 
 def top_movers(returns: DataFrame, count: int = 10) -> DataFrame:
@@ -62,6 +63,7 @@ def market_beta(returns: DataFrame, members: DataFrame, min_days: int = 20) -> D
     def variance_unless_constant(name: str) -> Column:
         return F.when(F.min(name) < F.max(name), F.var_pop(name))
 
+    returns = materialize(returns)
     market = of_symbols(returns, members).groupBy("date").agg(exact_mean("daily_return").alias("market"))
     covariance = F.covar_pop("daily_return", "market")
     beta = F.try_divide(covariance, variance_unless_constant("market"))

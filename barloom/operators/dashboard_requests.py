@@ -12,12 +12,13 @@ from barloom.functions.text import is_blank, typed_symbols
 from barloom.operators.bars import daily_bar_counts
 from barloom.operators.daily import SYMBOL_DAY, daily_returns, daily_volatility
 from barloom.operators.heatmaps import colour_scale
-from barloom.operators.rows import calendar_of, lookup_table, numbered_within
+from barloom.operators.joins import join_lookup
+from barloom.operators.rows import calendar_of, numbered_within
 from barloom.operators.universe import with_tile_sector
 from barloom.workspace import materialize
 
 # The default list is handed to blank requests in this many shares, so that no task has to hold all of it.
-_LIST_SHARDS = 256
+_LIST_SHARDS = 64
 
 
 def wants_returns() -> Column:
@@ -60,11 +61,9 @@ def range_totals(requests: DataFrame, default_members: DataFrame, days: DataFram
         F.when(start <= end, F.size(F.filter("calendar", lambda day: day < start))).cast("long").alias("days_before"),
         F.when(start <= end, F.size(F.filter("calendar", lambda day: day <= end))).cast("long").alias("days_through"),
     )
-    bounded = (
-        requested_symbols(ranges, default_members)
-        .join(running.toDF("symbol", "days_before", "before"), ["symbol", "days_before"], "left")
-        .join(running.toDF("symbol", "days_through", "through"), ["symbol", "days_through"], "left")
-    )
+    bounded = requested_symbols(ranges, default_members)
+    for bound in ("before", "through"):
+        bounded = join_lookup(bounded, running.toDF("symbol", f"days_{bound}", bound), ["symbol", f"days_{bound}"], "left")
     sums = [(F.zeroifnull(f"through.{name}") - F.zeroifnull(f"before.{name}")).alias(name) for name in amounts]
     return bounded.select("request_id", "symbol", *sums)
 
@@ -88,27 +87,25 @@ def requested_return_tiles(requests: DataFrame, default_members: DataFrame, rows
         .where(F.col("traded_days") > 0)
         .select("request_id", "symbol", average.alias("avg_return"))
     )
-    scaled = tiles.join(lookup_table(tiles, ["request_id"], colour_scale()), "request_id")
+    scaled = join_lookup(tiles, tiles.groupBy("request_id").agg(colour_scale()), ["request_id"])
     return with_tile_sector(scaled, default_members).select("request_id", "symbol", "avg_return", "sector", "max_abs")
 
 
 def requested_volatility_cells(requests: DataFrame, default_members: DataFrame, rows: DataFrame) -> DataFrame:
     """The filled cells of every request for a volatility grid, with their row and column in that request's grid."""
-    histories = lookup_table(
-        daily_volatility(rows), ["symbol"], F.collect_list(F.struct("date", "volatility")).alias("history")
-    )
+    history = F.collect_list(F.struct("date", "volatility")).alias("history")
+    histories = daily_volatility(rows).groupBy("symbol").agg(history)
     in_range = F.filter("history", lambda cell: cell["date"].between(F.col("start_date"), F.col("end_date")))
     grid_rows = (
-        requested_symbols(requests.where(~wants_returns()), default_members)
-        .join(histories, "symbol")
+        join_lookup(requested_symbols(requests.where(~wants_returns()), default_members), histories, ["symbol"])
         .select("request_id", "symbol", in_range.alias("cells"))
         .where(F.size("cells") > 0)
     )
     grid_rows = numbered_within(grid_rows, "request_id", "symbol", "row_no")
     dates = grid_rows.select("request_id", F.explode("cells.date").alias("date"))
-    grid_columns = lookup_table(dates, ["request_id"], F.sort_array(F.collect_set("date")).alias("dates"))
+    grid_columns = dates.groupBy("request_id").agg(F.sort_array(F.collect_set("date")).alias("dates"))
     return (
-        grid_rows.join(grid_columns, "request_id")
+        join_lookup(grid_rows, grid_columns, ["request_id"])
         .select("request_id", "symbol", F.inline("cells"), "row_no", "dates")
         .withColumn("column_no", F.array_position("dates", F.col("date")).cast("int"))
         .drop("dates")

@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType
 from barloom.functions.text import look_up
 from barloom.functions.times import date_of, parse_date
 from barloom.market import DAYS_PER_REQUEST, FIRST_WAIT_SECONDS, MAX_ATTEMPTS, THROTTLE_ERROR_TYPE, THROTTLE_MESSAGE
-from barloom.operators.rows import lookup_table, top_rows
+from barloom.operators.joins import join_lookup
+from barloom.operators.rows import top_rows
 from barloom.schemas import CANDLE_FIELDS, FLAG, TEXT, schema
 
 # On its own, ``from_json`` takes a lone object for an array, ignores trailing text and turns a field of the wrong
@@ -87,8 +88,9 @@ def fetch_outcomes(replies: DataFrame) -> DataFrame:
 def successful_replies(replies: DataFrame) -> DataFrame:
     """The replies of each fetch's first attempt without an error, each once."""
     clean = counted_attempts(replies).where(F.col("error_type").isNull())
-    chosen = lookup_table(clean, ["fetch_id"], F.min("attempt").alias("attempt"))
-    return replies.join(chosen, ["fetch_id", "attempt"], "left_semi").dropDuplicates(["reply_id"]).select(replies.columns)
+    chosen = clean.groupBy("fetch_id").agg(F.min("attempt").alias("attempt"))
+    successful = join_lookup(replies, chosen, ["fetch_id", "attempt"], "left_semi")
+    return successful.dropDuplicates(["reply_id"]).select(replies.columns)
 
 
 def _is_one_array_of_objects(envelope: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import percent_change
 from barloom.operators.bars import current_bars, dated, of_latest_bar
 from barloom.operators.daily import SYMBOL_DAY
+from barloom.operators.joins import join_lookup
 from barloom.operators.spot import MOMENT, spot_prices
 from barloom.schemas import FUTURE_ID
 from barloom.workspace import materialize
@@ -71,7 +72,7 @@ def continuous_series(rows: DataFrame) -> DataFrame:
     factors = rolls.withColumn("ratio", F.when(F.col("expiry") < newest, F.col("ratio"))).select(
         *FUTURE_ID, previous, F.coalesce(F.product("ratio").over(from_here_on), F.lit(1.0)).alias("factor")
     )
-    front_bars = current_bars(rows, FUTURE_ID).join(factors, [*FUTURE_ID]).where(is_front)
+    front_bars = join_lookup(current_bars(rows, FUTURE_ID), factors, FUTURE_ID).where(is_front)
     return front_bars.select(*MOMENT, "expiry", "close", (F.col("close") * F.col("factor")).alias("adjusted_close"))
 
 

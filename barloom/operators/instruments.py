@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.text import hyphen_stems, look_up
 from barloom.functions.times import parse_date
 from barloom.market import HOME_EXCHANGE, SHARE, TICKER_SUFFIXES
+from barloom.operators.joins import join_lookup
 from barloom.operators.rows import absent_from, calendar_of, first_listed
 
 LISTING = ["exchange", "tradingsymbol"]
@@ -73,13 +74,14 @@ def listing_history(archive: DataFrame) -> DataFrame:
 
     ``valid_from`` is the run's first dump. ``valid_to`` is the first dump after it, or null while it lasts.
     """
+    # There is at most one dump per day, whatever the number of instruments.
     dumps = archive.select(F.sort_array(F.collect_set("dump_date")).alias("dates"))
     dumps = dumps.select("dates", F.posexplode("dates").alias("dump_no", "dump_date"))
     dumps = dumps.select("dump_date", "dump_no", F.get("dates", F.col("dump_no") + 1).alias("next_dump"))
     unchanged = Window.partitionBy(*LISTING, *LISTING_TERMS).orderBy("dump_no")
     return (
         _listings(archive)
-        .join(dumps, "dump_date")
+        .join(F.broadcast(dumps), "dump_date")
         .withColumn("run", F.col("dump_no") - F.row_number().over(unchanged))
         .groupBy(*LISTING, *LISTING_TERMS, "run")
         .agg(F.min("dump_date").alias("valid_from"), F.max_by("next_dump", "dump_no").alias("valid_to"))
@@ -116,7 +118,7 @@ def audit_tokens(bars: DataFrame, archive: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return (
-        days.join(tokens, ["dump_date", "instrument_token"], "left")
+        join_lookup(days, tokens, ["dump_date", "instrument_token"], "left")
         .groupBy("symbol", "instrument_token", status.alias("status"))
         .agg(F.sum("bars").alias("bar_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )

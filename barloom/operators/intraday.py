@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import percent_change
+from barloom.functions.numbers import clamp, percent_change
 from barloom.functions.times import in_session, session_slot, slot_start
 from barloom.market import MINUTE, SESSION_LENGTH
 from barloom.operators.bars import current_bars, dated, of_latest_bar
@@ -34,7 +34,7 @@ def filled_price_grid(rows: DataFrame, step: int = 5 * MINUTE) -> DataFrame:
     Marks before a day's first bar are null, since nothing carries over from the day before.
     """
     marks = SESSION_LENGTH // step
-    slot = F.least(F.greatest(session_slot("timestamp", step), F.lit(0)), F.lit(marks))
+    slot = clamp(session_slot("timestamp", step), 0, marks)
     closes = (
         dated(rows)
         .groupBy(*SYMBOL_DAY, slot.alias("slot"))
@@ -67,17 +67,16 @@ def session_bars(rows: DataFrame) -> DataFrame:
 def volume_profile(rows: DataFrame) -> DataFrame:
     """For each symbol and quarter hour of the session: its volume, its share of the total and its median bar volume.
 
-    The exact median is read from a sorted count of each volume, so no task holds a slot's bars in memory.
+    The exact median is read from the slot's sorted bars. A sort can spill, so they never have to fit in memory.
     """
-    sizes = session_bars(rows).groupBy("symbol", "slot", "volume").agg(F.count("*").alias("bars"))
-    slot = Window.partitionBy("symbol", "slot").orderBy("volume")
-    whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = sizes.withColumns({"through": F.sum("bars").over(slot), "total": F.sum("bars").over(whole_slot)})
-    through, total = F.col("through"), F.col("total")
-    in_the_middle = (2 * through >= total) & (2 * (through - F.col("bars")) <= total)
-    slots = ranked.groupBy("symbol", "slot").agg(
-        F.sum(F.col("volume") * F.col("bars")).alias("volume"),
-        F.avg(F.when(in_the_middle, F.col("volume"))).alias("median"),
+    by_volume = Window.partitionBy("symbol", "slot").orderBy("volume")
+    whole_slot = by_volume.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_the_middle = (2 * F.row_number().over(by_volume).cast("long") - F.count("*").over(whole_slot)).between(0, 2)
+    slots = (
+        session_bars(rows)
+        .withColumn("middle", F.when(in_the_middle, F.col("volume")))
+        .groupBy("symbol", "slot")
+        .agg(F.sum("volume").alias("volume"), F.avg("middle").alias("median"))
     )
     symbols = slots.groupBy("symbol").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", F.struct("volume", "median")))).alias("slots"),

@@ -7,8 +7,8 @@ from barloom.functions import ColumnOrName, as_column
 from barloom.market import CALL, PUT
 from barloom.operators.bars import dated, of_latest_bar
 from barloom.operators.daily import SYMBOL_DAY, daily_open_close
+from barloom.operators.joins import join_lookup
 from barloom.operators.resample import daily_bars
-from barloom.operators.rows import lookup_table
 from barloom.schemas import OPTION_ID
 from barloom.workspace import materialize
 
@@ -81,12 +81,11 @@ def max_pain(rows: DataFrame) -> DataFrame:
     decimals, so strikes are never paired with each other.
     """
     days = materialize(_closing(rows, "oi"))
-    chain_dates = lookup_table(days, CHAIN, F.collect_set("date").alias("chain_dates"))
+    chain_dates = days.groupBy(CHAIN).agg(F.collect_set("date").alias("chain_dates"))
     until = F.col("until")
     holds_on = F.filter("chain_dates", lambda day: (day >= F.col("date")) & (until.isNull() | (day < until)))
     ladder = (
-        days.withColumn("until", _next_traded_date())
-        .join(chain_dates, CHAIN)
+        join_lookup(days.withColumn("until", _next_traded_date()), chain_dates, CHAIN)
         .select(*OPTION_ID, F.col("oi").cast("decimal(19,0)"), F.explode(holds_on).alias("date"))
         .groupBy(*CHAIN, "date", "strike")
         .agg(F.sum("oi").alias("oi"), _total_of(PUT, "oi").alias("put_oi"))

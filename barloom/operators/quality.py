@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.arrays import median_of_sorted, missing_runs
+from barloom.functions.numbers import clamp
 from barloom.functions.times import bucket_start, in_session, month_number, session_slot, slot_start
 from barloom.market import MINUTE, SESSION_LENGTH
 from barloom.operators.bars import current_bars, dated
@@ -64,9 +65,10 @@ def bad_prints(rows: DataFrame, reach: int = 5, min_neighbours: int = 4, toleran
 
 def missing_minute_runs(rows: DataFrame) -> DataFrame:
     """The stretches of the session without a bar, on each day on which the symbol has any row."""
-    minute = F.when(in_session("timestamp"), session_slot("timestamp", MINUTE))
+    minutes = SESSION_LENGTH // MINUTE
+    minute = clamp(session_slot("timestamp", MINUTE), -1, minutes)
     covered = dated(rows).groupBy(SYMBOL_DAY).agg(F.collect_set(minute).alias("covered"))
-    return covered.select(*SYMBOL_DAY, F.inline(missing_runs("covered", SESSION_LENGTH // MINUTE))).select(
+    return covered.select(*SYMBOL_DAY, F.inline(missing_runs("covered", minutes))).select(
         "symbol",
         slot_start("date", "first", MINUTE).alias("gap_start"),
         slot_start("date", "last", MINUTE).alias("gap_end"),

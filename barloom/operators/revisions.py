@@ -7,12 +7,14 @@ from barloom.functions.numbers import percent_change, rounded_return
 from barloom.functions.times import period_start
 from barloom.operators.bars import closing_order, dated, opening_order
 from barloom.operators.daily import SYMBOL_DAY
+from barloom.operators.joins import broadcast_if_small
 from barloom.schemas import BAR_VALUES
+from barloom.workspace import materialize
 
 _BAR_KEY = ["symbol", "timestamp"]
 
-# A key's rows are first compared inside blocks of 2**22 consecutive insert numbers.
-_INSERT_BLOCK_BITS = 22
+# A key's rows are first compared inside blocks of 2**16 consecutive insert numbers.
+_INSERT_BLOCK_BITS = 16
 
 
 def with_mismatch(counts: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def reconcile_past_loads(rows: DataFrame, load_runs: DataFrame) -> DataFrame:
     ``batch_count`` is the number of different candles that the load brought. ``stored_count`` is the number of bars in
     its date range that had been inserted by then. Bars only meet the loads that cover their month.
     """
-    batches = (
+    batches = materialize(
         rows.groupBy("load_id", *_BAR_KEY, *BAR_VALUES)
         .agg(F.max("ingest_seq").alias("last_seq"))
         .groupBy("load_id", "symbol")
@@ -40,12 +42,12 @@ def reconcile_past_loads(rows: DataFrame, load_runs: DataFrame) -> DataFrame:
     was_stored = F.col("date").between(start, end) & (F.col("first_seq") <= F.col("last_seq"))
     stored = (
         arrivals.withColumn("month", period_start("date", "month"))
-        .join(batches.withColumn("month", F.explode(months)), ["symbol", "month"])
+        .join(broadcast_if_small(batches.withColumn("month", F.explode(months))), ["symbol", "month"])
         .where(was_stored)
-        .groupBy("load_id", "symbol", "batch_count")
+        .groupBy("load_id", "symbol")
         .agg(F.count("*").alias("stored_count"))
     )
-    counts = batches.join(stored, ["load_id", "symbol", "batch_count"], "left")
+    counts = batches.join(stored, ["load_id", "symbol"], "left")
     return with_mismatch(counts.select("load_id", "symbol", "batch_count", "stored_count"))
 
 

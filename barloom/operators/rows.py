@@ -9,36 +9,25 @@ from pyspark.sql import functions as F
 from barloom.workspace import materialize
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Each key's row with the highest ``version``. Rows that share key and version must be copies.
+def latest_rows(rows: DataFrame, key: Sequence[str], version: str, *aggregates: Column) -> DataFrame:
+    """Each key's row with the highest ``version``, followed by any ``aggregates`` over all its rows.
 
-    This is an aggregate, so every task drops its own replaced rows before the shuffle, and columns that nobody
-    asks for later are never read.
+    Rows that share key and version must be copies. Every task drops its own replaced rows before the shuffle, and
+    columns that nobody asks for later are never read.
     """
     values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values).select(rows.columns)
-
-
-def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate to one row per key, for joining to a larger table on that key.
-
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle, and after a plain
-    ``groupBy`` on the join key Spark leaves that shuffle out. Returning the key as an aggregate keeps it in. A lookup
-    table that is measured to be small is broadcast instead, as usual.
-    """
-    grouped = rows.groupBy(*[F.col(name).alias(f"_{name}") for name in key])
-    summary = grouped.agg(*[F.first(name).alias(name) for name in key], *aggregates)
-    return summary.drop(*[f"_{name}" for name in key])
+    latest = rows.groupBy(*key).agg(*values, *aggregates)
+    return latest.select(*rows.columns, *latest.columns[len(rows.columns) :])
 
 
 def first_listed(rows: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
-    """A :func:`lookup_table` with the ``columns`` of each key's row with the lowest ``pos``."""
-    return lookup_table(rows, key, *[F.min_by(name, "pos").alias(name) for name in columns])
+    """The key and ``columns`` of each key's row with the lowest ``pos``."""
+    return rows.groupBy(*key).agg(*[F.min_by(name, "pos").alias(name) for name in columns])
 
 
 def last_listed(rows: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
-    """A :func:`lookup_table` with the ``columns`` of each key's row with the highest ``pos``."""
-    return lookup_table(rows, key, *[F.max_by(name, "pos").alias(name) for name in columns])
+    """The key and ``columns`` of each key's row with the highest ``pos``."""
+    return rows.groupBy(*key).agg(*[F.max_by(name, "pos").alias(name) for name in columns])
 
 
 def absent_from(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.times import period_start
+from barloom.functions.times import midnight, period_start
 from barloom.operators.bars import current_bars
 from barloom.operators.rows import top_rows
 
@@ -40,20 +40,23 @@ def price_bands(rows: DataFrame, length: int = 20, deviations: float = 2) -> Dat
     tails = tails.groupBy(_SYMBOL_WEEK).agg(F.collect_list(F.struct("timestamp", "close")).alias("tail"))
     weeks_before = Window.partitionBy("symbol").orderBy("week").rowsBetween(-lead_in, -1)
     newest_first = F.sort_array(F.flatten(F.collect_list("tail").over(weeks_before)), asc=False)
-    borrowed = tails.withColumn("lead_in", F.slice(newest_first, 1, lead_in))
-    borrowed = borrowed.select(*_SYMBOL_WEEK, F.inline("lead_in"), F.lit(True).alias("borrowed"))
+    lead_ins = tails.select(
+        *_SYMBOL_WEEK, F.slice(newest_first, 1, lead_in).alias("lead_in"), F.array_max("tail.timestamp").alias("last_at")
+    )
 
+    # The week's last bar brings the borrowed ones along, so the bars stay in their partitions.
+    own = F.array(F.struct("timestamp", "close"))
+    extended = F.when(F.col("timestamp") == F.col("last_at"), F.concat(own, "lead_in")).otherwise(own)
     recent = Window.partitionBy(_SYMBOL_WEEK).orderBy("timestamp").rowsBetween(-lead_in, 0)
-    measured = closes.unionByName(borrowed, allowMissingColumns=True).withColumns(
-        {
-            "bars": F.count("*").over(recent),
-            "mean": F.avg("close").over(recent),
-            "spread": F.stddev_pop("close").over(recent),
-        }
+    figures = {"bars": F.count("*"), "mean": F.avg("close"), "spread": F.stddev_pop("close")}
+    windows = (
+        closes.join(lead_ins, _SYMBOL_WEEK)
+        .select(*_SYMBOL_WEEK, F.inline(extended))
+        .withColumns({name: figure.over(recent) for name, figure in figures.items()})
     )
     spread = F.col("spread")
     middle = F.when(F.col("bars") == length, F.when(spread == 0, F.col("close")).otherwise(F.col("mean")))
-    return measured.where(F.col("borrowed").isNull()).select(
+    return windows.where(F.col("timestamp") >= midnight("week")).select(
         "symbol",
         "timestamp",
         "close",
@@ -68,50 +71,42 @@ def max_drawdown(rows: DataFrame) -> DataFrame:
 
     Closes that aren't positive are left out. Ties go to the earliest time. A symbol that never fell has 0 and no times.
     """
-    closes = _weekly_closes(rows).where(F.col("close") > 0)
-    weeks_before = Window.partitionBy("symbol").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    highs = closes.groupBy(_SYMBOL_WEEK).agg(F.max(F.struct("close", "timestamp"))["close"].alias("high"))
-    carried = highs.select(*_SYMBOL_WEEK, F.max("high").over(weeks_before).alias("earlier_peak"))
-
-    # A record is a close above all before it. A fall from it is over at the next close that is at its peak again.
-    week = Window.partitionBy(_SYMBOL_WEEK).orderBy("timestamp")
-    so_far = week.rowsBetween(Window.unboundedPreceding, 0)
-    from_here = Window.partitionBy(_SYMBOL_WEEK).orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, 0)
-    close, time, before = F.col("close"), F.col("timestamp"), F.col("peak_before")
-    peak = F.greatest(before, close)
-    record_at, at_peak_at = F.when(before.isNull() | (close > before), time), F.when(close == peak, time)
-    peak_in_week = F.max(close).over(week.rowsBetween(Window.unboundedPreceding, -1))
-    falls = (
-        closes.join(carried, _SYMBOL_WEEK)
-        .withColumn("peak_before", F.greatest("earlier_peak", peak_in_week))
-        .withColumns({"peak_at": F.max(record_at).over(so_far), "recovered_at": F.min(at_peak_at).over(from_here)})
+    close, time = F.col("close"), F.col("timestamp")
+    closes = _weekly_closes(rows).where(close > 0)
+
+    # The least of these structs is the highest close, at the first time that it was reached.
+    top = F.struct((-close).alias("negated"), time.alias("at"))
+    weeks = Window.partitionBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
+    weekly_tops = closes.groupBy(_SYMBOL_WEEK).agg(F.min(top).alias("top"))
+    earlier_tops = weekly_tops.select(*_SYMBOL_WEEK, F.min("top").over(weeks.orderBy("week")).alias("earlier_top"))
+
+    # A fall is over at the next bar that stands at its own peak.
+    bars = Window.partitionBy(_SYMBOL_WEEK).rowsBetween(Window.unboundedPreceding, 0)
+    peak = -F.col("top.negated")
+    time_if_at_peak = F.when(close == peak, time)
+    fall = F.struct(
+        ((close - peak) / peak * 100).alias("change"), time.alias("trough_at"), F.col("top.at").alias("peak_at"), "over_at"
     )
-    fall = F.struct((-((peak - close) / peak * 100)).alias("change"), time.alias("trough_at"), "peak_at", "recovered_at")
-    weeks = falls.groupBy(_SYMBOL_WEEK).agg(
-        F.min(fall).alias("worst"), F.max(record_at).alias("last_record"), F.min(at_peak_at).alias("first_at_peak")
+    worst_of_week = (
+        closes.join(earlier_tops, _SYMBOL_WEEK)
+        .withColumn("top", F.least("earlier_top", F.min(top).over(bars.orderBy(time))))
+        .withColumn("over_at", F.min(time_if_at_peak).over(bars.orderBy(time.desc())))
+        .groupBy(_SYMBOL_WEEK)
+        .agg(F.min(fall).alias("fall"), F.min(time_if_at_peak).alias("first_at_peak"))
+        .withColumn("over_at", F.coalesce("fall.over_at", F.min("first_at_peak").over(weeks.orderBy(F.desc("week")))))
     )
-
-    weeks_after = Window.partitionBy("symbol").orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
-    completed = F.struct(
-        "worst.change",
-        "worst.trough_at",
-        F.coalesce("worst.peak_at", F.max("last_record").over(weeks_before)).alias("peak_at"),
-        F.coalesce("worst.recovered_at", F.min("first_at_peak").over(weeks_after)).alias("recovered_at"),
+    worst = F.min("fall")
+    times = {"peak_at": worst["peak_at"], "trough_at": worst["trough_at"], "recovered_at": F.min_by("over_at", "fall")}
+    return worst_of_week.groupBy("symbol").agg(
+        F.abs(worst["change"]).alias("max_drawdown"),
+        *[F.when(worst["change"] < 0, moment).alias(name) for name, moment in times.items()],
     )
-    worst = weeks.withColumn("worst", completed).groupBy("symbol").agg(F.min("worst").alias("worst"))
-    change = F.col("worst.change")
-    times = [F.when(change < 0, F.col("worst")[name]).alias(name) for name in ("peak_at", "trough_at", "recovered_at")]
-    return worst.select("symbol", F.abs(change).alias("max_drawdown"), *times)
 
 
 def _gain(span: int) -> float:
     return 2 / (span + 1)
 
 
-def _decay(span: int, bars: Column) -> Column:
-    return F.pow(1 - _gain(span), bars)
-
-
 def exponential_averages(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
     """A column ``ema_N`` per span: the exponential average of all closes so far, starting at the first.
 
@@ -128,13 +123,14 @@ def exponential_averages(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
     bars = (
         _weekly_closes(rows)
         .withColumn("index", index)
-        .withColumns({"block": F.floor(F.col("index") / _BLOCK_BARS), "step": F.col("index") % _BLOCK_BARS + 1})
-        .withColumns({f"decay_{n}": _decay(n, step) for n in spans})
+        .withColumns({"block": (F.col("index") / _BLOCK_BARS).cast("int"), "step": F.col("index") % _BLOCK_BARS + 1})
+        .withColumns({f"decay_{n}": F.pow(1 - _gain(n), step) for n in spans})
         .withColumns({f"sum_{n}": F.sum(close / F.col(f"decay_{n}")).over(so_far) for n in spans})
         .withColumns({f"input_{n}": _gain(n) * F.col(f"decay_{n}") * F.col(f"sum_{n}") for n in spans})
     )
 
-    totals = [F.max_by(f"{part}_{n}", step).alias(f"{part}_{n}") for n in spans for part in ("decay", "input")]
+    carried = [f"{part}_{n}" for n in spans for part in ("decay", "input")]
+    totals = [F.max_by(name, step).alias(name) for name in carried]
     blocks = bars.groupBy(block).agg(F.min_by(close, step).alias("first_close"), *totals)
     in_order = F.sort_array(F.collect_list(F.struct(*blocks.columns[1:])))
     histories = blocks.groupBy("symbol").agg(in_order.alias("blocks"))
@@ -148,14 +144,16 @@ def exponential_averages(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
 
     first_start = F.struct(*[F.col("blocks")[0]["first_close"].alias(f"ema_{n}") for n in spans])
     folded = histories.withColumn("starts", F.aggregate("blocks", F.array(first_start), append_next_start))
-    starts = folded.select("symbol", F.posexplode(F.arrays_zip("blocks", "starts")).alias("block_no", "pair")).select(
-        "symbol", "pair.blocks.week", "pair.blocks.block", "block_no", F.col("pair.starts").alias("start")
+    week_starts = (
+        folded.select("symbol", F.posexplode(F.arrays_zip("blocks", "starts")).alias("block_no", "pair"))
+        .groupBy("symbol", F.col("pair.blocks.week").alias("week"))
+        .agg(F.sort_array(F.collect_list(F.struct("block_no", "pair.starts.*"))).alias("starts"))
     )
 
-    is_first_bar = (F.col("block_no") == 0) & (step == 1)
-    own = F.struct(*[f"{part}_{n}" for n in spans for part in ("decay", "input")])
-    averages = [F.when(is_first_bar, close).otherwise(advance(F.col("start"), own, n)).alias(f"ema_{n}") for n in spans]
-    return bars.join(starts, block).select("symbol", "timestamp", *averages)
+    start, own = F.get("starts", "block"), F.struct(*carried)
+    is_first_bar = (start["block_no"] == 0) & (step == 1)
+    averages = [F.when(is_first_bar, close).otherwise(advance(start, own, n)).alias(f"ema_{n}") for n in spans]
+    return bars.join(week_starts, _SYMBOL_WEEK).select("symbol", "timestamp", *averages)
 
 
 def macd(rows: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

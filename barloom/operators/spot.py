@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import dated, of_symbols
+from barloom.operators.bars import dated
 from barloom.operators.daily import SYMBOL_DAY
+from barloom.operators.joins import broadcast_if_small
 
 MOMENT = ["symbol", "timestamp"]
 
@@ -16,14 +17,15 @@ def spot_prices(derivative_rows: DataFrame, share_rows: DataFrame) -> DataFrame:
     row per symbol and moment before they are put in order, so the number of expiries and strikes plays no part.
     """
     asked = derivative_rows.select(*MOMENT, F.lit(True).alias("asked"))
-    quoted = share_rows.select(*MOMENT, "close", "ingest_seq")
+    needed_days = broadcast_if_small(dated(derivative_rows).select(SYMBOL_DAY).distinct())
+    quoted = dated(share_rows).join(needed_days, SYMBOL_DAY, "left_semi").select(*MOMENT, "close", "ingest_seq")
     moments = (
         asked.unionByName(quoted, allowMissingColumns=True)
         .groupBy(MOMENT)
         .agg(F.max("asked").alias("asked"), F.max_by("close", "ingest_seq").alias("close"))
     )
     so_far = Window.partitionBy(SYMBOL_DAY).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    carried = dated(of_symbols(moments, derivative_rows)).withColumns(
+    carried = dated(moments).withColumns(
         {
             "spot_timestamp": F.max(F.when(F.col("close").isNotNull(), F.col("timestamp"))).over(so_far),
             "spot_close": F.last("close", ignorenulls=True).over(so_far),

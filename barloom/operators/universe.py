@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.text import is_blank, typed_symbols
 from barloom.market import UNCLASSIFIED
+from barloom.operators.joins import join_lookup
 from barloom.operators.rows import last_listed
 
 # Symbols as a person typed them: a comma list, or its items.
@@ -40,7 +41,7 @@ def symbol_metadata(constituents: DataFrame) -> DataFrame:
 
 def classified(rows: DataFrame, members: DataFrame, *columns: str, default: str | None = None) -> DataFrame:
     """Add ``columns`` from each symbol's last row in a list, with ``default`` where unlisted or null."""
-    joined = rows.join(last_listed(members, ["symbol"], *columns), "symbol", "left")
+    joined = join_lookup(rows, last_listed(members, ["symbol"], *columns), ["symbol"], "left")
     return joined if default is None else joined.fillna(default, list(columns))
 
 

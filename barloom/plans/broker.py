@@ -14,10 +14,10 @@ from barloom.workspace import new_folder
 
 
 def instrument_master_refresh(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Normalize the instrument dump into the CSV snapshot, and return the snapshot as read back."""
-    folder = folder or new_folder(spark, "instruments")
-    refresh_master(spark, table_path(data_dir, "instruments"), folder)
-    return read_snapshot(spark, folder)
+    """Normalize the instrument dump into the snapshot ``folder/instruments.csv``, and return it as read back."""
+    folder = folder or new_folder(spark, "master")
+    refresh_master(spark, table_path(data_dir, "instruments"), f"{folder}/instruments.csv")
+    return read_snapshot(spark, f"{folder}/instruments.csv")
 
 
 def equity_instruments(spark: SparkSession, data_dir: str) -> DataFrame:

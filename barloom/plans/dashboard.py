@@ -39,9 +39,9 @@ def daily_volatility(
 
 
 def daily_records_export(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Export the broad list's daily figures as JSON records, and return them as read back."""
-    folder = folder or new_folder(spark, "records")
-    return publishing.export_daily_records(equity_rows(spark, data_dir), broad_list(spark, data_dir), folder)
+    """Export the broad list's daily figures to ``folder/daily.json``, and return the records as read back."""
+    path = f"{folder or new_folder(spark, 'export')}/daily.json"
+    return publishing.export_daily_records(equity_rows(spark, data_dir), broad_list(spark, data_dir), path)
 
 
 def average_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,13 @@ def volatility_heatmap(
     *,
     folder: str | None = None,
 ) -> DataFrame:
-    """The cells of the volatility grid, which is also published wide in ``folder``.
+    """The cells of the volatility grid, which is also published wide as ``folder/grid``.
 
     ``symbols`` is a comma list, and blank means the narrow list.
     """
     shown = watchlist(symbols, narrow_list(spark, data_dir))
-    dates, folder = DateRange.of(start_date, end_date), folder or new_folder(spark, "grid")
-    return publishing.publish_volatility_grid(equity_rows(spark, data_dir), shown, dates, folder)
+    dates, path = DateRange.of(start_date, end_date), f"{folder or new_folder(spark, 'heatmap')}/grid"
+    return publishing.publish_volatility_grid(equity_rows(spark, data_dir), shown, dates, path)
 
 
 def volatility_matrix(
@@ -108,14 +108,14 @@ def industry_snapshot(
     *,
     folder: str | None = None,
 ) -> DataFrame:
-    """Publish the narrow list's returns on the last traded day in range, under the broad list's industries."""
+    """The narrow list's returns on the last traded day in range, by industry. Published as ``folder/snapshot``."""
     lists = read_index_lists(spark, list_files(spark, data_dir, BROAD_LIST, NARROW_LIST))
     return publishing.publish_industry_snapshot(
         equity_rows(spark, data_dir),
         index_list(lists, NARROW_LIST),
         index_list(lists, BROAD_LIST),
         DateRange.of(start_date, end_date),
-        folder or new_folder(spark, "snapshot"),
+        f"{folder or new_folder(spark, 'heatmap')}/snapshot",
     )
 
 

@@ -12,6 +12,7 @@ from barloom.market import BROAD_LIST
 from barloom.operators import candles, sketches
 from barloom.operators.bars import of_symbols
 from barloom.operators.instruments import member_tokens
+from barloom.operators.joins import broadcast_if_small
 from barloom.plans.inputs import DASHBOARD_END, DASHBOARD_START, broad_list, equity_rows, list_files, narrow_list
 from barloom.sources.broker import LandedCandles
 from barloom.sources.dataset import read_table, table_path
@@ -89,7 +90,7 @@ def candle_quarantine(spark: SparkSession, data_dir: str, *, folder: str | None
 def _listed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, instruments = _landed(spark, data_dir)
     tokens = member_tokens(broad_list(spark, data_dir), instruments).select("symbol", "instrument_token")
-    return candles.accepted(candles.check_values(landed.join(tokens, "instrument_token")))
+    return candles.accepted(candles.check_shares(landed, broadcast_if_small(tokens)))
 
 
 def candle_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from barloom.functions.times import date_of, parse_wall_clock
 from barloom.market import FIRST_WAIT_SECONDS, MAX_ATTEMPTS, THROTTLE_ERROR_TYPE, THROTTLE_MESSAGE
 from barloom.operators.fetching import fetch_outcomes, stacked_candles, with_candles
+from barloom.operators.joins import broadcast_if_small
 from barloom.schemas import CANDLE_FIELDS, INT, LONG, TEXT, schema
 from barloom.sources.folders import write_folder
 from barloom.workspace import materialize, new_folder
@@ -55,7 +56,8 @@ class LandedCandles:
         asked = windows.select("symbol", F.col("instrument_token").alias("token"), F.explode(days).alias("asked_day"))
         landed = self.candles.withColumn("day", date_of(parse_wall_clock("date")))
         matches = (F.col("instrument_token") == F.col("token")) & F.col("day").eqNullSafe(F.col("asked_day"))
-        return landed.join(asked, matches).select("symbol", "instrument_token", "candle_seq", *CANDLE_FIELDS)
+        answers = landed.join(broadcast_if_small(asked), matches)
+        return answers.select("symbol", "instrument_token", "candle_seq", *CANDLE_FIELDS)
 
 
 @dataclass(frozen=True)

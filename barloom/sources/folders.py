@@ -7,11 +7,19 @@ from pyspark.sql.types import StructType
 
 from barloom.operators.rows import absent_from
 
+# How the names start of what an unpartitioned write leaves in its folder, finished or not.
+_EDITION_FILES = ("part-", "_SUCCESS", "_temporary")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(location)
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,10 +37,20 @@ def write_folder(rows: DataFrame, path: str) -> DataFrame:
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of the previous edition and return them as read from there."""
-    rows.write.parquet(path, mode="overwrite")
+    replacing(rows, path).parquet(path)
     return read_folder(rows.sparkSession, path, rows.schema)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the previous edition at ``path``, and refuses a path that holds anything else."""
+    file_system, location = _locate(rows.sparkSession, path)
+    if file_system.exists(location):
+        for entry in file_system.listStatus(location):
+            if not (name := entry.getPath().getName()).startswith(_EDITION_FILES):
+                raise FileExistsError(f"{path} holds {name}, which is no part of an earlier edition")
+    return rows.write.mode("overwrite")
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends.
 

@@ -28,7 +28,7 @@ def read_instrument_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def write_snapshot(master: DataFrame, path: str) -> None:
     """Write the normalized master in place of the previous snapshot."""
-    write_csv(master.select(SNAPSHOT.names), path, mode="overwrite")
+    write_csv(master.select(SNAPSHOT.names), path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

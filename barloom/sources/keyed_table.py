@@ -15,7 +15,6 @@ from barloom.functions.times import date_of, month_number
 from barloom.operators.rows import absent_from, latest_rows
 from barloom.schemas import DATE, INT, schema
 from barloom.sources.folders import appending, is_folder, read_folder
-from barloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -43,9 +42,13 @@ class Layout:
         """The schema plus ``yyyymm`` and ``date``. Parquet can skip by date, but not by a wall-clock timestamp."""
         return schema(**{**{field.name: field.dataType for field in self.schema}, "date": DATE, "yyyymm": INT})
 
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's highest version among ``rows``, with all its columns."""
+        return latest_rows(rows, self.key, self.version)
+
     def current(self, rows: DataFrame) -> DataFrame:
         """The content of each key's highest version among ``rows``, unless that version deletes it."""
-        latest = latest_rows(rows, self.key, self.version)
+        latest = self.latest(rows)
         if "deleted" in self.schema.names:
             latest = latest.where(~F.col("deleted"))
         return latest.select(self.content)
@@ -71,36 +74,34 @@ class KeyedTable:
         """The table's content in the date range: one row per key."""
         return self.layout.current(self.rows(dates))
 
-    def append(self, rows: DataFrame) -> None:
-        """Append ``rows`` with the versions that they carry, sorted by key.
+    def append(self, rows: DataFrame, disjoint_files: bool = False) -> None:
+        """Append ``rows`` with the versions that they carry, in files that are sorted by key.
 
-        Tasks get equal ranges of month, key and version, so a busy month, symbol or key is spread over as many
-        files as it needs, and each file covers a narrow range of keys.
+        Each month gets as many files as its size calls for. With ``disjoint_files`` they also cover separate ranges
+        of keys, so that a read of a few symbols skips most of them. That takes one more pass, to sample the keys.
         """
         layout = self.layout
         order = list(dict.fromkeys([*layout.partitions, *layout.key, layout.version]))
         day = date_of(layout.dated_by)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in layout.schema])
         placed = typed.withColumns({"date": day, "yyyymm": month_number(day)})
-        arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-        appending(arranged).partitionBy(*layout.partitions).parquet(self.path)
+        spread = placed.repartitionByRange(*order) if disjoint_files else placed.hint("rebalance", *layout.partitions)
+        appending(spread.sortWithinPartitions(*order)).partitionBy(*layout.partitions).parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Make ``rows`` the current content of their keys, writing only those that change something.
+        """Make ``rows``, one per key, the current content of their keys, writing only those that change something.
 
-        If ``rows`` carry versions, these decide among rows of one key, and are raised as far as it takes to follow
-        the stored ones. Only the dates from the first to the last of ``rows`` are read.
+        Versions that ``rows`` carry keep their order, and are raised as far as it takes to follow the stored ones.
+        Only the dates from the first to the last of ``rows`` are read. ``rows`` are read twice, so costly ones should
+        be materialized.
         """
         layout = self.layout
-        if layout.version in rows.columns:
-            rows = latest_rows(rows, layout.key, layout.version)
-        else:
+        if layout.version not in rows.columns:
             rows = rows.withColumn(layout.version, F.lit(0))
         if not self.exists():
             self.append(rows)
             return
 
-        rows = materialize(rows)
         day = date_of(layout.dated_by)
         first_day, last_day, lowest = rows.agg(F.min(day), F.max(day), F.min(layout.version)).first()
         if first_day is None:

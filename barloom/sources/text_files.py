@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.schemas import TEXT, schema
+from barloom.sources.folders import replacing
 
 _FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -24,9 +25,9 @@ _CSV_READING = {**_CSV, "multiLine": True, "enforceSchema": False, "nullValue":
 _ROWS_PER_FILE = 1 << 33
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a folder of CSV files, each with the header."""
-    rows.write.mode(mode).options(**_CSV).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of CSV files, each with the header, in place of the previous export."""
+    replacing(rows, path).options(**_CSV).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -41,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
 
 def write_records(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, with every column named, in place of the previous export."""
-    rows.write.options(**_FORMATS).json(path, mode="overwrite", ignoreNullFields=False)
+    replacing(rows, path).options(**_FORMATS).json(path, ignoreNullFields=False)
 
 
 def read_records(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barloom.dates import on_days
 from barloom.operators.bars import dated
 from barloom.operators.daily import SYMBOL_DAY
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.rows import distinct_dates
-from barloom.sources.keyed_table import KeyedTable
 
 
 def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> None:
@@ -18,18 +18,14 @@ def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], No
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def touched_rows(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """The table's stored rows on the symbol-days on which ``batch`` has a row."""
-    if not table.exists():
-        return table.rows()
-    touched = dated(batch).select(SYMBOL_DAY)
-    return on_days(table.rows(), distinct_dates(touched)).join(touched.distinct(), SYMBOL_DAY, "left_semi")
-
-
-def with_history(arrived: DataFrame, log: KeyedTable, batch: DataFrame) -> DataFrame:
-    """The rows that ``arrived``, together with the logged ones of the symbol-days that ``batch`` touches."""
-    columns = log.layout.schema.names
-    return arrived.select(columns).unionByName(touched_rows(log, batch).select(columns))
+def touched_by(batch: DataFrame, batch_id: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps stored rows on the symbol-days on which ``batch`` has a row, and opens only their months."""
+    if batch_id == 0:
+        # Whatever is stored came from this very batch.
+        return lambda rows: rows
+    touched = broadcast_if_small(dated(batch).select(SYMBOL_DAY).distinct())
+    days = distinct_dates(touched)
+    return lambda rows: on_days(rows, days).join(touched, SYMBOL_DAY, "left_semi")
 
 
 def versioned(rows: DataFrame, batch_id: int) -> DataFrame:

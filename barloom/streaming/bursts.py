@@ -8,7 +8,7 @@ from barloom.functions.times import date_of, seconds
 from barloom.operators.bursts import LONGEST_PAUSE, lone_bursts, merge_bursts
 from barloom.schemas import FLAG, LONG, TEXT, WALL_CLOCK, schema
 from barloom.sources.keyed_table import KeyedTable, Layout
-from barloom.streaming.batches import before_batch, differences, drain, touched_rows, versioned
+from barloom.streaming.batches import before_batch, differences, drain, touched_by, versioned
 from barloom.workspace import materialize, run_together
 
 _MOMENT = ["symbol", "timestamp"]
@@ -44,7 +44,8 @@ def maintain_bursts(rows: DataFrame, folder: str) -> KeyedTable:
     bursts = KeyedTable(spark, f"{folder}/view", BURSTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        known = before_batch(touched_rows(seen, batch), batch_id)
+        touched = touched_by(batch, batch_id)
+        known = before_batch(touched(seen.rows()), batch_id)
         moments = materialize(batch.select(_MOMENT).distinct().join(known, _MOMENT, "left_anti"))
         if moments.isEmpty():
             return

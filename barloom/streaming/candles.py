@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import month_number, parse_wall_clock
-from barloom.operators.candles import accepted, as_equity_rows, check_values, rejected
+from barloom.operators.candles import accepted, as_equity_rows, check_shares, rejected
 from barloom.operators.instruments import member_tokens
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.rows import absent_from
 from barloom.schemas import CANDLE_FIELDS, INT, LONG, schema
-from barloom.sources.folders import append_new, appending, read_folder, write_folder
+from barloom.sources.folders import append_new, appending, read_folder
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.warehouse import Warehouse, new_load_id
 from barloom.streaming.batches import drain
-from barloom.workspace import new_folder, run_together
+from barloom.workspace import run_together
 
 _CANDLE = ["instrument_token", *CANDLE_FIELDS]
 _PASSED = schema(instrument_token=LONG, **CANDLE_FIELDS, yyyymm=INT)
@@ -28,13 +29,11 @@ def load_equity_bars(candles: DataFrame, members: DataFrame, instruments: DataFr
     """
     spark = warehouse.spark
     table = warehouse.bars("equity_1min")
-    tokens = member_tokens(members, instruments).select("symbol", "instrument_token")
-    tokens = write_folder(tokens, new_folder(spark, "tokens"))
+    tokens = broadcast_if_small(member_tokens(members, instruments).select("symbol", "instrument_token"))
     load_id = new_load_id()
 
     def process(batch: DataFrame, _: int) -> None:
-        listed = batch.join(tokens, "instrument_token").select("symbol", "candle_seq", *_CANDLE)
-        checked = check_values(listed)
+        checked = check_shares(batch, tokens)
         run_together(
             spark,
             lambda: append_new(rejected(checked), warehouse.folder("quarantine", "equity")),
@@ -59,7 +58,7 @@ def pass_distinct_candles(candles: DataFrame, folder: str) -> DataFrame:
         (months,) = batch.agg(F.collect_set(month)).first()
         passed = read_folder(spark, path, _PASSED).where(F.col("yyyymm").isin(months)).select(_CANDLE)
         fresh = absent_from(batch.select(_CANDLE).distinct(), passed)
-        appending(fresh.select(*_CANDLE, month)).partitionBy("yyyymm").parquet(path)
+        appending(fresh.select(*_CANDLE, month).hint("rebalance", "yyyymm")).partitionBy("yyyymm").parquet(path)
 
     drain(candles, folder, process)
     return read_folder(spark, path, _PASSED).select(_CANDLE)

@@ -18,7 +18,7 @@ from barloom.schemas import BAR_VALUES, DATE, DOUBLE, FLAG, INT, LONG, TEXT, WAL
 from barloom.sources.folders import read_folder
 from barloom.sources.keyed_table import KeyedTable, Layout
 from barloom.sources.warehouse import Warehouse
-from barloom.streaming.batches import before_batch, differences, drain, touched_rows, versioned, with_history
+from barloom.streaming.batches import before_batch, differences, drain, touched_by, versioned
 from barloom.workspace import run_together
 
 DAILY_METRICS = Layout(
@@ -87,12 +87,12 @@ def maintain_view(
     logs = {name: Warehouse(spark, folder).bars(name) for name in streams}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = {name: batch.where(F.col("table") == name) for name in streams}
-        new = derive(*[with_history(arrived[name], logs[name], batch) for name in streams]).select(layout.content)
-        old = layout.current(before_batch(touched_rows(view, batch), batch_id))
+        appends = [partial(log.append, batch.where(F.col("table") == name)) for name, log in logs.items()]
+        touched, *_ = run_together(spark, lambda: touched_by(batch, batch_id), *appends)
+        new = derive(*[touched(log.rows()) for log in logs.values()]).select(layout.content)
+        old = layout.current(before_batch(touched(view.rows()), batch_id))
         changes = differences(old, new, list(layout.key)) if "deleted" in layout.schema.names else absent_from(new, old)
-        writes = [partial(logs[name].append, arrived[name]) for name in streams]
-        run_together(spark, *writes, lambda: view.append(versioned(changes, batch_id)))
+        view.append(versioned(changes, batch_id))
 
     tagged = [rows.withColumn("table", F.lit(name)) for name, rows in streams.items()]
     drain(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), folder, process)

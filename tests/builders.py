@@ -79,5 +79,5 @@ def values(rows: DataFrame, *columns) -> list[tuple]:
 
 def final_plan(rows: DataFrame) -> str:
     """Run the query and describe the physical plan that it ended up with."""
-    rows.collect()
+    rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]

@@ -82,7 +82,7 @@ def test_blank_means_the_narrow_list(spark, market, typed, count):
 def test_volatility_grid_is_delivered_long_and_wide(spark, market, tmp_path):
     cells = dashboard.volatility_heatmap(spark, market, "", FIRST, LAST, folder=str(tmp_path))
     assert values(cells.where("symbol = 'BBB'")) == [("BBB", FIRST, 0.0), ("BBB", LAST, None)]
-    for wide in (spark.read.parquet(str(tmp_path)), dashboard.volatility_matrix(spark, market, "", FIRST, LAST)):
+    for wide in (spark.read.parquet(f"{tmp_path}/grid"), dashboard.volatility_matrix(spark, market, "", FIRST, LAST)):
         assert wide.columns == ["symbol", FIRST, LAST]
         assert [tuple(row) for row in wide.collect()] == [("AAA", 1.6, 0.5), ("BBB", 0.0, None), ("CCC", None, 2.44)]
 
@@ -104,12 +104,20 @@ def test_snapshot_keeps_the_latest_date_of_all_and_replaces_the_previous_one(spa
 def test_records_are_named_by_column_and_replaced(spark, market, tmp_path):
     for _ in range(2):
         dashboard.daily_records_export(spark, market, folder=str(tmp_path))
-    records = [json.loads(line) for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
+    records = [json.loads(line) for file in tmp_path.glob("daily.json/*.json") for line in file.read_text().splitlines()]
     assert len(records) == 6
     unpriced = {"open_price": 0.0, "close_price": 0.0, "daily_return": None, "volatility": None}
     assert {"symbol": "CCC", "date": "2024-02-02", **unpriced} in records
 
 
+def test_an_export_never_replaces_other_files(spark, market, tmp_path):
+    (tmp_path / "daily.json").mkdir()
+    (tmp_path / "daily.json" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        dashboard.daily_records_export(spark, market, folder=str(tmp_path))
+    assert (tmp_path / "daily.json" / "notes.txt").exists()
+
+
 def test_widths_below_a_minute(spark, market):
     result = bars.resample_intraday(spark, market, ["s", "30s"]).where("close = 1")
     assert values(result, "width", "bucket_start") == [("30s", at("2024-02-02 00:00:30")), ("s", at("2024-02-02 00:00:31"))]
