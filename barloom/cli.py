@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from barloom.dates import as_date
 from barloom.jobs.compaction import compact, compaction_report
 from barloom.jobs.equity_load import EquityLoader
 from barloom.jobs.landed_candles import load_futures, load_options
+from barloom.market import BROAD_LIST, NARROW_LIST
 from barloom.plans.catalog import all_queries
 from barloom.schemas import CANDLES
 from barloom.session import build_session
@@ -42,11 +43,22 @@ def _catch_up(args: argparse.Namespace) -> None:
 def _load_derivatives(args: argparse.Namespace) -> None:
     """Load landed futures and option candles."""
     spark = build_session()
-    candles, instruments = spark.read.schema(CANDLES).parquet(args.candles), read_instrument_dump(spark, args.instruments)
+    candles = spark.read.schema(CANDLES).parquet(args.candles)
+    instruments = read_instrument_dump(spark, args.instruments)
     for load in (load_futures, load_options):
         load(Warehouse(spark, args.warehouse), candles, instruments)
 
 
+def _import_bars(args: argparse.Namespace) -> None:
+    """Take over a bar table's history from a data folder."""
+    Warehouse(build_session(), args.warehouse).import_bars(args.data_dir, args.table)
+
+
+def _import_lists(args: argparse.Namespace) -> None:
+    """Store the two index lists that the heatmaps use."""
+    Warehouse(build_session(), args.warehouse).import_lists({BROAD_LIST: [args.broad], NARROW_LIST: [args.narrow]})
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Copy a bar table to another warehouse without its replaced rows."""
     spark = build_session()
@@ -80,14 +92,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("barloom", description="One-minute market bars on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
     backfill, catch_up = command("backfill", _backfill), command("catch-up", _catch_up)
     derivatives, compaction = command("load-derivatives", _load_derivatives), command("compact", _compact)
-    for writer in (backfill, catch_up, derivatives, compaction):
+    import_bars, import_lists = command("import-bars", _import_bars), command("import-lists", _import_lists)
+    for writer in (backfill, catch_up, derivatives, compaction, import_bars, import_lists):
         writer.add_argument("--warehouse", required=True, help="the folder of the bar tables")
     for loader in (backfill, catch_up, derivatives):
         loader.add_argument("--instruments", required=True, help="the broker's dump, as .csv, .json or .parquet")
@@ -104,6 +117,10 @@ def build_parser() -> argparse.ArgumentParser:
     derivatives.add_argument("--candles", required=True, help="landed candles, as Parquet")
     compaction.add_argument("table", choices=BAR_LAYOUTS)
     compaction.add_argument("--target", required=True, help="the warehouse to write")
+    import_bars.add_argument("table", choices=BAR_LAYOUTS)
+    import_bars.add_argument("data_dir")
+    import_lists.add_argument("--broad", required=True, help="the CSV file of the list that classifies symbols")
+    import_lists.add_argument("--narrow", required=True, help="the CSV file of the list that is shown by default")
 
     command("queries", _list_queries)
     query = command("query", _query)

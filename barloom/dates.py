@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import date_of, month_number
+from barloom.functions.times import date_of
 
 DateLike = dt.date | str
 
@@ -24,6 +24,11 @@ def as_date(value: DateLike) -> dt.date:
     raise ValueError(f"expected a date or yyyy-MM-dd text, got {value!r}")
 
 
+def month_of(day: dt.date) -> int:
+    """The month as ``yyyymm``."""
+    return day.year * 100 + day.month
+
+
 @dataclass(frozen=True)
 class DateRange:
     """Whole days from ``start`` to ``end``, both included. ``None`` leaves that side open."""
@@ -44,6 +49,11 @@ class DateRange:
             raise ValueError(f"the start date {first} is after the end date {last}")
         return cls(first, last)
 
+    @property
+    def months(self) -> range:
+        """A range of numbers that holds the ``yyyymm`` of exactly the months that the days touch."""
+        return range(month_of(self.start or dt.date.min), month_of(self.end or dt.date.max) + 1)
+
     def select(self, rows: DataFrame) -> DataFrame:
         """Keep the rows in range, going by their ``date`` or else their ``timestamp``.
 
@@ -54,11 +64,11 @@ class DateRange:
         if self.start is not None:
             rows = rows.where(day >= self.start)
             if partitioned:
-                rows = rows.where(F.col("yyyymm") >= month_number(F.lit(self.start)))
+                rows = rows.where(F.col("yyyymm") >= month_of(self.start))
         if self.end is not None:
             rows = rows.where(day <= self.end)
             if partitioned:
-                rows = rows.where(F.col("yyyymm") <= month_number(F.lit(self.end)))
+                rows = rows.where(F.col("yyyymm") <= month_of(self.end))
         return rows
 
 
@@ -68,5 +78,5 @@ ALL_DATES = DateRange()
 def on_days(rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
     """Keep the rows whose ``date`` is one of ``days``, which may lie far apart. Only their months are opened."""
     if "yyyymm" in rows.columns:
-        rows = rows.where(F.col("yyyymm").isin(sorted({day.year * 100 + day.month for day in days})))
+        rows = rows.where(F.col("yyyymm").isin(sorted(set(map(month_of, days)))))
     return rows.where(F.col("date").isin(sorted(days)))

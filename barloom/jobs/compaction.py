@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import month_number
-from barloom.operators.rows import absent_from
 from barloom.sources.keyed_table import KeyedTable
 
 
@@ -14,9 +13,7 @@ def compact(rows: DataFrame, target: KeyedTable) -> None:
     The source is left as it is and stays valid until readers are switched over, so a stop can't lose anything. Rows
     that ``target`` holds already are skipped, so a restart finishes the work.
     """
-    layout = target.layout
-    copied = target.rows().select(*layout.key, layout.version)
-    target.append(absent_from(layout.latest(rows), copied), disjoint_files=True)
+    target.copy_in(target.layout.latest(rows), disjoint_files=True)
 
 
 def compaction_report(rows: DataFrame, target: KeyedTable) -> DataFrame:

@@ -7,7 +7,7 @@ from barloom.dates import DateLike, as_date, on_days
 from barloom.functions.times import date_of
 from barloom.operators.bars import dated
 from barloom.operators.daily import SYMBOL_DAY, daily_summary
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.joins import broadcast_if_small, join_lookup
 from barloom.operators.rows import distinct_dates
 from barloom.schemas import DATE, DOUBLE, LONG, TEXT, schema
 from barloom.sources.keyed_table import KeyedTable, Layout
@@ -46,5 +46,5 @@ def refresh_daily_table(table: KeyedTable, marked_rows: DataFrame) -> None:
     rows = dated(marked_rows)
     action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
     touched = broadcast_if_small(rows.groupBy(SYMBOL_DAY).agg(action.alias("action")).dropna())
-    their_rows = on_days(rows, distinct_dates(touched)).join(touched, SYMBOL_DAY, "left_semi")
+    their_rows = join_lookup(on_days(rows, distinct_dates(touched)), touched, SYMBOL_DAY, "left_semi")
     table.upsert(materialize(_daily_figures(their_rows).join(touched, SYMBOL_DAY)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.dates import DateLike, DateRange
 from barloom.jobs.instruments import refresh_master
-from barloom.jobs.reports import report_findings
+from barloom.jobs.reports import report_unresolved
 from barloom.market import BROAD_LIST
 from barloom.operators.bars import stored_counts
 from barloom.operators.candles import accepted, as_equity_rows, check_values, distinct_candles, rejected
@@ -50,44 +50,43 @@ class EquityLoader:
         the range afterwards. A ``mismatch`` is reported but doesn't fail the load.
         """
         dates = DateRange.closed(start_date, end_date)
-        warehouse, spark = self.warehouse, self.warehouse.spark
-        table = warehouse.bars("equity_1min")
-        load_id, members, master = run_together(
-            spark,
-            lambda: warehouse.log_load(dates),
-            lambda: read_index_lists(spark, {BROAD_LIST: self.list_paths}),
-            lambda: refresh_master(spark, self.instrument_dump, warehouse.folder("instruments.csv")),
-        )
-        reports = warehouse.folder("reports", str(load_id))
+        table = self.warehouse.bars("equity_1min")
+        load_id = self.warehouse.log_load(dates)
+        reports = self.warehouse.folder("reports", str(load_id))
         log.info("load %d: equity bars from %s to %s", load_id, dates.start, dates.end)
 
-        tokens = write_folder(member_tokens(members, master), f"{reports}/tokens")
-        unresolved = F.col("instrument_token").isNull()
-        report_findings(tokens.where(unresolved), f"{reports}/unresolved", "symbols have no token and are not fetched")
-
-        checked = materialize(check_values(self.source.fetch(_minute_windows(tokens.where(~unresolved), dates))))
+        tokens = self._resolve_tokens(reports)
+        checked = self._fetch(tokens, dates)
         batch = as_equity_rows(distinct_candles(accepted(checked)), load_id)
         bars, _ = run_together(
-            spark,
+            self.warehouse.spark,
             lambda: materialize(latest_rows(batch, table.layout.key, "ingest_seq", F.count("*").alias("candles"))),
-            lambda: append_new(rejected(checked), warehouse.folder("quarantine", "equity")),
+            lambda: append_new(rejected(checked), self.warehouse.folder("quarantine", "equity")),
         )
         table.upsert(bars)
+        return _check_counts(tokens, bars, table.rows(dates), f"{reports}/counts")
 
-        counts = write_folder(_count_check(tokens, bars, table.rows(dates)), f"{reports}/counts")
-        if mismatches := counts.where("mismatch").count():
-            log.warning("%d symbols have other counts stored than fetched, flagged in %s/counts", mismatches, reports)
-        return counts
-
-
-def _minute_windows(tokens: DataFrame, dates: DateRange) -> DataFrame:
-    wish = {"bar_interval": F.lit("minute"), "start_date": F.lit(dates.start), "end_date": F.lit(dates.end)}
-    return request_windows(tokens.select("symbol", "instrument_token").withColumns(wish))
-
-
-def _count_check(tokens: DataFrame, fetched: DataFrame, stored: DataFrame) -> DataFrame:
-    return with_mismatch(
-        tokens.select("symbol", "instrument_token")
-        .join(fetched.groupBy("symbol").agg(F.sum("candles").alias("batch_count")), "symbol", "left")
-        .join(stored_counts(stored), "symbol", "left")
-    )
+    def _resolve_tokens(self, reports: str) -> DataFrame:
+        spark = self.warehouse.spark
+        members, master = run_together(
+            spark,
+            lambda: read_index_lists(spark, {BROAD_LIST: self.list_paths}),
+            lambda: refresh_master(spark, self.instrument_dump, self.warehouse.folder("instruments.csv")),
+        )
+        tokens = write_folder(member_tokens(members, master), f"{reports}/tokens")
+        report_unresolved(tokens, f"{reports}/unresolved")
+        return tokens.select("symbol", "instrument_token")
+
+    def _fetch(self, tokens: DataFrame, dates: DateRange) -> DataFrame:
+        wish = {"bar_interval": F.lit("minute"), "start_date": F.lit(dates.start), "end_date": F.lit(dates.end)}
+        windows = request_windows(tokens.dropna().withColumns(wish))
+        return materialize(check_values(self.source.fetch(windows)))
+
+
+def _check_counts(tokens: DataFrame, fetched: DataFrame, stored: DataFrame, path: str) -> DataFrame:
+    batch_counts = fetched.groupBy("symbol").agg(F.sum("candles").alias("batch_count"))
+    counts = tokens.join(batch_counts, "symbol", "left").join(stored_counts(stored), "symbol", "left")
+    report = write_folder(with_mismatch(counts), path)
+    if mismatches := report.where("mismatch").count():
+        log.warning("%d symbols have other counts stored than fetched, flagged in %s", mismatches, path)
+    return report

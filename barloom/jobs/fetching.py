@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.jobs.reports import report_findings
+from barloom.jobs.reports import report_findings, report_unresolved
 from barloom.operators import fetching
 from barloom.operators.instruments import resolve_tokens
+from barloom.operators.joins import join_lookup
 from barloom.schemas import CANDLE_FIELDS
 from barloom.sources.broker import LiveBroker
 from barloom.sources.folders import append_new, write_folder
@@ -24,7 +25,7 @@ def read_replies(replies: DataFrame, quarantine_path: str) -> DataFrame:
     unreadable = F.col("candles").isNull()
     parsed = fetching.with_candles(fetching.successful_replies(replies))
     parsed = materialize(parsed.withColumn("body", F.when(unreadable, F.col("body"))))
-    append_new(parsed.where(unreadable).drop("candles"), quarantine_path)
+    append_new(parsed.where(unreadable).drop("candles"), quarantine_path, arrival="reply_id")
     return fetching.distinct_fetched_candles(parsed)
 
 
@@ -35,17 +36,17 @@ def fetch_requested(requests: DataFrame, instruments: DataFrame, broker: LiveBro
     ``candles``. A window that fails doesn't hold up the others. Its ``candle_count`` is null.
     """
     tokens = materialize(resolve_tokens(requests, instruments))
-    unresolved = F.col("instrument_token").isNull()
-    report_findings(tokens.where(unresolved), f"{folder}/unresolved", "symbols have no token and are not fetched")
+    report_unresolved(tokens, f"{folder}/unresolved")
 
     span = ["bar_interval", "window_start", "window_end"]
     wanted = plan_windows(requests, f"{folder}/refused").select("symbol", "exchange", *span).distinct()
-    windows = wanted.join(tokens.where(~unresolved), ["symbol", "exchange"]).select("instrument_token", *span).distinct()
+    windows = join_lookup(wanted, tokens, ["symbol", "exchange"]).select("instrument_token", *span).dropna().distinct()
     replies = broker.replies(windows, f"{folder}/replies")
 
     series = ["instrument_token", "bar_interval"]
     parsed = materialize(fetching.with_candles(replies).drop("body"))
-    write_folder(fetching.stacked_candles(parsed, *series).select(*series, *CANDLE_FIELDS).distinct(), f"{folder}/candles")
+    candles = fetching.stacked_candles(parsed, *series).select(*series, *CANDLE_FIELDS)
+    write_folder(candles.distinct(), f"{folder}/candles")
     sizes = parsed.groupBy("fetch_id", *series, "from_date", "to_date").agg(
         F.max(F.array_size("candles")).alias("candle_count")
     )

@@ -17,6 +17,11 @@ def report_findings(findings: DataFrame, path: str, what: str) -> DataFrame:
     return written
 
 
+def report_unresolved(tokens: DataFrame, path: str) -> DataFrame:
+    """Report the symbols for which no token was found."""
+    return report_findings(tokens.where("instrument_token IS NULL"), path, "symbols have no token and are not fetched")
+
+
 def report_figures(figures: DataFrame, path: str, what: str) -> DataFrame:
     """Write and log a single row of figures."""
     written = write_folder(figures, path)

@@ -25,7 +25,8 @@ _CONSTANT_SHARE = 1e-14
 def _return_series(returns: DataFrame) -> DataFrame:
     """One row per symbol with the ``days`` that have a return, and those returns in ``hundredths``."""
     entry = F.struct(F.unix_date("date").alias("day"), hundredths("daily_return").alias("value"))
-    series = returns.groupBy("symbol").agg(F.collect_list(F.when(F.col("daily_return").isNotNull(), entry)).alias("all"))
+    entries = F.collect_list(F.when(F.col("daily_return").isNotNull(), entry))
+    series = returns.groupBy("symbol").agg(entries.alias("all"))
     return series.select("symbol", F.col("all.day").alias("days"), F.col("all.value").alias("hundredths"))
 
 

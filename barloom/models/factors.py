@@ -54,7 +54,8 @@ def market_factor(returns: DataFrame) -> DataFrame:
     if not vectors.isEmpty():
         # PCA subtracts the mean vector. Adding every vector's mirror image makes that mean zero.
         mirrored = vectors.select(F.explode(F.array("vector", F.transform("vector", lambda x: -x))).alias("vector"))
-        model = PCA(k=1, inputCol="point", outputCol="score").fit(mirrored.select(array_to_vector("vector").alias("point")))
+        points = mirrored.select(array_to_vector("vector").alias("point"))
+        model = PCA(k=1, inputCol="point", outputCol="score").fit(points)
         direction, share = model.pc.toArray()[:, 0], float(model.explainedVariance[0])
 
     score = F.col("score")

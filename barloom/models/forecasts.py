@@ -66,18 +66,19 @@ def train_volatility_model(days: DataFrame, cutoff: dt.date) -> LinearRegression
     return regression.fit(_training_rows(days, cutoff, _log_size("volatility")))
 
 
+def _beside_the_facts(days: DataFrame, forecast: Column) -> DataFrame:
+    previous = F.col("previous").alias("previous_volatility")
+    return days.select(*SYMBOL_DAY, "volatility", previous, forecast.alias("forecast"))
+
+
 def forecast_volatility(model: LinearRegressionModel, days: DataFrame) -> DataFrame:
     """Each day's volatility beside the previous one and the ``forecast``."""
-    forecast = F.greatest(F.exp("prediction") - _OFFSET_PCT, F.lit(0.0))
-    return model.transform(days).select(
-        *SYMBOL_DAY, "volatility", F.col("previous").alias("previous_volatility"), forecast.alias("forecast")
-    )
+    return _beside_the_facts(model.transform(days), F.greatest(F.exp("prediction") - _OFFSET_PCT, F.lit(0.0)))
 
 
 def untrained_forecast(days: DataFrame) -> DataFrame:
     """:func:`forecast_volatility` when there was nothing to learn from: each day is expected to repeat the last."""
-    previous = F.col("previous")
-    return days.select(*SYMBOL_DAY, "volatility", previous.alias("previous_volatility"), F.abs(previous).alias("forecast"))
+    return _beside_the_facts(days, F.abs("previous"))
 
 
 def forecast_errors(forecasts: DataFrame, summary: DataFrame, cutoff: dt.date) -> DataFrame:

@@ -25,7 +25,7 @@ _FIT = schema(variance=DOUBLE, alpha=DOUBLE, beta=DOUBLE, log_likelihood=DOUBLE,
 
 
 def _best_of(squares: np.ndarray, real: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> list[np.ndarray]:
-    """The columns of the fit at each symbol's most likely candidate. Rows are symbols, and columns days or candidates."""
+    """The fit's columns at each symbol's most likely candidate. Rows are symbols, columns days or candidates."""
     variance = squares.sum(axis=1, keepdims=True) / real.sum(axis=1, keepdims=True)
     base = variance * (1 - alpha - beta)
     h = np.broadcast_to(variance, base.shape)

@@ -74,7 +74,9 @@ def _cells_to_visit(vectors: DataFrame, centres: np.ndarray, count: int, recall:
     return math.ceil(exact.agg(F.percentile(F.array_position("cells", F.col("home")), recall)).first()[0])
 
 
-def similar_symbols(vectors: DataFrame, count: int = 5, recall: float = 0.97, block_size: int = BLOCK_SIZE) -> DataFrame:
+def similar_symbols(
+    vectors: DataFrame, count: int = 5, recall: float = 0.97, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """About the ``count`` most similar other symbols of each, with their true dot product as ``similarity``.
 
     About the share ``recall`` of the true neighbours is found. A small market is searched exactly.

@@ -1,5 +1,7 @@
 """Clusters of symbols that trade at the same times of day."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -32,10 +34,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     if points.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
 
-    def start(seed: int):
-        return lambda: KMeans(k=clusters, predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=1e-9, seed=seed).fit(points)
-
-    models = run_together(profiles.sparkSession, *map(start, range(_STARTS)))
+    options = dict(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster")
+    starts = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(_STARTS)]
+    models = run_together(profiles.sparkSession, *starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -63,7 +63,8 @@ def range_totals(requests: DataFrame, default_members: DataFrame, days: DataFram
     )
     bounded = requested_symbols(ranges, default_members)
     for bound in ("before", "through"):
-        bounded = join_lookup(bounded, running.toDF("symbol", f"days_{bound}", bound), ["symbol", f"days_{bound}"], "left")
+        key = ["symbol", f"days_{bound}"]
+        bounded = join_lookup(bounded, running.toDF(*key, bound), key, "left")
     sums = [(F.zeroifnull(f"through.{name}") - F.zeroifnull(f"before.{name}")).alias(name) for name in amounts]
     return bounded.select("request_id", "symbol", *sums)
 

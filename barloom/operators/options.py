@@ -60,7 +60,11 @@ def put_call_ratio(rows: DataFrame) -> DataFrame:
         F.struct(day, F.col("volume"), standing.alias("oi")),
         F.struct(F.col("ends").alias("date"), F.lit(None).cast("long").alias("volume"), (-standing).alias("oi")),
     )
-    totals = [_total_of(kind, name).alias(f"{side}_{name}") for name in ("volume", "oi") for side, kind in _SIDES.items()]
+    totals = [
+        _total_of(opt_type, name).alias(f"{side}_{name}")
+        for name in ("volume", "oi")
+        for side, opt_type in _SIDES.items()
+    ]
     so_far = Window.partitionBy("exchange", "symbol").orderBy(day)
     return (
         days.select("exchange", "symbol", "opt_type", F.inline(bookings))

@@ -41,7 +41,9 @@ def price_bands(rows: DataFrame, length: int = 20, deviations: float = 2) -> Dat
     weeks_before = Window.partitionBy("symbol").orderBy("week").rowsBetween(-lead_in, -1)
     newest_first = F.sort_array(F.flatten(F.collect_list("tail").over(weeks_before)), asc=False)
     lead_ins = tails.select(
-        *_SYMBOL_WEEK, F.slice(newest_first, 1, lead_in).alias("lead_in"), F.array_max("tail.timestamp").alias("last_at")
+        *_SYMBOL_WEEK,
+        F.slice(newest_first, 1, lead_in).alias("lead_in"),
+        F.array_max("tail.timestamp").alias("last_at"),
     )
 
     # The week's last bar brings the borrowed ones along, so the bars stay in their partitions.
@@ -85,7 +87,10 @@ def max_drawdown(rows: DataFrame) -> DataFrame:
     peak = -F.col("top.negated")
     time_if_at_peak = F.when(close == peak, time)
     fall = F.struct(
-        ((close - peak) / peak * 100).alias("change"), time.alias("trough_at"), F.col("top.at").alias("peak_at"), "over_at"
+        ((close - peak) / peak * 100).alias("change"),
+        time.alias("trough_at"),
+        F.col("top.at").alias("peak_at"),
+        "over_at",
     )
     worst_of_week = (
         closes.join(earlier_tops, _SYMBOL_WEEK)

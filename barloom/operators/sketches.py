@@ -23,7 +23,7 @@ _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 def return_quantiles(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Per industry and month, the 1st, 50th and 99th percentile of the bars' open-to-close returns."""
     returns = current_bars(rows).where(F.col("open") > 0)
-    returns = returns.select("symbol", month_number("date").alias("yyyymm"), percent_change("close", "open").alias("pct"))
+    returns = returns.withColumns({"yyyymm": month_number("date"), "pct": percent_change("close", "open")})
     quantiles = F.percentile_approx("pct", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         classified(returns, members, "industry", default=UNCLASSIFIED)

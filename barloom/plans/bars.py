@@ -42,7 +42,9 @@ def resample_intraday(spark: SparkSession, data_dir: str, widths: Collection[str
     return resample.resample_intraday(equity_rows(spark, data_dir), widths)
 
 
-def resample_calendar(spark: SparkSession, data_dir: str, widths: Collection[str] = tuple(CALENDAR_WIDTHS)) -> DataFrame:
+def resample_calendar(
+    spark: SparkSession, data_dir: str, widths: Collection[str] = tuple(CALENDAR_WIDTHS)
+) -> DataFrame:
     """Daily, weekly and monthly equity bars."""
     return resample.resample_calendar(equity_rows(spark, data_dir), widths)
 

@@ -42,7 +42,8 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: DateLike = _CUTOFF, *, folder: str | None = None
 ) -> DataFrame:
     """Forecasts of daily volatility from ``cutoff`` on. The model and its errors are saved in ``folder``."""
-    return training.run_volatility_forecast(equity_rows(spark, data_dir), cutoff, folder or new_folder(spark, "forecast"))
+    folder = folder or new_folder(spark, "forecast")
+    return training.run_volatility_forecast(equity_rows(spark, data_dir), cutoff, folder)
 
 
 def large_move_classifier(

@@ -131,9 +131,8 @@ def bar_table_compaction(spark: SparkSession, data_dir: str, *, folder: str | No
 
 def approx_replaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of replaced rows in each month of each bar table, to see where compaction pays."""
-    return _per_bar_table(
-        {name: sketches.replaced_share(read_table(spark, data_dir, name), bars.key) for name, bars in BAR_LAYOUTS.items()}
-    )
+    work = {name: (read_table(spark, data_dir, name), layout.key) for name, layout in BAR_LAYOUTS.items()}
+    return _per_bar_table({name: sketches.replaced_share(rows, key) for name, (rows, key) in work.items()})
 
 
 def daily_metrics_refresh(

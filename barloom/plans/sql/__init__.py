@@ -16,5 +16,5 @@ def with_common(statement: str) -> str:
 
 def statements() -> dict[str, str]:
     """Every statement, ready to run, by query name."""
-    found = {path.name: path for path in files(__name__).iterdir() if path.name.endswith(".sql") and path.name != _COMMON}
-    return {name.removesuffix(".sql"): with_common(found[name].read_text("utf-8")) for name in sorted(found)}
+    found = [path for path in files(__name__).iterdir() if path.name.endswith(".sql") and path.name != _COMMON]
+    return {path.name.removesuffix(".sql"): with_common(path.read_text("utf-8")) for path in sorted(found, key=str)}

@@ -1,7 +1,8 @@
 WITH bars AS (
     SELECT *, (SELECT max(dump_date) FROM instrument_archive WHERE dump_date <= date) AS dump_date FROM equity_bars
 ), tokens AS (
-    SELECT * FROM instrument_archive QUALIFY row_number() OVER (PARTITION BY dump_date, instrument_token ORDER BY pos) = 1
+    SELECT * FROM instrument_archive
+    QUALIFY row_number() OVER (PARTITION BY dump_date, instrument_token ORDER BY pos) = 1
 )
 SELECT symbol, instrument_token,
     CASE WHEN dump_date IS NULL THEN 'no_dump' WHEN pos IS NULL THEN 'unknown_token'

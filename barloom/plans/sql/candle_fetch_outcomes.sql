@@ -7,7 +7,7 @@ WITH attempts AS (
 ), gone_through AS (
     SELECT * FROM attempts a
     WHERE place <= 5
-        AND NOT EXISTS (SELECT 1 FROM attempts b WHERE b.fetch_id = a.fetch_id AND b.place < a.place AND NOT b.throttled)
+        AND NOT EXISTS (FROM attempts b WHERE b.fetch_id = a.fetch_id AND b.place < a.place AND NOT b.throttled)
 )
 SELECT fetch_id,
     CASE WHEN count(error_type) < count(*) THEN 'ok' WHEN NOT bool_and(throttled) THEN 'failed'

@@ -4,7 +4,8 @@ WITH attempts AS (
 ), bodies AS (
     SELECT DISTINCT fetch_id, reply_id, try_cast(body AS JSON) AS body
     FROM broker_replies
-    SEMI JOIN (SELECT fetch_id, min(attempt) AS attempt FROM attempts WHERE errors = 0 GROUP BY ALL) USING (fetch_id, attempt)
+    SEMI JOIN (SELECT fetch_id, min(attempt) AS attempt FROM attempts WHERE errors = 0 GROUP BY ALL)
+        USING (fetch_id, attempt)
 ), items AS (
     SELECT fetch_id, reply_id, unnest(json_extract(body, '$[*]')) AS item FROM bodies WHERE json_type(body) = 'ARRAY'
 ), readable AS (

@@ -4,8 +4,8 @@ WITH standing AS (
     JOIN option_days d USING (exchange, symbol, expiry) WHERE d.date <= t.date GROUP BY ALL
 ), payouts AS (
     SELECT exchange, symbol, expiry, date, c.strike,
-        sum(oi::DECIMAL(20, 0) * greatest(CASE opt_type WHEN 'CE' THEN c.strike - s.strike ELSE s.strike - c.strike END, 0))
-            AS amount
+        sum(oi::DECIMAL(20, 0)
+            * greatest(CASE opt_type WHEN 'CE' THEN c.strike - s.strike ELSE s.strike - c.strike END, 0)) AS amount
     FROM (SELECT DISTINCT exchange, symbol, expiry, date, strike FROM standing) c
     JOIN standing s USING (exchange, symbol, expiry, date) GROUP BY ALL
 )

@@ -7,6 +7,7 @@ WITH calendar AS (
 )
 SELECT symbol, min(date) AS from_date, max(date) AS to_date, count(*) AS missing_days
 FROM (
-    SELECT *, day_no - row_number() OVER (PARTITION BY symbol ORDER BY date) AS run FROM missing JOIN calendar USING (date)
+    SELECT *, day_no - row_number() OVER (PARTITION BY symbol ORDER BY date) AS run
+    FROM missing JOIN calendar USING (date)
 )
 GROUP BY symbol, run

@@ -21,7 +21,8 @@ def stream_equity_load(spark: SparkSession, data_dir: str, *, folder: str | None
 
 def stream_candle_distinct(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Every different candle that has landed, once."""
-    return candles.pass_distinct_candles(stream_table(spark, data_dir, "candles"), folder or new_folder(spark, "candles"))
+    landed = stream_table(spark, data_dir, "candles")
+    return candles.pass_distinct_candles(landed, folder or new_folder(spark, "candles"))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Plain Parquet folders on any file system that Spark can reach."""
 
 import secrets
+from collections.abc import Container
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators.rows import absent_from
@@ -22,13 +24,38 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, or the name of a file. Empty if there is nothing at ``path``."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows in a folder, or no rows if nothing was written there yet."""
     if not is_folder(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def read_months(spark: SparkSession, path: str, schema: StructType, months: Container[int]) -> DataFrame:
+    """The given months of a folder that is partitioned by ``yyyymm``.
+
+    A filter would prune the other months too, but only after all their files had been listed.
+    """
+    partitions = [name for name in entries(spark, path) if name.startswith("yyyymm=")]
+    chosen = [f"{path}/{name}" for name in partitions if int(name.removeprefix("yyyymm=")) in months]
+    if not chosen:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*chosen).select(schema.names)
+
+
 def write_folder(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a folder that doesn't exist yet and return them as read from there."""
     rows.write.parquet(path)
@@ -43,11 +70,9 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the previous edition at ``path``, and refuses a path that holds anything else."""
-    file_system, location = _locate(rows.sparkSession, path)
-    if file_system.exists(location):
-        for entry in file_system.listStatus(location):
-            if not (name := entry.getPath().getName()).startswith(_EDITION_FILES):
-                raise FileExistsError(f"{path} holds {name}, which is no part of an earlier edition")
+    for name in entries(rows.sparkSession, path):
+        if not name.startswith(_EDITION_FILES):
+            raise FileExistsError(f"{path} holds {name}, which is no part of an earlier edition")
     return rows.write.mode("overwrite")
 
 
@@ -60,8 +85,15 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(30))
 
 
-def append_new(rows: DataFrame, path: str) -> DataFrame:
-    """Append the distinct ``rows`` that the folder doesn't hold yet and return all that it holds then."""
+def append_new(rows: DataFrame, path: str, arrival: str = "candle_seq") -> DataFrame:
+    """Append the distinct ``rows`` that the folder doesn't hold yet, and return all that it holds then.
+
+    They are compared only with stored rows in their own span of the ``arrival`` number, so older files are skipped.
+    """
     spark = rows.sparkSession
-    appending(absent_from(rows.distinct(), read_folder(spark, path, rows.schema))).parquet(path)
+    fresh = rows.distinct()
+    if is_folder(spark, path):
+        span = rows.agg(F.min(arrival), F.max(arrival)).first()
+        fresh = absent_from(fresh, read_folder(spark, path, rows.schema).where(F.col(arrival).between(*span)))
+    appending(fresh).parquet(path)
     return read_folder(spark, path, rows.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.schemas import CONSTITUENTS, LONG, TEXT, schema
+from barloom.sources.folders import no_rows
 from barloom.sources.text_files import read_csv, with_file_order, write_csv
 from barloom.workspace import run_together
 
@@ -39,7 +40,7 @@ def read_index_lists(spark: SparkSession, paths: Mapping[str, Sequence[str]]) ->
     """Read the CSV files of several lists, given by list name, as one ``constituents`` table."""
     reads = [partial(read_index_list, spark, path, name) for name, files in paths.items() for path in files]
     if not reads:
-        return spark.createDataFrame([], CONSTITUENTS)
+        return no_rows(spark, CONSTITUENTS)
     return reduce(DataFrame.unionByName, run_together(spark, *reads))
 
 

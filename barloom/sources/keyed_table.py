@@ -4,17 +4,19 @@ Writers only append and readers pick each key's highest version. A write that st
 therefore neither lose a row nor make one count double. A table has one writer at a time.
 """
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.dates import ALL_DATES, DateRange
+from barloom.dates import ALL_DATES, DateRange, month_of, on_days
 from barloom.functions.times import date_of, month_number
 from barloom.operators.rows import absent_from, latest_rows
 from barloom.schemas import DATE, INT, schema
-from barloom.sources.folders import appending, is_folder, read_folder
+from barloom.sources.folders import appending, is_folder, read_months
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,11 @@ class KeyedTable:
 
     def rows(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """Every stored row in the date range, replaced ones included."""
-        return dates.select(read_folder(self.spark, self.path, self.layout.stored_schema))
+        return dates.select(read_months(self.spark, self.path, self.layout.stored_schema, dates.months))
+
+    def rows_on(self, days: Collection[dt.date]) -> DataFrame:
+        """Every stored row on the given days, which may lie far apart."""
+        return on_days(read_months(self.spark, self.path, self.layout.stored_schema, set(map(month_of, days))), days)
 
     def current(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The table's content in the date range: one row per key."""
@@ -88,6 +94,10 @@ class KeyedTable:
         spread = placed.repartitionByRange(*order) if disjoint_files else placed.hint("rebalance", *layout.partitions)
         appending(spread.sortWithinPartitions(*order)).partitionBy(*layout.partitions).parquet(self.path)
 
+    def copy_in(self, rows: DataFrame, disjoint_files: bool = False) -> None:
+        """:meth:`append` those ``rows`` whose key and version aren't stored yet, so that a stopped copy can go on."""
+        self.append(absent_from(rows, self.rows().select(*self.layout.key, self.layout.version)), disjoint_files)
+
     def upsert(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the current content of their keys, writing only those that change something.
 

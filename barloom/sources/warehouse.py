@@ -1,10 +1,11 @@
 """The folder that the loaders write to: three bar tables, the log of loads, quarantine and reports."""
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,8 @@ from barloom import schemas
 from barloom.dates import DateRange
 from barloom.market import HOME_TIME_ZONE
 from barloom.sources.dataset import read_table, table_path
-from barloom.sources.folders import appending
+from barloom.sources.folders import appending, publish
+from barloom.sources.index_lists import read_index_lists
 from barloom.sources.keyed_table import KeyedTable, Layout
 
 
@@ -62,9 +64,13 @@ class Warehouse:
     def import_bars(self, data_dir: str, name: str) -> KeyedTable:
         """Take over a bar table's history from a data folder, keeping its insert order."""
         table = self.bars(name)
-        table.append(read_table(self.spark, data_dir, name))
+        table.copy_in(read_table(self.spark, data_dir, name))
         return table
 
+    def import_lists(self, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Replace ``constituents`` by the index lists in the given CSV files, for the queries that need lists."""
+        return publish(read_index_lists(self.spark, paths), table_path(self.root, "constituents"))
+
     def log_load(self, dates: DateRange) -> int:
         """Add a load of ``dates`` to ``load_runs`` and return its id."""
         load_id = new_load_id()

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.dates import on_days
 from barloom.operators.bars import dated
 from barloom.operators.daily import SYMBOL_DAY
-from barloom.operators.joins import broadcast_if_small
+from barloom.operators.joins import broadcast_if_small, join_lookup
 from barloom.operators.rows import distinct_dates
+from barloom.sources.keyed_table import KeyedTable
 
 
 def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> None:
@@ -18,14 +18,14 @@ def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], No
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def touched_by(batch: DataFrame, batch_id: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps stored rows on the symbol-days on which ``batch`` has a row, and opens only their months."""
+def touched_by(batch: DataFrame, batch_id: int) -> Callable[[KeyedTable], DataFrame]:
+    """A function that reads a table's rows on just the symbol-days on which ``batch`` has a row."""
     if batch_id == 0:
         # Whatever is stored came from this very batch.
-        return lambda rows: rows
+        return KeyedTable.rows
     touched = broadcast_if_small(dated(batch).select(SYMBOL_DAY).distinct())
     days = distinct_dates(touched)
-    return lambda rows: on_days(rows, days).join(touched, SYMBOL_DAY, "left_semi")
+    return lambda table: join_lookup(table.rows_on(days), touched, SYMBOL_DAY, "left_semi")
 
 
 def versioned(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -45,7 +45,7 @@ def maintain_bursts(rows: DataFrame, folder: str) -> KeyedTable:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = touched_by(batch, batch_id)
-        known = before_batch(touched(seen.rows()), batch_id)
+        known = before_batch(touched(seen), batch_id)
         moments = materialize(batch.select(_MOMENT).distinct().join(known, _MOMENT, "left_anti"))
         if moments.isEmpty():
             return

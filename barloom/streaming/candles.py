@@ -1,28 +1,33 @@
 """Jobs on the stream of landed candles."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import month_number, parse_wall_clock
+from barloom.dates import month_of
+from barloom.functions.times import date_of, month_number, parse_wall_clock
 from barloom.operators.candles import accepted, as_equity_rows, check_shares, rejected
 from barloom.operators.instruments import member_tokens
 from barloom.operators.joins import broadcast_if_small
-from barloom.operators.rows import absent_from
-from barloom.schemas import CANDLE_FIELDS, INT, LONG, schema
-from barloom.sources.folders import append_new, appending, read_folder
+from barloom.operators.rows import absent_from, distinct_dates
+from barloom.schemas import CANDLE_FIELDS, DATE, INT, LONG, schema
+from barloom.sources.folders import append_new, appending, is_folder, read_folder, read_months
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.warehouse import Warehouse, new_load_id
 from barloom.streaming.batches import drain
 from barloom.workspace import run_together
 
 _CANDLE = ["instrument_token", *CANDLE_FIELDS]
-_PASSED = schema(instrument_token=LONG, **CANDLE_FIELDS, yyyymm=INT)
+_PASSED = schema(instrument_token=LONG, **CANDLE_FIELDS, day=DATE, yyyymm=INT)
 
-# The partition of candles whose date can't be read.
-_NO_MONTH = 0
+# The day under which candles are filed whose date can't be read.
+_UNKNOWN_DAY = dt.date(1970, 1, 1)
 
 
-def load_equity_bars(candles: DataFrame, members: DataFrame, instruments: DataFrame, warehouse: Warehouse) -> KeyedTable:
+def load_equity_bars(
+    candles: DataFrame, members: DataFrame, instruments: DataFrame, warehouse: Warehouse
+) -> KeyedTable:
     """Append the listed symbols' valid candles to the equity table, and quarantine their invalid ones.
 
     A row's insert order is its candle's ``candle_seq``, so neither the order of files nor a replay decides who wins.
@@ -47,18 +52,21 @@ def load_equity_bars(candles: DataFrame, members: DataFrame, instruments: DataFr
 def pass_distinct_candles(candles: DataFrame, folder: str) -> DataFrame:
     """Append each different candle to ``folder/distinct`` once, and return all that were ever passed.
 
-    The output is its own memory: a batch is compared with the months that its candles belong to. So a repeat is
-    caught however late it comes, and a replayed batch adds only what its first run didn't get to.
+    The output is its own memory: a batch is compared with the days that its candles belong to. So a repeat is caught
+    however late it comes, and a replayed batch adds only what its first run didn't get to.
     """
     spark = candles.sparkSession
     path = f"{folder}/distinct"
 
     def process(batch: DataFrame, _: int) -> None:
-        month = F.coalesce(month_number(parse_wall_clock("date")), F.lit(_NO_MONTH)).alias("yyyymm")
-        (months,) = batch.agg(F.collect_set(month)).first()
-        passed = read_folder(spark, path, _PASSED).where(F.col("yyyymm").isin(months)).select(_CANDLE)
-        fresh = absent_from(batch.select(_CANDLE).distinct(), passed)
-        appending(fresh.select(*_CANDLE, month).hint("rebalance", "yyyymm")).partitionBy("yyyymm").parquet(path)
+        day = F.coalesce(date_of(parse_wall_clock("date")), F.lit(_UNKNOWN_DAY))
+        fresh = batch.select(_CANDLE).distinct()
+        if is_folder(spark, path):
+            days = distinct_dates(batch.select(day.alias("date")))
+            passed = read_months(spark, path, _PASSED, set(map(month_of, days))).where(F.col("day").isin(days))
+            fresh = absent_from(fresh, passed.select(_CANDLE))
+        placed = fresh.withColumn("day", day).withColumn("yyyymm", month_number("day"))
+        appending(placed.hint("rebalance", "day")).partitionBy("yyyymm").parquet(path)
 
     drain(candles, folder, process)
     return read_folder(spark, path, _PASSED).select(_CANDLE)

@@ -89,8 +89,8 @@ def maintain_view(
     def process(batch: DataFrame, batch_id: int) -> None:
         appends = [partial(log.append, batch.where(F.col("table") == name)) for name, log in logs.items()]
         touched, *_ = run_together(spark, lambda: touched_by(batch, batch_id), *appends)
-        new = derive(*[touched(log.rows()) for log in logs.values()]).select(layout.content)
-        old = layout.current(before_batch(touched(view.rows()), batch_id))
+        new = derive(*map(touched, logs.values())).select(layout.content)
+        old = layout.current(before_batch(touched(view), batch_id))
         changes = differences(old, new, list(layout.key)) if "deleted" in layout.schema.names else absent_from(new, old)
         view.append(versioned(changes, batch_id))
 
@@ -115,12 +115,14 @@ def maintain_move_alerts(rows: DataFrame, folder: str, threshold_pct: float = 3)
 
 
 def maintain_basis(futures_rows: DataFrame, share_rows: DataFrame, folder: str) -> KeyedTable:
-    """Keep futures bars paired with their share's bar of the same minute. Either side may come first or be corrected."""
+    """Keep futures bars paired with their share's bar of the same minute, whichever comes or changes first."""
     streams = {"futures_1min": futures_rows, "equity_1min": share_rows}
     return maintain_view(streams, same_minute_basis, BASIS_PAIRS, folder)
 
 
-def maintain_industry_snapshot(rows: DataFrame, shown: DataFrame, classifying_list: DataFrame, folder: str) -> DataFrame:
+def maintain_industry_snapshot(
+    rows: DataFrame, shown: DataFrame, classifying_list: DataFrame, folder: str
+) -> DataFrame:
     """Keep ``folder/snapshot`` at the industry tree of the ``shown`` symbols' newest day, and return it.
 
     Only a batch's newest day is logged, since no older one can ever be shown. The day to show is read from the log,
@@ -137,7 +139,7 @@ def maintain_industry_snapshot(rows: DataFrame, shown: DataFrame, classifying_li
             return
         day = DateRange(newest, newest)
         log.append(day.select(listed))
-        publish_industry_snapshot(log.rows(), None, classifying_list, day, path)
+        publish_industry_snapshot(log.rows(day), None, classifying_list, day, path)
 
     drain(rows, folder, process)
     return read_folder(spark, path, INDUSTRY_TREE)

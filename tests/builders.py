@@ -54,7 +54,8 @@ def share(token, tradingsymbol, exchange="NSE", **others):
 
 
 def member(symbol, industry=None, list_name="broad", file_columns=("Symbol", "Industry"), **others):
-    return {"list_name": list_name, "file_columns": list(file_columns), "symbol": symbol, "industry": industry, **others}
+    file = {"list_name": list_name, "file_columns": list(file_columns)}
+    return {**file, "symbol": symbol, "industry": industry, **others}
 
 
 def in_order(name, records, start=1):

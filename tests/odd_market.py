@@ -125,7 +125,7 @@ def _replies(chance):
     for fetch_id in range(80):
         for attempt in chance.sample(range(-1, 9), chance.randint(1, 7)):
             for _ in range(chance.randint(1, 3)):
-                fields = {"date": "2024-01-01T09:15:00+05:30", "open": 1, "close": 2.5, "oi": None, "volume": 3, "x": {}}
+                fields = {"date": "2024-01-01T09:15:00", "open": 1, "close": 2.5, "oi": None, "volume": 3, "x": {}}
                 sent = [dict(chance.sample(sorted(fields.items()), 5)) for _ in range(chance.randint(0, 5))]
                 kind, message = chance.choice(errors) if chance.random() < 0.55 else (None, None)
                 row = {"reply_id": next(numbers), "fetch_id": fetch_id, "attempt": attempt, "instrument_token": 1}

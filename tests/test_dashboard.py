@@ -104,7 +104,8 @@ def test_snapshot_keeps_the_latest_date_of_all_and_replaces_the_previous_one(spa
 def test_records_are_named_by_column_and_replaced(spark, market, tmp_path):
     for _ in range(2):
         dashboard.daily_records_export(spark, market, folder=str(tmp_path))
-    records = [json.loads(line) for file in tmp_path.glob("daily.json/*.json") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("daily.json/*.json")
+    records = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert len(records) == 6
     unpriced = {"open_price": 0.0, "close_price": 0.0, "daily_return": None, "volatility": None}
     assert {"symbol": "CCC", "date": "2024-02-02", **unpriced} in records
@@ -120,7 +121,8 @@ def test_an_export_never_replaces_other_files(spark, market, tmp_path):
 
 def test_widths_below_a_minute(spark, market):
     result = bars.resample_intraday(spark, market, ["s", "30s"]).where("close = 1")
-    assert values(result, "width", "bucket_start") == [("30s", at("2024-02-02 00:00:30")), ("s", at("2024-02-02 00:00:31"))]
+    starts = dict(values(result, "width", "bucket_start"))
+    assert starts == {"s": at("2024-02-02 00:00:31"), "30s": at("2024-02-02 00:00:30")}
 
 
 @pytest.mark.parametrize("widths", [["2m"], ["d"], [], "m"])

@@ -60,7 +60,8 @@ def test_other_dump_formats_are_refused(spark):
 
 
 def test_snapshot_gives_back_every_value(spark, tmp_path):
-    names = ['A, "B" Ltd.', "", None, " padded ", "two\nlines", "cr\r\nlf\r", "back\\slash\\", "उद्योग", "#", "null", '""']
+    names = ['A, "B" Ltd.', "", None, " padded ", "two\nlines", "cr\r\nlf\r", "back\\slash\\"]
+    names += ["उद्योग", "#", "null", '""']
     dump = table(spark, "instruments", [share(1, name, name=name, strike=0.1 + 0.2) for name in names])
     master = normalize_instruments(dump, dt.datetime(2024, 11, 3, 5, 30, 0, 123456, dt.UTC))
     for _ in range(2):

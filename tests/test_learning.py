@@ -38,7 +38,8 @@ def test_volatility_forecast_beats_its_baselines(spark, request, market, tmp_pat
     assert np.isfinite(result.forecast).all() and (result.forecast >= 0).all()
 
     median = query_frame(f"SELECT median(volatility) FROM equity_days WHERE date < '{CUTOFF}'", data_dir).iat[0, 0]
-    errors = [(guess - result.volatility).abs().mean() for guess in (result.forecast, result.previous_volatility, median)]
+    guesses = (result.forecast, result.previous_volatility, median)
+    errors = [(guess - result.volatility).abs().mean() for guess in guesses]
     assert values(spark.read.parquet(str(tmp_path / "quality"))) == [pytest.approx((len(result), *errors))]
     assert errors[0] <= 0.9 * errors[1]
     assert errors[0] < errors[2] or market != "large_market"
@@ -126,13 +127,13 @@ def test_industry_inference(spark, request, market, tmp_path):
     assert right.mean() >= 0.85 or market != "large_market"
 
 
-def test_held_out_labels_play_no_part(spark, medium_market, tmp_path):
+def test_held_out_symbols_are_not_trained_on(spark, medium_market, tmp_path):
     rows, members = equity_rows(spark, medium_market), broad_list(spark, medium_market)
     result = training.run_industry_inference(rows, members, str(tmp_path / "real"))
     held_out = [row.symbol for row in result.where("held_out").collect()]
 
     # The held-out symbols get a day of their own. It may not show up in the model.
-    private_day = equity(spark, *[bar(s, f"2030-01-02 09:{m}", m + n) for n, s in enumerate(held_out) for m in (15, 16)])
+    private_day = equity(spark, *[bar(symbol, f"2030-01-02 09:{n}", n) for symbol in held_out for n in (15, 16)])
     training.run_industry_inference(rows.unionByName(private_day), members, str(tmp_path / "extended"))
     assert held_out and spark.read.parquet(str(tmp_path / "extended" / "model")).where("date = '2030-01-02'").isEmpty()
 
@@ -189,7 +190,8 @@ def test_planted_anomalies_are_found_and_told_apart(spark, tmp_path):
 
 def test_every_bar_is_scored_and_few_need_review(spark, medium_market):
     result = in_order(learning.bar_anomaly_scores(spark, medium_market), "symbol", "timestamp")
-    bars = query_frame("SELECT symbol, timestamp, close > 5 * open AS tenfold FROM equity_bars ORDER BY ALL", medium_market)
+    statement = "SELECT symbol, timestamp, close > 5 * open AS tenfold FROM equity_bars ORDER BY ALL"
+    bars = query_frame(statement, medium_market)
     assert result[["symbol", "timestamp"]].equals(bars[["symbol", "timestamp"]])
     assert set(result.verdict[bars.tenfold]) == {"feed_error"}
     assert (result.verdict != "normal").mean() < 0.02

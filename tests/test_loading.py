@@ -22,6 +22,8 @@ from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.warehouse import Warehouse
 from tests.builders import arrow_table, at, bar, candle, day, equity, in_order, share, table, values
 
+THROTTLED = ("NetworkException", "Too many requests")
+
 CANDLES_SENT = [
     candle(1, "2024-01-31 09:15:00+05:30", 10),
     candle(1, "2024-01-31 09:15:00+05:30", 11),
@@ -49,8 +51,8 @@ def loader(spark, loader_for):
 
 
 def request(from_date, to_date, symbol="AAA", bar_interval="minute"):
-    wish = {"symbol": symbol, "exchange": "NSE", "bar_interval": bar_interval, "from_date": from_date, "to_date": to_date}
-    return {**wish, "requested_at": "2024-03-01 18:00"}
+    wish = {"bar_interval": bar_interval, "from_date": from_date, "to_date": to_date}
+    return {**wish, "symbol": symbol, "exchange": "NSE", "requested_at": "2024-03-01 18:00"}
 
 
 def scripted_broker(log: Path, errors, limit=None) -> LiveBroker:
@@ -81,9 +83,6 @@ def logged(log: Path, kind: str) -> list[float]:
     return [float(line.split()[1]) for line in log.read_text().splitlines() if line.startswith(kind)]
 
 
-THROTTLED = ("NetworkException", "Too many requests")
-
-
 def test_exact_match_beats_an_earlier_fallback_and_the_fallback_is_unanchored(spark):
     listed = [share(10, "AAA", "BSE"), share(11, "AAA-BE"), share(12, "AAA"), share(13, "XBBB-BE"), share(14, "BBB-BE")]
     listed += [share(15, "CCC", instrument_type="FUT"), share(0, "DDD"), share(16, "DDD"), share(17, "ExE-BE")]
@@ -123,7 +122,8 @@ def test_backfill(spark, loader, caplog):
     assert "1 symbols have no token" in caplog.text
     assert "1 symbols have other counts" in caplog.text
     assert spark.read.csv(warehouse.folder("instruments.csv"), header=True).count() == 3
-    assert values(audits.load_reconcile(spark, warehouse.root), "symbol", "mismatch") == [("AAA", False), ("BBB", False)]
+    past_loads = audits.load_reconcile(spark, warehouse.root)
+    assert values(past_loads, "symbol", "mismatch") == [("AAA", False), ("BBB", False)]
 
 
 def test_unresolved_symbols_are_reported_before_fetching(loader_for, caplog):
@@ -158,7 +158,8 @@ def test_catch_up_ends_today(loader, monkeypatch):
 
 def test_backfill_from_a_broker(loader_for, tmp_path):
     loader = loader_for(scripted_broker(tmp_path / "log", [THROTTLED]))
-    assert values(loader.backfill("2024-01-01", "2024-03-01"))[:2] == [("AAA", 1, 61, 61, False), ("BBB", 2, 61, 61, False)]
+    report = loader.backfill("2024-01-01", "2024-03-01")
+    assert values(report)[:2] == [("AAA", 1, 61, 61, False), ("BBB", 2, 61, 61, False)]
     assert values(loader.warehouse.bars("equity_1min").current(), "timestamp")[0] == (at("2024-01-01 09:15"),)
     assert len(logged(tmp_path / "log", "call")) == 2 * 3 * 2
 
@@ -217,8 +218,9 @@ def test_all_tasks_together_keep_the_rate_limit(spark, tmp_path):
 
 def test_unreadable_replies_are_quarantined_whole(spark, tmp_path):
     # The bodies are deliberately damaged for the test.
-    bodies = ['[{"close":1},{"close":', "[{'close':1}]", '[{"close":"NaN"}]', '[{"volume":99999999999999999999}]', "[]]}"]
-    replies = [{"fetch_id": 1, "attempt": 1, "body": body} for body in [*bodies, "[]", '[{"close":2,"new":0},{"close":2}]']]
+    bodies = ['[{"close":1},{"close":', "[{'close':1}]", '[{"close":"NaN"}]', f'[{{"volume":{2**63}}}]', "[]]}"]
+    readable = ["[]", '[{"close":2,"new":0},{"close":2}]']
+    replies = [{"fetch_id": 1, "attempt": 1, "body": body} for body in bodies + readable]
     candles = read_replies(table(spark, "broker_replies", replies), str(tmp_path / "unreadable"))
     assert values(candles, "close", "first_reply_id", "copies") == [(2, 7, 2)]
     assert values(spark.read.parquet(str(tmp_path / "unreadable")), "reply_id", "body") == list(enumerate(bodies, 1))
@@ -248,7 +250,7 @@ def test_option_load_rounds_strikes_and_quarantines_the_rest(spark, tmp_path):
 def test_command_line_loads_compacts_and_queries(spark, loader, tmp_path, capsys):
     pq.write_table(arrow_table(CANDLES, in_order("candles", CANDLES_SENT)), tmp_path / "candles.parquet")
     root, compacted = loader.warehouse.root, str(tmp_path / "compacted")
-    inputs = ["--warehouse", root, "--instruments", loader.instrument_dump, "--candles", str(tmp_path / "candles.parquet")]
+    inputs = ["--warehouse", root, "--instruments", loader.instrument_dump, "--candles", f"{tmp_path}/candles.parquet"]
     cli.main(["backfill", "2024-01-01", "2024-03-01", "--list", loader.list_paths[0], *inputs])
     cli.main(["compact", "equity_1min", "--warehouse", root, "--target", compacted])
     capsys.readouterr()
@@ -257,6 +259,21 @@ def test_command_line_loads_compacts_and_queries(spark, loader, tmp_path, capsys
     assert "2024-03-01" in shown and "AAA" not in shown
 
 
+def test_command_line_sets_up_a_warehouse_for_the_heatmaps(spark, odd_market, tmp_path):
+    (tmp_path / "list.csv").write_text("Symbol,Industry\nAAA,Tech\n")
+    root, lists = str(tmp_path / "warehouse"), str(tmp_path / "list.csv")
+    for _ in range(2):
+        cli.main(["import-bars", "equity_1min", odd_market, "--warehouse", root])
+    assert read_table(spark, root, "equity_1min").count() == read_table(spark, odd_market, "equity_1min").count()
+    cli.main(["import-lists", "--broad", lists, "--narrow", lists, "--warehouse", root])
+    cli.main(["query", "returns_heatmap", root, "--output", str(tmp_path / "tiles")])
+    assert values(spark.read.parquet(str(tmp_path / "tiles")), "symbol", "sector") == [("AAA", "Tech")]
+
+    landed = ["--candles", f"{odd_market}/candles.parquet", "--instruments", f"{odd_market}/instruments.parquet"]
+    cli.main(["load-derivatives", "--warehouse", root, *landed])
+    assert not any(read_table(spark, root, name).isEmpty() for name in ("futures_1min", "options_1min"))
+
+
 @pytest.mark.parametrize("dates", [["2024-01-01"], ["2024-01-01", "today"], ["2024-01-01", "2024-01-02", "2024-01-03"]])
 def test_command_line_takes_exactly_two_dates(dates):
     with pytest.raises(SystemExit):

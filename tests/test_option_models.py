@@ -54,7 +54,8 @@ def test_every_option_bar_is_solved_or_out_of_range(spark, request, market):
     for option, vol in zip(bars.itertuples(), result.implied_vol):
         years = (dt.datetime.combine(option.expiry, dt.time(15, 30)) - option.timestamp) / dt.timedelta(days=365)
         terms = (option.opt_type, option.spot, float(option.strike), years)
-        if all(term > 0 for term in terms[1:]) and price(*terms, 0.01) + 0.001 < option.close < price(*terms, 5) - 0.001:
+        is_priced = all(term > 0 for term in terms[1:])
+        if is_priced and price(*terms, 0.01) + 0.001 < option.close < price(*terms, 5) - 0.001:
             assert price(*terms, vol * (1 - 1e-8)) < option.close < price(*terms, vol * (1 + 1e-8))
         else:
             assert math.isnan(vol)
@@ -87,8 +88,9 @@ def test_fitted_surfaces_allow_no_arbitrage(spark, request, market):
         assert (fit.fitted_vol / fit.market_vol - 1).abs().median() < 0.05
 
     strikes = np.linspace(0.4, 2.5, 85)
-    for _, slices in fit.drop_duplicates(["symbol", "date", "expiry"]).sort_values("expiry").groupby(["symbol", "date"]):
-        variances = [surface.total_variance(np.log(strikes), *shape) for shape in slices[["atm_variance", "skew", "curvature"]].values]
+    expiries = fit.drop_duplicates(["symbol", "date", "expiry"]).sort_values("expiry")
+    for _, shapes in expiries.groupby(["symbol", "date"])[["atm_variance", "skew", "curvature"]]:
+        variances = [surface.total_variance(np.log(strikes), *shape) for shape in shapes.values]
         calls = np.array([[price("CE", 1, k, 1, math.sqrt(w)) for k, w in zip(strikes, row)] for row in variances])
         assert (np.diff(calls, 2, axis=1) > -1e-12).all(), "a butterfly has a negative price"
         assert (np.diff(calls, axis=0) > -1e-12).all(), "a calendar spread has a negative price"

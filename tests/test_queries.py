@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barloom.plans import sql
@@ -10,22 +12,36 @@ QUERIES = all_queries()
 STATEMENTS = sql.statements()
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The results for the selected tests. On tables this small a query keeps one core busy, so several run at once."""
+
+    def compute(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    running = {
+        (case["name"], case["market"]): pool.submit(compute, case["name"], request.getfixturevalue(case["market"]))
+        for case in selected
+    }
+    yield lambda name, market: running[name, market].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_statement_belongs_to_a_query():
     assert STATEMENTS.keys() <= QUERIES.keys()
 
 
 @pytest.mark.parametrize("market", ["medium_market", "odd_market", "empty_market"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, market):
-    data_dir = request.getfixturevalue(market)
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_market_gives_the_query_something_to_find(odd_market, name):
-    assert run_sql(STATEMENTS[name], odd_market).num_rows > 0
+def test_query_matches_its_sql(result_of, request, name, market):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(market))
+    assert expected.num_rows > 0 or market == "empty_market", "the tables give the query nothing to find"
+    assert_same_table(result_of(name, market), expected)
 
 
+@pytest.mark.parametrize("market", ["empty_market"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_empty_tables_give_an_empty_result(spark, empty_market, name):
-    assert QUERIES[name](spark, empty_market).collect() == []
+def test_empty_tables_give_an_empty_result(result_of, name, market):
+    assert result_of(name, market).num_rows == 0

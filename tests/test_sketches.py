@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import sketches
 from barloom.plans import dashboard, derivatives, loading, sql
+from barloom.schemas import OPTION_ID
 from tests.comparison import query_frame, run_sql
 
 
@@ -35,7 +36,8 @@ def test_return_quantiles(spark, market):
 
 def test_active_contracts(spark, market):
     exact = query_frame(
-        """SELECT period, count(*) AS row_count, count(DISTINCT (exchange, symbol, expiry, strike, opt_type)) AS contracts
+        """SELECT period, count(*) AS row_count,
+               count(DISTINCT (exchange, symbol, expiry, strike, opt_type)) AS contracts
            FROM (SELECT *, unnest([strftime(timestamp, '%Y-%m-%d'), strftime(timestamp, '%Y-%m'), 'all']) AS period
                  FROM options_1min)
            GROUP BY period ORDER BY period""",
@@ -57,7 +59,7 @@ def test_replaced_rows(spark, market):
 
 def test_a_days_sketch_stays_small(spark):
     contracts = spark.range(500_000).selectExpr(
-        "'NFO' exchange", "string(id) symbol", "1 expiry", "1 strike", "'CE' opt_type", "timestamp_ntz '2024-01-02' timestamp"
+        *[f"string(id) AS {name}" for name in OPTION_ID], "TIMESTAMP_NTZ '2024-01-02' AS timestamp"
     )
     daily = sketches.daily_contract_sketches(contracts)
     assert daily.select(F.length("sketch")).first()[0] < 70_000
