@@ -1,5 +1,7 @@
 """Faults and holes in the equity bars."""
 
+from calendar import SATURDAY
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from barloom.functions.numbers import clamp
 from barloom.functions.times import bucket_start, in_session, month_number, session_slot, slot_start
 from barloom.market import MINUTE, SESSION_LENGTH
 from barloom.operators.bars import current_bars, dated
-from barloom.operators.daily import SYMBOL_DAY
+from barloom.operators.daily import SYMBOL_DAY, daily_open_close
 from barloom.operators.rows import calendar_of
 from barloom.schemas import PRICES
 from barloom.workspace import materialize
@@ -93,3 +95,50 @@ def missing_day_runs(rows: DataFrame, members: DataFrame) -> DataFrame:
         F.get(calendar, "last").alias("to_date"),
         (F.col("last") - F.col("first") + 1).cast("long").alias("missing_days"),
     )
+
+
+def trading_calendar(rows: DataFrame) -> DataFrame:
+    """Each date with a bar: how many symbols traded, with how many bars, from when to when.
+
+    ``coverage`` compares the symbols with those of the month's best covered date, so a load that broke off stands out.
+    """
+    symbol_days = (
+        current_bars(rows)
+        .groupBy(SYMBOL_DAY)
+        .agg(F.count("*").alias("bars"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    )
+    days = symbol_days.groupBy("date").agg(
+        F.count("*").alias("symbols"),
+        F.sum("bars").alias("bar_count"),
+        F.min("first").alias("first_bar"),
+        F.max("last").alias("last_bar"),
+    )
+    most_symbols = F.max("symbols").over(Window.partitionBy(month_number("date")))
+    on_weekend = F.weekday("date") >= int(SATURDAY)
+    return days.withColumns({"weekend": on_weekend, "coverage": F.col("symbols") / most_symbols})
+
+
+def suspected_splits(rows: DataFrame, tolerance: float = 0.08, longest_break_days: int = 7) -> DataFrame:
+    """Days that open at a whole fraction or multiple of the previous close, as after a split or a consolidation.
+
+    ``price_factor`` is what earlier prices must be multiplied by, such as 0.5 for two shares in place of one. The first
+    close must be within ``tolerance`` of that. The far ends of both days must agree too, within three times as much,
+    which tells a split from one bad print. Moves over a longer break than ``longest_break_days`` prove nothing.
+    """
+    history = Window.partitionBy("symbol").orderBy("date")
+    jump, factor = F.col("jump"), F.col("price_factor")
+    days = daily_open_close(rows).where(F.least("open_price", "close_price") > 0)
+    compared = days.withColumns(
+        {
+            "previous_date": F.lag("date").over(history),
+            "previous_close": F.lag("close_price").over(history),
+            "jump": F.col("open_price") / F.lag("close_price").over(history),
+            "two_days": F.col("close_price") / F.lag("open_price").over(history),
+        }
+    )
+    return (
+        compared.withColumn("price_factor", F.when(jump < 1, 1 / F.rint(1 / jump)).otherwise(F.rint(jump)))
+        .where((factor != 1) & (F.datediff("date", "previous_date") <= longest_break_days))
+        .where((F.abs(jump / factor - 1) <= tolerance) & (F.abs(F.col("two_days") / factor - 1) <= 3 * tolerance))
+        .select(*SYMBOL_DAY, "previous_date", "previous_close", "open_price", factor)
+    )

@@ -25,6 +25,11 @@ def _weekly_closes(rows: DataFrame) -> DataFrame:
     return bars.where(F.col("symbol").isNotNull() & F.col("week").isNotNull()).repartition(*_SYMBOL_WEEK)
 
 
+def _with_carry(bars: DataFrame, carry: DataFrame) -> DataFrame:
+    """Give each bar what its week inherits. A merge join leaves the bars in the partitions that they are in."""
+    return bars.join(carry.hint("merge"), _SYMBOL_WEEK)
+
+
 def price_bands(rows: DataFrame, length: int = 20, deviations: float = 2) -> DataFrame:
     """The mean of the last ``length`` closes, with bands some population standard deviations above and below.
 
@@ -36,10 +41,10 @@ def price_bands(rows: DataFrame, length: int = 20, deviations: float = 2) -> Dat
     closes = _weekly_closes(rows)
 
     # Every week has a bar, so the bars that lead into one are among the last bars of as many weeks before it.
-    tails = top_rows(closes, _SYMBOL_WEEK, [F.desc("timestamp")], lead_in)
-    tails = tails.groupBy(_SYMBOL_WEEK).agg(F.collect_list(F.struct("timestamp", "close")).alias("tail"))
+    tail = F.sort_array(F.collect_list(F.struct("timestamp", "close"))).alias("tail")
+    tails = top_rows(closes, _SYMBOL_WEEK, [F.desc("timestamp")], lead_in).groupBy(_SYMBOL_WEEK).agg(tail)
     weeks_before = Window.partitionBy("symbol").orderBy("week").rowsBetween(-lead_in, -1)
-    newest_first = F.sort_array(F.flatten(F.collect_list("tail").over(weeks_before)), asc=False)
+    newest_first = F.reverse(F.flatten(F.collect_list("tail").over(weeks_before)))
     lead_ins = tails.select(
         *_SYMBOL_WEEK,
         F.slice(newest_first, 1, lead_in).alias("lead_in"),
@@ -52,20 +57,16 @@ def price_bands(rows: DataFrame, length: int = 20, deviations: float = 2) -> Dat
     recent = Window.partitionBy(_SYMBOL_WEEK).orderBy("timestamp").rowsBetween(-lead_in, 0)
     figures = {"bars": F.count("*"), "mean": F.avg("close"), "spread": F.stddev_pop("close")}
     windows = (
-        closes.join(lead_ins, _SYMBOL_WEEK)
+        _with_carry(closes, lead_ins)
         .select(*_SYMBOL_WEEK, F.inline(extended))
         .withColumns({name: figure.over(recent) for name, figure in figures.items()})
     )
-    spread = F.col("spread")
-    middle = F.when(F.col("bars") == length, F.when(spread == 0, F.col("close")).otherwise(F.col("mean")))
-    return windows.where(F.col("timestamp") >= midnight("week")).select(
-        "symbol",
-        "timestamp",
-        "close",
-        middle.alias("moving_average"),
-        (middle + deviations * spread).alias("upper_band"),
-        (middle - deviations * spread).alias("lower_band"),
-    )
+
+    # The summed mean of equal closes can be a last digit off, so they stand for themselves.
+    mean = F.when(F.col("spread") == 0, F.col("close")).otherwise(F.col("mean"))
+    middle, reach = F.when(F.col("bars") == length, mean).alias("moving_average"), deviations * F.col("spread")
+    bands = [middle, (middle + reach).alias("upper_band"), (middle - reach).alias("lower_band")]
+    return windows.where(F.col("timestamp") >= midnight("week")).select("symbol", "timestamp", "close", *bands)
 
 
 def max_drawdown(rows: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def max_drawdown(rows: DataFrame) -> DataFrame:
         "over_at",
     )
     worst_of_week = (
-        closes.join(earlier_tops, _SYMBOL_WEEK)
+        _with_carry(closes, earlier_tops)
         .withColumn("top", F.least("earlier_top", F.min(top).over(bars.orderBy(time))))
         .withColumn("over_at", F.min(time_if_at_peak).over(bars.orderBy(time.desc())))
         .groupBy(_SYMBOL_WEEK)
@@ -158,7 +159,7 @@ def exponential_averages(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
     start, own = F.get("starts", "block"), F.struct(*carried)
     is_first_bar = (start["block_no"] == 0) & (step == 1)
     averages = [F.when(is_first_bar, close).otherwise(advance(start, own, n)).alias(f"ema_{n}") for n in spans]
-    return bars.join(week_starts, _SYMBOL_WEEK).select("symbol", "timestamp", *averages)
+    return _with_carry(bars, week_starts).select("symbol", "timestamp", *averages)
 
 
 def macd(rows: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

@@ -52,3 +52,13 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bar's token stood for its symbol at the time, which exposes renames and wrong fallback matches."""
     return audit_tokens(current_bars(equity_rows(spark, data_dir)), read_table(spark, data_dir, "instrument_archive"))
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates that have bars and how well each is covered, which shows special sessions and broken-off loads."""
+    return quality.trading_calendar(equity_rows(spark, data_dir))
+
+
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share splits that the stored prices aren't adjusted for, and that pass as crashes in gaps and drawdowns."""
+    return quality.suspected_splits(equity_rows(spark, data_dir))

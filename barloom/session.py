@@ -12,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     # A load compiles a few hundred classes. Keeping them lets the next load or batch reuse their optimized code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

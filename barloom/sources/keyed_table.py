@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.dates import ALL_DATES, DateRange, month_of, on_days
-from barloom.functions.times import date_of, month_number
+from barloom.functions.times import date_of, month_number, period_start
 from barloom.operators.rows import absent_from, latest_rows
 from barloom.schemas import DATE, INT, schema
 from barloom.sources.folders import appending, is_folder, read_months
@@ -83,15 +83,19 @@ class KeyedTable:
     def append(self, rows: DataFrame, disjoint_files: bool = False) -> None:
         """Append ``rows`` with the versions that they carry, in files that are sorted by key.
 
-        Each month gets as many files as its size calls for. With ``disjoint_files`` they also cover separate ranges
-        of keys, so that a read of a few symbols skips most of them. That takes one more pass, to sample the keys.
+        Rows are gathered by week, and each week gets as many files as its size calls for, so a read of a few days skips
+        most of a month. With ``disjoint_files`` they cover separate ranges of keys instead, so a read of a few symbols
+        does. That takes one more pass, to sample the keys.
         """
         layout = self.layout
         order = list(dict.fromkeys([*layout.partitions, *layout.key, layout.version]))
         day = date_of(layout.dated_by)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in layout.schema])
         placed = typed.withColumns({"date": day, "yyyymm": month_number(day)})
-        spread = placed.repartitionByRange(*order) if disjoint_files else placed.hint("rebalance", *layout.partitions)
+        if disjoint_files:
+            spread = placed.repartitionByRange(*order)
+        else:
+            spread = placed.withColumn("week", period_start(day, "week")).hint("rebalance", "week").drop("week")
         appending(spread.sortWithinPartitions(*order)).partitionBy(*layout.partitions).parquet(self.path)
 
     def copy_in(self, rows: DataFrame, disjoint_files: bool = False) -> None:

@@ -56,7 +56,8 @@ def _equity(chance):
         drifts = [chance.gauss(0, 0.02) for _ in range(3)]
         for number, symbol in enumerate(SYMBOLS):
             if chance.random() < (0.1 if symbol == "RARE" else 0.9):
-                for row in _bars_of_day(chance, symbol, day, 100, drifts[number % 3]):
+                level = 50 if symbol == "B&B" and day > DAYS[30] else 100
+                for row in _bars_of_day(chance, symbol, day, level, drifts[number % 3]):
                     close = {"FLAT": 0.1, "ZERO": 0.0}.get(symbol, row["close"])
                     yield row | {"close": close, "exchange": chance.choice(["NSE", "NSE", "BSE", "nse"])}
 
