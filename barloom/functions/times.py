@@ -19,6 +19,11 @@ def date_of(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
 
+def days_spanned(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The dates from that of ``start`` to that of ``end``, which must not be earlier."""
+    return F.sequence(date_of(start), date_of(end))
+
+
 def month_number(day: ColumnOrName) -> Column:
     """The month as ``yyyymm``."""
     return F.year(day) * 100 + F.month(day)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.times import at_second, date_of, midnight, seconds
+from barloom.functions.times import at_second, date_of, days_spanned, midnight, seconds
 from barloom.market import DAY, MINUTE
 
 LONGEST_PAUSE = 5 * MINUTE
@@ -38,7 +38,7 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
     then compared across days.
     """
     start, end, day = F.col("burst_start"), F.col("burst_end"), F.col("day")
-    pieces = bursts.withColumn("day", F.explode(F.sequence(date_of(start), date_of(end)))).select(
+    pieces = bursts.withColumn("day", F.explode(days_spanned(start, end))).select(
         "symbol",
         day,
         F.greatest(start, midnight(day)).alias("burst_start"),

@@ -20,7 +20,11 @@ _BLOCK_BARS = 512
 
 
 def _weekly_closes(rows: DataFrame) -> DataFrame:
-    """The closes, partitioned by symbol and week. Every use of the result reads the same shuffle files."""
+    """The closes, partitioned by symbol and week.
+
+    Every use of the result reads the same shuffle files. For that they must have the same plan, so the null filter that
+    a join would add to one of them is stated for all.
+    """
     bars = current_bars(rows).select("symbol", period_start("date", "week").alias("week"), "timestamp", "close")
     return bars.where(F.col("symbol").isNotNull() & F.col("week").isNotNull()).repartition(*_SYMBOL_WEEK)
 
@@ -113,53 +117,61 @@ def _gain(span: int) -> float:
     return 2 / (span + 1)
 
 
-def exponential_averages(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """A column ``ema_N`` per span: the exponential average of all closes so far, starting at the first.
+def _block_effects(closes: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Add each bar's ``block`` in its week, its ``step`` in that block, and the ``effect`` of the block up to it.
 
-    An average is linear in its past. Inside a block it is the decayed value that the block started from plus the
-    block's own ``input``, a weighted running sum. Only the blocks' totals are folded in order per symbol.
+    An exponential average is linear in its past. So for each span, any run of bars does the same to whatever value it
+    starts from: it multiplies it by a ``decay`` and adds an ``input``, which is a weighted sum of the run's closes.
     """
-    spans = sorted(set(spans))
-    if not spans or spans[0] < 2:
-        raise ValueError(f"spans must be 2 or more, got {spans}")
-    block = [*_SYMBOL_WEEK, "block"]
     index = F.row_number().over(Window.partitionBy(_SYMBOL_WEEK).orderBy("timestamp")) - 1
-    so_far = Window.partitionBy(block).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    step, close = F.col("step"), F.col("close")
-    bars = (
-        _weekly_closes(rows)
-        .withColumn("index", index)
+    so_far = Window.partitionBy(*_SYMBOL_WEEK, "block").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    decays = {n: F.col(f"decay_{n}") for n in spans}
+    inputs = [(_gain(n) * decay * F.col(f"sum_{n}")).alias(f"input_{n}") for n, decay in decays.items()]
+    return (
+        closes.withColumn("index", index)
         .withColumns({"block": (F.col("index") / _BLOCK_BARS).cast("int"), "step": F.col("index") % _BLOCK_BARS + 1})
-        .withColumns({f"decay_{n}": F.pow(1 - _gain(n), step) for n in spans})
-        .withColumns({f"sum_{n}": F.sum(close / F.col(f"decay_{n}")).over(so_far) for n in spans})
-        .withColumns({f"input_{n}": _gain(n) * F.col(f"decay_{n}") * F.col(f"sum_{n}") for n in spans})
+        .withColumns({f"decay_{n}": F.pow(1 - _gain(n), "step") for n in spans})
+        .withColumns({f"sum_{n}": F.sum(F.col("close") / decay).over(so_far) for n, decay in decays.items()})
+        .withColumn("effect", F.struct(*decays.values(), *inputs))
     )
 
-    carried = [f"{part}_{n}" for n in spans for part in ("decay", "input")]
-    totals = [F.max_by(name, step).alias(name) for name in carried]
-    blocks = bars.groupBy(block).agg(F.min_by(close, step).alias("first_close"), *totals)
-    in_order = F.sort_array(F.collect_list(F.struct(*blocks.columns[1:])))
-    histories = blocks.groupBy("symbol").agg(in_order.alias("blocks"))
 
-    def advance(start: Column, by: Column, n: int) -> Column:
-        return start[f"ema_{n}"] * by[f"decay_{n}"] + by[f"input_{n}"]
+def _average_after(start: Column, effect: Column, span: int) -> Column:
+    return start[f"ema_{span}"] * effect[f"decay_{span}"] + effect[f"input_{span}"]
 
-    def append_next_start(starts: Column, total: Column) -> Column:
-        start = F.element_at(starts, -1)
-        return F.concat(starts, F.array(F.struct(*[advance(start, total, n).alias(f"ema_{n}") for n in spans])))
 
+def _block_starts(bars: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Per symbol and week, the averages that each block ``starts`` from, with its number in the whole history."""
+    blocks = bars.groupBy(*_SYMBOL_WEEK, "block").agg(
+        F.min_by("close", "step").alias("first_close"), F.max_by("effect", "step").alias("effect")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("week", "block", "first_close", "effect")))
     first_start = F.struct(*[F.col("blocks")[0]["first_close"].alias(f"ema_{n}") for n in spans])
-    folded = histories.withColumn("starts", F.aggregate("blocks", F.array(first_start), append_next_start))
-    week_starts = (
-        folded.select("symbol", F.posexplode(F.arrays_zip("blocks", "starts")).alias("block_no", "pair"))
+
+    def append_next_start(starts: Column, block: Column) -> Column:
+        averages = [_average_after(F.element_at(starts, -1), block["effect"], n).alias(f"ema_{n}") for n in spans]
+        return F.concat(starts, F.array(F.struct(*averages)))
+
+    return (
+        blocks.groupBy("symbol")
+        .agg(in_order.alias("blocks"))
+        .withColumn("starts", F.aggregate("blocks", F.array(first_start), append_next_start))
+        .select("symbol", F.posexplode(F.arrays_zip("blocks", "starts")).alias("block_no", "pair"))
         .groupBy("symbol", F.col("pair.blocks.week").alias("week"))
         .agg(F.sort_array(F.collect_list(F.struct("block_no", "pair.starts.*"))).alias("starts"))
     )
 
-    start, own = F.get("starts", "block"), F.struct(*carried)
-    is_first_bar = (start["block_no"] == 0) & (step == 1)
-    averages = [F.when(is_first_bar, close).otherwise(advance(start, own, n)).alias(f"ema_{n}") for n in spans]
-    return _with_carry(bars, week_starts).select("symbol", "timestamp", *averages)
+
+def exponential_averages(rows: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """A column ``ema_N`` per span: the exponential average of all closes so far, starting at the first."""
+    spans = sorted(set(spans))
+    if not spans or spans[0] < 2:
+        raise ValueError(f"spans must be 2 or more, got {spans}")
+    bars = _block_effects(_weekly_closes(rows), spans)
+    start = F.get("starts", "block")
+    first_close = F.when((start["block_no"] == 0) & (F.col("step") == 1), F.col("close"))
+    averages = [first_close.otherwise(_average_after(start, F.col("effect"), n)).alias(f"ema_{n}") for n in spans]
+    return _with_carry(bars, _block_starts(bars, spans)).select("symbol", "timestamp", *averages)
 
 
 def macd(rows: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

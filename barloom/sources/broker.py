@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import numbers
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -84,6 +85,22 @@ class RateLimit:
             yield
 
 
+def _plain(value: object) -> int | float | str | None:
+    """A client's value as JSON can hold it. NaN becomes null, so that it spoils one candle and not the whole reply."""
+    if isinstance(value, numbers.Integral):
+        return int(value)
+    if isinstance(value, numbers.Number):
+        return float(value) if math.isfinite(value) else None
+    return None if value is None else str(value)
+
+
+def _body(candles: list[dict]) -> str:
+    try:
+        return json.dumps(candles, default=_plain, allow_nan=False)
+    except ValueError:
+        return json.dumps([{name: _plain(value) for name, value in candle.items()} for candle in candles])
+
+
 def _attempts(history: History, fetch: dict, turns: Iterator[None], sleep: Callable[[float], None]) -> Iterator[dict]:
     """Call for one window until the broker does something other than throttle. Yields a reply per call."""
     request = [fetch[name] for name in ("instrument_token", "from_date", "to_date", "bar_interval")]
@@ -91,7 +108,7 @@ def _attempts(history: History, fetch: dict, turns: Iterator[None], sleep: Calla
         reply = {**fetch, "reply_id": fetch["fetch_id"] * MAX_ATTEMPTS + retries, "attempt": retries + 1}
         next(turns)
         try:
-            candles = list(history(*request))
+            candles = [dict(candle) for candle in history(*request)]
         except Exception as error:
             kind, message = type(error).__name__, str(error)
             yield {**reply, "error_type": kind, "error_message": message}
@@ -99,7 +116,7 @@ def _attempts(history: History, fetch: dict, turns: Iterator[None], sleep: Calla
                 return
             sleep(FIRST_WAIT_SECONDS * 2**retries)
         else:
-            yield {**reply, "body": json.dumps(candles, default=str)}
+            yield {**reply, "body": _body(candles)}
             return
 
 
@@ -113,11 +130,12 @@ class LiveBroker:
     connect: Callable[[], History]
     limit: RateLimit = RateLimit()
 
-    def replies(self, windows: DataFrame, path: str | None = None) -> DataFrame:
+    def replies(self, windows: DataFrame, path: str, keep_going: bool = True) -> DataFrame:
         """Make the calls and land one row for each at ``path``, so that reading the result never calls again.
 
         Rows have the window's columns and those of ``broker_replies``. Each window is a fetch of its own, so a retry
-        repeats one call only. Errors are recorded, not raised.
+        repeats one call only. Errors are recorded, not raised. Without ``keep_going``, a lane stops at the first window
+        that it can't get.
         """
         order = ["instrument_token", "bar_interval", "window_start"]
         fetches = windows.repartition(self.limit.lanes, *order).sortWithinPartitions(order)
@@ -130,13 +148,16 @@ class LiveBroker:
             history, turns = connect(), limit.turns(TaskContext.get().partitionId())
             for batch in batches:
                 for fetch in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(_attempts(history, fetch, turns, limit.sleep)), arrow_columns)
+                    calls = list(_attempts(history, fetch, turns, limit.sleep))
+                    yield pa.RecordBatch.from_pylist(calls, arrow_columns)
+                    if "error_type" in calls[-1] and not keep_going:
+                        return
 
-        return write_folder(fetches.mapInArrow(work_lane, columns), path or new_folder(windows.sparkSession, "replies"))
+        return write_folder(fetches.mapInArrow(work_lane, columns), path)
 
     def fetch(self, windows: DataFrame) -> DataFrame:
         """Fetch every window. Raises :class:`FetchError` if one failed, stayed throttled or was unreadable."""
-        replies = self.replies(windows)
+        replies = self.replies(windows, new_folder(windows.sparkSession, "replies"), keep_going=False)
         failed = fetch_outcomes(replies).where(F.col("outcome") != "ok").groupBy("outcome", "error_type").count()
         problems = [f"{count} {outcome} with {error_type}" for outcome, error_type, count in failed.collect()]
         parsed = materialize(with_candles(replies.where(F.col("error_type").isNull())).drop("body"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.dates import DateRange
-from barloom.functions.times import date_of, seconds
+from barloom.functions.times import days_spanned, seconds
 from barloom.operators.bursts import LONGEST_PAUSE, lone_bursts, merge_bursts
+from barloom.operators.joins import broadcast_if_small, join_lookup
+from barloom.operators.rows import distinct_dates
 from barloom.schemas import FLAG, LONG, TEXT, WALL_CLOCK, schema
 from barloom.sources.keyed_table import KeyedTable, Layout
 from barloom.streaming.batches import before_batch, differences, drain, touched_by, versioned
@@ -24,14 +26,15 @@ BURSTS = Layout(
 
 
 def _within_reach(bursts: KeyedTable, moments: DataFrame) -> DataFrame:
-    """The stored rows of the bursts that lie within a pause of the span of their symbol's new ``moments``."""
-    pause = seconds(LONGEST_PAUSE)
-    spans = moments.groupBy("symbol").agg(
-        (F.min("timestamp") - pause).alias("earliest"), (F.max("timestamp") + pause).alias("latest")
-    )
-    (first_day,) = spans.agg(date_of(F.min("earliest"))).first() if bursts.exists() else (None,)
-    overlaps = (F.col("burst_end") >= F.col("earliest")) & (F.col("burst_start") <= F.col("latest"))
-    return bursts.rows(DateRange(start=first_day)).join(spans, "symbol").where(overlaps)
+    """The stored rows of the bursts that touch a day on which, give or take a pause, their symbol has a new moment."""
+    if not bursts.exists():
+        return bursts.rows()
+    time, pause = F.col("timestamp"), seconds(LONGEST_PAUSE)
+    near = moments.select("symbol", F.explode(days_spanned(time - pause, time + pause)).alias("date"))
+    near = broadcast_if_small(near.distinct())
+    not_over = bursts.rows(DateRange(start=min(distinct_dates(near))))
+    by_day = not_over.withColumn("date", F.explode(days_spanned("burst_start", "burst_end")))
+    return join_lookup(by_day, near, near.columns, "left_semi")
 
 
 def maintain_bursts(rows: DataFrame, folder: str) -> KeyedTable:

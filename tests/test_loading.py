@@ -3,8 +3,10 @@
 import datetime as dt
 import math
 import time
+from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -167,8 +169,18 @@ def test_backfill_from_a_broker(loader_for, tmp_path):
 def test_a_failed_fetch_stops_the_load_before_it_writes(loader_for, tmp_path):
     loader = loader_for(scripted_broker(tmp_path / "log", [("TokenException", "Session has ended")]))
     with pytest.raises(FetchError, match="2 failed with TokenException"):
-        loader.backfill("2024-01-01", "2024-01-02")
+        loader.backfill("2020-01-01", "2024-01-02")
     assert not loader.warehouse.bars("equity_1min").exists()
+    assert len(logged(tmp_path / "log", "call")) == 2, "each of the two lanes gives up at its first failure"
+
+
+def test_a_clients_own_number_types_are_taken_and_nan_spoils_one_candle_only(spark, loader_for):
+    usable = candle(None, dt.datetime(2024, 1, 2, 9, 15), Decimal("1.5"), high=np.float32(2), volume=np.int64(2**40))
+    sent = [usable, {**usable, "close": math.nan}]
+    loader = loader_for(LiveBroker(lambda: lambda *request: sent, RateLimit(1e6)))
+    loader.backfill("2024-01-02", "2024-01-02")
+    assert values(loader.warehouse.bars("equity_1min").current(), "close", "high", "volume") == [(1.5, 2, 2**40)] * 2
+    assert values(spark.read.parquet(loader.warehouse.folder("quarantine", "equity")), "reason") == [("bad_price",)] * 2
 
 
 @pytest.mark.parametrize(
