@@ -19,6 +19,8 @@ from barloom.sources.instrument_files import read_instrument_dump
 from barloom.sources.warehouse import BAR_LAYOUTS, Warehouse
 
 _QUERY_OPTIONS = ("symbols", "start_date", "end_date", "folder")
+_INSTRUMENTS_HELP = "the broker's dump, as .csv, .json or .parquet"
+_CANDLES_HELP = "landed candles, as Parquet"
 
 
 def _equity_loader(args: argparse.Namespace) -> EquityLoader:
@@ -87,43 +89,57 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _add_equity_load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--list", required=True, help="the index list, a CSV file with a Symbol column")
+    parser.add_argument("--instruments", required=True, help=_INSTRUMENTS_HELP)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--candles", help=_CANDLES_HELP)
+    source.add_argument("--broker", metavar="MODULE:FUNCTION", help="a function that connects to the broker")
+    parser.add_argument("--calls-per-second", type=float, default=RateLimit.calls_per_second)
+    parser.add_argument("--lanes", type=int, default=RateLimit.lanes, help="the number of tasks that call")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Each command leaves its function in ``run``."""
     parser = argparse.ArgumentParser("barloom", description="One-minute market bars on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, warehouse: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        if warehouse:
+            added.add_argument("--warehouse", required=True, help="the folder of the bar tables")
         return added
 
-    backfill, catch_up = command("backfill", _backfill), command("catch-up", _catch_up)
-    derivatives, compaction = command("load-derivatives", _load_derivatives), command("compact", _compact)
-    import_bars, import_lists = command("import-bars", _import_bars), command("import-lists", _import_lists)
-    for writer in (backfill, catch_up, derivatives, compaction, import_bars, import_lists):
-        writer.add_argument("--warehouse", required=True, help="the folder of the bar tables")
-    for loader in (backfill, catch_up, derivatives):
-        loader.add_argument("--instruments", required=True, help="the broker's dump, as .csv, .json or .parquet")
-    for loader in (backfill, catch_up):
-        loader.add_argument("start_date", type=as_date)
-        loader.add_argument("--list", required=True, help="the index list, a CSV file with a Symbol column")
-        source = loader.add_mutually_exclusive_group(required=True)
-        source.add_argument("--candles", help="landed candles, as Parquet")
-        source.add_argument("--broker", metavar="MODULE:FUNCTION", help="a function that connects to the broker")
-        loader.add_argument("--calls-per-second", type=float, default=RateLimit.calls_per_second)
-        loader.add_argument("--lanes", type=int, default=RateLimit.lanes, help="the number of tasks that call")
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("start_date", type=as_date)
     backfill.add_argument("end_date", type=as_date)
+    _add_equity_load_options(backfill)
+
+    catch_up = command("catch-up", _catch_up)
+    catch_up.add_argument("start_date", type=as_date)
     catch_up.add_argument("--end-date", type=as_date, help="instead of today")
-    derivatives.add_argument("--candles", required=True, help="landed candles, as Parquet")
-    compaction.add_argument("table", choices=BAR_LAYOUTS)
-    compaction.add_argument("--target", required=True, help="the warehouse to write")
+    _add_equity_load_options(catch_up)
+
+    derivatives = command("load-derivatives", _load_derivatives)
+    derivatives.add_argument("--instruments", required=True, help=_INSTRUMENTS_HELP)
+    derivatives.add_argument("--candles", required=True, help=_CANDLES_HELP)
+
+    import_bars = command("import-bars", _import_bars)
     import_bars.add_argument("table", choices=BAR_LAYOUTS)
     import_bars.add_argument("data_dir")
+
+    import_lists = command("import-lists", _import_lists)
     import_lists.add_argument("--broad", required=True, help="the CSV file of the list that classifies symbols")
     import_lists.add_argument("--narrow", required=True, help="the CSV file of the list that is shown by default")
 
-    command("queries", _list_queries)
-    query = command("query", _query)
+    compaction = command("compact", _compact)
+    compaction.add_argument("table", choices=BAR_LAYOUTS)
+    compaction.add_argument("--target", required=True, help="the warehouse to write")
+
+    command("queries", _list_queries, warehouse=False)
+
+    query = command("query", _query, warehouse=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("data_dir")
     query.add_argument("--symbols", type=lambda text: text.split(","), help="a comma list")

@@ -2,4 +2,8 @@
 
 Two words are used throughout. *Rows* of a bar table are everything that was ever inserted. *Bars* are the current
 ones: for each key, the row with the highest ``ingest_seq``. Operators take rows unless they say otherwise.
+
+One symbol, or one bar's copies, may be most of a table. So rows are reduced by key inside each task before anything
+groups them more widely. After that, a window over minutes covers only a day or a week of a symbol, and a window or an
+array over a symbol's whole history has one entry per day or week. The calendar bounds both, whatever the table's size.
 """

@@ -10,9 +10,10 @@ from barloom import workspace
 from barloom.operators.bars import current_bars
 from barloom.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_lookup
 from barloom.operators.revisions import revision_history
-from barloom.operators.rows import numbered_within
+from barloom.operators.rows import absent_from, numbered_within
 from barloom.plans import sql
 from barloom.plans.catalog import all_queries
+from barloom.sources.folders import read_folder
 from tests.builders import final_plan, values
 from tests.comparison import assert_same_table, run_sql
 
@@ -86,6 +87,12 @@ def test_joins_work_without_broadcasts_and_never_pair_everything(spark, odd_mark
     assert_same_table(result.toArrow(), run_sql(sql.statements()[name], odd_market))
 
 
+def test_comparing_with_a_table_that_does_not_exist_yet_takes_no_join(spark, tmp_path):
+    rows = spark.range(10)
+    missing = read_folder(spark, str(tmp_path / "missing"), rows.schema)
+    assert "Join" not in absent_from(rows, missing)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark):
     plan = final_plan(current_bars(copies_of_one_bar(spark, 1000)))
     assert plan.index("Exchange") < plan.index("partial_max_by")
