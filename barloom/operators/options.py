@@ -15,6 +15,9 @@ from barloom.workspace import materialize
 CHAIN = ["exchange", "symbol", "expiry"]
 _SIDES = {"call": CALL, "put": PUT}
 
+# Strikes have two places, so a band of this width holds at most 50,000 of them.
+_STRIKE_BAND = 500
+
 
 def calls_and_puts(rows: DataFrame) -> DataFrame:
     """Leave out rows with any other spelling of ``opt_type``."""
@@ -78,38 +81,53 @@ def put_call_ratio(rows: DataFrame) -> DataFrame:
     )
 
 
-def max_pain(rows: DataFrame) -> DataFrame:
-    """Per chain and traded day, the strike at which settlement would pay the holders least, and that amount.
-
-    Contracts count with their latest open interest. Payouts come from running totals along the strikes, in exact
-    decimals, so strikes are never paired with each other.
-    """
+def _standing_ladders(rows: DataFrame) -> DataFrame:
+    """Per chain, traded day and strike quoted so far: the latest ``oi`` of call and put together, and the put's."""
     days = materialize(_closing(rows, "oi"))
     chain_dates = days.groupBy(CHAIN).agg(F.collect_set("date").alias("chain_dates"))
     until = F.col("until")
     holds_on = F.filter("chain_dates", lambda day: (day >= F.col("date")) & (until.isNull() | (day < until)))
-    ladder = (
+    return (
         join_lookup(days.withColumn("until", _next_traded_date()), chain_dates, CHAIN)
         .select(*OPTION_ID, F.col("oi").cast("decimal(19,0)"), F.explode(holds_on).alias("date"))
         .groupBy(*CHAIN, "date", "strike")
         .agg(F.sum("oi").alias("oi"), _total_of(PUT, "oi").alias("put_oi"))
     )
 
-    # A put pays what the call of its strike pays, plus strike minus settlement price.
-    up_to_here = Window.partitionBy(*CHAIN, "date").orderBy("strike")
-    whole_chain = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+def _with_payouts(ladders: DataFrame) -> DataFrame:
+    """Add the ``payout`` of the whole chain if it settles at the row's strike.
+
+    A put pays what a call of its strike pays, plus strike minus price. So the payout is ``price * slope - level``,
+    where both are running totals up the ladder, less a total over all puts. They run inside bands of strikes, and each
+    band starts from the totals of those below it, so no task needs a whole ladder.
+    """
     strike, oi, put_oi = F.col("strike"), F.col("oi"), F.col("put_oi")
-    as_calls = strike * F.sum(oi).over(up_to_here) - F.sum(oi * strike).over(up_to_here)
-    parity = F.sum(put_oi * strike).over(whole_chain) - strike * F.sum(put_oi).over(whole_chain)
+    terms = {"slope": (oi, put_oi), "level": (oi * strike, put_oi * strike)}
+    band = [*CHAIN, "date", "band"]
+    ladders = materialize(ladders.withColumn("band", F.floor(strike.cast("double") / _STRIKE_BAND)))
+
+    below = Window.partitionBy(*CHAIN, "date").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = [
+        (F.zeroifnull(F.sum(F.sum(of_all)).over(below)) - F.sum(F.sum(of_puts)).over(everywhere)).alias(name)
+        for name, (of_all, of_puts) in terms.items()
+    ]
+    up_to_here = Window.partitionBy(band).orderBy(strike)
+    slope, level = (F.col(name) + F.sum(of_all).over(up_to_here) for name, (of_all, _) in terms.items())
+    band_starts = ladders.groupBy(band).agg(*starts).hint("merge")
+    return ladders.join(band_starts, band).withColumn("payout", (strike * slope - level).cast("decimal(38,2)"))
+
+
+def max_pain(rows: DataFrame) -> DataFrame:
+    """Per chain and traded day, the strike at which settlement would pay the holders least, and that amount.
+
+    Contracts count with their latest open interest. Amounts are exact decimals, and a tie goes to the lower strike.
+    """
     least = F.min(F.struct("payout", "strike"))
-    return (
-        ladder.withColumn("payout", (as_calls + parity).cast("decimal(38,2)"))
-        .groupBy(*CHAIN, "date")
-        .agg(
-            F.count("*").alias("strike_count"),
-            least["strike"].alias("max_pain_strike"),
-            least["payout"].alias("payout"),
-        )
+    chain_days = _with_payouts(_standing_ladders(rows)).groupBy(*CHAIN, "date")
+    return chain_days.agg(
+        F.count("*").alias("strike_count"), least["strike"].alias("max_pain_strike"), least["payout"].alias("payout")
     )
 
 
