@@ -41,7 +41,8 @@ def refresh_daily_table(table: KeyedTable, marked_rows: DataFrame) -> None:
     """Recompute the symbol-days that have a new row, from all of their rows, and upsert them.
 
     Their ``action`` is ``updated`` if they have older rows too, and ``inserted`` if not. It follows from the rows and
-    not from the table's state, so repeating a refresh changes nothing.
+    not from the table's state, so repeating a refresh changes nothing. Finding them takes a narrow pass over
+    ``marked_rows``, which may be cut down to the dates of the new loads beforehand.
     """
     rows = dated(marked_rows)
     action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")

@@ -31,6 +31,7 @@ def load_equity_bars(
     """Append the listed symbols' valid candles to the equity table, and quarantine their invalid ones.
 
     A row's insert order is its candle's ``candle_seq``, so neither the order of files nor a replay decides who wins.
+    If the table has rows from elsewhere, the candles' numbers must lie above theirs.
     """
     spark = warehouse.spark
     table = warehouse.bars("equity_1min")

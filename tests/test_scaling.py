@@ -1,6 +1,7 @@
 """The properties of the physical plans that large and skewed tables depend on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -87,6 +88,16 @@ def test_joins_work_without_broadcasts_and_never_pair_everything(spark, odd_mark
     assert_same_table(result.toArrow(), run_sql(sql.statements()[name], odd_market))
 
 
+@pytest.mark.parametrize("name", ["requested_volatility_heatmaps", "comovement_groups", "option_max_pain"])
+def test_intermediate_results_outlive_all_that_executors_hold(spark, odd_market, name):
+    result = QUERIES[name](spark, odd_market)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_table(result.toArrow(), run_sql(sql.statements()[name], odd_market))
+
+
 def test_comparing_with_a_table_that_does_not_exist_yet_takes_no_join(spark, tmp_path):
     rows = spark.range(10)
     missing = read_folder(spark, str(tmp_path / "missing"), rows.schema)
@@ -143,6 +154,10 @@ def test_working_folders_lie_in_the_clusters_shared_folder():
     assert workspace.new_folder(session, "load").startswith("hdfs:///shared/load-")
 
 
+def test_a_local_session_needs_no_shared_folder():
+    assert Path(workspace.shared_folder(session_on("local[2]", {}))).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
