@@ -162,9 +162,10 @@ def jaccard_components(
     roots = verified_components(allocated, scheme, block_shingles)
 
     classes = nodes.join(roots, "node", "left").select("print", "check", F.coalesce("root", "node").alias("root"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
-    members = join_lookup(summaries, classes, ["print", "check"], "left")
-    return members.select("doc_id", "n_shingles", component.alias("component_id"))
+    # These edges are stars already, unless rows with one id have texts in different components.
+    members = connected_components(join_lookup(linkable, classes, ["print", "check"]), "doc_id", "root")
+    rows = join_lookup(summaries, members.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
+    return rows.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
