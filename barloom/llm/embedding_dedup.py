@@ -42,7 +42,7 @@ def _distance(one: str, other: str) -> Column:
 
 
 def _points(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, the ``unit`` vector and the ``path`` of nodes, which starts at a root for the label and dimension."""
+    """``vec_id``, the ``unit`` vector and its ``node``, which at first is the root for its label and dimension."""
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>")).dropna()
     finite = F.forall("embedding", lambda part: F.abs(part) < float("inf"))
     usable = rows.where(finite & F.exists("embedding", lambda part: part != 0))
@@ -53,15 +53,15 @@ def _points(embeddings: DataFrame) -> DataFrame:
         divisors = F.array_repeat(divisor, F.size("embedding"))
         chosen = chosen.withColumn("embedding", F.zip_with("embedding", divisors, lambda part, by: part / by))
     root = F.xxhash64("label", F.size("embedding"))
-    return chosen.select("vec_id", F.col("embedding").alias("unit"), root.alias("node"), F.array(root).alias("path"))
+    return chosen.select("vec_id", F.col("embedding").alias("unit"), root.alias("node"))
 
 
 def _roots(points: DataFrame) -> DataFrame:
-    """A ball of radius 2 around any unit vector covers them all."""
+    """A ball of radius 2 around any unit vector covers them all. A node's ``path`` leads from its root to itself."""
     roots = points.groupBy("node").agg(
         F.count("*").alias("size"), F.min("vec_id").alias("first_id"), F.min_by("unit", "vec_id").alias("centre")
     )
-    return roots.withColumns({"radius": F.lit(2.0), "parent": F.lit(None).cast("long")})
+    return roots.withColumns({"radius": F.lit(2.0), "parent": F.lit(None).cast("long"), "path": F.array("node")})
 
 
 def _child_centres(sample: pa.Table, cell_size: int) -> pa.Table:
@@ -80,7 +80,7 @@ def _descend(points: pa.Table, plan: pa.Table) -> pa.Table:
     children, centres = np.array(plan["children"]), np.array(plan["centres"])
     vectors = from_lists(points["unit"])[0].reshape(len(points), centres.shape[1])
     child = cover_tree.assign(points["vec_id"].to_numpy(), vectors, centres[:-1], plan["reach"], plan["node"])
-    moved = points.select(["vec_id", "unit", "path"]).append_column("node", pa.array(children[child]))
+    moved = points.select(["vec_id", "unit"]).append_column("node", pa.array(children[child]))
     return moved.append_column("offset", pa.array(np.linalg.norm(vectors - centres[child], axis=1)))
 
 
@@ -92,24 +92,26 @@ def _split(points: DataFrame, crowded: DataFrame, cell_size: int) -> tuple[DataF
     schema = "node long, children array<long>, centres array<array<double>>, reach double"
     plans = checkpointed(sample.groupBy("node").applyInArrow(lambda rows: _child_centres(rows, cell_size), schema))
 
-    shares = inside.select("vec_id", "unit", "path", "node", F.floor(F.col("draw") * F.col("shares")).alias("share"))
+    shares = inside.select("vec_id", "unit", "node", F.floor(F.col("draw") * F.col("shares")).alias("share"))
     copies = plans.join(sized, "node").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     moved = shares.groupBy("node", "share").cogroup(copies.groupBy("node", "share"))
-    moved = moved.applyInArrow(_descend, "vec_id long, unit array<double>, path array<long>, node long, offset double")
-    moved = checkpointed(moved.withColumn("path", F.array_append("path", F.col("node"))))
+    moved = checkpointed(moved.applyInArrow(_descend, "vec_id long, unit array<double>, node long, offset double"))
 
     balls = moved.groupBy("node").agg(
         F.count("*").alias("size"), F.min("vec_id").alias("first_id"), F.max("offset").alias("radius")
     )
     listed = F.inline(F.arrays_zip("children", "centres")).alias("node", "centre")
-    return moved.drop("offset"), checkpointed(balls.join(plans.select(F.col("node").alias("parent"), listed), "node"))
+    families = plans.join(crowded.select("node", "path"), "node").select(F.col("node").alias("parent"), "path", listed)
+    children = balls.join(families, "node").withColumn("path", F.array_append("path", F.col("node")))
+    return moved.drop("offset"), checkpointed(children)
 
 
 def _top_of_tree(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Each point in its final cell, and the nodes of each level."""
+    """Each point with its final cell and that cell's ``path``, and the nodes of each level."""
     levels, placed = [checkpointed(_roots(points))], []
     while True:
-        placed.append(join_lookup(points, levels[-1].where(F.col("size") <= cell_size), ["node"], "left_semi"))
+        cells = levels[-1].where(F.col("size") <= cell_size)
+        placed.append(join_lookup(points, cells.select("node", "path"), ["node"]))
         crowded = levels[-1].where(F.col("size") > cell_size)
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, placed), levels
