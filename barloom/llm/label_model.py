@@ -1,18 +1,21 @@
 """A generative model of noisy voters, which turns their votes into probabilities of a hidden yes-or-no label.
 
-This is data programming (Ratner et al., 2016) with a tree of dependencies (Chow and Liu, 1968). A voter fires with a
+This is data programming (Ratner et al., 2016) with a forest of dependencies (Chow and Liu, 1968). A voter fires with a
 chance that depends on the label and on whether one other voter fired, so voters that echo each other aren't counted as
 independent witnesses. The model is fitted by expectation maximization on the number of rows with each pattern of votes.
 A pattern is an integer with a bit for each voter.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from barloom.llm.optimize import sigmoid
 
-_PASSES = 50
+_PASSES = 200
+# Voters that correlate less than this, given the label, count as independent. A tree that linked them all could explain
+# their agreement without the label, which would then be undetermined.
+_MIN_CORRELATION = 0.3
 # What each combination of two votes gets in addition to its rows, as a share of its class.
 _SMOOTHING = 1e-4
 
@@ -25,7 +28,7 @@ def _votes(patterns: np.ndarray, voters: int) -> np.ndarray:
 class LabelModel:
     """``joint[y, i, j, a, b]`` is the chance that voters i and j vote a and b on a row of label y.
 
-    ``prior`` is the share of label 1. ``parents`` has the voter that each one depends on, and the root for itself.
+    ``prior`` is the share of label 1. ``parents`` has the voter that each one depends on, or else itself.
     """
 
     prior: float
@@ -58,14 +61,14 @@ class LabelModel:
         return sigmoid(flagged - clean + np.log(self.prior / (1 - self.prior)))
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Each node's parent in the spanning tree of greatest total strength, which grows from node 0."""
-    parents = np.zeros(len(strengths), int)
-    joined = np.arange(len(strengths)) == 0
+def _strongest_forest(strengths: np.ndarray) -> np.ndarray:
+    """Each node's parent in the forest of greatest total strength. A root is its own parent."""
+    parents = np.arange(len(strengths))
+    joined = parents == 0
     while not joined.all():
         crossing = np.where(joined[:, None] & ~joined, strengths, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if crossing[parent, child] > 0 else child, True
     return parents
 
 
@@ -79,7 +82,9 @@ def _estimate(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     joint /= joint.sum((-2, -1), keepdims=True)
     information = (joint * np.log(joint / joint.sum(-1, keepdims=True) / joint.sum(-2, keepdims=True))).sum((-2, -1))
     shares = totals / totals.sum()
-    return LabelModel(float(shares[1]), joint, _strongest_tree(np.tensordot(shares, information, 1)))
+    model = LabelModel(float(shares[1]), joint, np.arange(voters))
+    dependent = np.abs(model.correlations()) >= _MIN_CORRELATION
+    return replace(model, parents=_strongest_forest(np.tensordot(shares, information, 1) * dependent))
 
 
 def fit_label_model(voters: int, patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> LabelModel:
