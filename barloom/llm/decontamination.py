@@ -28,8 +28,8 @@ _OTHER_UNITS = "inch inches foot feet mm cm km ft mg kg oz ml mph kph yen percen
 _UNITS = [*_REGULAR_UNITS, *(f"{unit}s" for unit in _REGULAR_UNITS), *_OTHER_UNITS]
 # Words that have a capital because they open a sentence.
 _OPENERS = """The An This That These Those There He She It We You They His Her Its Their What Which Who When Where Why
-    How If Then And But Or So In On At To Of For From With By After Before Each Every All Is Are Was Were Do Does Did Can
-    Will Find Let Given Suppose""".split()
+    How If Then And But Or So In On At To Of For From With By After Before Each Every All Is Are Was Were Do Does Did
+    Can Will Find Let Given Suppose""".split()
 
 _NAME_WORD = rf"(?=\p{{Lu}})(?!(?:{'|'.join(_OPENERS)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}[\p{{L}}\p{{M}}]*+"
 # Groups repeat a bounded number of times, since Java's matcher recurses for each repetition.

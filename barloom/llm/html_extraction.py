@@ -61,7 +61,8 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataF
     source = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     rows = pages.select("page_id", "url", source.alias("text"), _host().alias("host"))
     size = F.sum(F.octet_length("text") + F.zeroifnull(F.octet_length("url")) + 64)
-    hosts = checkpointed(rows.groupBy("host").agg(F.count("*").alias("pages"), F.ceil(size / shard_bytes).alias("shards")))
+    shards = F.ceil(size / shard_bytes).alias("shards")
+    hosts = checkpointed(rows.groupBy("host").agg(F.count("*").alias("pages"), shards))
     large = broadcast_if_small(hosts.where("shards > 1").drop("pages"))
     dealt = rows.join(large, "host", "left").select(
         "host",
@@ -157,7 +158,9 @@ def _extract(rules: TemplateRules, shard: pa.Table, template: pa.Table) -> pa.Ta
     return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 4 << 20
+) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``), its id and URL, its main ``text`` and ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and the blocks are joined in page

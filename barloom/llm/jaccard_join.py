@@ -61,7 +61,7 @@ def _contested(texts: DataFrame, nodes: DataFrame, width: int, scheme: Partition
 
 
 def _sets(texts: DataFrame, contested: DataFrame, width: int) -> DataFrame:
-    """``node``, ``shingles`` and a ``rank`` that tells sets apart and is lowest for those most like their neighbours."""
+    """``node``, ``shingles`` and a ``rank`` that tells sets apart and is lowest for the least private."""
 
     def shingles(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, width)

@@ -115,7 +115,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.3).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,9 @@ def warc_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     return decided.withColumn("block", block).select(F.concat(_head("WARC/1.1", fields), "block").alias("record"))
 
 
-def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 100) -> None:
+def write_warc(
+    pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 100
+) -> None:
     """Write the ``warc_records`` of ``pages`` to a new ``folder``, as one uncompressed archive for each partition.
 
     Spark's text writer does the writing, so any file system works and a repeated task leaves no second copy. It also
