@@ -1,14 +1,15 @@
 """Exact Pearson correlation of daily returns between symbols, each pair over the dates that both have."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import hundredths
 from barloom.models.arrays import flat, largest_per_row, lengths
-from barloom.models.tiles import BLOCK_SIZE, on_both_sides, score_tiles
+from barloom.models.tiles import score_tiles
 from barloom.operators.components import connected_components
 from barloom.operators.joins import join_lookup
 from barloom.operators.rows import top_rows
@@ -21,6 +22,11 @@ MIN_COMMON_DAYS = 20
 # Sums of whole hundredths are exact, so a constant series has no spread at all. This only covers absurd magnitudes.
 _CONSTANT_SHARE = 1e-14
 
+# The numbers in a block's symbol-by-day matrix (16 MB), and in one slice of a tile's scores (2 MB).
+_BLOCK_VALUES = 2 << 20
+_SLICE_VALUES = 1 << 18
+_MAX_BLOCK_SIZE = 4096
+
 
 def _return_series(returns: DataFrame) -> DataFrame:
     """One row per symbol with the ``days`` that have a return, and those returns in ``hundredths``."""
@@ -30,55 +36,72 @@ def _return_series(returns: DataFrame) -> DataFrame:
     return series.select("symbol", F.col("all.day").alias("days"), F.col("all.value").alias("hundredths"))
 
 
-def _on_calendar(block: pa.Table, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A block's returns as a symbol-by-day matrix, and a matrix that is 1 where there is one."""
-    values, present = np.zeros((2, len(block), len(calendar)))
-    cells = np.repeat(np.arange(len(block)), lengths(block["days"])), np.searchsorted(calendar, flat(block["days"]))
-    values[cells], present[cells] = flat(block["hundredths"]), 1
-    return values, present
+def _block_size(series: DataFrame) -> int:
+    """As many symbols as fit in memory over the market's days. The more, the fewer tiles each is sent to."""
+    (days,) = series.select(F.explode("days").alias("day")).agg(F.count_distinct("day")).first()
+    return max(1, min(_MAX_BLOCK_SIZE, _BLOCK_VALUES // max(days, 1)))
 
 
-def exclude_self(scores: np.ndarray, seekers: pa.Table, candidates: pa.Table) -> None:
-    """Strike out the score of each symbol against itself."""
-    own_column = pc.index_in(seekers["symbol"], candidates["symbol"].combine_chunks()).fill_null(-1).to_numpy()
-    present = np.flatnonzero(own_column >= 0)
-    scores[present, own_column[present]] = -np.inf
+def _on_calendar(block: pa.Table, calendar: np.ndarray) -> np.ndarray:
+    """Three symbol-by-day matrices: 1 where a block has a return, the return, and its square."""
+    powers = np.zeros((3, len(block), len(calendar)))
+    rows, columns = np.repeat(np.arange(len(block)), lengths(block["days"])), calendar.searchsorted(flat(block["days"]))
+    powers[:, rows, columns] = flat(block["hundredths"]).astype(float) ** np.arange(3)[:, None]
+    return powers
 
 
-def _correlations(seekers: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Correlations and common days. A pair with too few days, or a side constant on them, has minus infinity."""
-    calendar = np.union1d(*[pc.unique(pc.list_flatten(block["days"])) for block in (seekers, candidates)])
-    (x, has_x), (y, has_y) = _on_calendar(seekers, calendar), _on_calendar(candidates, calendar)
-    days = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = days * (x**2 @ has_y.T), days * (has_x @ (y**2).T)
-    spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-    usable = (days >= MIN_COMMON_DAYS) & (spread_x > _CONSTANT_SHARE * squares_x)
-    usable &= spread_y > _CONSTANT_SHARE * squares_y
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scores = np.where(usable, (days * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y), -np.inf)
-    exclude_self(scores, seekers, candidates)
-    return scores, days
+def _correlations(one: pa.Table, other: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For slices of ``one``: the first row, and the correlations and common days with all of ``other``.
 
-
-def industry_peers(returns: DataFrame, members: DataFrame, count: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+    A pair with too few days, or with a side that is constant on them, has minus infinity. So has each pair but the
+    rising ones if both are the same block.
+    """
+    calendar = np.union1d(flat(one["days"]), flat(other["days"]))
+    left = _on_calendar(one, calendar)
+    has_y, y, y_squared = left if other is one else _on_calendar(other, calendar)
+    step = max(16, _SLICE_VALUES // len(other))
+    for start in range(0, len(one), step):
+        has_x, x, x_squared = left[:, start : start + step]
+        days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+        squares_x, squares_y = days * (x_squared @ has_y.T), days * (has_x @ y_squared.T)
+        spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+        usable = (days >= MIN_COMMON_DAYS) & (spread_x > _CONSTANT_SHARE * squares_x)
+        usable &= spread_y > _CONSTANT_SHARE * squares_y
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores = (days * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+        yield start, np.where(np.triu(usable, start + 1) if other is one else usable, scores, -np.inf), days
+
+
+def _members(one: pa.Table, other: pa.Table) -> tuple[pa.Table, int]:
+    """The symbols of a tile, each once, and the row among them at which those of ``other`` start."""
+    return (one, 0) if other is one else (pa.concat_tables([one, other]), len(one))
+
+
+def industry_peers(returns: DataFrame, members: DataFrame, count: int = 3, block_size: int | None = None) -> DataFrame:
     """For each symbol with an industry, the ``count`` symbols of that industry that correlate most with it."""
 
-    def best_in_tile(seekers: pa.Table, candidates: pa.Table) -> dict:
-        scores, days = _correlations(seekers, candidates)
-        rows, columns = largest_per_row(scores, count)
+    def best_in_tile(one: pa.Table, other: pa.Table) -> dict:
+        (symbols, offset), found = _members(one, other), []
+        for start, scores, days in _correlations(one, other):
+            rows, columns = largest_per_row(scores, count)
+            found.append((start + rows, offset + columns, days[rows, columns], scores[rows, columns]))
+            columns, rows = largest_per_row(scores.T, count)
+            found.append((offset + columns, start + rows, days[rows, columns], scores[rows, columns]))
+        seekers, peers, days, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort((-scores, seekers))
+        best = order[np.arange(len(order)) - np.searchsorted(seekers[order], seekers[order]) < count]
         return {
-            "symbol": seekers["symbol"].take(rows),
-            "industry": seekers["cell"].take(rows),
-            "peer": candidates["symbol"].take(columns),
-            "common_days": days[rows, columns].astype(np.int64),
-            "correlation": scores[rows, columns],
+            "symbol": symbols["symbol"].take(seekers[best]),
+            "industry": symbols["cell"].take(seekers[best]),
+            "peer": symbols["symbol"].take(peers[best]),
+            "common_days": days[best].astype(np.int64),
+            "correlation": scores[best],
         }
 
     series = classified(_return_series(returns), members, "industry").withColumnRenamed("industry", "cell")
     series = materialize(series.where(F.col("cell").isNotNull() & (F.size("days") >= MIN_COMMON_DAYS)))
     columns = schema(symbol=TEXT, industry=TEXT, peer=TEXT, common_days=LONG, correlation=DOUBLE)
-    finalists = score_tiles(on_both_sides(series), best_in_tile, columns, block_size)
+    finalists = score_tiles(series, best_in_tile, columns, block_size or _block_size(series))
     peers = top_rows(finalists, ["symbol"], [F.desc("correlation"), F.col("peer")], count)
     return peers.select("symbol", "place", "industry", "peer", "common_days", "correlation")
 
@@ -93,28 +116,28 @@ def _component_labels(ends: np.ndarray, other_ends: np.ndarray, size: int) -> np
     return labels
 
 
-def comovement_groups(returns: DataFrame, threshold: float = 0.7, block_size: int = BLOCK_SIZE) -> DataFrame:
+def comovement_groups(returns: DataFrame, threshold: float = 0.7, block_size: int | None = None) -> DataFrame:
     """Group the symbols that chains of correlations of at least ``threshold`` connect. Every symbol gets a row.
 
     A tile passes on one row per linked symbol: its number of links there, and one symbol that it is connected to.
     That keeps all connections, yet a thousand symbols that all move alike cost a thousand rows, not a million.
     """
 
-    def links_in_tile(seekers: pa.Table, candidates: pa.Table) -> dict:
-        ends, other_ends = np.nonzero(_correlations(seekers, candidates)[0] >= threshold)
-        names = pa.concat_tables([seekers, candidates])["symbol"].to_numpy()
-        symbols, nodes = np.unique(names, return_inverse=True)
-        ends, other_ends = nodes[ends], nodes[len(seekers) + other_ends]
-        sees_both_directions = seekers["block"][0] == candidates["block"][0]
-        links = np.bincount(ends if sees_both_directions else np.append(ends, other_ends), minlength=len(symbols))
-        linked = np.flatnonzero(links + np.bincount(other_ends, minlength=len(symbols)))
-        labels = _component_labels(ends, other_ends, len(symbols))
-        return {"symbol": symbols[linked], "connected_to": symbols[labels[linked]], "links": links[linked]}
+    def links_in_tile(one: pa.Table, other: pa.Table) -> dict:
+        members, offset = _members(one, other)
+        nodes = np.arange(len(members))
+        labels, links = nodes, np.zeros(len(members), np.int64)
+        for start, scores, _ in _correlations(one, other):
+            rows, columns = np.nonzero(scores >= threshold)
+            links += np.bincount(np.append(start + rows, offset + columns), minlength=len(nodes))
+            labels = _component_labels(np.append(nodes, start + rows), np.append(labels, offset + columns), len(nodes))
+        symbols, linked = members["symbol"], np.flatnonzero(links)
+        return {"symbol": symbols.take(linked), "connected_to": symbols.take(labels[linked]), "links": links[linked]}
 
     series = materialize(_return_series(returns).withColumn("cell", F.lit(0)))
-    sides = on_both_sides(series.where(F.size("days") >= MIN_COMMON_DAYS))
+    usable = series.where(F.size("days") >= MIN_COMMON_DAYS)
     columns = schema(symbol=TEXT, connected_to=TEXT, links=LONG)
-    found = materialize(score_tiles(sides, links_in_tile, columns, block_size, symmetric=True))
+    found = materialize(score_tiles(usable, links_in_tile, columns, block_size or _block_size(usable)))
     roots = connected_components(found, "symbol", "connected_to").withColumnRenamed("node", "symbol")
     others = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
     grouped = (

@@ -14,7 +14,7 @@ from barloom.operators.daily import SYMBOL_DAY
 MIN_EARLIER_DAYS = 5
 LARGE_MOVE_PCT = 2
 
-# Percentages are modelled as log(offset + size). The cap keeps a day with a bad print from swamping the averages.
+# Percentages are modelled as log(offset + size). In features, a cap keeps a bad print from swamping the averages.
 _OFFSET_PCT = 0.2
 _CAP_PCT = 8.0
 
@@ -63,7 +63,7 @@ def _training_rows(days: DataFrame, cutoff: dt.date, label: Column) -> DataFrame
 def train_volatility_model(days: DataFrame, cutoff: dt.date) -> LinearRegressionModel:
     """Regress log volatility on the features. Undoing the log gives about the median, which suits absolute errors."""
     regression = LinearRegression(regParam=_RIDGE, solver="normal")
-    return regression.fit(_training_rows(days, cutoff, _log_size("volatility")))
+    return regression.fit(_training_rows(days, cutoff, F.log(_OFFSET_PCT + F.abs("volatility"))))
 
 
 def _beside_the_facts(days: DataFrame, forecast: Column) -> DataFrame:

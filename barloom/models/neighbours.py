@@ -1,100 +1,83 @@
-"""Approximate nearest neighbours among unit vectors, from an inverted file.
+"""Approximate nearest neighbours among unit vectors, by neighbour descent (Dong, Charikar and Li, 2011).
 
-K-means divides the market into cells. Every symbol lives in its nearest cell and looks for neighbours in its few
-nearest. How many it has to visit is measured on the data, so a market with clear groups is searched cheaply and one
-without them is still searched well enough.
+Symbols start with the best of a few small groups. Then the neighbours of each symbol are introduced to each other,
+since a neighbour's neighbour is likely to be a neighbour too, until the lists settle. Every pass covers all symbols and
+costs the same for each, and the method is the same for a market of any size.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from barloom.models.arrays import largest_per_row, matrix
-from barloom.models.correlation import exclude_self
-from barloom.models.tiles import BLOCK_SIZE, on_both_sides, score_tiles
+from barloom.operators.joins import join_lookup
 from barloom.operators.rows import top_rows
-from barloom.schemas import DOUBLE, INT, TEXT, schema
+from barloom.schemas import DOUBLE, TEXT, schema
 from barloom.workspace import materialize
 
-# With fewer cells than this, searching everything costs less than building the index.
-_MIN_CELLS = 16
-
-# The centres are sent to every task, so their matrix is kept to this many numbers (64 MB).
-_MAX_CENTRE_VALUES = 8 << 20
+# How many random groups each symbol starts in.
+_FIRST_GROUPS = 2
+# The lists have settled once a pass replaces no more than this share of their entries.
+_SETTLED_SHARE = 0.02
+# A similarity must beat a list's last by more than rounding, so that ties can't keep the lists moving.
+_LEAST_GAIN = 1e-12
 
-# The number of symbols whose exact neighbours set how many cells every symbol visits.
-_CALIBRATION_SYMBOLS = 512
+_PAIRS = schema(symbol=TEXT, neighbour=TEXT, similarity=DOUBLE)
 
 
-def _search(sides: DataFrame, count: int, block_size: int) -> DataFrame:
-    def best_in_tile(seekers: pa.Table, candidates: pa.Table) -> dict:
-        scores = matrix(seekers["vector"]) @ matrix(candidates["vector"]).T
-        exclude_self(scores, seekers, candidates)
-        rows, columns = largest_per_row(scores, count)
-        return {
-            "symbol": seekers["symbol"].take(rows),
-            "neighbour": candidates["symbol"].take(columns),
-            "similarity": scores[rows, columns],
-        }
+def _first_groups(vectors: DataFrame, group_size: int) -> DataFrame:
+    groups = max(1, vectors.count() // group_size)
+    draws = vectors.select("symbol", F.explode(F.sequence(F.lit(1), F.lit(_FIRST_GROUPS))).alias("draw"))
+    number = F.pmod(F.xxhash64("symbol", "draw"), F.lit(groups))
+    return draws.select("symbol", F.xxhash64("draw", number).alias("group"))
 
-    finalists = score_tiles(sides, best_in_tile, schema(symbol=TEXT, neighbour=TEXT, similarity=DOUBLE), block_size)
-    best = top_rows(finalists, ["symbol"], [F.desc("similarity"), F.col("neighbour")], count)
-    return best.select("symbol", "place", "neighbour", "similarity")
 
+def _circles(lists: DataFrame, list_size: int) -> DataFrame:
+    """A group around each symbol: itself, its neighbours, and the admirers that list it.
 
-def _with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``cells``: the numbers of the ``count`` nearest centres, nearest first."""
+    A symbol with many admirers gets several groups, over which they are dealt out.
+    """
+    admirers = lists.select(F.col("neighbour").alias("hub"), "symbol")
+    parts = admirers.groupBy("hub").agg(F.ceil(F.count("*") / (2 * list_size)).alias("parts"))
+    own = lists.select(F.col("symbol").alias("hub"), F.explode(F.array("symbol", "neighbour")).alias("symbol"))
+    members = admirers.withColumn("admires", F.lit(True)).unionByName(own.distinct(), allowMissingColumns=True)
+    counted = join_lookup(members, parts, ["hub"], "left").fillna(1, ["parts"])
+    one_part = F.array(F.pmod(F.xxhash64("hub", "symbol"), "parts"))
+    visited = F.when(F.col("admires"), one_part).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    return counted.withColumn("part", F.explode(visited)).select("symbol", F.xxhash64("hub", "part").alias("group"))
 
-    @F.arrow_udf(ArrayType(INT))
-    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            points = matrix(batch)
-            blocks = np.array_split(points, math.ceil(len(points) * len(centres) / _MAX_CENTRE_VALUES))
-            order = np.vstack([np.argsort(-block @ centres.T, axis=1, kind="stable")[:, :count] for block in blocks])
-            yield pa.ListArray.from_arrays(np.arange(len(points) + 1) * count, order.astype(np.int32).ravel())
 
-    return vectors.withColumn("cells", nearest("vector"))
+def _introductions(groups: DataFrame, symbols: DataFrame, list_size: int) -> DataFrame:
+    """Each member's best others in each group, if they beat its ``bar``."""
 
+    def compare(group: pa.Table) -> pa.Table:
+        vectors = matrix(group["vector"])
+        scores = vectors @ vectors.T
+        scores[scores <= group["bar"].to_numpy()[:, None] + _LEAST_GAIN] = -np.inf
+        np.fill_diagonal(scores, -np.inf)
+        rows, columns = largest_per_row(scores, list_size)
+        names = group["symbol"]
+        return pa.table([names.take(rows), names.take(columns), scores[rows, columns]], _PAIRS.names)
 
-def _cells_to_visit(vectors: DataFrame, centres: np.ndarray, count: int, recall: float, block_size: int) -> int:
-    """The number of nearest cells that hold the share ``recall`` of a sample's exact neighbours."""
-    sample = materialize(vectors.orderBy(F.xxhash64("symbol"), "symbol").limit(_CALIBRATION_SYMBOLS))
-    sides = sample.withColumn("is_seeker", F.lit(True)).unionByName(vectors.withColumn("is_seeker", F.lit(False)))
-    homes = _with_nearest_cells(vectors, centres, 1)
-    homes = homes.select(F.col("symbol").alias("neighbour"), F.col("cells")[0].alias("home"))
-    routes = _with_nearest_cells(sample, centres, len(centres)).select("symbol", "cells")
-    exact = _search(sides, count, block_size).join(homes, "neighbour").join(routes, "symbol")
-    return math.ceil(exact.agg(F.percentile(F.array_position("cells", F.col("home")), recall)).first()[0])
+    return join_lookup(groups.distinct(), symbols, ["symbol"]).groupBy("group").applyInArrow(compare, _PAIRS)
 
 
-def similar_symbols(
-    vectors: DataFrame, count: int = 5, recall: float = 0.97, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def similar_symbols(vectors: DataFrame, count: int = 5, list_size: int = 20) -> DataFrame:
     """About the ``count`` most similar other symbols of each, with their true dot product as ``similarity``.
 
-    About the share ``recall`` of the true neighbours is found. A small market is searched exactly.
+    The search keeps ``list_size`` neighbours for each symbol. More find more of the true ones, at a higher cost.
     """
-    vectors = materialize(vectors.withColumn("cell", F.lit(0)))
-    size, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-
-    # A visit costs a shuffled copy of the seeker, which only pays for cells of at least half a block.
-    cells = min(math.isqrt(size), 2 * size // block_size, _MAX_CENTRE_VALUES // (dimensions or 1))
-    if cells < _MIN_CELLS:
-        return _search(on_both_sides(vectors), count, block_size)
-
-    clustering = KMeans(k=cells, initMode="random", maxIter=5, seed=0)
-    centres = np.array(clustering.fit(vectors.select(array_to_vector("vector").alias("features"))).clusterCenters())
-    centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-
-    visits = _cells_to_visit(vectors, centres, count, recall, block_size)
-    routed = materialize(_with_nearest_cells(vectors, centres, visits))
-    seekers = routed.select("symbol", "vector", F.explode("cells").alias("cell"), F.lit(True).alias("is_seeker"))
-    candidates = routed.select("symbol", "vector", F.col("cells")[0].alias("cell"), F.lit(False).alias("is_seeker"))
-    return _search(seekers.unionByName(candidates), count, block_size)
+    list_size, best_first = max(list_size, count), [F.desc("similarity"), F.col("neighbour")]
+    vectors = materialize(vectors.select("symbol", "vector"))
+    unplaced = vectors.withColumn("bar", F.lit(-np.inf))
+    found = _introductions(_first_groups(vectors, 2 * list_size), unplaced, list_size).withColumn("new", F.lit(True))
+    while True:
+        pairs = found.groupBy("symbol", "neighbour").agg(*[F.min(name).alias(name) for name in ("similarity", "new")])
+        lists = materialize(top_rows(pairs, ["symbol"], best_first, list_size))
+        if lists.agg(F.count_if("new") <= _SETTLED_SHARE * F.count("*")).first()[0]:
+            return lists.where(F.col("place") <= count).select("symbol", "place", "neighbour", "similarity")
+        bars = lists.where(F.col("place") == list_size).select("symbol", F.col("similarity").alias("bar"))
+        symbols = vectors.join(bars, "symbol", "left").fillna(-np.inf, ["bar"])
+        met = _introductions(_circles(lists, list_size), symbols, list_size)
+        found = met.withColumn("new", F.lit(True)).unionByName(lists.drop("place").withColumn("new", F.lit(False)))

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barloom.functions.numbers import clamp
 from barloom.functions.times import at_second
 from barloom.market import SESSION_LENGTH, SESSION_OPEN
 from barloom.models.arrays import flat, lengths
@@ -28,10 +27,6 @@ from barloom.operators.joins import join_lookup
 from barloom.schemas import DOUBLE, schema
 from barloom.workspace import materialize
 
-# Quotes are pooled in bands of log-moneyness, so a fit sees at most 1,201 points per expiry, whatever the strikes.
-_BAND_WIDTH = 0.005
-_OUTERMOST_BAND = 600
-
 # The search covers skews up to this size. Each pass looks at a grid around the best point, half as wide as the last.
 _MAX_SKEW = 0.95
 _PASSES = 8
@@ -92,12 +87,27 @@ def _fitted(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) ->
         yield pa.array([fit_surface(*day) for day in zip(*[np.split(flat(column), cuts) for column in columns])])
 
 
-def volatility_surfaces(solved: DataFrame) -> DataFrame:
+def pooled_quotes(quotes: DataFrame, band_width: float) -> DataFrame:
+    """The points to fit: each expiry's quotes, averaged in bands of log-moneyness however far out they lie."""
+    k, years, vol = F.col("log_moneyness"), F.col("years"), F.col("market_vol")
+    # Far from the money a price says little about volatility, so such quotes weigh less.
+    weight = F.sqrt("quotes") / (1 + k * k / (vol * vol * years))
+    return quotes.groupBy(*SYMBOL_DAY, "expiry", years, F.rint(k / band_width)).agg(
+        (F.sum(weight * k) / F.sum(weight)).alias("k"),
+        (F.sum(weight * vol) / F.sum(weight)).alias("vol"),
+        F.sum(weight).alias("weight"),
+    )
+
+
+def volatility_surfaces(solved: DataFrame, band_width: float = 0.005) -> DataFrame:
     """Fit a surface per underlying and day to solved option bars, and evaluate it at every strike that was quoted.
 
     ``market_vol`` is the median implied volatility of the strike's bars, calls and puts on all exchanges together.
     Moneyness refers to the day's median ``spot``, and ``years`` count from the middle of the session. ``skew`` (rho),
     ``curvature`` (eta) and ``atm_variance`` (theta) give the surface at any other strike.
+
+    Strikes within ``band_width`` of log-moneyness are one point of the fit. Strikes have ten digits, so an expiry has
+    at most ``23 / band_width`` points.
     """
     strikes = materialize(
         dated(solved)
@@ -118,17 +128,9 @@ def volatility_surfaces(solved: DataFrame) -> DataFrame:
         }
     )
 
-    # Far from the money a price says little about volatility, so such quotes weigh less.
-    weight = F.sqrt("quotes") / (1 + k * k / (vol * vol * years))
-    band = clamp(F.rint(k / _BAND_WIDTH), -_OUTERMOST_BAND, _OUTERMOST_BAND)
-    points = quotes.groupBy(*SYMBOL_DAY, "expiry", years, band).agg(
-        (F.sum(weight * k) / F.sum(weight)).alias("k"),
-        (F.sum(weight * vol) / F.sum(weight)).alias("vol"),
-        F.sum(weight).alias("weight"),
-    )
-
     # Fitting is slow for the size of its input, so it is spread over all cores, not partitioned by size.
-    points = points.repartition(solved.sparkSession.sparkContext.defaultParallelism, *SYMBOL_DAY)
+    cores = solved.sparkSession.sparkContext.defaultParallelism
+    points = pooled_quotes(quotes, band_width).repartition(cores, *SYMBOL_DAY)
     days = points.groupBy(SYMBOL_DAY).agg(
         F.sort_array(F.collect_list(F.struct(years, "k", "vol", "weight"))).alias("points"),
         F.sort_array(F.collect_set("expiry")).alias("expiries"),

@@ -1,69 +1,40 @@
 """Comparing symbols block against block.
 
-Rows for pairs of symbols are never made. A task gets two blocks of bounded size, scores them with a matrix product
-and passes on only a few rows per symbol. A cell with many symbols just becomes more tiles.
+Rows for pairs of symbols are never made. A task gets two blocks of bounded size, scores them with matrix products and
+passes on only a few rows per symbol. A cell with many symbols just becomes more tiles.
 """
 
-import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.operators.joins import broadcast_if_small, join_lookup
 
-# The average number of symbols on each side of a tile. The larger it is, the fewer tiles each symbol is sent to.
-BLOCK_SIZE = 4096
-
-# A tile's seekers are scored in this many slices, which keeps each matrix of scores to about 8 MB.
-_SLICES = 16
-
 TileScorer = Callable[[pa.Table, pa.Table], dict]
 
 
-def on_both_sides(symbols: DataFrame) -> DataFrame:
-    """Each row once as a seeker and once as a candidate."""
-    return symbols.withColumn("is_seeker", F.explode(F.array(F.lit(True), F.lit(False))))
-
+def score_tiles(symbols: DataFrame, scorer: TileScorer, columns: StructType, block_size: int) -> DataFrame:
+    """Call ``scorer(one, other)`` once for each two blocks of a ``cell``, and once with each block as both.
 
-def score_tiles(
-    sides: DataFrame, scorer: TileScorer, columns: StructType, block_size: int, symmetric: bool = False
-) -> DataFrame:
-    """Call ``scorer(seekers, candidates)`` so that each seeker meets each candidate of its ``cell`` exactly once.
-
-    ``sides`` has ``cell``, ``symbol``, ``is_seeker`` and whatever the scorer needs, and is read twice. The scorer
-    returns arrays for ``columns`` by name. With ``symmetric``, where both sides hold the same symbols, two different
-    blocks meet in one direction only.
+    ``symbols`` has ``cell``, ``symbol`` and whatever the scorer needs, and is read twice. Blocks have ``block_size``
+    symbols on average. Each is packed into one row, which is all that travels. The scorer returns arrays for
+    ``columns`` by name.
     """
-    seeker = F.col("is_seeker")
-    sizes = sides.groupBy("cell").agg(
-        F.ceil(F.count_if(seeker) / block_size).alias("seeker_blocks"),
-        F.ceil(F.count_if(~seeker) / block_size).alias("candidate_blocks"),
-    )
-    sizes = broadcast_if_small(sizes.where(F.least("seeker_blocks", "candidate_blocks") > 0))
-
-    def by_side(for_seeker: str, for_candidate: str) -> Column:
-        return F.when(seeker, F.col(for_seeker)).otherwise(F.col(for_candidate))
-
-    placed = (
-        join_lookup(sides, sizes, ["cell"])
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), by_side("seeker_blocks", "candidate_blocks")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), by_side("candidate_blocks", "seeker_blocks") - 1)))
-        .withColumns({"seeker_block": by_side("block", "facing"), "candidate_block": by_side("facing", "block")})
-    )
-    if symmetric:
-        placed = placed.where(F.col("seeker_block") <= F.col("candidate_block"))
-    arrow_columns, slice_size = to_arrow_schema(columns), math.ceil(block_size / _SLICES)
+    sizes = broadcast_if_small(symbols.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    placed = join_lookup(symbols, sizes, ["cell"]).withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+    packed = placed.groupBy("cell", "block", "blocks").agg(F.collect_list(F.struct(*symbols.columns)).alias("members"))
+    facing = packed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = facing.select("cell", F.array_sort(F.array("block", "facing")).alias("tile"), "members")
+    arrow_columns = to_arrow_schema(columns)
 
     def score(tile: pa.Table) -> pa.Table:
-        is_seeker = tile["is_seeker"].to_numpy()
-        if is_seeker.all() or not is_seeker.any():
-            return arrow_columns.empty_table()
-        seekers, candidates = tile.filter(is_seeker), tile.filter(~is_seeker).combine_chunks()
-        slices = [seekers.slice(start, slice_size) for start in range(0, len(seekers), slice_size)]
-        return pa.concat_tables(pa.Table.from_pydict(scorer(part, candidates), arrow_columns) for part in slices)
+        blocks = [pa.Table.from_struct_array(members.values) for members in tile["members"]]
+        return pa.Table.from_pydict(scorer(blocks[0], blocks[-1]), arrow_columns)
 
-    return placed.groupBy("cell", "seeker_block", "candidate_block").applyInArrow(score, columns)
+    # A tile is slow for its size, so tiles are spread over all cores and not merged by size.
+    cores = symbols.sparkSession.sparkContext.defaultParallelism
+    return tiles.repartition(cores, "cell", "tile").groupBy("cell", "tile").applyInArrow(score, columns)

@@ -80,6 +80,14 @@ def test_a_known_surface_is_recovered_from_prices(spark):
     np.testing.assert_allclose(fit.curvature, eta, atol=0.03)
 
 
+def test_far_strikes_stay_separate_points(spark):
+    day = ["'A' AS symbol", "current_date() AS date", "current_date() AS expiry", "1D AS years", "1 AS quotes"]
+    strikes = "explode(array(-9D, -4, 0, 0.001, 4, 9)) AS log_moneyness"
+    quotes = spark.range(1).selectExpr(*day, "2D AS market_vol", strikes)
+    points = sorted(row.k for row in surface.pooled_quotes(quotes, band_width=0.005).collect())
+    assert points == pytest.approx([-9, -4, 0.0005, 4, 9])
+
+
 @pytest.mark.parametrize("market", ["medium_market", "odd_market"])
 def test_fitted_surfaces_allow_no_arbitrage(spark, request, market):
     fit = derivatives.volatility_surface_fit(spark, request.getfixturevalue(market)).toArrow().to_pandas()

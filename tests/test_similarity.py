@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.models import correlation, neighbours
+from barloom.models.tiles import score_tiles
 from barloom.operators.components import connected_components
 from barloom.operators.daily import daily_returns
 from barloom.plans import learning, sql
 from barloom.plans.inputs import broad_list, equity_rows
+from barloom.schemas import LONG, schema
 from tests.builders import values
 from tests.comparison import assert_same_table, query_frame, run_sql
 
@@ -66,17 +68,16 @@ def test_components_of_long_chains(spark):
     assert values(connected_components(spark.createDataFrame(pairs), "a", "b")) == expected
 
 
-@pytest.mark.parametrize("market", ["large_market", "odd_market"])
-def test_a_small_market_is_searched_exactly(spark, request, market):
+@pytest.mark.parametrize("market", ["small_market", "medium_market", "large_market", "odd_market"])
+def test_the_most_similar_symbols_are_found(spark, request, market):
     data_dir = request.getfixturevalue(market)
     found = learning.approx_similar_symbols(spark, data_dir).toArrow().to_pandas()
-    assert recall_of(found, plain_vectors(data_dir)) == 1
+    assert recall_of(found, plain_vectors(data_dir)) >= 0.99
 
 
-@pytest.mark.parametrize("kind", ["grouped", "noise", "copies"])
-def test_the_index_finds_nine_in_ten_neighbours(spark, kind):
+def searched_recall(spark, kind, size):
     chance = np.random.default_rng(0)
-    points = chance.normal(size=(2500, 40))
+    points = chance.normal(size=(size, 40))
     if kind == "grouped":
         points += 1.5 * chance.normal(size=(50, 40))[chance.integers(50, size=len(points))]
     if kind == "copies":
@@ -84,7 +85,35 @@ def test_the_index_finds_nine_in_ten_neighbours(spark, kind):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = pd.DataFrame(points, [f"S{number}" for number in range(len(points))])
     rows = spark.createDataFrame(pa.table({"symbol": vectors.index, "vector": points.tolist()}))
-    assert recall_of(neighbours.similar_symbols(rows, block_size=128).toArrow().to_pandas(), vectors) >= 0.9
+    return recall_of(neighbours.similar_symbols(rows).toArrow().to_pandas(), vectors)
+
+
+@pytest.mark.parametrize("kind", ["noise", "copies"])
+def test_nine_in_ten_neighbours_are_found_without_groups(spark, kind):
+    assert searched_recall(spark, kind, 2500) >= 0.9
+
+
+def test_comparisons_grow_far_slower_than_the_square(spark, monkeypatch):
+    comparisons, introduce = [], neighbours._introductions
+
+    def counting(groups, *others):
+        comparisons[-1] += groups.distinct().groupBy("group").count().agg(F.sum(F.pow("count", 2))).first()[0]
+        return introduce(groups, *others)
+
+    monkeypatch.setattr(neighbours, "_introductions", counting)
+    for size in (625, 2500):
+        comparisons.append(0)
+        assert searched_recall(spark, "grouped", size) >= 0.9
+    assert comparisons[1] < 4**1.3 * comparisons[0]
+
+
+def test_each_pair_of_blocks_is_scored_once(spark):
+    def count_pairs(one, other):
+        return {"pairs": [len(one) * (len(one) - 1) // 2 if other is one else len(one) * len(other)]}
+
+    symbols = spark.range(100).selectExpr("0 AS cell", "string(id) AS symbol")
+    tiles = values(score_tiles(symbols, count_pairs, schema(pairs=LONG), block_size=25))
+    assert (len(tiles), sum(pairs for (pairs,) in tiles)) == (10, 100 * 99 // 2)
 
 
 @pytest.mark.parametrize("market", ["large_market", "odd_market"])
