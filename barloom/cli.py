@@ -10,8 +10,9 @@ from barloom.dates import as_date
 from barloom.jobs.compaction import compact, compaction_report
 from barloom.jobs.equity_load import EquityLoader
 from barloom.jobs.landed_candles import load_futures, load_options
-from barloom.market import BROAD_LIST, NARROW_LIST
+from barloom.market import BROAD_LIST, DAYS_PER_REQUEST, HOME_EXCHANGE, NARROW_LIST
 from barloom.plans.catalog import all_queries
+from barloom.plans.inputs import Selection
 from barloom.schemas import CANDLES
 from barloom.session import build_session
 from barloom.sources.broker import LandedCandles, LiveBroker, RateLimit
@@ -29,7 +30,8 @@ def _equity_loader(args: argparse.Namespace) -> EquityLoader:
         source = LiveBroker(pkgutil.resolve_name(args.broker), RateLimit(args.calls_per_second, args.lanes))
     else:
         source = LandedCandles(spark.read.schema(CANDLES).parquet(args.candles))
-    return EquityLoader(Warehouse(spark, args.warehouse), [args.list], args.instruments, source)
+    warehouse = Warehouse(spark, args.warehouse)
+    return EquityLoader(warehouse, [args.list], args.instruments, source, args.exchange, args.bar_interval)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -80,7 +82,10 @@ def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder or a warehouse."""
     query = all_queries()[args.name]
     options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name) is not None}
-    if refused := options.keys() - inspect.signature(query).parameters.keys():
+    taken = set(inspect.signature(query).parameters)
+    if "selection" in taken:
+        taken |= Selection.__optional_keys__
+    if refused := options.keys() - taken:
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(refused))}")
     result = query(build_session(), args.data_dir, **options)
     if args.output:
@@ -92,6 +97,8 @@ def _query(args: argparse.Namespace) -> None:
 def _add_equity_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--list", required=True, help="the index list, a CSV file with a Symbol column")
     parser.add_argument("--instruments", required=True, help=_INSTRUMENTS_HELP)
+    parser.add_argument("--exchange", default=HOME_EXCHANGE)
+    parser.add_argument("--bar-interval", choices=DAYS_PER_REQUEST, default=EquityLoader.bar_interval)
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--candles", help=_CANDLES_HELP)
     source.add_argument("--broker", metavar="MODULE:FUNCTION", help="a function that connects to the broker")

@@ -7,7 +7,7 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import date_of
@@ -54,21 +54,19 @@ class DateRange:
         """A range of numbers that holds the ``yyyymm`` of exactly the months that the days touch."""
         return range(month_of(self.start or dt.date.min), month_of(self.end or dt.date.max) + 1)
 
+    def covers(self, day: Column) -> Column:
+        """Whether a date is in the range."""
+        from_start = F.lit(True) if self.start is None else day >= self.start
+        return from_start if self.end is None else from_start & (day <= self.end)
+
     def select(self, rows: DataFrame) -> DataFrame:
         """Keep the rows in range, going by their ``date`` or else their ``timestamp``.
 
         Rows of a month-partitioned table are also filtered on ``yyyymm``, so other months are never opened.
         """
-        day = F.col("date") if "date" in rows.columns else date_of("timestamp")
-        partitioned = "yyyymm" in rows.columns
-        if self.start is not None:
-            rows = rows.where(day >= self.start)
-            if partitioned:
-                rows = rows.where(F.col("yyyymm") >= month_of(self.start))
-        if self.end is not None:
-            rows = rows.where(day <= self.end)
-            if partitioned:
-                rows = rows.where(F.col("yyyymm") <= month_of(self.end))
+        rows = rows.where(self.covers(F.col("date") if "date" in rows.columns else date_of("timestamp")))
+        if "yyyymm" in rows.columns and self != ALL_DATES:
+            rows = rows.where(F.col("yyyymm").between(self.months.start, self.months.stop - 1))
         return rows
 
 

@@ -27,17 +27,6 @@ def typed_symbols(text: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(items, ""))
 
 
-def hyphen_stems(text: ColumnOrName) -> Column:
-    """Every distinct ``stem`` for which the text contains ``stem + '-'``. ``AB-X`` has ``AB``, ``B`` and ``''``."""
-    text = as_column(text)
-    hyphens = F.filter(F.sequence(F.lit(1), F.length(text) + 1), lambda at: text.substr(at, F.lit(1)) == "-")
-
-    def stems_before(hyphen: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), hyphen), lambda start: text.substr(start, hyphen - start))
-
-    return F.array_distinct(F.flatten(F.transform(hyphens, stems_before)))
-
-
 def signed_percent(value: ColumnOrName) -> Column:
     """Text such as ``+1.23%``. The double's exact value is rounded, half to even, so 2.675 shows as 2.67."""
     sign = F.when(as_column(value) >= 0, "+").otherwise("-")

@@ -31,9 +31,9 @@ def _daily_figures(rows: DataFrame) -> DataFrame:
 
 
 def build_daily_table(rows: DataFrame, path: str) -> KeyedTable:
-    """Write the figures of every symbol and day in ``rows``. Their ``action`` is ``kept`` until they are refreshed."""
+    """Write the figures of the symbol-days in ``rows`` that aren't stored yet, with the ``action`` ``kept``."""
     table = KeyedTable(rows.sparkSession, path, DAILY_TABLE)
-    table.upsert(_daily_figures(rows).withColumn("action", F.lit("kept")))
+    table.add_missing(_daily_figures(rows).withColumn("action", F.lit("kept")))
     return table
 
 
@@ -41,11 +41,12 @@ def refresh_daily_table(table: KeyedTable, marked_rows: DataFrame) -> None:
     """Recompute the symbol-days that have a new row, from all of their rows, and upsert them.
 
     Their ``action`` is ``updated`` if they have older rows too, and ``inserted`` if not. It follows from the rows and
-    not from the table's state, so repeating a refresh changes nothing. Finding them takes a narrow pass over
-    ``marked_rows``, which may be cut down to the dates of the new loads beforehand.
+    not from the table's state, so repeating a refresh changes nothing. Only new rows are grouped to find them, in a
+    narrow pass over ``marked_rows``, which may be cut down to the dates of the new loads beforehand.
     """
     rows = dated(marked_rows)
     action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
-    touched = broadcast_if_small(rows.groupBy(SYMBOL_DAY).agg(action.alias("action")).dropna())
+    touched = broadcast_if_small(rows.where("is_new").select(SYMBOL_DAY).distinct())
     their_rows = join_lookup(on_days(rows, distinct_dates(touched)), touched, SYMBOL_DAY, "left_semi")
-    table.upsert(materialize(_daily_figures(their_rows).join(touched, SYMBOL_DAY)))
+    actions = their_rows.groupBy(SYMBOL_DAY).agg(action.alias("action"))
+    table.upsert(materialize(_daily_figures(their_rows).join(actions, SYMBOL_DAY)))

@@ -8,36 +8,41 @@ from pyspark.sql import functions as F
 
 from barloom.dates import DateLike, DateRange
 from barloom.jobs.instruments import refresh_master
-from barloom.jobs.reports import report_unresolved
-from barloom.market import BROAD_LIST
+from barloom.jobs.reports import report_counts, report_unresolved
+from barloom.market import BROAD_LIST, DAYS_PER_REQUEST, HOME_EXCHANGE
 from barloom.operators.bars import stored_counts
 from barloom.operators.candles import accepted, as_equity_rows, check_values, distinct_candles, rejected
 from barloom.operators.fetching import request_windows
 from barloom.operators.instruments import member_tokens
-from barloom.operators.revisions import with_mismatch
 from barloom.operators.rows import latest_rows
-from barloom.sources.broker import CandleSource
-from barloom.sources.folders import append_new, write_folder
+from barloom.sources.broker import CandleSource, FetchError
+from barloom.sources.folders import append_new, is_folder, last_run, make_folder, write_folder
 from barloom.sources.index_lists import read_index_lists
-from barloom.sources.warehouse import Warehouse, exchange_now
+from barloom.sources.warehouse import Load, Warehouse, exchange_now
 from barloom.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
+_TABLE = "equity_1min"
+_FINISHED = "finished"
+
 
 @dataclass(frozen=True)
 class EquityLoader:
     """Loads the symbols in the CSV files ``list_paths`` from ``source`` into the warehouse's equity table.
 
     A load also refreshes ``instruments.csv``, adds invalid candles to ``quarantine/equity`` and leaves its reports
-    in ``reports/LOAD_ID``. It appends only the bars that differ from the stored ones. After a stop, run it again: it
-    writes what is still missing and nothing else.
+    in ``reports/LOAD_ID``. It appends only the bars that differ from the stored ones. If the broker fails on some
+    windows, the others are stored before the error is raised. After that or a stop, run the load again with the same
+    start date: it fetches and writes what is still missing and nothing else.
     """
 
     warehouse: Warehouse
     list_paths: list[str]
     instrument_dump: str
     source: CandleSource
+    exchange: str = HOME_EXCHANGE
+    bar_interval: str = "minute"
 
     def catch_up(self, start_date: DateLike, end_date: DateLike | None = None) -> DataFrame:
         """:meth:`backfill` up to today at the exchange, unless another end is given."""
@@ -50,21 +55,32 @@ class EquityLoader:
         the range afterwards. A ``mismatch`` is reported but doesn't fail the load.
         """
         dates = DateRange.closed(start_date, end_date)
-        table = self.warehouse.bars("equity_1min")
-        load_id = self.warehouse.log_load(dates)
-        reports = self.warehouse.folder("reports", str(load_id))
-        log.info("load %d: equity bars from %s to %s", load_id, dates.start, dates.end)
+        if self.bar_interval not in DAYS_PER_REQUEST:
+            raise ValueError(f"the broker has no interval {self.bar_interval!r}")
+        load = self.warehouse.log_load(_TABLE, dates)
+        reports, progress = self.warehouse.reports(load), self._progress_folder(dates)
+        log.info("load %d: equity bars from %s to %s", load.id, dates.start, dates.end)
 
         tokens = self._resolve_tokens(reports)
-        checked = self._fetch(tokens, dates)
-        batch = as_equity_rows(distinct_candles(accepted(checked)), load_id)
-        bars, _ = run_together(
-            self.warehouse.spark,
-            lambda: materialize(latest_rows(batch, table.layout.key, "ingest_seq", F.count("*").alias("candles"))),
-            lambda: append_new(rejected(checked), self.warehouse.folder("quarantine", "equity")),
-        )
-        table.upsert(bars)
-        return _check_counts(tokens, bars, table.rows(dates), f"{reports}/counts")
+        wish = {"bar_interval": self.bar_interval, "start_date": dates.start, "end_date": dates.end}
+        windows = request_windows(tokens.dropna().withColumns({name: F.lit(value) for name, value in wish.items()}))
+        try:
+            bars = self._store(self.source.fetch(windows, progress), load)
+        except FetchError as error:
+            if not error.delivered.isEmpty():
+                self._store(error.delivered, load)
+            raise
+        make_folder(self.warehouse.spark, f"{progress}/{_FINISHED}")
+
+        fetched = bars.groupBy("symbol").agg(F.sum("candles").alias("batch_count"))
+        stored = stored_counts(self.warehouse.bars(_TABLE).rows(dates))
+        return report_counts(tokens.join(fetched, "symbol", "left").join(stored, "symbol", "left"), f"{reports}/counts")
+
+    def _progress_folder(self, dates: DateRange) -> str:
+        """The folder of the last load from this start date if it didn't finish, and else a new one."""
+        spark, folder = self.warehouse.spark, self.warehouse.folder("fetches", str(dates.start))
+        last = max(last_run(spark, folder), 1)
+        return f"{folder}/run-{last + is_folder(spark, f'{folder}/run-{last}/{_FINISHED}')}"
 
     def _resolve_tokens(self, reports: str) -> DataFrame:
         spark = self.warehouse.spark
@@ -73,20 +89,18 @@ class EquityLoader:
             lambda: read_index_lists(spark, {BROAD_LIST: self.list_paths}),
             lambda: refresh_master(spark, self.instrument_dump, self.warehouse.folder("instruments.csv")),
         )
-        tokens = write_folder(member_tokens(members, master), f"{reports}/tokens")
+        tokens = write_folder(member_tokens(members, master, self.exchange), f"{reports}/tokens")
         report_unresolved(tokens, f"{reports}/unresolved")
         return tokens.select("symbol", "instrument_token")
 
-    def _fetch(self, tokens: DataFrame, dates: DateRange) -> DataFrame:
-        wish = {"bar_interval": F.lit("minute"), "start_date": F.lit(dates.start), "end_date": F.lit(dates.end)}
-        windows = request_windows(tokens.dropna().withColumns(wish))
-        return materialize(check_values(self.source.fetch(windows)))
-
-
-def _check_counts(tokens: DataFrame, fetched: DataFrame, stored: DataFrame, path: str) -> DataFrame:
-    batch_counts = fetched.groupBy("symbol").agg(F.sum("candles").alias("batch_count"))
-    counts = tokens.join(batch_counts, "symbol", "left").join(stored_counts(stored), "symbol", "left")
-    report = write_folder(with_mismatch(counts), path)
-    if mismatches := report.where("mismatch").count():
-        log.warning("%d symbols have other counts stored than fetched, flagged in %s", mismatches, path)
-    return report
+    def _store(self, candles: DataFrame, load: Load) -> DataFrame:
+        """Store the valid candles and quarantine the others. Returns the bars, each with its number of ``candles``."""
+        table, checked = self.warehouse.bars(_TABLE), materialize(check_values(candles))
+        batch = as_equity_rows(distinct_candles(accepted(checked)), self.exchange)
+        bars, _ = run_together(
+            self.warehouse.spark,
+            lambda: materialize(latest_rows(batch, table.layout.key, "ingest_seq", F.count("*").alias("candles"))),
+            lambda: append_new(rejected(checked), self.warehouse.folder("quarantine", "equity")),
+        )
+        table.upsert(bars.withColumn("load_id", F.lit(load.id)))
+        return bars

@@ -9,15 +9,20 @@ from barloom.operators.instruments import resolve_tokens
 from barloom.operators.joins import join_lookup
 from barloom.schemas import CANDLE_FIELDS
 from barloom.sources.broker import LiveBroker
-from barloom.sources.folders import append_new, write_folder
+from barloom.sources.folders import append_new, next_run_folder, write_folder
 from barloom.workspace import materialize
 
 
-def plan_windows(requests: DataFrame, refused_path: str) -> DataFrame:
-    """The request windows of all requests that can be served. The others are reported, with their ``refusal``."""
+def screen_requests(requests: DataFrame, refused_path: str) -> DataFrame:
+    """The checked requests. Those that can't be served are reported, with their ``refusal``."""
     checked = fetching.checked_requests(requests)
     report_findings(checked.where(F.col("refusal").isNotNull()), refused_path, "requests are refused")
-    return fetching.request_windows(checked)
+    return checked
+
+
+def plan_windows(requests: DataFrame, refused_path: str) -> DataFrame:
+    """The request windows of all requests that :func:`screen_requests` doesn't refuse."""
+    return fetching.request_windows(screen_requests(requests, refused_path))
 
 
 def read_replies(replies: DataFrame, quarantine_path: str) -> DataFrame:
@@ -32,21 +37,23 @@ def read_replies(replies: DataFrame, quarantine_path: str) -> DataFrame:
 def fetch_requested(requests: DataFrame, instruments: DataFrame, broker: LiveBroker, folder: str) -> DataFrame:
     """Fetch every window that any request needs, once, and return how each went.
 
-    ``folder`` gets the ``refused`` requests, the ``unresolved`` symbols, the raw ``replies`` and the distinct
-    ``candles``. A window that fails doesn't hold up the others. Its ``candle_count`` is null.
+    ``folder`` keeps the raw ``replies``, so a second run calls only for the windows that are still unanswered. Each
+    run's ``run-N`` in it gets the ``refused`` requests, the ``unresolved`` symbols and the distinct ``candles``. A
+    window that fails doesn't hold up the others. Its ``candle_count`` is null.
     """
+    run = next_run_folder(requests.sparkSession, folder)
     tokens = materialize(resolve_tokens(requests, instruments))
-    report_unresolved(tokens, f"{folder}/unresolved")
+    report_unresolved(tokens, f"{run}/unresolved")
 
     span = ["bar_interval", "window_start", "window_end"]
-    wanted = plan_windows(requests, f"{folder}/refused").select("symbol", "exchange", *span).distinct()
+    wanted = plan_windows(requests, f"{run}/refused").select("symbol", "exchange", *span).distinct()
     windows = join_lookup(wanted, tokens, ["symbol", "exchange"]).select("instrument_token", *span).dropna().distinct()
     replies = broker.replies(windows, f"{folder}/replies")
 
     series = ["instrument_token", "bar_interval"]
     parsed = materialize(fetching.with_candles(replies).drop("body"))
     candles = fetching.stacked_candles(parsed, *series).select(*series, *CANDLE_FIELDS)
-    write_folder(candles.distinct(), f"{folder}/candles")
+    write_folder(candles.distinct(), f"{run}/candles")
     sizes = parsed.groupBy("fetch_id", *series, "from_date", "to_date").agg(
         F.max(F.array_size("candles")).alias("candle_count")
     )

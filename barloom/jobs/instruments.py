@@ -35,9 +35,9 @@ def refresh_master(spark: SparkSession, dump_path: str, snapshot_path: str) -> D
 
 
 def start_history(archive: DataFrame, path: str) -> KeyedTable:
-    """Write the listing history of all dumps in ``archive``."""
+    """Write the listing history of all dumps in ``archive``. Spans that are stored already stay as they are."""
     table = KeyedTable(archive.sparkSession, path, HISTORY)
-    table.upsert(listing_history(archive))
+    table.add_missing(listing_history(archive))
     return table
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from barloom.jobs.bar_load import latest_with_counts, load_bars
 from barloom.operators.candles import accepted, as_rows, check_futures, check_landed, check_options, rejected
 from barloom.sources.folders import append_new
 from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.warehouse import Warehouse, new_load_id
+from barloom.sources.warehouse import Warehouse
 from barloom.workspace import materialize, run_together
 
 
@@ -21,12 +22,13 @@ def sort_out_candles(candles: DataFrame, instruments: DataFrame, accepted_path:
 
 
 def _load(warehouse: Warehouse, kind: str, checked: DataFrame) -> KeyedTable:
-    table = warehouse.bars(f"{kind}_1min")
-    rows = as_rows(accepted(checked), new_load_id()).select(table.layout.schema.names)
+    name = f"{kind}_1min"
+    table = warehouse.bars(name)
+    bars = latest_with_counts(as_rows(accepted(checked)), table.layout)
     run_together(
         warehouse.spark,
         lambda: append_new(rejected(checked), warehouse.folder("quarantine", kind)),
-        lambda: table.upsert(materialize(table.layout.latest(rows))),
+        lambda: load_bars(warehouse, name, materialize(bars)),
     )
     return table
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from barloom.dates import DateRange
 from barloom.operators import heatmaps
 from barloom.operators.bars import Symbols, of_symbols
 from barloom.operators.daily import daily_returns, daily_summary, daily_volatility
@@ -22,16 +21,13 @@ def export_daily_records(rows: DataFrame, symbols: Symbols, path: str) -> DataFr
     return read_records(rows.sparkSession, path, DAILY_RECORDS)
 
 
-def publish_industry_snapshot(
-    rows: DataFrame, symbols: Symbols, classifying_list: DataFrame, dates: DateRange, path: str
-) -> DataFrame:
-    """Publish the industry tree of the latest date in range on which any of the symbols traded, and return it."""
-    returns = materialize(of_symbols(daily_returns(dates.select(rows)), symbols))
-    return publish(heatmaps.industry_tree(heatmaps.latest_day(returns), classifying_list), path)
+def publish_industry_snapshot(rows: DataFrame, classifying_list: DataFrame, path: str) -> DataFrame:
+    """Publish the industry tree of one day's ``rows``, and return it."""
+    return publish(heatmaps.industry_tree(daily_returns(rows), classifying_list), path)
 
 
-def publish_volatility_grid(rows: DataFrame, symbols: Symbols, dates: DateRange, path: str) -> DataFrame:
+def publish_volatility_grid(rows: DataFrame, symbols: Symbols, path: str) -> DataFrame:
     """Publish the volatility grid wide, with a column per date, and return it long, with a row per cell."""
-    volatility = materialize(of_symbols(daily_volatility(dates.select(rows)), symbols))
+    volatility = materialize(of_symbols(daily_volatility(rows), symbols))
     publish(heatmaps.volatility_matrix(volatility), path)
     return heatmaps.volatility_cells(volatility)

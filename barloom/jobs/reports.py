@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from barloom.operators.revisions import with_mismatch
 from barloom.sources.folders import write_folder
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,14 @@ def report_unresolved(tokens: DataFrame, path: str) -> DataFrame:
     return report_findings(tokens.where("instrument_token IS NULL"), path, "symbols have no token and are not fetched")
 
 
+def report_counts(counts: DataFrame, path: str, what: str = "symbols") -> DataFrame:
+    """Write a load's ``batch_count`` and ``stored_count``. A ``mismatch`` is reported, but doesn't fail the load."""
+    written = write_folder(with_mismatch(counts), path)
+    if mismatches := written.where("mismatch").count():
+        log.warning("%d %s have other counts stored than fetched, flagged in %s", mismatches, what, path)
+    return written
+
+
 def report_figures(figures: DataFrame, path: str, what: str) -> DataFrame:
     """Write and log a single row of figures."""
     written = write_folder(figures, path)

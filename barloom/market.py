@@ -44,6 +44,13 @@ DAYS_PER_REQUEST = {
     "day": 2000,
 }
 
+# The length in seconds of the broker's candle intervals below a day.
+INTERVAL_SECONDS = {
+    "minute": MINUTE,
+    **{f"{count}minute": count * MINUTE for count in (3, 5, 10, 15, 30, 60)},
+    "hour": HOUR,
+}
+
 # The broker's throttling error, and the answer to it: wait, double the wait, give up after the last attempt.
 THROTTLE_ERROR_TYPE = "NetworkException"
 THROTTLE_MESSAGE = "Too many requests"

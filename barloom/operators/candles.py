@@ -91,11 +91,12 @@ def distinct_candles(candles: DataFrame) -> DataFrame:
     return same.agg(F.min("candle_seq").alias("candle_seq"))
 
 
-def as_rows(candles: DataFrame, load_id: int) -> DataFrame:
-    """Stamp accepted candles with their load. Their arrival order becomes their insert order."""
-    return candles.withColumnRenamed("candle_seq", "ingest_seq").withColumn("load_id", F.lit(load_id).cast("long"))
+def as_rows(candles: DataFrame) -> DataFrame:
+    """Accepted candles as rows of a bar table, but for their load. Their arrival order becomes their insert order."""
+    return candles.withColumnRenamed("candle_seq", "ingest_seq")
 
 
-def as_equity_rows(candles: DataFrame, load_id: int) -> DataFrame:
-    """Accepted candles that carry a ``symbol``, as rows of the equity table on the home exchange."""
-    return as_rows(candles, load_id).withColumn("exchange", F.lit(HOME_EXCHANGE)).select(EQUITY_BARS.names)
+def as_equity_rows(candles: DataFrame, exchange: str = HOME_EXCHANGE) -> DataFrame:
+    """:func:`as_rows` for candles that carry a ``symbol``, with just the columns of the equity table."""
+    columns = [name for name in EQUITY_BARS.names if name != "load_id"]
+    return as_rows(candles).withColumn("exchange", F.lit(exchange)).select(columns)

@@ -2,18 +2,20 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from barloom.functions.text import look_up
 from barloom.functions.times import date_of, parse_date
 from barloom.market import DAYS_PER_REQUEST, FIRST_WAIT_SECONDS, MAX_ATTEMPTS, THROTTLE_ERROR_TYPE, THROTTLE_MESSAGE
 from barloom.operators.joins import join_lookup
 from barloom.operators.rows import top_rows
-from barloom.schemas import CANDLE_FIELDS, FLAG, TEXT, schema
+from barloom.schemas import CANDLE_FIELDS, DOUBLE, FLAG, LONG, TEXT, schema
 
-# On its own, ``from_json`` takes a lone object for an array, ignores trailing text and turns a field of the wrong
-# type into null. Inside this envelope each of those shows as damage, a second body or a missing end mark.
-_ENVELOPE = schema(bodies=ArrayType(ArrayType(schema(**CANDLE_FIELDS))), ended=FLAG, damage=TEXT)
+# Read as text, a date could be any JSON value. As a variant it keeps its type.
+_TYPED_CANDLE = schema(**{**CANDLE_FIELDS, "date": VariantType()})
+_UNTYPED_CANDLE = schema(**dict.fromkeys(CANDLE_FIELDS, VariantType()))
+# The types of a variant that fit each type of a candle's fields.
+_JSON_TYPES = {TEXT: "^STRING", DOUBLE: "^(BIGINT|DECIMAL|DOUBLE)", LONG: "^BIGINT"}
 _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -98,17 +100,45 @@ def _is_one_array_of_objects(envelope: Column) -> Column:
     return whole & F.forall(F.get(envelope["bodies"], 0), lambda candle: candle.isNotNull())
 
 
-def with_candles(replies: DataFrame) -> DataFrame:
-    """Add ``candles``, the parsed ``body``. It is null unless the body is a whole array of well-typed candles."""
+def _with_objects(replies: DataFrame, fields: StructType) -> DataFrame:
+    """Add ``candles``, which is null unless ``body`` is a whole array of objects that fit ``fields``.
+
+    On its own, ``from_json`` takes a lone object for an array, ignores trailing text and turns a field of the wrong
+    type into null. Inside an envelope each of those shows as damage, a second body or a missing end mark.
+    """
     wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"ended":true}'))
-    envelope = F.col("envelope")
+    layout, envelope = schema(bodies=ArrayType(ArrayType(fields)), ended=FLAG, damage=TEXT), F.col("envelope")
     return (
-        replies.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+        replies.withColumn("envelope", F.from_json(wrapped, layout, _STRICT_JSON))
         .withColumn("candles", F.when(_is_one_array_of_objects(envelope), F.get(envelope["bodies"], 0)))
         .drop("envelope")
     )
 
 
+def _if_fitting(value: Column, kind: DataType) -> Column:
+    return F.when(F.schema_of_variant(value).rlike(_JSON_TYPES[kind]), value.try_cast(kind))
+
+
+def with_candles(replies: DataFrame) -> DataFrame:
+    """Add ``candles``, the parsed ``body``. It is null unless the body is a whole array of well-typed candles."""
+
+    def has_text_date(candle: Column) -> Column:
+        return candle["date"].isNull() | F.schema_of_variant(candle["date"]).isin("STRING", "VOID")
+
+    candles = F.transform("candles", lambda candle: candle.withField("date", candle["date"].cast(TEXT)))
+    parsed = _with_objects(replies, _TYPED_CANDLE)
+    return parsed.withColumn("candles", F.when(F.forall("candles", has_text_date), candles))
+
+
+def with_salvaged_candles(replies: DataFrame) -> DataFrame:
+    """Like :func:`with_candles`, but a field of the wrong type only becomes null, and spoils no other candle."""
+
+    def typed(candle: Column) -> Column:
+        return F.struct(*[_if_fitting(candle[name], kind).alias(name) for name, kind in CANDLE_FIELDS.items()])
+
+    return _with_objects(replies, _UNTYPED_CANDLE).withColumn("candles", F.transform("candles", typed))
+
+
 def stacked_candles(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per candle of the parsed replies, with the ``kept`` reply columns and its ``position`` in the reply."""
     candles = parsed.select(*kept, F.posexplode("candles").alias("position", "candle"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import exact_mean
 from barloom.functions.text import signed_percent
 from barloom.market import UNCLASSIFIED
-from barloom.operators.rows import calendar_of
+from barloom.operators.rows import calendar_of, distinct_dates
 from barloom.operators.universe import classified, with_tile_sector
 
 
@@ -42,17 +42,10 @@ def volatility_cells(volatility: DataFrame) -> DataFrame:
 
 
 def volatility_matrix(volatility: DataFrame) -> DataFrame:
-    """The grid wide: a row per symbol and a column per date, both ascending.
-
-    Spark refuses more columns than ``spark.sql.pivotMaxValues``. :func:`volatility_cells` has no such limit.
-    """
+    """The grid wide: a row per symbol and a column per date, both ascending."""
     named = volatility.withColumn("date", F.col("date").cast("string"))
-    return named.groupBy("symbol").pivot("date").agg(F.first("volatility")).orderBy("symbol")
-
-
-def latest_day(returns: DataFrame) -> DataFrame:
-    """The rows on the latest date of all symbols. A symbol that didn't trade then is left out."""
-    return returns.where(F.col("date") == returns.select(F.max("date")).scalar())
+    columns = sorted(distinct_dates(named))
+    return named.groupBy("symbol").pivot("date", columns).agg(F.first("volatility")).orderBy("symbol")
 
 
 def industry_tree(returns: DataFrame, members: DataFrame) -> DataFrame:

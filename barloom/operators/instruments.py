@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.text import hyphen_stems, look_up
+from barloom.functions.text import look_up
 from barloom.functions.times import parse_date
 from barloom.market import HOME_EXCHANGE, SHARE, TICKER_SUFFIXES
 from barloom.operators.joins import join_lookup
@@ -32,37 +32,43 @@ def share_instruments(instruments: DataFrame) -> DataFrame:
     return instruments.where(F.col("instrument_type") == SHARE)
 
 
+def _fallback_positions(shares: DataFrame, symbols: DataFrame) -> DataFrame:
+    """For ``symbols`` on their ``exchange``, the first ``pos`` whose trading symbol contains ``symbol + '-'``.
+
+    Shares are listed under the text before each hyphen, which turns the substring search into an equi-join. Only the
+    lengths that ``symbols`` have are cut out, one row at a time, so a long trading symbol needs no more memory.
+    """
+    lengths = symbols.select(F.collect_set(F.octet_length("symbol"))).scalar()
+    hyphenated = shares.where(F.col("tradingsymbol").contains("-"))
+    listed = hyphenated.select("exchange", "pos", F.col("tradingsymbol").cast("binary").alias("bytes"))
+    places = listed.withColumn("lengths", lengths).withColumn("at", F.explode(F.sequence(F.lit(1), F.length("bytes"))))
+    at, length = F.col("at"), F.col("length")
+    hyphens = places.where(F.substr("bytes", at, F.lit(1)) == F.lit(b"-")).withColumn("length", F.explode("lengths"))
+    stems = hyphens.where(length < at).withColumn("symbol", F.substr("bytes", at - length, length).cast("string"))
+    return stems.groupBy("symbol", "exchange").agg(F.min("pos").alias("fallback_pos"))
+
+
 def resolve_tokens(wanted: DataFrame, instruments: DataFrame) -> DataFrame:
     """Find the share behind each distinct ``symbol`` and ``exchange``.
 
     ``match_kind`` is ``exact`` for the first share with that trading symbol. Failing that it is ``fallback`` for the
     first whose trading symbol contains ``symbol + '-'``, which finds shares listed under a series such as ``-BE``,
     and can find look-alikes too. Otherwise it is ``none``. A token of 0 is a placeholder and comes back as null.
-
-    Each share is listed under every symbol that would find it, which turns the substring search into an equi-join.
     """
-    listed = F.col("tradingsymbol")
-    stems = F.when(listed.contains("-"), hyphen_stems(listed)).otherwise(F.array())
-    findable = share_instruments(instruments).withColumn("symbol", F.explode(F.array_prepend(stems, listed)))
-    preference = F.struct((listed != F.col("symbol")).alias("is_fallback"), "pos")
-    best = findable.groupBy("symbol", "exchange").agg(
-        F.min_by(listed, preference).alias("matched_symbol"),
-        F.nullifzero(F.min_by("instrument_token", preference)).alias("instrument_token"),
-    )
-    matched = F.col("matched_symbol")
-    kind = F.when(matched.isNull(), "none").when(matched == F.col("symbol"), "exact").otherwise("fallback")
-    return (
-        wanted.select("symbol", "exchange")
-        .dropna()
-        .distinct()
-        .join(best, ["symbol", "exchange"], "left")
-        .select("symbol", "exchange", kind.alias("match_kind"), matched, "instrument_token")
-    )
-
-
-def member_tokens(members: DataFrame, instruments: DataFrame) -> DataFrame:
-    """:func:`resolve_tokens` for the symbols of an index list on the home exchange."""
-    return resolve_tokens(members.withColumn("exchange", F.lit(HOME_EXCHANGE)), instruments)
+    key, shares = ["symbol", "exchange"], share_instruments(instruments)
+    exact = shares.groupBy(F.col("tradingsymbol").alias("symbol"), "exchange").agg(F.min("pos").alias("exact_pos"))
+    asked = wanted.select(key).dropna().distinct().join(exact, key, "left")
+    placed = asked.join(_fallback_positions(shares, asked.where(F.isnull("exact_pos"))), key, "left")
+    kind = F.when(F.isnotnull("exact_pos"), "exact").when(F.isnotnull("fallback_pos"), "fallback").otherwise("none")
+    token = F.nullifzero("instrument_token").alias("instrument_token")
+    matches = shares.select("pos", F.col("tradingsymbol").alias("matched_symbol"), token)
+    chosen = placed.select(*key, kind.alias("match_kind"), F.coalesce("exact_pos", "fallback_pos").alias("pos"))
+    return join_lookup(chosen, matches, ["pos"], "left").drop("pos")
+
+
+def member_tokens(members: DataFrame, instruments: DataFrame, exchange: str = HOME_EXCHANGE) -> DataFrame:
+    """:func:`resolve_tokens` for the symbols of an index list on one exchange."""
+    return resolve_tokens(members.withColumn("exchange", F.lit(exchange)), instruments)
 
 
 def _listings(archive: DataFrame) -> DataFrame:

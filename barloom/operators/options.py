@@ -7,7 +7,7 @@ from barloom.functions import ColumnOrName, as_column
 from barloom.market import CALL, PUT
 from barloom.operators.bars import dated, of_latest_bar
 from barloom.operators.daily import SYMBOL_DAY, daily_open_close
-from barloom.operators.joins import join_lookup
+from barloom.operators.joins import broadcast_if_small, join_lookup
 from barloom.operators.resample import daily_bars
 from barloom.schemas import OPTION_ID
 from barloom.workspace import materialize
@@ -144,7 +144,8 @@ def atm_straddle(option_rows: DataFrame, share_rows: DataFrame) -> DataFrame:
         .where(F.col("straddle").isNotNull())
     )
     spot = F.col("spot")
-    spots = daily_open_close(share_rows).select(*SYMBOL_DAY, F.col("close_price").alias("spot")).where(spot > 0)
+    optioned = join_lookup(share_rows, broadcast_if_small(option_rows.select("symbol").distinct()), ["symbol"], "semi")
+    spots = daily_open_close(optioned).select(*SYMBOL_DAY, F.col("close_price").alias("spot")).where(spot > 0)
     nearest = F.min(F.struct(F.abs(F.col("strike").cast("double") - spot), "strike", "straddle"))
     return (
         straddles.join(spots, SYMBOL_DAY)

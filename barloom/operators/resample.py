@@ -18,7 +18,7 @@ def _chosen(widths: Collection[str], known: Mapping[str, object]) -> dict:
     return {name: known[name] for name in widths}
 
 
-def _roll_up(bars: DataFrame, order: str) -> list[Column]:
+def roll_up(bars: DataFrame, order: str) -> list[Column]:
     """Aggregates that merge bars, which may be rolled up already. Open interest is a level, so the last one counts."""
     merged = [
         F.min_by("open", order).alias("open"),
@@ -51,7 +51,7 @@ def resample_intraday(rows: DataFrame, widths: Collection[str], instrument: Sequ
         for name, length in chosen.items()
     ]
     grouping = ["width", *instrument, "span_start", "offset"]
-    merged = bars.select("*", F.inline(F.array(*buckets))).groupBy(grouping).agg(*_roll_up(bars, "timestamp"))
+    merged = bars.select("*", F.inline(F.array(*buckets))).groupBy(grouping).agg(*roll_up(bars, "timestamp"))
     start = F.col("span_start") + seconds(F.col("offset"))
     return merged.select("width", *instrument, start.alias("bucket_start"), *merged.columns[len(grouping) :])
 
@@ -59,7 +59,7 @@ def resample_intraday(rows: DataFrame, widths: Collection[str], instrument: Sequ
 def daily_bars(rows: DataFrame, instrument: Sequence[str] = SHARE_ID) -> DataFrame:
     """One bar per instrument and ``date``."""
     bars = current_bars(rows, instrument)
-    return bars.groupBy(*instrument, "date").agg(*_roll_up(bars, "timestamp"))
+    return bars.groupBy(*instrument, "date").agg(*roll_up(bars, "timestamp"))
 
 
 def resample_calendar(rows: DataFrame, widths: Collection[str], instrument: Sequence[str] = SHARE_ID) -> DataFrame:
@@ -72,5 +72,5 @@ def resample_calendar(rows: DataFrame, widths: Collection[str], instrument: Sequ
     return (
         days.select("*", F.inline(F.array(*periods)))
         .groupBy("width", *instrument, "period_start")
-        .agg(*_roll_up(days, "date"), F.count("*").alias("trading_days"))
+        .agg(*roll_up(days, "date"), F.count("*").alias("trading_days"))
     )

@@ -1,13 +1,16 @@
 """Picking, comparing and numbering rows by key, in ways that hold up when one key has most of them."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.workspace import materialize
 
+_GROUPS_PER_PERIOD = 32
+
 
 def latest_rows(rows: DataFrame, key: Sequence[str], version: str, *aggregates: Column) -> DataFrame:
     """Each key's row with the highest ``version``, followed by any ``aggregates`` over all its rows.
@@ -36,6 +39,14 @@ def absent_from(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.alias("mine").join(others.alias("theirs"), same, "left_anti")
 
 
+def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """The rows that turn ``old`` into ``new``: those added or changed, and those gone, flagged as ``deleted``."""
+    values = F.struct(*[name for name in new.columns if name not in key])
+    paired = old.select(*key, values.alias("old")).join(new.select(*key, values.alias("new")), key, "full")
+    changed = paired.where(~F.col("new").eqNullSafe(F.col("old")))
+    return changed.select(*key, "new.*", F.col("new").isNull().alias("deleted"))
+
+
 def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 as ``place``.
 
@@ -59,6 +70,22 @@ def numbered_within(rows: DataFrame, group: str, order: str, name: str) -> DataF
     return ranged.join(offsets, [group, "_range"]).select(*rows.columns, number.alias(name))
 
 
+def stacked(parts: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """The rows of all ``parts``, each after the name of its part in ``column``."""
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items()])
+
+
+def spread_by(rows: DataFrame, period: Column, series: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` out for writing: by period, and within one to a few dozen groups of the ``series`` columns.
+
+    Adaptive execution merges the groups that are small, and splits those that are still large.
+    """
+    group = F.pmod(F.xxhash64(period, *series), F.lit(_GROUPS_PER_PERIOD))
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        return rows.repartition(period, group)
+    return rows.withColumn("_place", F.struct(period, group)).hint("rebalance", "_place").drop("_place")
+
+
 def calendar_of(rows: DataFrame, column: str = "date") -> Column:
     """The distinct dates of ``rows`` as one ascending array. It has an entry per day, however many rows there are."""
     return rows.select(F.sort_array(F.collect_set(column))).scalar()

@@ -1,64 +1,117 @@
 """Current bars, and wider bars made from them."""
 
 from collections.abc import Collection
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.dates import DateLike, DateRange
-from barloom.market import CALENDAR_WIDTHS, INTRADAY_WIDTHS, MINUTE
-from barloom.operators import intraday, resample
+from barloom.dates import DateLike, DateRange, as_date
+from barloom.jobs.adjusted_table import publish_adjusted_bars
+from barloom.jobs.fetching import screen_requests
+from barloom.market import CALENDAR_WIDTHS, HOME_EXCHANGE, INTRADAY_WIDTHS, MINUTE
+from barloom.operators import history_requests, intraday, resample
 from barloom.operators.bars import stored_counts
-from barloom.plans.inputs import equity_rows, futures_rows, option_rows
+from barloom.plans.inputs import Selection, bar_rows, equity_rows, futures_rows, option_rows
 from barloom.schemas import FUTURE_ID, OPTION_ID
-from barloom.sources.warehouse import BAR_LAYOUTS
+from barloom.sources.dataset import read_table
+from barloom.sources.folders import next_run_folder
+from barloom.sources.warehouse import BAR_LAYOUTS, exchange_now
+from barloom.workspace import new_folder
 
 _WHOLE_MINUTE_WIDTHS = tuple(name for name, length in INTRADAY_WIDTHS.items() if length >= MINUTE)
 
 
-def equity_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_latest(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The current equity bars: the last row inserted for each symbol and minute, whatever its exchange."""
-    return BAR_LAYOUTS["equity_1min"].current(equity_rows(spark, data_dir))
+    return BAR_LAYOUTS["equity_1min"].current(equity_rows(spark, data_dir, **selection))
 
 
-def futures_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def futures_latest(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The current futures bars: the last row inserted for each symbol, expiry and minute."""
-    return BAR_LAYOUTS["futures_1min"].current(futures_rows(spark, data_dir))
+    return BAR_LAYOUTS["futures_1min"].current(futures_rows(spark, data_dir, **selection))
 
 
-def options_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def options_latest(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The current option bars: the last row inserted for each contract and minute."""
-    return BAR_LAYOUTS["options_1min"].current(option_rows(spark, data_dir))
+    return BAR_LAYOUTS["options_1min"].current(option_rows(spark, data_dir, **selection))
 
 
-def stored_bar_count(
-    spark: SparkSession, data_dir: str, start_date: DateLike | None = None, end_date: DateLike | None = None
-) -> DataFrame:
+def stored_bar_count(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The number of current equity bars of each symbol."""
-    return stored_counts(DateRange.of(start_date, end_date).select(equity_rows(spark, data_dir)))
+    return stored_counts(equity_rows(spark, data_dir, **selection))
 
 
-def resample_intraday(spark: SparkSession, data_dir: str, widths: Collection[str] = _WHOLE_MINUTE_WIDTHS) -> DataFrame:
+def resample_intraday(
+    spark: SparkSession, data_dir: str, widths: Collection[str] = _WHOLE_MINUTE_WIDTHS, **selection: Unpack[Selection]
+) -> DataFrame:
     """Equity bars of fixed widths, aligned to the session open. ``s`` and ``30s`` are there for finer input."""
-    return resample.resample_intraday(equity_rows(spark, data_dir), widths)
+    return resample.resample_intraday(equity_rows(spark, data_dir, **selection), widths)
 
 
 def resample_calendar(
-    spark: SparkSession, data_dir: str, widths: Collection[str] = tuple(CALENDAR_WIDTHS)
+    spark: SparkSession, data_dir: str, widths: Collection[str] = tuple(CALENDAR_WIDTHS), **selection: Unpack[Selection]
 ) -> DataFrame:
     """Daily, weekly and monthly equity bars."""
-    return resample.resample_calendar(equity_rows(spark, data_dir), widths)
+    return resample.resample_calendar(equity_rows(spark, data_dir, **selection), widths)
 
 
-def resample_futures(spark: SparkSession, data_dir: str, width: str = "15m") -> DataFrame:
+def resample_futures(
+    spark: SparkSession, data_dir: str, width: str = "15m", **selection: Unpack[Selection]
+) -> DataFrame:
     """Wider bars of every futures contract, with the open interest at their close."""
-    return resample.resample_intraday(futures_rows(spark, data_dir), [width], FUTURE_ID).drop("width")
+    return resample.resample_intraday(futures_rows(spark, data_dir, **selection), [width], FUTURE_ID).drop("width")
 
 
-def resample_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_options(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Daily bars of every option contract, with the open interest at their close."""
-    return resample.daily_bars(option_rows(spark, data_dir), OPTION_ID)
+    return resample.daily_bars(option_rows(spark, data_dir, **selection), OPTION_ID)
 
 
-def filled_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_price_grid(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Every symbol's last price at each five-minute mark of the days on which it traded."""
-    return intraday.filled_price_grid(equity_rows(spark, data_dir))
+    return intraday.filled_price_grid(equity_rows(spark, data_dir, **selection))
+
+
+def adjusted_price_history(
+    spark: SparkSession, data_dir: str, today: DateLike = "2026-03-31", *, folder: str | None = None
+) -> DataFrame:
+    """The equity bars adjusted backwards for the splits and dividends up to ``today``, as stored in ``folder``."""
+    notices, folder = read_table(spark, data_dir, "corporate_actions"), folder or new_folder(spark, "adjusted")
+    return publish_adjusted_bars(equity_rows(spark, data_dir), notices, as_date(today), folder).current()
+
+
+def _requests_for(spark: SparkSession, symbols: Collection[str], **wish: object) -> DataFrame:
+    if isinstance(symbols, str):
+        raise TypeError("symbols must be a collection of symbols, not one string")
+    numbered = spark.createDataFrame(list(enumerate(symbols)), "request_id long, symbol string")
+    return numbered.withColumns({name: F.lit(value).cast("string") for name, value in wish.items()})
+
+
+def requested_price_history(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Collection[str] | None = None,
+    exchange: str = HOME_EXCHANGE,
+    bar_interval: str = "minute",
+    start_date: DateLike | None = None,
+    end_date: DateLike | None = None,
+    *,
+    folder: str | None = None,
+) -> DataFrame:
+    """The bars for every history request, each in its own interval. Refused requests are listed in ``folder/run-N``.
+
+    Given ``symbols``, it instead serves one request for each, numbered from 0, with the other arguments as its wishes.
+    Those need a ``start_date``, and end today unless they have an ``end_date``.
+    """
+    if symbols is None:
+        requests = read_table(spark, data_dir, "fetch_requests")
+    else:
+        dates = DateRange.closed(start_date, end_date or exchange_now().date())
+        wish = {"from_date": dates.start, "to_date": dates.end, "requested_at": dates.end}
+        requests = _requests_for(spark, symbols, exchange=exchange, bar_interval=bar_interval, **wish)
+    checked = screen_requests(requests, next_run_folder(spark, folder or new_folder(spark, "refused")))
+    wanted = history_requests.requested_months(checked)
+    (months,) = wanted.agg(F.collect_set("month")).first()
+    rows = bar_rows(spark, data_dir, "equity_1min", symbols=wanted, months=set(months))
+    return history_requests.requested_bars(wanted, rows)

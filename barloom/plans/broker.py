@@ -8,6 +8,7 @@ from barloom.jobs.instruments import merge_dump, refresh_master, start_history
 from barloom.operators import fetching, instruments, universe
 from barloom.plans.inputs import list_files
 from barloom.sources.dataset import read_table, table_path
+from barloom.sources.folders import next_run_folder
 from barloom.sources.index_lists import read_index_lists
 from barloom.sources.instrument_files import read_instrument_dump, read_snapshot
 from barloom.workspace import new_folder
@@ -55,8 +56,9 @@ def token_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_windows(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """The calls that each request takes. Requests that can't be served are listed in ``folder``."""
-    windows = plan_windows(read_table(spark, data_dir, "fetch_requests"), folder or new_folder(spark, "refused"))
+    """The calls that each request takes. Requests that can't be served are listed in ``folder/run-N``."""
+    refused = next_run_folder(spark, folder or new_folder(spark, "refused"))
+    windows = plan_windows(read_table(spark, data_dir, "fetch_requests"), refused)
     return windows.select("request_id", "window_no", "window_start", "window_end")
 
 

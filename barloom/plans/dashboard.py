@@ -1,14 +1,25 @@
 """Daily returns and volatility, and the heatmaps that show them."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.dates import DateLike, DateRange
+from barloom.dates import DateLike
 from barloom.jobs import publishing
 from barloom.market import BROAD_LIST, NARROW_LIST
 from barloom.operators import daily, dashboard_requests, heatmaps, sketches
 from barloom.operators.bars import Symbols, of_symbols
 from barloom.operators.universe import TypedSymbols, classified, index_list, watchlist, with_tile_sector
-from barloom.plans.inputs import DASHBOARD_END, DASHBOARD_START, broad_list, equity_rows, list_files, narrow_list
+from barloom.plans.inputs import (
+    DASHBOARD_END,
+    DASHBOARD_START,
+    Selection,
+    broad_list,
+    equity_rows,
+    latest_equity_rows,
+    list_files,
+    narrow_list,
+)
 from barloom.sources.dataset import read_table
 from barloom.sources.index_lists import read_index_lists
 from barloom.workspace import materialize, new_folder
@@ -22,7 +33,7 @@ def daily_returns(
     end_date: DateLike | None = None,
 ) -> DataFrame:
     """First close, last close and percent return of each symbol and day, sorted by both."""
-    rows = DateRange.of(start_date, end_date).select(equity_rows(spark, data_dir))
+    rows = equity_rows(spark, data_dir, start_date=start_date, end_date=end_date)
     return of_symbols(daily.daily_returns(rows), symbols).orderBy(daily.SYMBOL_DAY)
 
 
@@ -34,26 +45,29 @@ def daily_volatility(
     end_date: DateLike | None = None,
 ) -> DataFrame:
     """The spread of the minute closes, in percent of their mean, of each symbol and day, sorted by both."""
-    rows = DateRange.of(start_date, end_date).select(equity_rows(spark, data_dir))
+    rows = equity_rows(spark, data_dir, start_date=start_date, end_date=end_date)
     return of_symbols(daily.daily_volatility(rows), symbols).orderBy(daily.SYMBOL_DAY)
 
 
-def daily_records_export(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Export the broad list's daily figures to ``folder/daily.json``, and return the records as read back."""
+def daily_records_export(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
+    """Export the daily figures of the broad list, or of ``symbols``, to ``folder/daily.json``, and read them back."""
+    symbols = selection.pop("symbols", broad_list(spark, data_dir))
     path = f"{folder or new_folder(spark, 'export')}/daily.json"
-    return publishing.export_daily_records(equity_rows(spark, data_dir), broad_list(spark, data_dir), path)
+    return publishing.export_daily_records(equity_rows(spark, data_dir, **selection), symbols, path)
 
 
-def average_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's mean daily return over all its history, with the sector that heatmaps show it under."""
-    averages = heatmaps.average_returns(daily.daily_returns(equity_rows(spark, data_dir)))
+def average_return(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    """Every symbol's mean daily return, with the sector that heatmaps show it under."""
+    averages = heatmaps.average_returns(daily.daily_returns(equity_rows(spark, data_dir, **selection)))
     return with_tile_sector(averages, narrow_list(spark, data_dir))
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns of the whole market on its latest trading day, with each symbol's industry."""
-    returns = materialize(daily.daily_returns(equity_rows(spark, data_dir)))
-    return classified(heatmaps.latest_day(returns), broad_list(spark, data_dir), "industry")
+def latest_snapshot(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    """The returns of the market on its latest trading day, with each symbol's industry."""
+    returns = daily.daily_returns(latest_equity_rows(spark, data_dir, **selection))
+    return classified(returns, broad_list(spark, data_dir), "industry")
 
 
 def returns_heatmap(
@@ -65,7 +79,7 @@ def returns_heatmap(
 ) -> DataFrame:
     """The tiles of the returns heatmap. ``symbols`` is a comma list, and blank means the narrow list."""
     members = narrow_list(spark, data_dir)
-    returns = daily.daily_returns(DateRange.of(start_date, end_date).select(equity_rows(spark, data_dir)))
+    returns = daily.daily_returns(equity_rows(spark, data_dir, start_date=start_date, end_date=end_date))
     return heatmaps.return_tiles(of_symbols(returns, watchlist(symbols, members)), members)
 
 
@@ -83,8 +97,8 @@ def volatility_heatmap(
     ``symbols`` is a comma list, and blank means the narrow list.
     """
     shown = watchlist(symbols, narrow_list(spark, data_dir))
-    dates, path = DateRange.of(start_date, end_date), f"{folder or new_folder(spark, 'heatmap')}/grid"
-    return publishing.publish_volatility_grid(equity_rows(spark, data_dir), shown, dates, path)
+    rows = equity_rows(spark, data_dir, start_date=start_date, end_date=end_date)
+    return publishing.publish_volatility_grid(rows, shown, f"{folder or new_folder(spark, 'heatmap')}/grid")
 
 
 def volatility_matrix(
@@ -95,7 +109,7 @@ def volatility_matrix(
     end_date: DateLike | None = DASHBOARD_END,
 ) -> DataFrame:
     """The grid of :func:`volatility_heatmap` with a row per symbol and a column per date."""
-    volatility = daily.daily_volatility(DateRange.of(start_date, end_date).select(equity_rows(spark, data_dir)))
+    volatility = daily.daily_volatility(equity_rows(spark, data_dir, start_date=start_date, end_date=end_date))
     shown = watchlist(symbols, narrow_list(spark, data_dir))
     return heatmaps.volatility_matrix(materialize(of_symbols(volatility, shown)))
 
@@ -106,27 +120,29 @@ def industry_snapshot(
     start_date: DateLike | None = "2026-02-20",
     end_date: DateLike | None = "2026-02-20",
     *,
+    symbols: Symbols = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """The narrow list's returns on the last traded day in range, by industry. Published as ``folder/snapshot``."""
+    """The returns of the narrow list, or of ``symbols``, on their last traded day in range, by industry.
+
+    They are published as ``folder/snapshot``.
+    """
     lists = read_index_lists(spark, list_files(spark, data_dir, BROAD_LIST, NARROW_LIST))
-    return publishing.publish_industry_snapshot(
-        equity_rows(spark, data_dir),
-        index_list(lists, NARROW_LIST),
-        index_list(lists, BROAD_LIST),
-        DateRange.of(start_date, end_date),
-        f"{folder or new_folder(spark, 'heatmap')}/snapshot",
-    )
+    shown = index_list(lists, NARROW_LIST) if symbols is None else symbols
+    rows = latest_equity_rows(spark, data_dir, symbols=shown, start_date=start_date, end_date=end_date)
+    path = f"{folder or new_folder(spark, 'heatmap')}/snapshot"
+    return publishing.publish_industry_snapshot(rows, index_list(lists, BROAD_LIST), path)
 
 
-def sector_return_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_return_tree(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Average returns by sector, industry and symbol, with equal weights and weighted by traded value."""
-    return heatmaps.sector_tree(daily.daily_summary(equity_rows(spark, data_dir)), broad_list(spark, data_dir))
+    summary = daily.daily_summary(equity_rows(spark, data_dir, **selection))
+    return heatmaps.sector_tree(summary, broad_list(spark, data_dir))
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Percentiles of one-minute returns per industry and month, for colour scales that ignore outliers."""
-    return sketches.return_quantiles(equity_rows(spark, data_dir), broad_list(spark, data_dir))
+    return sketches.return_quantiles(equity_rows(spark, data_dir, **selection), broad_list(spark, data_dir))
 
 
 def _request_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

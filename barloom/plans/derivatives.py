@@ -1,60 +1,69 @@
 """Futures and options."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.dates import DateLike
+from barloom.jobs.sketch_table import store_contract_sketches
 from barloom.models import black_scholes, surface
 from barloom.operators import futures, options, sketches
-from barloom.plans.inputs import equity_rows, futures_rows, option_rows
-from barloom.sources.folders import write_folder
+from barloom.plans.inputs import Selection, equity_rows, futures_rows, option_rows
 from barloom.workspace import new_folder
 
 
-def futures_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+def futures_basis(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The premium of every futures bar over the latest share price known at that minute."""
-    return futures.basis(futures_rows(spark, data_dir), equity_rows(spark, data_dir))
+    return futures.basis(futures_rows(spark, data_dir, **selection), equity_rows(spark, data_dir, **selection))
 
 
-def continuous_futures(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuous_futures(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """One minute series per symbol from its front contracts, adjusted backwards at every roll."""
-    return futures.continuous_series(futures_rows(spark, data_dir))
+    return futures.continuous_series(futures_rows(spark, data_dir, **selection))
 
 
-def futures_oi_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
+def futures_oi_buildup(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Whether positions in each contract were built up or closed each day, and on which side."""
-    return futures.open_interest_buildup(futures_rows(spark, data_dir))
+    return futures.open_interest_buildup(futures_rows(spark, data_dir, **selection))
 
 
-def option_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_chain(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """End-of-day chains, with calls and puts side by side."""
-    return options.option_chain(option_rows(spark, data_dir))
+    return options.option_chain(option_rows(spark, data_dir, **selection))
 
 
-def put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def put_call_ratio(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Puts over calls by volume and by standing open interest, per underlying and day."""
-    return options.put_call_ratio(option_rows(spark, data_dir))
+    return options.put_call_ratio(option_rows(spark, data_dir, **selection))
 
 
-def option_max_pain(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_max_pain(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The strike at which each chain would pay its holders least, per day."""
-    return options.max_pain(option_rows(spark, data_dir))
+    return options.max_pain(option_rows(spark, data_dir, **selection))
 
 
-def atm_straddle(spark: SparkSession, data_dir: str) -> DataFrame:
+def atm_straddle(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The move that each chain prices in, per day: its at-the-money call plus put over the share price."""
-    return options.atm_straddle(option_rows(spark, data_dir), equity_rows(spark, data_dir))
+    return options.atm_straddle(option_rows(spark, data_dir, **selection), equity_rows(spark, data_dir, **selection))
 
 
-def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_volatility(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The Black-Scholes volatility behind every option bar's close."""
-    return black_scholes.implied_volatility(option_rows(spark, data_dir), equity_rows(spark, data_dir))
+    shares = equity_rows(spark, data_dir, **selection)
+    return black_scholes.implied_volatility(option_rows(spark, data_dir, **selection), shares)
 
 
-def volatility_surface_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_surface_fit(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """A smooth, arbitrage-free volatility surface per underlying and day, beside the quotes that it was fitted to."""
-    return surface.volatility_surfaces(implied_volatility(spark, data_dir))
+    return surface.volatility_surfaces(implied_volatility(spark, data_dir, **selection))
+
 
+def approx_active_contracts(
+    spark: SparkSession, data_dir: str, start_date: DateLike | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Estimate the option contracts traded per day, month and overall, from daily sketches stored in ``folder``.
 
-def approx_active_contracts(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Estimate the option contracts traded per day, month and overall, from daily sketches stored in ``folder``."""
-    daily = sketches.daily_contract_sketches(option_rows(spark, data_dir))
-    return sketches.active_contracts(write_folder(daily, folder or new_folder(spark, "sketches")))
+    The days from ``start_date`` on are sketched anew. Those that ``folder`` has from earlier runs count as well.
+    """
+    rows = option_rows(spark, data_dir, start_date=start_date)
+    return sketches.active_contracts(store_contract_sketches(rows, folder or new_folder(spark, "sketches")).current())

@@ -1,71 +1,85 @@
 """Indicators and market statistics of shares."""
 
+from collections.abc import Sequence
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import cross_section, daily, intraday, series
-from barloom.plans.inputs import broad_list, equity_rows, narrow_list
+from barloom.operators import backtest, cross_section, daily, intraday, series
+from barloom.operators.bars import of_symbols
+from barloom.plans.inputs import Selection, broad_list, equity_rows, narrow_list
 from barloom.sources.dataset import read_table
 
 
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.known_returns(equity_rows(spark, data_dir))
+def _returns(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    return daily.known_returns(equity_rows(spark, data_dir, **selection))
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The ten biggest gainers and losers of each day."""
-    return cross_section.top_movers(_returns(spark, data_dir))
+    return cross_section.top_movers(_returns(spark, data_dir, **selection))
 
 
-def industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_daily_returns(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Each industry's mean return, rank, and best and worst symbol on each day."""
-    return cross_section.industry_returns(_returns(spark, data_dir), broad_list(spark, data_dir))
+    return cross_section.industry_returns(_returns(spark, data_dir, **selection), broad_list(spark, data_dir))
 
 
-def market_breadth_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth_index(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Advancers, decliners and an equal-weight index for each index list and day."""
-    return cross_section.market_breadth(_returns(spark, data_dir), read_table(spark, data_dir, "constituents"))
+    lists = read_table(spark, data_dir, "constituents")
+    return cross_section.market_breadth(_returns(spark, data_dir, **selection), lists)
 
 
-def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol follows the mean return of the narrow list."""
-    return cross_section.market_beta(_returns(spark, data_dir), narrow_list(spark, data_dir))
+def market_beta(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    """How strongly each symbol follows the mean return of the narrow list, which counts whole whatever is selected."""
+    symbols = selection.pop("symbols", None)
+    betas = cross_section.market_beta(_returns(spark, data_dir, **selection), narrow_list(spark, data_dir))
+    return of_symbols(betas, symbols)
 
 
-def overnight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def overnight_gaps(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The moves between days, which the daily return leaves out."""
-    return daily.overnight_gaps(equity_rows(spark, data_dir))
+    return daily.overnight_gaps(equity_rows(spark, data_dir, **selection))
 
 
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_volatility(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Volatility from minute returns per symbol and day, and annualized over 20 days."""
-    return daily.realized_volatility(equity_rows(spark, data_dir))
+    return daily.realized_volatility(equity_rows(spark, data_dir, **selection))
 
 
-def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_spikes(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Days on which a symbol traded over three times its usual volume."""
-    return daily.volume_spikes(equity_rows(spark, data_dir))
+    return daily.volume_spikes(equity_rows(spark, data_dir, **selection))
 
 
-def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_vwap(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The day's volume-weighted price, volume, high and low so far, at every bar."""
-    return intraday.running_vwap(equity_rows(spark, data_dir))
+    return intraday.running_vwap(equity_rows(spark, data_dir, **selection))
 
 
-def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def intraday_volume_profile(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """How each symbol's volume spreads over the quarter hours of the session."""
-    return intraday.volume_profile(equity_rows(spark, data_dir))
+    return intraday.volume_profile(equity_rows(spark, data_dir, **selection))
 
 
-def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_price_bands(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The 20-bar moving average with bands of two standard deviations, at every bar."""
-    return series.price_bands(equity_rows(spark, data_dir))
+    return series.price_bands(equity_rows(spark, data_dir, **selection))
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """Each symbol's worst fall from a peak, and when it recovered."""
-    return series.max_drawdown(equity_rows(spark, data_dir))
+    return series.max_drawdown(equity_rows(spark, data_dir, **selection))
 
 
-def minute_macd(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_macd(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
     """The 12- and 26-bar exponential averages, their difference and its 9-bar signal, at every bar."""
-    return series.macd(equity_rows(spark, data_dir))
+    return series.macd(equity_rows(spark, data_dir, **selection))
+
+
+def breakout_backtest(
+    spark: SparkSession, data_dir: str, range_minutes: Sequence[int] = (15, 30, 60), **selection: Unpack[Selection]
+) -> DataFrame:
+    """Every trade of an opening-range breakout rule for each range length, with each symbol's running result."""
+    return backtest.opening_range_trades(equity_rows(spark, data_dir, **selection), range_minutes)

@@ -1,12 +1,20 @@
 """The inputs that most queries start from."""
 
+from collections.abc import Container
+from typing import TypedDict, Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.dates import DateLike, DateRange
+from barloom.functions.times import date_of
 from barloom.market import BROAD_LIST, NARROW_LIST
+from barloom.operators.bars import Symbols, of_symbols
 from barloom.operators.universe import index_list
-from barloom.sources.dataset import read_table
+from barloom.sources.dataset import read_table, table_path
+from barloom.sources.folders import read_months, stored_months
 from barloom.sources.index_lists import export_index_lists
+from barloom.sources.warehouse import BAR_LAYOUTS
 from barloom.workspace import new_folder
 
 # The dates that the dashboard opens with.
@@ -14,19 +22,63 @@ DASHBOARD_START = "2024-01-01"
 DASHBOARD_END = "2024-12-31"
 
 
-def equity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row ever inserted into the equity bar table."""
-    return read_table(spark, data_dir, "equity_1min")
+class Selection(TypedDict, total=False):
+    """The bars that a query works on, by default all. It sees no others, so its history begins at ``start_date``."""
+
+    symbols: Symbols
+    start_date: DateLike | None
+    end_date: DateLike | None
+
+
+def bar_rows(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    symbols: Symbols = None,
+    start_date: DateLike | None = None,
+    end_date: DateLike | None = None,
+    months: Container[int] | None = None,
+) -> DataFrame:
+    """The rows ever inserted into a bar table for some symbols and days, both ends included.
+
+    Of a table that is stored by month, only the months in range, or else the given ``months``, are listed and opened.
+    Its ``date`` lets Parquet skip the other days, which a wall-clock timestamp doesn't.
+    """
+    dates, path = DateRange.of(start_date, end_date), table_path(data_dir, name)
+    if stored_months(spark, path):
+        rows = read_months(spark, path, BAR_LAYOUTS[name].stored_schema, dates.months if months is None else months)
+        rows = rows.where(dates.covers(F.col("date")) | F.isnull("date")).drop("date")
+    else:
+        rows = read_table(spark, data_dir, name)
+    return of_symbols(dates.select(rows), symbols)
+
+
+def equity_rows(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    """The rows ever inserted into the equity bar table."""
+    return bar_rows(spark, data_dir, "equity_1min", **selection)
+
+
+def futures_rows(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    """The rows ever inserted into the futures bar table."""
+    return bar_rows(spark, data_dir, "futures_1min", **selection)
 
 
-def futures_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row ever inserted into the futures bar table."""
-    return read_table(spark, data_dir, "futures_1min")
+def option_rows(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    """The rows ever inserted into the options bar table."""
+    return bar_rows(spark, data_dir, "options_1min", **selection)
 
 
-def option_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row ever inserted into the options bar table."""
-    return read_table(spark, data_dir, "options_1min")
+def latest_equity_rows(spark: SparkSession, data_dir: str, **selection: Unpack[Selection]) -> DataFrame:
+    """The selected equity rows of the latest date that has any. A stored table is searched from its last month back."""
+    dates = DateRange.of(selection.get("start_date"), selection.get("end_date"))
+    if dates.start is None or dates.start != dates.end:
+        stored = stored_months(spark, table_path(data_dir, "equity_1min"))
+        for searched in [[month] for month in reversed(stored) if month in dates.months] or [None]:
+            rows = bar_rows(spark, data_dir, "equity_1min", **selection, months=searched)
+            if day := rows.agg(date_of(F.max("timestamp"))).first()[0]:
+                selection |= {"start_date": day, "end_date": day}
+                break
+    return equity_rows(spark, data_dir, **selection)
 
 
 def broad_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Structure that is learned from the equity bars: peers, groups, factors, forecasts and anomalies."""
+"""Structure that is learned from the equity bars: peers, groups, factors, forecasts and anomalies.
+
+A query that saves a model in ``folder`` uses a new ``run-N`` there each time, so earlier models stay.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +10,17 @@ from barloom.jobs import training
 from barloom.models import correlation, factors, garch, neighbours
 from barloom.operators.daily import daily_returns, known_returns
 from barloom.plans.inputs import broad_list, equity_rows
+from barloom.sources.folders import next_run_folder
 from barloom.workspace import new_folder
 
 # By default, forecasts learn from the days before this one and are made for the days from it on.
 _CUTOFF = "2024-03-15"
 
 
+def _run_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
+    return next_run_folder(spark, folder or new_folder(spark, purpose))
+
+
 def industry_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed symbol, the three of its industry whose daily returns correlate most with its own."""
     return correlation.industry_peers(daily_returns(equity_rows(spark, data_dir)), broad_list(spark, data_dir))
@@ -42,7 +50,7 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: DateLike = _CUTOFF, *, folder: str | None = None
 ) -> DataFrame:
     """Forecasts of daily volatility from ``cutoff`` on. The model and its errors are saved in ``folder``."""
-    folder = folder or new_folder(spark, "forecast")
+    folder = _run_folder(spark, folder, "forecast")
     return training.run_volatility_forecast(equity_rows(spark, data_dir), cutoff, folder)
 
 
@@ -50,20 +58,20 @@ def large_move_classifier(
     spark: SparkSession, data_dir: str, cutoff: DateLike = _CUTOFF, *, folder: str | None = None
 ) -> DataFrame:
     """The chance of a move of 2% or more on each day from ``cutoff`` on. Model and quality are saved in ``folder``."""
-    return training.run_move_classifier(equity_rows(spark, data_dir), cutoff, folder or new_folder(spark, "moves"))
+    return training.run_move_classifier(equity_rows(spark, data_dir), cutoff, _run_folder(spark, folder, "moves"))
 
 
 def volume_profile_clusters(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Four clusters of symbols by when in the day they trade. Their mean profiles are saved in ``folder``."""
-    return training.run_profile_clustering(equity_rows(spark, data_dir), folder or new_folder(spark, "profiles"))
+    return training.run_profile_clustering(equity_rows(spark, data_dir), _run_folder(spark, folder, "profiles"))
 
 
 def industry_inference(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The industry that each symbol's price moves suggest. The model and its accuracy are saved in ``folder``."""
-    folder = folder or new_folder(spark, "industries")
+    folder = _run_folder(spark, folder, "industries")
     return training.run_industry_inference(equity_rows(spark, data_dir), broad_list(spark, data_dir), folder)
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """How unusual every bar is for its symbol, and whether it looks like a feed error. The norms go to ``folder``."""
-    return training.run_anomaly_scoring(equity_rows(spark, data_dir), folder or new_folder(spark, "anomalies"))
+    return training.run_anomaly_scoring(equity_rows(spark, data_dir), _run_folder(spark, folder, "anomalies"))

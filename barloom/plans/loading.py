@@ -1,22 +1,23 @@
 """Loading bars into stored tables, and keeping those tables in shape."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.dates import DateLike, DateRange
-from barloom.jobs import compaction, daily_table, landed_candles
+from barloom.jobs import compaction, daily_table, landed_candles, reply_load
 from barloom.jobs.equity_load import EquityLoader
 from barloom.market import BROAD_LIST
 from barloom.operators import candles, sketches
-from barloom.operators.bars import of_symbols
+from barloom.operators.bars import Symbols, of_symbols
 from barloom.operators.instruments import member_tokens
 from barloom.operators.joins import broadcast_if_small
+from barloom.operators.rows import stacked
 from barloom.plans.inputs import DASHBOARD_END, DASHBOARD_START, broad_list, equity_rows, list_files, narrow_list
 from barloom.sources.broker import LandedCandles
 from barloom.sources.dataset import read_table, table_path
-from barloom.sources.warehouse import BAR_LAYOUTS, Warehouse, new_load_id
+from barloom.sources.warehouse import BAR_LAYOUTS, Warehouse
 from barloom.workspace import new_folder, run_together
 
 
@@ -80,6 +81,12 @@ def options_load(spark: SparkSession, data_dir: str, *, folder: str | None = Non
     return landed_candles.load_options(warehouse, *_landed(spark, data_dir)).current()
 
 
+def partial_fetch_load(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Load the broker's recorded answers, of which a failed fetch costs no other its bars, and return the bars."""
+    replies, instruments = read_table(spark, data_dir, "broker_replies"), read_table(spark, data_dir, "instruments")
+    return reply_load.load_replies(replies, instruments, folder or new_folder(spark, "replies")).current()
+
+
 def candle_quarantine(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Sort all landed candles into ``accepted`` and ``quarantine``, and list the rejected ones with their reason."""
     folder = folder or new_folder(spark, "candles")
@@ -100,7 +107,7 @@ def candle_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_to_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broad list's valid candles as the rows that a load would insert into the equity table."""
-    return candles.as_equity_rows(_listed_candles(spark, data_dir), new_load_id()).drop("load_id")
+    return candles.as_equity_rows(_listed_candles(spark, data_dir))
 
 
 def equity_bars_scan(
@@ -109,16 +116,13 @@ def equity_bars_scan(
     start_date: DateLike | None = DASHBOARD_START,
     end_date: DateLike | None = DASHBOARD_END,
     *,
+    symbols: Symbols = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Store the equity rows by month, and read the narrow list's current bars back from just the months in range."""
+    """Store the equity rows by month, and read the bars of the narrow list, or of ``symbols``, back from the range."""
     table = _warehouse_with(spark, data_dir, "equity_1min", folder).bars("equity_1min")
-    return of_symbols(table.current(DateRange.of(start_date, end_date)), narrow_list(spark, data_dir))
-
-
-def _per_bar_table(reports: dict[str, DataFrame]) -> DataFrame:
-    named = [report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items()]
-    return reduce(DataFrame.unionByName, named)
+    shown = narrow_list(spark, data_dir) if symbols is None else symbols
+    return of_symbols(table.current(DateRange.of(start_date, end_date)), shown)
 
 
 def bar_table_compaction(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
@@ -126,13 +130,13 @@ def bar_table_compaction(spark: SparkSession, data_dir: str, *, folder: str | No
     target = Warehouse(spark, folder or new_folder(spark, "compacted"))
     work = {name: (read_table(spark, data_dir, name), target.bars(name)) for name in BAR_LAYOUTS}
     run_together(spark, *[partial(compaction.compact, *tables) for tables in work.values()])
-    return _per_bar_table({name: compaction.compaction_report(*tables) for name, tables in work.items()})
+    return stacked({name: compaction.compaction_report(*tables) for name, tables in work.items()}, "table_name")
 
 
 def approx_replaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of replaced rows in each month of each bar table, to see where compaction pays."""
     work = {name: (read_table(spark, data_dir, name), layout.key) for name, layout in BAR_LAYOUTS.items()}
-    return _per_bar_table({name: sketches.replaced_share(rows, key) for name, (rows, key) in work.items()})
+    return stacked({name: sketches.replaced_share(rows, key) for name, (rows, key) in work.items()}, "table_name")
 
 
 def daily_metrics_refresh(

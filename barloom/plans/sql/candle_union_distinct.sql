@@ -11,7 +11,7 @@ WITH attempts AS (
 ), readable AS (
     SELECT * FROM items
     QUALIFY bool_and(
-        json_type(item) = 'OBJECT'
+        json_type(item) = 'OBJECT' AND coalesce(json_type(item, 'date'), 'NULL') IN ('NULL', 'VARCHAR')
         AND list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], json_type(item, ['open', 'high', 'low', 'close']))
         AND list_has_all(['NULL', 'BIGINT', 'UBIGINT'], json_type(item, ['volume', 'oi']))
     ) OVER (PARTITION BY reply_id)

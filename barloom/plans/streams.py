@@ -3,20 +3,36 @@
 Pass the same ``folder`` again to resume with only the files that have landed since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.operators.rows import stacked
 from barloom.plans.inputs import broad_list, narrow_list
 from barloom.sources.dataset import read_table, stream_table
-from barloom.sources.warehouse import Warehouse
-from barloom.streaming import bursts, candles, views
-from barloom.workspace import new_folder
+from barloom.sources.warehouse import BAR_LAYOUTS, Warehouse
+from barloom.streaming import bursts, candles, loads, views
+from barloom.workspace import new_folder, run_together
 
 
 def stream_equity_load(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The equity bars that the landed candles of the broad list add up to."""
     warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"))
-    landed, instruments = stream_table(spark, data_dir, "candles"), read_table(spark, data_dir, "instruments")
-    return candles.load_equity_bars(landed, broad_list(spark, data_dir), instruments, warehouse).current()
+    checks = loads.share_checks(broad_list(spark, data_dir), read_table(spark, data_dir, "instruments"))
+    loads.CandleStream(warehouse, "equity").load(stream_table(spark, data_dir, "candles"), checks)
+    return warehouse.bars("equity_1min").current()
+
+
+def stream_load_reconcile(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Stream the landed candles on top of the three stored bar tables, and check the counts per table and symbol."""
+    warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"))
+    run_together(spark, *[partial(warehouse.import_bars, data_dir, name) for name in BAR_LAYOUTS])
+    instruments = read_table(spark, data_dir, "instruments")
+    checks = loads.share_checks(broad_list(spark, data_dir), instruments) | loads.derivative_checks(instruments)
+    stream = loads.CandleStream(warehouse, "bars")
+    stream.load(stream_table(spark, data_dir, "candles"), checks)
+    reports = run_together(spark, *[partial(stream.reconcile, name) for name in checks])
+    return stacked(dict(zip(checks, reports)), "table_name")
 
 
 def stream_candle_distinct(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -120,6 +120,17 @@ CONSTITUENTS = schema(
 
 LOAD_RUNS = schema(load_id=LONG, started_at=WALL_CLOCK, start_date=DATE, end_date=DATE)
 
+CORPORATE_ACTIONS = schema(
+    notice_id=LONG,
+    action_id=LONG,
+    symbol=TEXT,
+    action_type=TEXT,
+    ex_date=DATE,
+    ratio=DOUBLE,
+    amount=DOUBLE,
+    cancelled=FLAG,
+)
+
 FETCH_REQUESTS = schema(
     request_id=LONG,
     requested_at=WALL_CLOCK,
@@ -151,4 +162,5 @@ TABLES = {
     "load_runs": LOAD_RUNS,
     "fetch_requests": FETCH_REQUESTS,
     "heatmap_requests": HEATMAP_REQUESTS,
+    "corporate_actions": CORPORATE_ACTIONS,
 }

@@ -20,28 +20,37 @@ from barloom.functions.times import date_of, parse_wall_clock
 from barloom.market import FIRST_WAIT_SECONDS, MAX_ATTEMPTS, THROTTLE_ERROR_TYPE, THROTTLE_MESSAGE
 from barloom.operators.fetching import fetch_outcomes, stacked_candles, with_candles
 from barloom.operators.joins import broadcast_if_small
+from barloom.operators.rows import absent_from
 from barloom.schemas import CANDLE_FIELDS, INT, LONG, TEXT, schema
-from barloom.sources.folders import write_folder
-from barloom.workspace import materialize, new_folder
+from barloom.sources.folders import appending, read_folder
+from barloom.workspace import materialize
 
 # One call to the broker: (instrument token, first date, last date, interval) to candles with the usual fields.
 History = Callable[[int, dt.date, dt.date, str], Iterable[Mapping]]
 
-_REPLY = schema(reply_id=LONG, attempt=INT, error_type=TEXT, error_message=TEXT, body=TEXT)
+_WINDOW = ["instrument_token", "bar_interval", "from_date", "to_date"]
+_REPLY = schema(fetch_id=LONG, reply_id=LONG, attempt=INT, error_type=TEXT, error_message=TEXT, body=TEXT)
 
 # More candles than one reply can hold. Numbering windows in these steps orders a symbol's candles as they were sent.
 _CANDLES_PER_WINDOW = 1 << 31
 
 
 class FetchError(RuntimeError):
-    """The broker didn't deliver every window."""
+    """The broker didn't deliver every window. ``delivered`` has the candles of those that it did."""
+
+    def __init__(self, message: str, delivered: DataFrame):
+        super().__init__(message)
+        self.delivered = delivered
 
 
 class CandleSource(Protocol):
     """Answers request windows with candles."""
 
-    def fetch(self, windows: DataFrame) -> DataFrame:
-        """The candles of each window, with its ``symbol`` and ``instrument_token`` and their order ``candle_seq``."""
+    def fetch(self, windows: DataFrame, folder: str) -> DataFrame:
+        """The candles of each window, with its ``symbol`` and ``instrument_token`` and their order ``candle_seq``.
+
+        A source may keep its progress in ``folder``. A load that is started again after a stop passes the same one.
+        """
 
 
 @dataclass(frozen=True)
@@ -50,7 +59,7 @@ class LandedCandles:
 
     candles: DataFrame
 
-    def fetch(self, windows: DataFrame) -> DataFrame:
+    def fetch(self, windows: DataFrame, folder: str) -> DataFrame:
         """Join on token and day. Candles without a readable date come with the first window, to be quarantined."""
         days = F.sequence("window_start", "window_end")
         days = F.when(F.col("window_no") == 0, F.array_append(days, F.lit(None).cast("date"))).otherwise(days)
@@ -110,9 +119,10 @@ def _attempts(history: History, fetch: dict, turns: Iterator[None], sleep: Calla
         try:
             candles = [dict(candle) for candle in history(*request)]
         except Exception as error:
-            kind, message = type(error).__name__, str(error)
-            yield {**reply, "error_type": kind, "error_message": message}
-            if kind != THROTTLE_ERROR_TYPE or THROTTLE_MESSAGE not in message:
+            kinds, message = [kind.__name__ for kind in type(error).__mro__], str(error)
+            throttled = THROTTLE_ERROR_TYPE in kinds and THROTTLE_MESSAGE in message
+            yield {**reply, "error_type": THROTTLE_ERROR_TYPE if throttled else kinds[0], "error_message": message}
+            if not throttled:
                 return
             sleep(FIRST_WAIT_SECONDS * 2**retries)
         else:
@@ -120,51 +130,77 @@ def _attempts(history: History, fetch: dict, turns: Iterator[None], sleep: Calla
             return
 
 
+def _as_requests(windows: DataFrame) -> DataFrame:
+    return windows.withColumnsRenamed({"window_start": "from_date", "window_end": "to_date"})
+
+
 @dataclass(frozen=True)
 class LiveBroker:
     """Calls the broker from executors, with one task for each lane of the rate limit.
 
-    ``connect`` runs once in each task and returns the :data:`History` function of a logged-in client.
+    ``connect`` runs once in each task and returns the :data:`History` function of a logged-in client. Replies are
+    committed after about ``windows_per_commit`` windows, which is the most that a stop or a lost task can cost.
     """
 
     connect: Callable[[], History]
     limit: RateLimit = RateLimit()
+    windows_per_commit: int = 2000
 
-    def replies(self, windows: DataFrame, path: str, keep_going: bool = True) -> DataFrame:
-        """Make the calls and land one row for each at ``path``, so that reading the result never calls again.
-
-        Rows have the window's columns and those of ``broker_replies``. Each window is a fetch of its own, so a retry
-        repeats one call only. Errors are recorded, not raised. Without ``keep_going``, a lane stops at the first window
-        that it can't get.
-        """
-        order = ["instrument_token", "bar_interval", "window_start"]
-        fetches = windows.repartition(self.limit.lanes, *order).sortWithinPartitions(order)
-        fetches = fetches.withColumnsRenamed({"window_start": "from_date", "window_end": "to_date"})
-        fetches = fetches.withColumn("fetch_id", F.monotonically_increasing_id())
-        columns = StructType([*fetches.schema, *_REPLY])
+    def _call(self, fetches: DataFrame, columns: StructType, keep_going: bool) -> DataFrame:
         arrow_columns, connect, limit = to_arrow_schema(columns), self.connect, self.limit
 
         def work_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            history, turns = connect(), limit.turns(TaskContext.get().partitionId())
+            history, turns, credit = connect(), limit.turns(TaskContext.get().partitionId()), 0
             for batch in batches:
                 for fetch in batch.to_pylist():
                     calls = list(_attempts(history, fetch, turns, limit.sleep))
                     yield pa.RecordBatch.from_pylist(calls, arrow_columns)
-                    if "error_type" in calls[-1] and not keep_going:
+                    credit += -1 if "error_type" in calls[-1] else 1
+                    if credit < 0 and not keep_going:
                         return
 
-        return write_folder(fetches.mapInArrow(work_lane, columns), path)
+        lanes = fetches.repartition(limit.lanes, *_WINDOW).sortWithinPartitions("tries", *_WINDOW)
+        return lanes.mapInArrow(work_lane, columns)
+
+    def replies(self, windows: DataFrame, path: str, keep_going: bool = True) -> DataFrame:
+        """Call for the windows that have no readable answer at ``path`` yet, and land a row there for each call.
 
-    def fetch(self, windows: DataFrame) -> DataFrame:
+        Returns each window's latest fetch, with ``bar_interval`` and the columns of ``broker_replies``. Each window is
+        a fetch of its own, so a retry repeats one call only. Errors are recorded, not raised, and windows that have
+        failed before come last. Without ``keep_going``, calls end once most windows of a lane fail.
+        """
+        spark, wanted = windows.sparkSession, materialize(_as_requests(windows).select(_WINDOW).distinct())
+        columns = StructType([*wanted.schema, *_REPLY])
+        earlier = read_folder(spark, path, columns)
+        (first_id,) = earlier.agg(F.zeroifnull(F.max("fetch_id") + 1)).first()
+        answered = with_candles(earlier).where(F.col("candles").isNotNull()).select(_WINDOW)
+        tries = earlier.groupBy(_WINDOW).agg(F.count_distinct("fetch_id").alias("tries"))
+        pending = absent_from(wanted, answered).join(tries, _WINDOW, "left")
+        pending = materialize(pending.withColumn("fetch_id", first_id + F.monotonically_increasing_id()))
+
+        commits = math.ceil(pending.count() / self.windows_per_commit)
+        turn = F.when(F.isnull("tries"), F.pmod(F.xxhash64(*_WINDOW), F.lit(commits))).otherwise(commits - 1)
+        for number in range(commits):
+            fetches = pending.where(turn == number)
+            appending(self._call(fetches, columns, keep_going)).parquet(path)
+            if not (keep_going or fetches.join(read_folder(spark, path, columns), "fetch_id", "left_anti").isEmpty()):
+                break
+        landed = read_folder(spark, path, columns)
+        latest = landed.join(wanted, _WINDOW, "left_semi").groupBy(_WINDOW).agg(F.max("fetch_id").alias("fetch_id"))
+        return landed.join(latest, "fetch_id", "left_semi")
+
+    def fetch(self, windows: DataFrame, folder: str) -> DataFrame:
         """Fetch every window. Raises :class:`FetchError` if one failed, stayed throttled or was unreadable."""
-        replies = self.replies(windows, new_folder(windows.sparkSession, "replies"), keep_going=False)
+        replies = self.replies(windows, f"{folder}/replies", keep_going=False)
         failed = fetch_outcomes(replies).where(F.col("outcome") != "ok").groupBy("outcome", "error_type").count()
         problems = [f"{count} {outcome} with {error_type}" for outcome, error_type, count in failed.collect()]
         parsed = materialize(with_candles(replies.where(F.col("error_type").isNull())).drop("body"))
         if unreadable := parsed.where(F.col("candles").isNull()).count():
             problems.append(f"{unreadable} unreadable")
-        if problems:
-            raise FetchError(f"windows not delivered: {', '.join(sorted(problems))}")
-        candles = stacked_candles(parsed, "symbol", "instrument_token", "window_no")
+        answers = parsed.join(_as_requests(windows), _WINDOW)
+        candles = stacked_candles(answers, "symbol", "instrument_token", "window_no")
         order = F.col("window_no").cast("long") * _CANDLES_PER_WINDOW + F.col("position")
-        return candles.select("symbol", "instrument_token", order.alias("candle_seq"), *CANDLE_FIELDS)
+        delivered = candles.select("symbol", "instrument_token", order.alias("candle_seq"), *CANDLE_FIELDS)
+        if problems:
+            raise FetchError(f"windows not delivered: {', '.join(sorted(problems))}", delivered)
+        return delivered

@@ -1,5 +1,6 @@
 """Plain Parquet folders on any file system that Spark can reach."""
 
+import re
 import secrets
 from collections.abc import Container
 
@@ -44,18 +45,38 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def stored_months(spark: SparkSession, path: str) -> list[int]:
+    """The months of a folder that is partitioned by ``yyyymm``, in order. Any other path has none."""
+    return sorted(int(name.removeprefix("yyyymm=")) for name in entries(spark, path) if name.startswith("yyyymm="))
+
+
 def read_months(spark: SparkSession, path: str, schema: StructType, months: Container[int]) -> DataFrame:
     """The given months of a folder that is partitioned by ``yyyymm``.
 
     A filter would prune the other months too, but only after all their files had been listed.
     """
-    partitions = [name for name in entries(spark, path) if name.startswith("yyyymm=")]
-    chosen = [f"{path}/{name}" for name in partitions if int(name.removeprefix("yyyymm=")) in months]
+    chosen = [f"{path}/yyyymm={month}" for month in stored_months(spark, path) if month in months]
     if not chosen:
         return no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*chosen).select(schema.names)
 
 
+def last_run(spark: SparkSession, folder: str) -> int:
+    """The number of the latest ``run-N`` in a folder, or 0."""
+    return max((int(name[4:]) for name in entries(spark, folder) if re.fullmatch(r"run-\d+", name)), default=0)
+
+
+def next_run_folder(spark: SparkSession, folder: str) -> str:
+    """An unused ``run-N`` in a folder, so that a job can run again without replacing what earlier runs wrote."""
+    return f"{folder}/run-{last_run(spark, folder) + 1}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def write_folder(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a folder that doesn't exist yet and return them as read from there."""
     rows.write.parquet(path)

@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 
 from barloom.dates import ALL_DATES, DateRange, month_of, on_days
 from barloom.functions.times import date_of, month_number, period_start
-from barloom.operators.rows import absent_from, latest_rows
+from barloom.operators.joins import broadcast_if_small, join_lookup
+from barloom.operators.rows import absent_from, latest_rows, spread_by
 from barloom.schemas import DATE, INT, schema
 from barloom.sources.folders import appending, is_folder, read_months
+from barloom.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,11 @@ class Layout:
         """The key and value columns."""
         return [name for name in self.schema.names if name not in (self.version, "deleted", *self.audit)]
 
+    @property
+    def series(self) -> list[str]:
+        """The key without its time: what the rows are about."""
+        return [name for name in self.key if name != self.dated_by]
+
     @property
     def stored_schema(self) -> StructType:
         """The schema plus ``yyyymm`` and ``date``. Parquet can skip by date, but not by a wall-clock timestamp."""
@@ -76,6 +83,11 @@ class KeyedTable:
         """Every stored row on the given days, which may lie far apart."""
         return on_days(read_months(self.spark, self.path, self.layout.stored_schema, set(map(month_of, days))), days)
 
+    def rows_beside(self, rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
+        """Every stored row of a series and day that ``rows`` have a row of. ``days`` must hold their dates."""
+        touched = rows.select(*self.layout.series, date_of(self.layout.dated_by).alias("date")).distinct()
+        return join_lookup(self.rows_on(days), broadcast_if_small(touched), touched.columns, "left_semi")
+
     def current(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The table's content in the date range: one row per key."""
         return self.layout.current(self.rows(dates))
@@ -83,9 +95,9 @@ class KeyedTable:
     def append(self, rows: DataFrame, disjoint_files: bool = False) -> None:
         """Append ``rows`` with the versions that they carry, in files that are sorted by key.
 
-        Rows are gathered by week, and each week gets as many files as its size calls for, so a read of a few days skips
-        most of a month. With ``disjoint_files`` they cover separate ranges of keys instead, so a read of a few symbols
-        does. That takes one more pass, to sample the keys.
+        Rows are gathered by week and by groups of series, so a read of a few days skips most of a month, and a single
+        day is still written by many tasks. With ``disjoint_files`` they cover separate ranges of keys instead, so a
+        read of a few symbols skips most. That takes one more pass, to sample the keys.
         """
         layout = self.layout
         order = list(dict.fromkeys([*layout.partitions, *layout.key, layout.version]))
@@ -95,19 +107,24 @@ class KeyedTable:
         if disjoint_files:
             spread = placed.repartitionByRange(*order)
         else:
-            spread = placed.withColumn("week", period_start(day, "week")).hint("rebalance", "week").drop("week")
+            spread = spread_by(placed, period_start(day, "week"), layout.series)
         appending(spread.sortWithinPartitions(*order)).partitionBy(*layout.partitions).parquet(self.path)
 
     def copy_in(self, rows: DataFrame, disjoint_files: bool = False) -> None:
         """:meth:`append` those ``rows`` whose key and version aren't stored yet, so that a stopped copy can go on."""
         self.append(absent_from(rows, self.rows().select(*self.layout.key, self.layout.version)), disjoint_files)
 
+    def add_missing(self, rows: DataFrame) -> None:
+        """Append those ``rows`` whose key isn't stored yet, as version 0. Doing so again never undoes an upsert."""
+        missing = absent_from(rows, self.rows().select(*self.layout.key))
+        self.append(missing.withColumn(self.layout.version, F.lit(0)))
+
     def upsert(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the current content of their keys, writing only those that change something.
 
         Versions that ``rows`` carry keep their order, and are raised as far as it takes to follow the stored ones.
-        Only the dates from the first to the last of ``rows`` are read. ``rows`` are read twice, so costly ones should
-        be materialized.
+        Only the days of ``rows`` are read, and only their series are compared. ``rows`` are read several times, so
+        costly ones should be materialized.
         """
         layout = self.layout
         if layout.version not in rows.columns:
@@ -116,12 +133,12 @@ class KeyedTable:
             self.append(rows)
             return
 
-        day = date_of(layout.dated_by)
-        first_day, last_day, lowest = rows.agg(F.min(day), F.max(day), F.min(layout.version)).first()
-        if first_day is None:
+        days, lowest = rows.agg(F.collect_set(date_of(layout.dated_by)), F.min(layout.version)).first()
+        if not days:
             return
-        stored = self.rows(DateRange(first_day, last_day))
-        (highest,) = stored.agg(F.max(layout.version)).first()
+        stored, (highest,) = run_together(
+            self.spark, lambda: self.rows_beside(rows, days), self.rows_on(days).agg(F.max(layout.version)).first
+        )
         shift = 0 if highest is None else max(0, highest + 1 - lowest)
         changes = absent_from(rows, layout.current(stored))
         self.append(changes.withColumn(layout.version, F.col(layout.version).cast("long") + shift))

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from barloom import schemas
 from barloom.dates import DateRange
 from barloom.market import HOME_TIME_ZONE
 from barloom.sources.dataset import read_table, table_path
-from barloom.sources.folders import appending, publish
+from barloom.sources.folders import appending, next_run_folder, publish, read_folder
 from barloom.sources.index_lists import read_index_lists
 from barloom.sources.keyed_table import KeyedTable, Layout
 
@@ -35,6 +36,9 @@ BAR_LAYOUTS = {
     "options_1min": _bar_layout(schemas.OPTIONS_BARS, schemas.OPTION_ID, "yyyymm"),
 }
 
+# A warehouse's ``load_runs`` also name each load's table, and the batch of a stream that it came from.
+_LOAD_LOG = StructType([*schemas.LOAD_RUNS, *schemas.schema(table_name=schemas.TEXT, batch=schemas.TEXT)])
+
 
 def exchange_now() -> dt.datetime:
     """The present moment in the exchange's time zone."""
@@ -46,6 +50,13 @@ def new_load_id() -> int:
     return int(exchange_now().timestamp() * 1000)
 
 
+class Load(NamedTuple):
+    """A logged load, and whether an earlier attempt had logged it already."""
+
+    id: int
+    repeated: bool
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables are named as in a data folder, so ``root`` can be passed to the queries as ``data_dir``."""
@@ -71,14 +82,23 @@ class Warehouse:
         """Replace ``constituents`` by the index lists in the given CSV files, for the queries that need lists."""
         return publish(read_index_lists(self.spark, paths), table_path(self.root, "constituents"))
 
-    def log_load(self, dates: DateRange) -> int:
-        """Add a load of ``dates`` to ``load_runs`` and return its id."""
-        load_id = new_load_id()
-        run = self.spark.range(1, numPartitions=1).select(
-            F.lit(load_id).alias("load_id"),
-            F.lit(f"{exchange_now():%Y-%m-%d %H:%M:%S}").cast(schemas.WALL_CLOCK).alias("started_at"),
-            F.lit(dates.start).alias("start_date"),
-            F.lit(dates.end).alias("end_date"),
-        )
-        appending(run).parquet(table_path(self.root, "load_runs"))
-        return load_id
+    def loads(self) -> DataFrame:
+        """The log of loads."""
+        return read_folder(self.spark, table_path(self.root, "load_runs"), _LOAD_LOG)
+
+    def log_load(self, name: str, dates: DateRange, batch: str | None = None) -> Load:
+        """Log a load of ``dates`` into a bar table, under an id above all others. A ``batch`` is logged only once."""
+        same_batch = (F.col("table_name") == name) & (F.col("batch") == F.lit(batch))
+        latest, logged = self.loads().agg(F.max("load_id"), F.max(F.when(same_batch, F.col("load_id")))).first()
+        if logged is not None:
+            return Load(logged, repeated=True)
+        load_id = max(new_load_id(), (latest or 0) + 1)
+        values = (load_id, f"{exchange_now():%Y-%m-%d %H:%M:%S}", dates.start, dates.end, name, batch)
+        entry = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(values, _LOAD_LOG)]
+        appending(self.spark.range(1, numPartitions=1).select(entry)).parquet(table_path(self.root, "load_runs"))
+        return Load(load_id, repeated=False)
+
+    def reports(self, load: Load) -> str:
+        """The folder for the reports of a load. One that is repeated gets a further folder inside its first."""
+        folder = self.folder("reports", str(load.id))
+        return next_run_folder(self.spark, folder) if load.repeated else folder

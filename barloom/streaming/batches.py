@@ -36,11 +36,3 @@ def versioned(rows: DataFrame, batch_id: int) -> DataFrame:
 def before_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """Leave out what an earlier, interrupted run of this batch wrote."""
     return rows.where(F.col("version") < batch_id)
-
-
-def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """The rows that turn ``old`` into ``new``: those added or changed, and those gone, flagged as ``deleted``."""
-    values = F.struct(*[name for name in new.columns if name not in key])
-    paired = old.select(*key, values.alias("old")).join(new.select(*key, values.alias("new")), key, "full")
-    changed = paired.where(~F.col("new").eqNullSafe(F.col("old")))
-    return changed.select(*key, "new.*", F.col("new").isNull().alias("deleted"))

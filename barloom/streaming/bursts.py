@@ -7,10 +7,10 @@ from barloom.dates import DateRange
 from barloom.functions.times import days_spanned, seconds
 from barloom.operators.bursts import LONGEST_PAUSE, lone_bursts, merge_bursts
 from barloom.operators.joins import broadcast_if_small, join_lookup
-from barloom.operators.rows import distinct_dates
+from barloom.operators.rows import differences, distinct_dates
 from barloom.schemas import FLAG, LONG, TEXT, WALL_CLOCK, schema
 from barloom.sources.keyed_table import KeyedTable, Layout
-from barloom.streaming.batches import before_batch, differences, drain, touched_by, versioned
+from barloom.streaming.batches import before_batch, drain, touched_by, versioned
 from barloom.workspace import materialize, run_together
 
 _MOMENT = ["symbol", "timestamp"]

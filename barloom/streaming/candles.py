@@ -1,4 +1,4 @@
-"""Jobs on the stream of landed candles."""
+"""Passing on each landed candle once."""
 
 import datetime as dt
 
@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from barloom.dates import month_of
 from barloom.functions.times import date_of, month_number, parse_wall_clock
-from barloom.operators.candles import accepted, as_equity_rows, check_shares, rejected
-from barloom.operators.instruments import member_tokens
-from barloom.operators.joins import broadcast_if_small
-from barloom.operators.rows import absent_from, distinct_dates
+from barloom.operators.rows import absent_from, distinct_dates, spread_by
 from barloom.schemas import CANDLE_FIELDS, DATE, INT, LONG, schema
-from barloom.sources.folders import append_new, appending, is_folder, read_folder, read_months
-from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.warehouse import Warehouse, new_load_id
+from barloom.sources.folders import appending, is_folder, read_folder, read_months
 from barloom.streaming.batches import drain
-from barloom.workspace import run_together
 
 _CANDLE = ["instrument_token", *CANDLE_FIELDS]
 _PASSED = schema(instrument_token=LONG, **CANDLE_FIELDS, day=DATE, yyyymm=INT)
@@ -25,31 +19,6 @@ _PASSED = schema(instrument_token=LONG, **CANDLE_FIELDS, day=DATE, yyyymm=INT)
 _UNKNOWN_DAY = dt.date(1970, 1, 1)
 
 
-def load_equity_bars(
-    candles: DataFrame, members: DataFrame, instruments: DataFrame, warehouse: Warehouse
-) -> KeyedTable:
-    """Append the listed symbols' valid candles to the equity table, and quarantine their invalid ones.
-
-    A row's insert order is its candle's ``candle_seq``, so neither the order of files nor a replay decides who wins.
-    If the table has rows from elsewhere, the candles' numbers must lie above theirs.
-    """
-    spark = warehouse.spark
-    table = warehouse.bars("equity_1min")
-    tokens = broadcast_if_small(member_tokens(members, instruments).select("symbol", "instrument_token"))
-    load_id = new_load_id()
-
-    def process(batch: DataFrame, _: int) -> None:
-        checked = check_shares(batch, tokens)
-        run_together(
-            spark,
-            lambda: append_new(rejected(checked), warehouse.folder("quarantine", "equity")),
-            lambda: table.append(as_equity_rows(accepted(checked), load_id)),
-        )
-
-    drain(candles, warehouse.folder("streams", "equity"), process)
-    return table
-
-
 def pass_distinct_candles(candles: DataFrame, folder: str) -> DataFrame:
     """Append each different candle to ``folder/distinct`` once, and return all that were ever passed.
 
@@ -67,7 +36,7 @@ def pass_distinct_candles(candles: DataFrame, folder: str) -> DataFrame:
             passed = read_months(spark, path, _PASSED, set(map(month_of, days))).where(F.col("day").isin(days))
             fresh = absent_from(fresh, passed.select(_CANDLE))
         placed = fresh.withColumn("day", day).withColumn("yyyymm", month_number("day"))
-        appending(placed.hint("rebalance", "day")).partitionBy("yyyymm").parquet(path)
+        appending(spread_by(placed, F.col("day"), ["instrument_token"])).partitionBy("yyyymm").parquet(path)
 
     drain(candles, folder, process)
     return read_folder(spark, path, _PASSED).select(_CANDLE)

@@ -13,12 +13,12 @@ from barloom.operators.daily import daily_summary
 from barloom.operators.futures import same_minute_basis
 from barloom.operators.intraday import move_alerts
 from barloom.operators.resample import resample_intraday
-from barloom.operators.rows import absent_from
+from barloom.operators.rows import absent_from, differences
 from barloom.schemas import BAR_VALUES, DATE, DOUBLE, FLAG, INT, LONG, TEXT, WALL_CLOCK, schema
 from barloom.sources.folders import read_folder
 from barloom.sources.keyed_table import KeyedTable, Layout
 from barloom.sources.warehouse import Warehouse
-from barloom.streaming.batches import before_batch, differences, drain, touched_by, versioned
+from barloom.streaming.batches import before_batch, drain, touched_by, versioned
 from barloom.workspace import run_together
 
 DAILY_METRICS = Layout(
@@ -139,7 +139,7 @@ def maintain_industry_snapshot(
             return
         day = DateRange(newest, newest)
         log.append(day.select(listed))
-        publish_industry_snapshot(log.rows(day), None, classifying_list, day, path)
+        publish_industry_snapshot(log.rows(day), classifying_list, path)
 
     drain(rows, folder, process)
     return read_folder(spark, path, INDUSTRY_TREE)

@@ -82,3 +82,19 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query and describe the physical plan that it ended up with."""
     rows.toArrow()
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Run the query and count the rows that its file scans read, after Parquet has skipped what it can."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.toArrow()
+    return below(rows._jdf.queryExecution().executedPlan())

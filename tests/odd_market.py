@@ -187,6 +187,20 @@ def _heatmap_requests(chance):
         }
 
 
+def _corporate_actions(chance):
+    ex_dates = [*DAYS[::9], None, dt.date(2020, 1, 1), dt.date(2025, 6, 1), dt.date(2026, 3, 31), dt.date(2026, 4, 1)]
+    for _ in range(220):
+        yield {
+            "action_id": chance.randrange(150),
+            "symbol": chance.choice([*SYMBOLS, None, "UNKNOWN"]),
+            "action_type": chance.choice(["split", "dividend", "split", "dividend", "Split", None]),
+            "ex_date": chance.choice(ex_dates),
+            "ratio": chance.choice([2.0, 3.0, 0.1, 0.0, -2.0, None]),
+            "amount": chance.choice([0.5, 3.0, 0.0, 1e6, None]),
+            "cancelled": chance.random() < 0.15,
+        }
+
+
 def write_market(folder: Path, tables: dict) -> str:
     """Write a data folder. Tables that aren't given are empty."""
     for name, schema in TABLES.items():
@@ -212,5 +226,6 @@ def write_odd_market(folder: Path, seed: int) -> str:
         "load_runs": _load_runs(),
         "fetch_requests": _fetch_requests(chance),
         "heatmap_requests": _heatmap_requests(chance),
+        "corporate_actions": _corporate_actions(chance),
     }
     return write_market(folder, tables)

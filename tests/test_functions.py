@@ -51,13 +51,6 @@ def test_blank_text(apply):
     assert apply(text.is_blank, TEXT, [None, "", " \t\n　", ","]) == [True, True, True, False]
 
 
-def test_hyphen_stems_are_exactly_the_substrings_before_a_hyphen(apply):
-    inputs = ["AB-X", "A-B-C", "--", "-A", "PLAIN", "", "𝐀é-BE"]
-    for listed, stems in zip(inputs, apply(text.hyphen_stems, TEXT, inputs)):
-        substrings = {listed[start:end] for end in range(len(listed) + 1) for start in range(end + 1)}
-        assert sorted(stems) == sorted(stem for stem in substrings if f"{stem}-" in listed)
-
-
 def test_dates_must_be_exact_and_real(apply):
     wrong = ["2023-02-29", "2024-2-3", "2024-02", " 2024-02-03", "2024-02-03\n", "2024-02-03 09:15", "", None]
     assert apply(times.parse_date, TEXT, ["2024-02-29", *wrong]) == [day("2024-02-29"), *[None] * len(wrong)]

@@ -40,7 +40,7 @@ def test_volatility_forecast_beats_its_baselines(spark, request, market, tmp_pat
     median = query_frame(f"SELECT median(volatility) FROM equity_days WHERE date < '{CUTOFF}'", data_dir).iat[0, 0]
     guesses = (result.forecast, result.previous_volatility, median)
     errors = [(guess - result.volatility).abs().mean() for guess in guesses]
-    assert values(spark.read.parquet(str(tmp_path / "quality"))) == [pytest.approx((len(result), *errors))]
+    assert values(spark.read.parquet(str(tmp_path / "run-1/quality"))) == [pytest.approx((len(result), *errors))]
     assert errors[0] <= 0.9 * errors[1]
     assert errors[0] < errors[2] or market != "large_market"
 
@@ -55,7 +55,7 @@ def test_large_moves_are_ranked_and_calibrated(spark, request, market, tmp_path)
 
     large = result.large_move.sum()
     area = (result.probability.rank()[result.large_move].mean() - (large + 1) / 2) / (len(result) - large)
-    assert spark.read.parquet(str(tmp_path / "quality")).first().area_under_roc == pytest.approx(area, abs=0.002)
+    assert spark.read.parquet(str(tmp_path / "run-1/quality")).first().area_under_roc == pytest.approx(area, abs=0.002)
     if market == "large_market":
         assert area >= 0.62
         assert abs(result.probability.mean() - result.large_move.mean()) < 0.05
@@ -96,7 +96,7 @@ def test_profile_clusters(spark, request, market, tmp_path):
     means = np.array([profiles[result.cluster == cluster].mean(axis=0) for cluster in range(4)])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     np.testing.assert_allclose(result.distance, distances.min(axis=1), atol=1e-9)
-    written = in_order(spark.read.parquet(str(tmp_path / "model")), "cluster")
+    written = in_order(spark.read.parquet(str(tmp_path / "run-1/model")), "cluster")
     np.testing.assert_allclose(np.vstack(written.mean_profile).sum(axis=1), [1] * 4)
     if market == "large_market":
         assert (result.distance**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
@@ -123,7 +123,7 @@ def test_industry_inference(spark, request, market, tmp_path):
     assert result.drop(columns="predicted_industry").equals(expected)
     assert set(result.predicted_industry) <= set(result.listed_industry[~result.held_out].dropna())
     right = (result.predicted_industry == result.listed_industry)[result.held_out]
-    assert values(spark.read.parquet(str(tmp_path / "quality"))) == [pytest.approx((len(right), right.mean()))]
+    assert values(spark.read.parquet(str(tmp_path / "run-1/quality"))) == [pytest.approx((len(right), right.mean()))]
     assert right.mean() >= 0.85 or market != "large_market"
 
 

@@ -19,10 +19,12 @@ from barloom.operators.instruments import resolve_tokens
 from barloom.plans import audits
 from barloom.schemas import CANDLES
 from barloom.sources.broker import FetchError, LandedCandles, LiveBroker, RateLimit
-from barloom.sources.dataset import read_table
+from barloom.sources.dataset import read_table, stream_table
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.warehouse import Warehouse
-from tests.builders import arrow_table, at, bar, candle, day, equity, in_order, share, table, values
+from barloom.streaming.loads import CandleStream, share_checks
+from tests.builders import arrow_table, at, bar, candle, day, equity, in_order, member, share, table, values
+from tests.landing import Landing, forget_last_commit
 
 THROTTLED = ("NetworkException", "Too many requests")
 
@@ -98,6 +100,17 @@ def test_exact_match_beats_an_earlier_fallback_and_the_fallback_is_unanchored(sp
     ]
 
 
+def test_the_fallback_finds_exactly_the_substrings_before_a_hyphen_however_long(spark):
+    names = ["AB-X", "A-B-C", "--", "PLAIN", "𝐀é-BE", "-".join(f"{number:x}" for number in range(5000))]
+    wanted = {name[start:end] for name in names for end in range(7) for start in range(end + 1)}
+    wanted |= {"1386", "1387", names[-1][9000:-5]}
+    listed = table(spark, "instruments", [share(token, name) for token, name in enumerate(names, 1)])
+    found = resolve_tokens(table(spark, "fetch_requests", [request("", "", symbol) for symbol in wanted]), listed)
+    for symbol, matched in values(found, "symbol", "matched_symbol"):
+        assert matched == (symbol if symbol in names else next((name for name in names if f"{symbol}-" in name), None))
+    assert len(names[-1]) > 20_000
+
+
 def test_windows_share_their_boundaries_and_refusals_are_reported(spark, tmp_path):
     wishes = [request("2024-01-01", None), request("2024-01-02", "2024-01-01"), request("1/1/24", "")]
     wishes += [request("2024-01-01", "", bar_interval="Minute")]
@@ -130,7 +143,7 @@ def test_backfill(spark, loader, caplog):
 
 def test_unresolved_symbols_are_reported_before_fetching(loader_for, caplog):
     class Unreachable:
-        def fetch(self, windows):
+        def fetch(self, windows, folder):
             raise ConnectionError
 
     with pytest.raises(ConnectionError):
@@ -174,6 +187,67 @@ def test_a_failed_fetch_stops_the_load_before_it_writes(loader_for, tmp_path):
     assert len(logged(tmp_path / "log", "call")) == 2, "each of the two lanes gives up at its first failure"
 
 
+def test_a_failed_window_costs_no_other_and_only_it_is_fetched_again(loader_for, tmp_path):
+    log, outage = tmp_path / "log", tmp_path / "outage"
+    connect = scripted_broker(log, []).connect
+
+    def history(token, first, last, interval):
+        candles = connect()(token, first, last, interval)
+        if (token, first.month) == (2, 11) and outage.read_text():
+            raise ConnectionError
+        return candles
+
+    loader = loader_for(LiveBroker(lambda: history, RateLimit(1e6, lanes=2), windows_per_commit=10))
+    stored = loader.warehouse.bars("equity_1min")
+    outage.write_text("on")
+    with pytest.raises(FetchError, match="1 failed with ConnectionError"):
+        loader.backfill("2024-01-01", "2024-12-31")
+    assert (len(logged(log, "call")), stored.current().count()) == (26, 2 * 366 - 29)
+    outage.write_text("")
+    assert values(loader.backfill("2024-01-01", "2024-12-31"))[1] == ("BBB", 2, 366, 366, False)
+    assert (len(logged(log, "call")), stored.rows().count()) == (27, 2 * 366)
+    loader.catch_up("2024-01-01", "2024-12-31")
+    assert len(logged(log, "call")) == 27 + 26
+
+
+def test_a_subclass_of_the_throttling_error_is_retried(spark, tmp_path):
+    def history(*request):
+        raise type("Busy", (type(THROTTLED[0], (Exception,), {}),), {})(THROTTLED[1])
+
+    broker = LiveBroker(lambda: history, RateLimit(1e6, sleep=lambda seconds: None))
+    wishes = table(spark, "fetch_requests", [request("2024-01-01", "2024-01-02")])
+    outcomes = fetch_requested(wishes, table(spark, "instruments", [share(1, "AAA")]), broker, str(tmp_path))
+    assert values(outcomes, "outcome", "attempts") == [("exhausted", 5)]
+
+
+def test_the_last_insert_wins_across_backfills_and_streams(spark, loader_for, tmp_path):
+    loader, landing = loader_for(scripted_broker(tmp_path / "log", [])), Landing(tmp_path / "data")
+    warehouse, stored = loader.warehouse, loader.warehouse.bars("equity_1min")
+    checks = share_checks(table(spark, "constituents", [member("AAA")]), table(spark, "instruments", [share(1, "AAA")]))
+
+    def stream(*corrections):
+        for number, close in corrections:
+            landing.land("candles", arrow_table(CANDLES, [candle(1, "2024-02-20 09:15:00", close, candle_seq=number)]))
+        CandleStream(warehouse, "equity").load(stream_table(spark, str(landing.folder), "candles"), checks)
+
+    def close():
+        return stored.current().where("symbol = 'AAA' AND timestamp = '2024-02-20 09:15'").first().close
+
+    loader.backfill("2024-01-01", "2024-03-01")
+    stream((5, 99))
+    assert close() == 99
+    loader.catch_up("2024-02-01", "2024-03-01")
+    assert close() == 1
+    forget_last_commit(Path(warehouse.root))
+    stream()
+    assert (close(), stored.rows().count(), warehouse.loads().count()) == (1, 2 * 61 + 2, 3)
+    stream((7, 98))
+    stream((6, 97))
+    assert close() == 98
+    streamed = audits.load_reconcile(spark, warehouse.root).join(warehouse.loads().dropna(), "load_id")
+    assert values(streamed, "start_date", "batch_count", "stored_count") == [(day("2024-02-20"), 1, 1)] * 2
+
+
 def test_a_clients_own_number_types_are_taken_and_nan_spoils_one_candle_only(spark, loader_for):
     usable = candle(None, dt.datetime(2024, 1, 2, 9, 15), Decimal("1.5"), high=np.float32(2), volume=np.int64(2**40))
     sent = [usable, {**usable, "close": math.nan}]
@@ -225,16 +299,17 @@ def test_all_tasks_together_keep_the_rate_limit(spark, tmp_path):
     calls = logged(tmp_path / "log", "call")
     assert len(calls) == 25
     assert max(calls) - min(calls) > 2.3
-    assert spark.read.parquet(str(tmp_path / "candles")).count() == 730
+    assert spark.read.parquet(str(tmp_path / "run-1" / "candles")).count() == 730
 
 
 def test_unreadable_replies_are_quarantined_whole(spark, tmp_path):
     # The bodies are deliberately damaged for the test.
     bodies = ['[{"close":1},{"close":', "[{'close':1}]", '[{"close":"NaN"}]', f'[{{"volume":{2**63}}}]', "[]]}"]
-    readable = ["[]", '[{"close":2,"new":0},{"close":2}]']
+    bodies += ['[{"date":{"a":1}}]', '[{"date":"fine"},{"date":true}]', '[{"date":20260216}]']
+    readable = ["[]", '[{"close":2,"new":0},{"close":2,"date":null}]']
     replies = [{"fetch_id": 1, "attempt": 1, "body": body} for body in bodies + readable]
     candles = read_replies(table(spark, "broker_replies", replies), str(tmp_path / "unreadable"))
-    assert values(candles, "close", "first_reply_id", "copies") == [(2, 7, 2)]
+    assert values(candles, "close", "first_reply_id", "copies") == [(2, len(replies), 2)]
     assert values(spark.read.parquet(str(tmp_path / "unreadable")), "reply_id", "body") == list(enumerate(bodies, 1))
 
 
@@ -257,6 +332,8 @@ def test_option_load_rounds_strikes_and_quarantines_the_rest(spark, tmp_path):
     assert [str(row.strike) for row in stored.rows().collect()] == ["2.68"]
     quarantined = spark.read.parquet(warehouse.folder("quarantine", "options"))
     assert values(quarantined, "candle_seq", "reason") == [(2, "bad_oi"), (3, "bad_instrument")]
+    assert values(warehouse.loads(), "table_name", "end_date") == [("options_1min", day("2024-01-02"))] * 2
+    assert values(spark.read.parquet(warehouse.folder("reports", "*", "counts"))) == [("AAA", 1, 1, False)] * 2
 
 
 def test_command_line_loads_compacts_and_queries(spark, loader, tmp_path, capsys):

@@ -3,44 +3,24 @@
 import os
 import random
 import shutil
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom.plans import sql, streams
-from barloom.schemas import EQUITY_BARS
 from barloom.sources.dataset import stream_table
 from barloom.sources.keyed_table import KeyedTable
 from barloom.streaming import views
-from tests.builders import arrow_table, at, bar, day, member, values
+from tests.builders import at, bar, day, member, values
 from tests.comparison import assert_same_table, run_sql
+from tests.landing import Landing, forget_last_commit
 from tests.odd_market import write_market
 
 STATEMENTS = {name: statement for name, statement in sql.statements().items() if name.startswith("stream_")}
 STREAMED = ("equity_1min", "futures_1min", "candles")
 
 
-class Landing:
-    """A data folder to whose tables files are added over time."""
-
-    def __init__(self, folder: Path):
-        self.folder = folder
-        self.files = 0
-
-    def land(self, name, rows):
-        self.files += 1
-        file = self.folder / f"{name}.parquet" / f"{self.files}.parquet"
-        file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, file)
-        return file
-
-    def land_bars(self, *rows):
-        numbered = [{"ingest_seq": 100 * self.files + number, **row} for number, row in enumerate(rows)]
-        return self.land("equity_1min", arrow_table(EQUITY_BARS, numbered))
-
-
 @pytest.fixture
 def landing(tmp_path):
     (tmp_path / "data").mkdir()
@@ -52,26 +32,21 @@ def run(spark, landing, tmp_path):
     return lambda query: query(spark, str(landing.folder), folder=str(tmp_path / "job"))
 
 
-def forget_last_commit(job: Path):
-    """Leave the checkpoint as a crash right after the last batch's writes would, so that the batch runs again."""
-    (commits,) = job.rglob("commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink()
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_shuffled_files_restarts_and_replays_give_the_batch_result(name, odd_market, landing, run, tmp_path):
-    for static in ("constituents", "instruments"):
+    for static in ("constituents", "instruments", "options_1min"):
         shutil.copy(f"{odd_market}/{static}.parquet", landing.folder)
     parts = {}
     for streamed in STREAMED:
+        if name == "stream_load_reconcile" and streamed != "candles":
+            shutil.copy(f"{odd_market}/{streamed}.parquet", landing.folder)
+            continue
         rows = pq.read_table(f"{odd_market}/{streamed}.parquet")
         order = random.Random(0).sample(range(len(rows)), len(rows))
         parts[streamed] = [rows.take(order[start::3]) for start in range(3)]
 
     for step, numbers in enumerate([[0], [1], [2, 0]]):
-        for streamed in STREAMED:
+        for streamed in parts:
             for number in numbers:
                 landing.land(streamed, parts[streamed][number])
         result = run(getattr(streams, name))

@@ -11,10 +11,11 @@ from barloom.jobs import daily_table
 from barloom.jobs.compaction import compact
 from barloom.jobs.instruments import merge_dump, start_history
 from barloom.operators.instruments import listing_history
-from barloom.plans import dashboard
+from barloom.plans import broker, dashboard, derivatives, learning, loading
+from barloom.plans.inputs import latest_equity_rows
 from barloom.sources.dataset import read_table
 from barloom.sources.warehouse import Warehouse
-from tests.builders import bar, day, equity, table, values
+from tests.builders import bar, day, equity, scanned_rows, table, values
 
 JANUARY, FEBRUARY = "2024-01-31 09:15", "2024-02-01 09:15"
 
@@ -133,3 +134,68 @@ def test_merging_dump_by_dump_gives_the_whole_history(spark, odd_market, tmp_pat
     assert data_files(history) == before
     with pytest.raises(ValueError, match="after the dump"):
         merge_dump(history, archive.limit(0), day("2024-06-01"))
+
+
+def test_queries_on_a_warehouse_scan_no_more_than_the_days_that_they_need(spark, warehouse, large_market, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    stored = warehouse.bars("equity_1min")
+    stored.append(read_table(spark, large_market, "equity_1min").where("timestamp >= '2025-01-01'"))
+    one_day = scanned_rows(stored.rows(DateRange.of("2026-02-23", "2026-02-23")))
+    assert one_day < scanned_rows(stored.rows(DateRange.of("2026-02-01", None))) * 0.7
+    assert scanned_rows(dashboard.daily_returns(spark, warehouse.root, None, "2026-02-23", "2026-02-23")) <= one_day
+    assert 0 < scanned_rows(latest_equity_rows(spark, warehouse.root)) <= one_day
+
+
+def test_an_upsert_reads_only_the_days_that_it_touches(spark, warehouse):
+    stored, moments = warehouse.bars("equity_1min"), ["2023-02-01 09:15", JANUARY, FEBRUARY]
+    stored.append(equity(spark, *[bar(symbol, moment, 1) for moment in moments for symbol in "AB"]))
+
+    # Deliberately damaged for the test: opening it would fail the read.
+    Path(stored.path, "yyyymm=202401", "part-damaged.parquet").write_text("not parquet")
+    late, days = equity(spark, bar("A", moments[0], 2), bar("A", FEBRUARY, 3)), [day("2023-02-01"), day("2024-02-01")]
+    stored.upsert(late)
+    assert values(stored.rows_beside(late, days), "symbol", "close") == [("A", 1), ("A", 1), ("A", 2), ("A", 3)]
+
+
+def test_one_day_is_written_by_several_tasks_without_adaptive_execution(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    stored = warehouse.bars("equity_1min")
+    stored.append(equity(spark, *[bar(f"S{number}", JANUARY, 1) for number in range(200)]).coalesce(1))
+    assert len(data_files(stored)) >= 6
+
+
+@pytest.mark.parametrize(
+    ("query", "module", "second_step"),
+    [
+        (loading.daily_metrics_refresh, daily_table, "refresh_daily_table"),
+        (broker.instrument_history, broker, "merge_dump"),
+    ],
+)
+def test_running_again_changes_nothing_even_after_a_stop(
+    spark, odd_market, tmp_path, monkeypatch, query, module, second_step
+):
+    def stop(*arguments):
+        raise InterruptedError
+
+    folder = str(tmp_path / "table")
+    result, rows = values(query(spark, odd_market, folder=folder)), values(spark.read.parquet(folder))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, second_step, stop)
+        query(spark, odd_market, folder=folder)
+    assert values(spark.read.parquet(folder)) == rows
+    assert values(query(spark, odd_market, folder=folder)) == result
+    assert values(spark.read.parquet(folder)) == rows
+
+
+@pytest.mark.parametrize("query", [broker.fetch_windows, learning.volatility_forecast])
+def test_reports_and_models_accept_a_used_folder(spark, small_market, tmp_path, query):
+    first, second = (query(spark, small_market, folder=str(tmp_path)).count() for _ in range(2))
+    assert first == second and sorted(path.name for path in tmp_path.iterdir()) == ["run-1", "run-2"]
+
+
+def test_daily_sketches_are_extended_by_later_days(spark, warehouse, small_market, tmp_path):
+    rows, folder = read_table(spark, small_market, "options_1min"), str(tmp_path / "sketches")
+    warehouse.bars("options_1min").append(rows.where("timestamp < '2024-03-01 12:00'"))
+    derivatives.approx_active_contracts(spark, warehouse.root, folder=folder)
+    extended = derivatives.approx_active_contracts(spark, small_market, "2024-03-01", folder=folder)
+    assert values(extended) == values(derivatives.approx_active_contracts(spark, small_market))
