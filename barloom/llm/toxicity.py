@@ -10,19 +10,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import SPARSE_ROW, SparseRows, run_starts
+from barloom.llm.arrays import SPARSE_ROW, SparseRows
 from barloom.llm.frames import checkpointed, sample_texts
 from barloom.llm.label_model import LabelModel, fit_label_model
 from barloom.llm.optimize import minimize, sigmoid
-from barloom.llm.toxicity_voters import PATTERNS, VIEWS, WORD_LISTS, Voters, count_terms, lexicon, text_terms, view_of
+from barloom.llm.toxicity_voters import PATTERNS, VIEWS, WORD_LISTS, Voters, lexicon, term_matrix, text_terms, view_of
 from barloom.llm.words import map_texts, text_slices
 
-# A term is worth a look if it is in this many toxic texts, and if this share of the texts with it are toxic.
-_MIN_SUPPORT = 1.5
-_MIN_PRECISION = 0.5
+# A term is worth a look if it multiplies the odds of toxicity by this much, with this log-likelihood ratio.
+_MIN_LIFT = 2
+_MIN_EVIDENCE = 6
 # A mined term must find this many more toxic texts, after each clean text that it hits has counted against it.
 _MIN_GAIN = 3
 _FALSE_HIT_COST = 2
@@ -44,32 +44,31 @@ def _valid_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
 
 
-def _evidence(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    """Each repeat of a term adds less. Nothing is divided by the length, so abuse can't hide in a long text."""
-    counts = count_terms(texts, terms)
-    return counts._replace(values=2 - 1 / counts.values)
-
-
 def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The ``limit`` most frequent of the terms that occur mainly in toxic texts."""
+    """The ``limit`` terms whose link with toxicity is least likely to be chance."""
 
     def tally(batches):
         for batch in text_slices(batches):
             rows, terms = text_terms(batch["text"])
-            distinct, columns = np.unique(terms, return_inverse=True)
-            cells = np.sort((rows << 32) + columns)
-            rows, columns = np.divmod(cells[run_starts(cells)], 1 << 32)
+            distinct, columns, texts = np.unique(terms, return_inverse=True, return_counts=True)
             toxic = np.bincount(columns, batch["target"].to_numpy()[rows]).astype(float)
-            yield pa.record_batch({"term": distinct, "texts": np.bincount(columns), "toxic": toxic})
+            yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": texts - toxic})
+
+    (usual,) = sample.agg((F.zeroifnull(F.sum("target")) + 1) / (F.count("*") + 2)).first()
+    tallies = sample.mapInArrow(tally, "term long, toxic double, clean double")
+    totals = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(count: Column, expected_share: float) -> Column:
+        return F.zeroifnull(count * F.log(count / (toxic + clean) / expected_share))
 
-    tallies = sample.mapInArrow(tally, "term long, texts long, toxic double")
-    totals = tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("toxic"), 3).alias("toxic"))
-    telling = totals.where(F.col("toxic") >= F.greatest(F.lit(_MIN_SUPPORT), _MIN_PRECISION * F.col("texts")))
-    return np.sort(telling.orderBy(F.desc("toxic"), "term").limit(limit).toArrow()["term"].to_numpy())
+    evidence = F.round(surprise(toxic, usual) + surprise(clean, 1 - usual), 6)
+    telling = totals.where((toxic / usual >= _MIN_LIFT * clean / (1 - usual)) & (evidence >= _MIN_EVIDENCE))
+    return np.sort(telling.orderBy(evidence.desc(), "term").limit(limit).toArrow()["term"].to_numpy())
 
 
 def _training_matrix(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    features = map_texts(lambda texts: _evidence(texts, terms).to_arrow(), SPARSE_ROW)
+    features = map_texts(lambda texts: term_matrix(texts, terms).to_arrow(), SPARSE_ROW)
     table = sample.select(features.alias("features"), "target", F.xxhash64("text", "target").alias("order"))
     table = table.toArrow().sort_by("order")
     return SparseRows.from_arrow(table["features"]), table["target"].to_numpy()
@@ -164,5 +163,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shuffle, so null ids, repeated rows and other columns make no difference.
     """
     terms, weights, bias = model.terms, model.weights, model.bias
-    score = map_texts(lambda texts: sigmoid(bias + _evidence(texts, terms).times(weights)), "double")
+    score = map_texts(lambda texts: sigmoid(bias + term_matrix(texts, terms).times(weights)), "double")
     return _valid_texts(docs).select("doc_id", score.alias("score"))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barloom.llm.arrays import GOLDEN, SparseRows, find_sorted, mix
+from barloom.llm.arrays import GOLDEN, SparseRows, find_sorted, mix, ranges
 from barloom.llm.words import ALPHANUMERIC, Words
 
 # Abusive English words by kind. Some are harmless in other senses, which is for the label model to find out.
@@ -31,24 +31,32 @@ PATTERNS = {
 STEM_BYTES = (4, 5, 6, 7)
 VIEWS = ("words", *(f"stems_{size}" for size in STEM_BYTES))
 
+# An innocent word may be abuse by insistence. So a term that a text has at least twice, and once in this many words,
+# also counts as a term of its own.
+_WORDS_PER_RECURRENCE = 200
+
 # Patterns of votes are counted on one machine, and this bounds their number.
 MAX_VOTERS = 20
 
-_VIEW_BITS = np.uint64(7)
+_VIEW_BITS = 0b0111
+_RECURRING_BIT = 0b1000
 _SIEVE_BITS = 20
 
 
 def _in_view(hashes: np.ndarray, view: int) -> np.ndarray:
-    return (hashes & ~_VIEW_BITS | np.uint64(view)).view(np.int64)
+    return hashes.view(np.int64) & ~(_VIEW_BITS | _RECURRING_BIT) | view
 
 
 def view_of(terms: np.ndarray) -> np.ndarray:
     """The position in ``VIEWS`` of each term."""
-    return terms & int(_VIEW_BITS)
+    return terms & _VIEW_BITS
+
 
+def text_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text in lower case: the number of the text, and the term's 64-bit hash.
 
-def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of a lower-case word or stem in the texts: the number of its text, and its 64-bit hash."""
+    Given the ``wanted`` terms, most others are sieved out before any sorting.
+    """
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
     heads = words.heads()
     rows, terms = [words.owners], [_in_view(words.hashes(), 0)]
@@ -56,24 +64,30 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         long = np.flatnonzero(words.lengths >= size)
         rows.append(words.owners[long])
         terms.append(_in_view(mix((heads[long] & np.uint64((1 << 8 * size) - 1)) + GOLDEN), view))
-    return np.concatenate(rows), np.concatenate(terms)
-
-
-def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """How often each text has each term of a sorted ``vocabulary``."""
-    rows, terms = text_terms(texts)
-    sieve = np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[vocabulary >> 64 - _SIEVE_BITS] = True
-    likely = np.flatnonzero(sieve[terms >> 64 - _SIEVE_BITS])
-    found, columns = find_sorted(vocabulary, terms[likely])
-    cells, counts = np.unique((rows[likely[found]] << 32) + columns, return_counts=True)
-    return SparseRows(len(texts), cells >> 32, cells & 0xFFFFFFFF, counts)
+    rows, terms = np.concatenate(rows), np.concatenate(terms)
+    if wanted is not None:
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[wanted >> 64 - _SIEVE_BITS] = True
+        likely = np.flatnonzero(sieve[terms >> 64 - _SIEVE_BITS])
+        rows, terms = rows[likely], terms[likely]
+    distinct, codes = np.unique(terms, return_inverse=True)
+    cells, counts = np.unique((rows << 32) + codes, return_counts=True)
+    rows, terms = cells >> 32, distinct[cells & 0xFFFFFFFF]
+    forms = 1 + ((counts > 1) & (counts * _WORDS_PER_RECURRENCE >= words.counts[rows]))
+    return np.repeat(rows, forms), np.repeat(terms, forms) | ranges(0, forms) * _RECURRING_BIT
+
+
+def term_matrix(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
+    """A matrix that is 1 where a text has a term of the sorted ``vocabulary``."""
+    rows, terms = text_terms(texts, vocabulary)
+    found, columns = find_sorted(vocabulary, terms)
+    return SparseRows(len(texts), rows[found], columns, np.ones(len(found)))
 
 
 def lexicon(words: str) -> np.ndarray:
     """The terms for these whole words."""
     _, terms = text_terms(pa.array([words]))
-    return terms[view_of(terms) == 0]
+    return terms[terms & (_VIEW_BITS | _RECURRING_BIT) == 0]
 
 
 @dataclass(frozen=True)
@@ -100,8 +114,8 @@ class Voters:
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, an integer with the bits of the voters that fire."""
         vocabulary = self.vocabulary
-        counts = count_terms(texts, vocabulary)
-        fired = [counts.times(np.isin(vocabulary, terms)) > 0 for terms in self.lexicons.values()]
+        present = term_matrix(texts, vocabulary)
+        fired = [present.times(np.isin(vocabulary, terms)) > 0 for terms in self.lexicons.values()]
         for pattern in self.patterns.values():
             fired.append(pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False))
         return (1 << np.arange(len(fired))) @ np.array(fired, np.int64)
