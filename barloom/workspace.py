@@ -1,5 +1,6 @@
 """Working storage that outlives the loss of an executor."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -38,7 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(rows: DataFrame) -> DataFrame:
+    """A checkpoint inherits the size estimate of its plan, and a join multiplies the estimates of its sides.
+
+    In a loop their digits would multiply with every pass, until planning takes longer than the work. So an estimate
+    beyond all meaning is replaced by Spark's mark for an unknown size.
+    """
+    spark, execution = rows.sparkSession, rows._jdf.queryExecution()
+    if int(execution.analyzed().stats().sizeInBytes()) <= sys.maxsize:
+        return rows
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), rows._jdf.schema(), False), spark)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

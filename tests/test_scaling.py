@@ -145,6 +145,14 @@ def test_a_group_is_numbered_across_partitions(spark, settings):
     assert values(numbered, "id", "number") == [(n, 1 + (n if n < 4000 else n % 10)) for n in range(5000)]
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(5)
+    for _ in range(7):
+        rows = workspace.materialize(rows.join(rows, "id").join(rows, "id"))
+    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 2**63
+    assert values(rows) == [(number,) for number in range(5)]
+
+
 def session_on(master, conf):
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
