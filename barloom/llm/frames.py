@@ -48,10 +48,9 @@ def sample_texts(docs: DataFrame, choices: DataFrame, max_rows: int, max_bytes:
     texts and ``max_bytes`` of them. Empty texts are left out, and copies of a text with the same target count once.
     """
     drawn = choices.where(F.col("doc_id").isNotNull()).select("doc_id", "target", uniform("doc_id").alias("draw"))
-    drawn = drawn.distinct()
     # Thinning first keeps the rows that meet in the top-k step few, however many partitions there are.
     thinned = drawn.where(F.col("draw") * drawn.count() <= 2 * max_rows + 100)
-    chosen = thinned.orderBy("draw", "target").limit(max_rows)
+    chosen = thinned.distinct().orderBy("draw", "target").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.where(F.octet_length("text").between(1, max_bytes))
     texts = checkpointed(texts.select("text", "target").distinct().withColumn("draw", uniform("text", "target")))

@@ -35,6 +35,8 @@ _FURNITURE_WORDS = set(
     consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe""".split()
 )
+# Whole class names or ids for the top of a site, as opposed to the "entry-header" of an article.
+_HEADER_NAMES = {("header",), *((word, "header") for word in ("global", "main", "site", "top"))}
 # First words of class names that describe a layout or a topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = set("category has is layout no tag with without".split())
 
@@ -49,25 +51,31 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """``framing`` says that an enclosing header or form makes text furniture, unless an article is inside it."""
+    """``framed`` says that an enclosing header or form makes text furniture, unless an article is inside it."""
 
     tag: str
     number: int
     zone: int
-    framing: str | None
+    framed: bool
 
 
-def _is_furniture(attributes: str) -> bool:
-    for name, *values in _ATTRIBUTE.findall(attributes):
+def _role(tag: str, attributes: str) -> str:
+    """The tag, or the one that its attributes make it act like: ``aside`` for any furniture, ``header`` or ``main``."""
+    if tag in _FURNITURE_ELEMENTS:
+        return "aside"
+    for name, *values in _ATTRIBUTE.findall(attributes) if tag not in ("html", "body", "main") else ():
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
-            return True
-        if name in ("class", "id", "role"):
-            for token in value.split():
-                parts = [part.lower() for part in _NAME_PART.findall(token)]
-                if not _FURNITURE_WORDS.isdisjoint(parts) and parts[0] not in _DESCRIBING_WORDS:
-                    return True
-    return False
+            return "aside"
+        if (name, value) == ("role", "main") and tag != "article":
+            return "main"
+        for token in value.split() if name in ("class", "id", "role") else ():
+            parts = tuple(part.lower() for part in _NAME_PART.findall(token))
+            if parts in _HEADER_NAMES:
+                return "header"
+            if not _FURNITURE_WORDS.isdisjoint(parts) and parts[0] not in _DESCRIBING_WORDS:
+                return "aside"
+    return tag
 
 
 class Page:
@@ -76,7 +84,7 @@ class Page:
     def __init__(self, source: str):
         self.blocks: list[Block] = []
         self.parents = [0]
-        self._stack = [_Element("", 0, BODY, None)]
+        self._stack = [_Element("", 0, BODY, False)]
         self._open = Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
         parts = _MARKUP.split(source.removeprefix("\N{BYTE ORDER MARK}"))
@@ -96,9 +104,9 @@ class Page:
 
     def _flush(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            _, number, zone, framing = self._stack[-1]
+            _, number, zone, framed = self._stack[-1]
             headline = self._open["h1"] > 0
-            framed = framing and not (headline and zone > BODY)
+            framed = framed and not (headline and zone > BODY)
             mostly_links = zone < ARTICLE and not headline and self._linked > 0.8 * len(text)
             self.blocks.append(Block(text, FURNITURE if framed or mostly_links else zone, number, headline))
         self._pieces, self._linked = [], 0
@@ -111,15 +119,18 @@ class Page:
                 self._end(self._stack[-1].tag)
         if tag in _VOID or tag in _INLINE and tag != "span" or tag == "svg" and attributes.endswith("/"):
             return
-        _, parent, zone, framing = self._stack[-1]
-        if tag in _FURNITURE_ELEMENTS or tag not in ("html", "body", "main") and _is_furniture(attributes):
+        (_, parent, zone, framed), role = self._stack[-1], _role(tag, attributes)
+        if role == "aside":
             zone = FURNITURE
-        elif tag == "main" or tag == "article" and zone != FURNITURE:
-            zone, framing = max(zone, MAIN if tag == "main" else ARTICLE), None
-        elif tag in ("header", "form"):
-            framing = tag
+        elif role == "main":
+            zone, framed = max(zone, MAIN), False
+        elif role == "article" and zone != FURNITURE:
+            # An article within an article is a comment or a teaser.
+            zone, framed = MAIN if self._open["article"] else ARTICLE, False
+        elif role in ("header", "form"):
+            framed = True
         if tag != "span" or zone == FURNITURE:
-            self._stack.append(_Element(tag, len(self.parents), zone, framing))
+            self._stack.append(_Element(tag, len(self.parents), zone, framed))
             self._open[tag] += 1
             self.parents.append(parent)
 

@@ -17,7 +17,17 @@ from barloom.llm.arrays import SPARSE_ROW, SparseRows
 from barloom.llm.frames import checkpointed, sample_texts
 from barloom.llm.label_model import LabelModel, fit_label_model
 from barloom.llm.optimize import minimize, sigmoid
-from barloom.llm.toxicity_voters import PATTERNS, VIEWS, WORD_LISTS, Voters, lexicon, term_matrix, text_terms, view_of
+from barloom.llm.toxicity_voters import (
+    PATTERNS,
+    VIEWS,
+    WORD_LISTS,
+    Voters,
+    is_recurring,
+    lexicon,
+    term_matrix,
+    text_terms,
+    view_of,
+)
 from barloom.llm.words import map_texts, text_slices
 
 # A term is worth a look if it multiplies the odds of toxicity by this much, with this log-likelihood ratio.
@@ -103,7 +113,7 @@ def _fit_voters(texts: DataFrame, labelled: DataFrame, voters: Voters) -> LabelM
     return fit_label_model(len(voters.names), *(column.to_numpy() for column in table.columns))
 
 
-def _fit_classifier(matrix: SparseRows, chances: np.ndarray, width: int, penalty: float) -> tuple[np.ndarray, float]:
+def _fit_classifier(matrix: SparseRows, chances: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, with few weights, none of them negative.
 
     Each weight is the square of a parameter, so a ridge penalty on the parameters is a lasso penalty on the weights.
@@ -114,11 +124,11 @@ def _fit_classifier(matrix: SparseRows, chances: np.ndarray, width: int, penalty
         scores = bias + matrix.times(roots**2)
         errors = sigmoid(scores) - chances
         # One imagined clean text without any term keeps the bias finite and low, even if the sample is all toxic.
-        value = (np.logaddexp(0, scores) - chances * scores).sum() + np.logaddexp(0, bias) + penalty * roots @ roots
-        by_root = 2 * roots * (matrix.transposed_times(errors, width) + penalty)
+        value = (np.logaddexp(0, scores) - chances * scores).sum() + np.logaddexp(0, bias) + penalties @ roots**2
+        by_root = 2 * roots * (matrix.transposed_times(errors, len(roots)) + penalties)
         return value, np.concatenate([[errors.sum() + sigmoid(bias)], by_root])
 
-    fitted = minimize(loss, np.concatenate([[0], np.full(width, 0.1)]), _FITTING_STEPS)
+    fitted = minimize(loss, np.concatenate([[0], np.full(len(penalties), 0.1)]), _FITTING_STEPS)
     return fitted[1:] ** 2, float(fitted[0])
 
 
@@ -152,7 +162,8 @@ def fit_toxicity_model(
     chance = map_texts(lambda batch: label_model.posterior(voters.vote(batch)), "double")
     sample = checkpointed(unlabelled.withColumn("target", chance)).unionByName(labelled)
     terms = np.union1d(_telling_terms(sample, max_terms), voters.vocabulary)
-    weights, bias = _fit_classifier(*_training_matrix(sample, terms), len(terms), penalty)
+    # Recurrence fades in a long text, so it gets weight only where the plain term can't do the job.
+    weights, bias = _fit_classifier(*_training_matrix(sample, terms), penalty * (1 + is_recurring(terms)))
     return ToxicityModel(terms, weights, bias, voters, label_model)
 
 

@@ -52,6 +52,11 @@ def view_of(terms: np.ndarray) -> np.ndarray:
     return terms & _VIEW_BITS
 
 
+def is_recurring(terms: np.ndarray) -> np.ndarray:
+    """Whether each term stands for the insistent use of a word or stem."""
+    return terms & _RECURRING_BIT > 0
+
+
 def text_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct terms of each text in lower case: the number of the text, and the term's 64-bit hash.
 
@@ -87,7 +92,7 @@ def term_matrix(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
 def lexicon(words: str) -> np.ndarray:
     """The terms for these whole words."""
     _, terms = text_terms(pa.array([words]))
-    return terms[terms & (_VIEW_BITS | _RECURRING_BIT) == 0]
+    return terms[(view_of(terms) == 0) & ~is_recurring(terms)]
 
 
 @dataclass(frozen=True)

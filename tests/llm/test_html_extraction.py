@@ -1,5 +1,7 @@
 """The pages and reader comments in this file are made up for the test."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -38,9 +40,11 @@ def test_suffixes_are_sorted_to_the_depth(depth):
         ('<div id="comments"><article>a</article></div><form>b<article>c</article></form>', ["c"]),
         ("<header><h1>site</h1></header><article><header><h1>title</h1>by me</header>text", ["title", "text"]),
         ('<p><a href="/">Home</a> <a href="/x">Our team</a></p><p>see <a href="/">this</a> page', ["see this page"]),
+        ('<div id="site-header">a</div><div class="entry-header">b</div>', ["b"]),
+        ('<div class="sidebar-wrap">a<div role="main">b</div></div>', ["b"]),
         ("<div>" * 50_000 + "deep" + "</x>" * 50_000 + "<a " * 50_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=itertools.count(),
 )
 def test_blocks_outside_the_furniture(source, expected):
     assert [block.text for block in Page(source).blocks if block.zone != FURNITURE] == expected
@@ -61,7 +65,8 @@ def test_an_unmarked_template_goes_whatever_the_sharding(spark, shard_bytes):
 
 def test_an_article_loses_only_what_nearly_all_pages_have(spark):
     bodies = [[prose(number, 60), *[prose("popular", 12)] * (number % 2)] for number in range(10)]
-    pages = [f"<p>outside</p><article><p>{'<p>'.join(body)}<p>{prose('notice', 10)}</article>" for body in bodies]
+    pages = [f"<p>outside</p><article><p>{'<p>'.join(body)}<p>{prose('notice', 10)}" for body in bodies]
+    pages = [f"{page}<article>Reply {number}</article></article>" for number, page in enumerate(pages)]
     assert extracted(spark, [("http://a.test/", page) for page in pages]) == [" ".join(body) for body in bodies]
 
 
