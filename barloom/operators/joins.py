@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.workspace import materialize
@@ -14,16 +14,23 @@ _DEFAULT_BROADCAST_LIMIT = 32 << 20
 _SLOT_BYTES = 8
 
 
+def _extra_bytes(name: str, kind: str) -> Column:
+    """What a value takes beyond its slot. A nested one takes no more than a slot for each two characters of JSON."""
+    if kind in ("string", "binary"):
+        return F.zeroifnull(F.octet_length(name))
+    return F.zeroifnull(F.octet_length(F.to_json(name))) * (_SLOT_BYTES // 2) if "<" in kind else F.lit(0)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and measure ``rows`` of plain columns, and mark them for a broadcast or else for a sort-merge join.
+    """Compute and measure ``rows``, and mark them for a broadcast or else for a sort-merge join.
 
     Left alone, Spark learns a computed table's size only after it has begun to shuffle the minute rows as well, and
     its guess beforehand ignores ``explode``. The limit is 32 MB, or the setting ``spark.barloom.broadcastBytes``.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    text_bytes = sum(F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum((_extra_bytes(*column) for column in rows.dtypes), F.lit(_SLOT_BYTES * (1 + len(rows.columns))))
     rows = materialize(rows)
-    (size,) = rows.agg(F.zeroifnull(F.sum(F.lit(_SLOT_BYTES * (1 + len(rows.columns))) + text_bytes))).first()
+    (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()
     return rows.hint("broadcast" if size <= limit else "merge")
 
 

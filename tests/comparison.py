@@ -11,10 +11,10 @@ from barloom.plans import sql
 from barloom.schemas import TABLES
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, tables=TABLES) -> pa.Table:
     """Run a statement in an in-memory DuckDB with the data folder's tables as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = f"{path}/*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

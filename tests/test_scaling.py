@@ -131,10 +131,11 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, settings)
     assert joined.agg(F.sum("rows")).first()[0] == 90_000
 
 
+@pytest.mark.parametrize("form", ["string", "array"])
 @pytest.mark.parametrize(("text_length", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
-def test_only_a_measured_small_side_is_broadcast(spark, settings, text_length, join):
+def test_only_a_measured_small_side_is_broadcast(spark, settings, text_length, join, form):
     settings({BROADCAST_LIMIT_SETTING: "10000"})
-    side = spark.range(1).selectExpr("explode(sequence(1L, 100L)) AS id", f"repeat('x', {text_length}) AS text")
+    side = spark.range(1).selectExpr("explode(sequence(1L, 100L)) AS id", f"{form}(repeat('x', {text_length})) AS text")
     assert join in final_plan(spark.range(1000).join(broadcast_if_small(side), "id"))
 
 
