@@ -9,6 +9,7 @@ reads each range from its first true record on. Payloads are never shuffled.
 import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -84,7 +85,8 @@ class _Range:
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Range]]:
     for batch in batches:
         for part in batch.to_pylist():
-            system, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", part["path"]))
+            uri = quote(re.sub("^s3a:", "s3:", part["path"]), safe="/:@")
+            system, name = pyarrow.fs.FileSystem.from_uri(uri)
             with system.open_input_file(name) as file:
                 yield part, _Range(file, part["start"], part["end"], part["size"])
 
