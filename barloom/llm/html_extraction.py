@@ -28,6 +28,9 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:
 _SHARD = ["host", "shard"]
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "zone": pa.int8(), "element": pa.int32(), "headline": pa.bool_()}))
 _PARSED = "blocks array<struct<text: string, zone: tinyint, element: int, headline: boolean>>, parents array<int>"
+# However large its pages are, a shard has so many that it takes about this number to nominate a substring. If a single
+# page could, the nominees would grow with the host.
+_NOMINATING_PAGES = 8
 # An article that would keep less than this share of its text is a copy of other pages, and not a template.
 _LEAST_REMAINDER = 0.25
 # Where the markup names no article, it is the smallest element with this share of the unique text.
@@ -56,12 +59,12 @@ def _host() -> Column:
     return F.xxhash64(name, F.when(name.isNull(), F.col("page_id")))
 
 
-def _parsed_shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _parsed_shards(pages: DataFrame, shard_bytes: int, min_pages: float) -> tuple[DataFrame, DataFrame]:
     """The parsed pages, partitioned by ``host`` and ``shard``, and each host's numbers of ``pages`` and ``shards``."""
     source = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     rows = pages.select("page_id", "url", source.alias("text"), _host().alias("host"))
     size = F.sum(F.octet_length("text") + F.zeroifnull(F.octet_length("url")) + 64)
-    shards = F.ceil(size / shard_bytes).alias("shards")
+    shards = F.ceil(F.least(size / shard_bytes, F.count("*") / min_pages)).alias("shards")
     hosts = checkpointed(rows.groupBy("host").agg(F.count("*").alias("pages"), shards))
     large = broadcast_if_small(hosts.where("shards > 1").drop("pages"))
     dealt = rows.join(large, "host", "left").select(
@@ -168,7 +171,7 @@ def extract_main_text(
     is judged by its markup alone. Repeated rows each get their text, and copies of one page don't make a template of
     it. Other columns are ignored. ``shard_bytes`` sizes the tasks, and doesn't change the result.
     """
-    parsed, hosts = _parsed_shards(pages, shard_bytes)
+    parsed, hosts = _parsed_shards(pages, shard_bytes, _NOMINATING_PAGES / rules.page_share)
 
     def on_shards(step, of_host: DataFrame, schema: str) -> DataFrame:
         """Run a step on each shard with the rows of its host. All steps read the pages from one shuffle."""

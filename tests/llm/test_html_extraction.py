@@ -50,13 +50,13 @@ def test_blocks_outside_the_furniture(source, expected):
     assert [block.text for block in Page(source).blocks if block.zone != FURNITURE] == expected
 
 
-@pytest.mark.parametrize("shard_bytes", [1500, 20_000, 1 << 22])
+@pytest.mark.parametrize("shard_bytes", [1, 100_000, 1 << 22])
 def test_an_unmarked_template_goes_whatever_the_sharding(spark, shard_bytes):
     rows, expected = [], []
-    for number in range(80):
+    for number in range(400):
         host = number % 4 == 0
         quoted = [prose("quoted", 12)] * (number % 9 == 0)
-        body = [prose(number, 30), *quoted, prose(f"top of {not host}", 10) if number < 2 else "Short."]
+        body = [prose(number, 30), *quoted, prose(f"top of {not host}", 10) if number < 2 else f"Short{number}."]
         blocks = [prose(f"top of {host}", 10), "Home", *body, prose(f"offer {number % 3}", 9), "Thanks for reading"]
         rows.append((f"https://{'ab'[host]}.test/{number}", "".join(f"<div>{block}</div>" for block in blocks)))
         expected.append(" ".join(body))
@@ -77,9 +77,9 @@ def test_unique_text_beside_the_main_region_goes(spark):
 
 
 def test_copies_of_a_page_keep_their_text(spark):
-    exact = [("http://mirror.test/", f"<p>{prose(1)}")] * 8
+    exact = [("http://mirror.test/", f"<p>{prose(1)}")] * 80
     near = [("http://near.test/", f"<article><p>{prose(2)}<p>{number}</article>") for number in range(8)]
-    expected = [prose(1)] * 8 + [f"{prose(2)} {number}" for number in range(8)]
+    expected = [prose(1)] * 80 + [f"{prose(2)} {number}" for number in range(8)]
     assert extracted(spark, exact + near, shard_bytes=1000) == expected
 
 
