@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import checkpointed, row_key
+from barloom.llm.frames import row_key
 from barloom.operators.joins import broadcast_if_small, join_lookup
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -147,7 +147,7 @@ def _conflicts(swaps: Column) -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Each pair of a document's ``row_key`` and an item's spelling that overlap enough."""
-    items = checkpointed(_item_windows(benchmark, rules))
+    items = broadcast_if_small(_item_windows(benchmark, rules))
     hits = join_lookup(_document_windows(docs, items, rules), items, ["key"])
 
     verbatim = F.col("values") == F.col("item_values")
