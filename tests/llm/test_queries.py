@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from barloom.llm import queries
+from barloom.llm import queries, sql
 from barloom.llm.secrets import find_secrets
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import documents, with_columns_named
 
 TABLES = ["documents", "labels", "benchmark", "embeddings", "pages"]
@@ -51,6 +52,19 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.embedding_duplicates, sql.EMBEDDING_DUPLICATES),
+        (queries.warc_round_trip, sql.WARC_ROUND_TRIP),
+        (queries.text_duplicates, sql.TEXT_DUPLICATES),
+    ],
+    ids=["embeddings", "archives", "texts"],
+)
+def test_query_matches_its_sql(spark, medium_market, query, statement):
+    assert_same_table(query(spark, medium_market).toArrow(), run_sql(statement, medium_market, TABLES))
+
+
 def test_quality_grades_agree_with_the_labels(spark, medium_market):
     rows = with_table(queries.quality_grades(spark, medium_market), medium_market, "labels")
     assert (rows.keep == (rows.quality == 1)).mean() > 0.99
