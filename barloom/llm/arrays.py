@@ -1,5 +1,6 @@
 """NumPy helpers for the flat arrays that tasks get from Arrow batches."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +60,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def slices(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
+    """The start and length of consecutive slices of rows whose sizes add up to about ``limit``. There is always one."""
+    cuts = np.flatnonzero(run_starts(bounds(sizes + 1)[:-1] // limit)).tolist() or [0]
+    return zip(cuts, np.diff([*cuts, len(sizes)]).tolist())
+
+
 def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of those ``values`` that are in the sorted array ``known``, and their positions in it."""
     places = np.searchsorted(known, values)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import from_lists, owners, ranges, to_lists
+from barloom.llm.arrays import from_lists, owners, ranges, slices, to_lists
 from barloom.llm.frames import checkpointed, shuffle_partitions
 from barloom.llm.jaccard_blocks import verified_components
 from barloom.llm.segments import Partitioning, Sets, shingle_sets
@@ -23,7 +23,7 @@ from barloom.llm.words import map_texts, text_slices
 from barloom.operators.components import connected_components
 from barloom.operators.joins import broadcast_if_small, join_lookup
 
-_SETS_PER_SLICE = 256
+_SHINGLES_PER_SLICE = 1 << 16
 
 
 def _summaries(texts: DataFrame, width: int, scheme: Partitioning) -> DataFrame:
@@ -93,8 +93,8 @@ def _postings(sets: DataFrame, scheme: Partitioning) -> DataFrame:
 
     def post_all(batches):
         for batch in batches:
-            for start in range(0, len(batch), _SETS_PER_SLICE):
-                yield from post(batch.slice(start, _SETS_PER_SLICE))
+            for part in slices(batch["shingles"].value_lengths().to_numpy(), _SHINGLES_PER_SLICE):
+                yield from post(batch.slice(*part))
 
     schema = "node long, rank long, band long, spare long, indexed boolean, segment long, key long, deleted boolean"
     return sets.mapInArrow(post_all, schema)

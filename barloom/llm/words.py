@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import GOLDEN, bounds, mix, owners, ranges, run_starts, run_sums
+from barloom.llm.arrays import GOLDEN, bounds, mix, owners, ranges, run_sums, slices
 
 # Tables that say for each byte of UTF-8 whether it belongs to a word.
 NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
@@ -60,10 +60,7 @@ class Words:
 
 
 def _slice_ranges(texts: pa.Array) -> Iterable[tuple[int, int]]:
-    """The start and length of slices of whole texts. There is at least one."""
-    starts = bounds(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]
-    cuts = np.flatnonzero(run_starts(starts // _SLICE_BYTES)).tolist() or [0]
-    return zip(cuts, np.diff([*cuts, len(texts)]).tolist())
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
