@@ -32,6 +32,9 @@ def score_tiles(symbols: DataFrame, scorer: TileScorer, columns: StructType, blo
     arrow_columns = to_arrow_schema(columns)
 
     def score(tile: pa.Table) -> pa.Table:
+        # Hashing can leave a block empty.
+        if len(tile) < len(set(tile["tile"][0].as_py())):
+            return arrow_columns.empty_table()
         blocks = [pa.Table.from_struct_array(members.values) for members in tile["members"]]
         return pa.Table.from_pydict(scorer(blocks[0], blocks[-1]), arrow_columns)
 

@@ -11,17 +11,17 @@ WITH contracts AS (
     UNION ALL
     SELECT table_name, symbol, terms, timestamp, volume, candle_seq, [open, high, low, close], oi
     FROM valid_candles JOIN contracts USING (instrument_token) WHERE oi >= 0 AND list_count(terms) = len(terms)
+), stored AS (
+    SELECT 'equity_1min' AS table_name, symbol, []::VARCHAR[] AS terms, timestamp, volume FROM equity_bars
+    UNION ALL
+    SELECT 'futures_1min', symbol, [expiry::VARCHAR], timestamp, volume FROM futures_bars
+    UNION ALL
+    SELECT 'options_1min', symbol, [expiry::VARCHAR, exchange, strike::VARCHAR, opt_type], timestamp, volume
+    FROM option_bars
 ), bars AS (
-    SELECT * FROM (
-        SELECT table_name, symbol, terms, timestamp, volume, candle_seq FROM loaded
-        UNION ALL SELECT 'equity_1min', symbol, [], timestamp, volume, NULL FROM equity_bars
-        UNION ALL SELECT 'futures_1min', symbol, [expiry::VARCHAR], timestamp, volume, NULL FROM futures_bars
-        UNION ALL SELECT 'options_1min', symbol, [expiry::VARCHAR, exchange, strike::VARCHAR, opt_type], timestamp,
-            volume, NULL FROM option_bars
-    )
-    QUALIFY row_number() OVER (
-        PARTITION BY table_name, symbol, terms, timestamp ORDER BY candle_seq DESC NULLS LAST
-    ) = 1
+    SELECT table_name, symbol, terms, timestamp, arg_max(volume, candle_seq) AS volume FROM loaded GROUP BY ALL
+    UNION ALL
+    SELECT * FROM stored ANTI JOIN loaded USING (table_name, symbol, terms, timestamp)
 ), batches AS (
     SELECT table_name, symbol, count(DISTINCT (terms, timestamp, prices, volume, oi)) AS batch_count,
         min(timestamp)::DATE AS first_date, max(timestamp)::DATE AS last_date

@@ -7,6 +7,7 @@ prices, symbols that only differ in case or spaces, damaged dates and JSON, and
 import datetime as dt
 import json
 import random
+from itertools import chain
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -135,6 +136,17 @@ def _replies(chance):
                 yield from [row] * chance.choice([1, 1, 2])
 
 
+def _replies_with_whole_candles(chance):
+    faults = [{"close": "7"}, {"volume": 1.5}, {"volume": -1}, {"date": 20240101}, {"low": None}, {"oi": "many"}]
+    for number in chance.sample(range(10_000, 11_000), 150):
+        minutes = [f"2024-01-01{chance.choice(' T')}09:1{chance.randint(5, 9)}:00" for _ in range(chance.randint(0, 6))]
+        sent = [candle(None, minute, chance.choice([7, 7.0, 8.05])) for minute in minutes]
+        body = json.dumps([fields | chance.choice([{}] * 20 + faults) for fields in sent])
+        fetch_id = chance.randrange(100, 170)
+        row = {"reply_id": number, "fetch_id": fetch_id, "attempt": 1, "instrument_token": fetch_id % 39}
+        yield row | {"from_date": DAYS[0], "to_date": DAYS[9], "body": chance.choice([body] * 99 + _BAD_BODIES)}
+
+
 def _constituents(chance):
     headers = {
         "broad": [["Company Name", "Industry", "Symbol", "Sector"]],
@@ -219,7 +231,7 @@ def write_odd_market(folder: Path, seed: int) -> str:
         "futures_1min": _inserted(chance, _futures(chance)),
         "options_1min": _inserted(chance, _options(chance)),
         "candles": _candles(chance),
-        "broker_replies": _replies(chance),
+        "broker_replies": chain(_replies(chance), _replies_with_whole_candles(random.Random(seed))),
         "instruments": _instruments(chance),
         "instrument_archive": _archive(chance),
         "constituents": _constituents(chance),
