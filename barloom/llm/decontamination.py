@@ -178,7 +178,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     Each row gets ``doc_id``, ``contaminated`` and ``n_items``. For the item that it covers best, or the lowest of
     several, it also gets ``item_id``, ``coverage``, ``matched_tokens`` and whether values were ``swapped``. A null or
     empty text is clean, and so is everything if the benchmark is empty. Rows with a null or repeated id are each judged
-    by their own text. Other columns are ignored.
+    by their own text, however long. Other columns are ignored. An empty table gives no rows.
     """
     swapped = (F.col("matched_tokens") > F.col("verbatim_tokens")).alias("swapped")
     ranked = F.struct((-F.col("coverage")).alias("rank"), "item_id", swapped, "coverage", "matched_tokens")

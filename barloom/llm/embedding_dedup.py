@@ -183,7 +183,7 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.93, cell
     that it reaches) and ``kept`` (that id is its own). Cosines are in double precision. A row links with nothing if its
     id or label is null, or if its vector is null, empty or zero or has a null or non-finite component. Vectors of
     different lengths never link. Rows with one id count as one vector, the greatest of them. Other columns are ignored.
-    ``cell_size`` sizes the tasks, and doesn't change the result.
+    A tie with the threshold links. An empty table gives no rows. ``cell_size`` sizes the tasks, not the result.
     """
     points, levels = _top_of_tree(checkpointed(_points(embeddings)), cell_size)
     pairs = _node_pairs(levels, min_cosine)

@@ -1,13 +1,30 @@
 """DataFrame helpers that the corpus operators share."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -15,14 +32,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
     A job of several steps then needs the disk space of its largest step, and not that of all steps together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame takes the setting over when it is made.
+    # A DataFrame takes the setting over when it is made.
+    with _SETTINGS_LOCK, _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         releasing = rows.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
     return materialize(releasing)
 
 

@@ -169,7 +169,8 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and the blocks are joined in page
     order by one space. A page without main text, or with null or empty HTML, has an empty text. A page without a host
     is judged by its markup alone. Repeated rows each get their text, and copies of one page don't make a template of
-    it. Other columns are ignored. ``shard_bytes`` sizes the tasks, and doesn't change the result.
+    it. Long pages are read whole. A share that ties with a rule's meets it. Other columns are ignored. An empty table
+    gives no rows. ``shard_bytes`` sizes the tasks, and doesn't change the result.
     """
     parsed, hosts = _parsed_shards(pages, shard_bytes, _NOMINATING_PAGES / rules.page_share)
 

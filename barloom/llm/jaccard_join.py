@@ -148,8 +148,9 @@ def jaccard_components(
     Words are split at ASCII white space, with A to Z in lower case. Each row gets ``doc_id``, ``n_shingles`` and
     ``component_id``, the lowest id that it reaches over links. A text with fewer words than a shingle is one shingle. A
     null or blank text has none and links with nothing. Neither does a row with a null id, whose component is null. Rows
-    with one id are one document, which links through any of its texts. Other columns are ignored. ``block_shingles``
-    sizes the tasks that verify candidates, and doesn't change the result.
+    with one id are one document, which links through any of its texts. Long texts count whole, and a tie with the
+    threshold links. Other columns are ignored. An empty table gives no rows. ``block_shingles`` sizes the tasks that
+    verify candidates, and doesn't change the result.
     """
     scheme = Partitioning(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -129,7 +129,7 @@ def scan_licenses(
     highest ``containment``, the first by name in a tie. Case and punctuation are ignored. A match is left out if a
     better one explains its shingles, as version 3 of a notice explains a near match of version 2. A null or empty text
     has no license, and a template with a null or with fewer words than a shingle never matches. Rows with a null or
-    repeated id are each judged by their own text. Other columns are ignored.
+    repeated id are each judged by their own text, however long. Other columns are ignored. No rows give no rows.
     """
     templates = default_templates(docs.sparkSession) if templates is None else templates
     ranked = F.struct((-F.col("containment")).alias("rank"), "license", "containment")

@@ -80,6 +80,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     replace columns of the same names. It is sorted by ``shuffle_key`` across all partitions. Counts and order depend
     only on the seed and on each row's id and text, which may be null, so a task that is run again gives the same rows.
     Repeated rows each get the same count. A source without a rate is left out, and so is a document that draws zero.
+    Empty and very long texts are repeated like any others. Tied keys come in either order. No rows give no rows.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     packed = docs.select(F.struct("*").alias("doc"), draw.alias("draw"))

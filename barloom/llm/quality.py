@@ -135,9 +135,10 @@ def _selected(score: Column, model: OrdinalModel, min_grade: float, min_probabil
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
     """For each row ``doc_id``, ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and ``keep``.
 
-    A document is kept if its tail probability is at least ``min_probability``. Each whole text is graded on its own,
-    without a shuffle, so null ids, repeated rows and other columns make no difference. A null or blank text has the
-    lowest grade and is not kept. A model that saw no ratings gives null figures and keeps all other texts.
+    A document is kept if its tail probability reaches or ties with ``min_probability``. Each text is graded whole,
+    however long, and on its own, so null ids, repeated rows and other columns make no difference. A null or blank text
+    has the lowest grade and is not kept. A model that saw no ratings gives null figures and keeps all other texts. An
+    empty table gives no rows.
     """
     score = F.col("score")
     expected = F.lit(model.grades[0] if model.grades else None).cast("double")

@@ -134,9 +134,10 @@ def _of_suspects(scanner: SecretScanner, compute: Callable[[str], Any], spark_ty
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
     """For each row ``doc_id`` and ``spans``, the list of ``Span`` in its whole ``text``.
 
-    Per kind, matches are leftmost and don't overlap. An assignment's span starts at its keyword. A null or empty text
-    has no spans. Each row is scanned on its own, without a shuffle, so null ids, repeated rows and other columns make
-    no difference.
+    Per kind, matches are leftmost and don't overlap. An assignment's span starts at its keyword. Spans that start
+    together are in the order of ``KINDS``. A null or empty text has no spans, and a long one is scanned to its end.
+    Each row is scanned on its own, so null ids, repeated rows and other columns make no difference. An empty table
+    gives no rows.
     """
     scanner = scanner or SecretScanner()
     span = pa.struct([("kind", pa.string()), *((name, pa.int32()) for name in Span._fields[1:])])

@@ -170,8 +170,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row ``doc_id`` and ``score``, the chance that its whole ``text`` is toxic.
 
-    A null or empty text scores like any text without a suspect term. Each row is scored by its text alone, without a
-    shuffle, so null ids, repeated rows and other columns make no difference.
+    A null or empty text scores like any text without a suspect term. A term counts wherever it is in a long text.
+    Each row is scored by its text alone, so equal texts tie, and null ids, repeated rows and other columns make no
+    difference. An empty table gives no rows.
     """
     terms, weights, bias = model.terms, model.weights, model.bias
     score = map_texts(lambda texts: sigmoid(bias + term_matrix(texts, terms).times(weights)), "double")

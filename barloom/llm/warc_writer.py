@@ -40,6 +40,7 @@ def warc_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     The payload is the HTML in UTF-8, and empty for null. Among equal payloads of at least ``min_revisit_bytes``, the
     lowest ``page_id`` is the response and the others are revisits of it. Repeated rows give repeated records. A page
     without an id is never revisited, and one without a URL is stored under ``about:blank``. Other columns are ignored.
+    A payload of any length is stored whole. An empty table gives no records.
     """
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     digested = payloads.withColumn("digest", F.sha2("payload", 256))
