@@ -75,7 +75,7 @@ def test_odd_rows(spark, mined_model):
     scored = score_toxicity(docs, mined_model)
     scores = {key: row.score for key, row in by_id(scored).items()}
     assert scored.count() == 6
-    assert 0 < scores[0] == scores[1] <= scores[3] < 0.1 and 0.5 < scores[2] <= scores[None] <= 1
+    assert 0 < scores[0] == scores[1] <= scores[3] < 0.1 and 0.5 < scores[2] == pytest.approx(scores[None])
 
 
 def test_empty_tables(spark):
