@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives in parallel byte ranges, by verifying the chain of record boundaries.
+"""Reading WARC archives in parallel byte ranges, by verifying the chain of record boundaries.
 
 A task that starts in the middle of a file can't tell a record's header from one that is quoted in a payload. So it only
 reports candidates, each with the offset at which its length puts its successor. The true records are those that the
@@ -7,8 +7,8 @@ reads each range from its first true record on. Payloads are never shuffled.
 """
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,9 +24,11 @@ _VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 _FIELD_LINES = re.compile(rb"(?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+")
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _HTTP_CONTENT = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNORECASE)
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _LINE_END = b"\r\n"
 _BLANK_LINE = _LINE_END * 2
 _READ_AHEAD = 1 << 16
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 _BOUNDARIES = pa.schema({"file": pa.int64(), "offset": pa.int64(), "successor": pa.int64(), "exit": pa.int64()})
 _RECORDS = pa.schema(
@@ -35,20 +37,14 @@ _RECORDS = pa.schema(
 )
 
 
-class _Record(NamedTuple):
-    """Where a record and its block start, and where the next record does."""
-
-    start: int
-    block: int
-    successor: int
-
-
 class _Range:
-    """The bytes of a file from ``start`` to ``end``, and as many beyond as its last record needs."""
+    """The bytes of a plain archive from ``start`` to ``end``, and as many beyond as its last record needs."""
+
+    magic = _VERSION_LINE
 
     def __init__(self, file: pa.NativeFile, start: int, end: int, size: int):
         self._file, self._start, self._end, self._size = file, start, end, size
-        self._data = b""
+        self._data = bytearray()
         self._load(end + _READ_AHEAD)
 
     def _load(self, end: int) -> bool:
@@ -57,13 +53,16 @@ class _Range:
         self._data += more
         return bool(more)
 
-    def read(self, start: int, end: int) -> bytes:
-        """The bytes between two offsets of the file."""
+    def _read(self, start: int, end: int) -> bytes:
         self._load(end)
-        return self._data[start - self._start : end - self._start]
+        return bytes(self._data[start - self._start : end - self._start])
 
-    def record_at(self, offset: int) -> _Record | None:
-        """The record at this offset, if a well-formed header with a length that fits the file starts there."""
+    def record(self, offset: int, successor: int) -> bytes:
+        """The record between two boundaries."""
+        return self._read(offset, successor)
+
+    def successor(self, offset: int) -> int | None:
+        """Where the next record starts, if a well-formed header with a length that fits the file is at ``offset``."""
         if not (version := _VERSION_LINE.match(self._data, offset - self._start)):
             return None
         end = _FIELD_LINES.match(self._data, version.end()).end()
@@ -72,14 +71,32 @@ class _Range:
         length = _CONTENT_LENGTH.search(self._data, version.start(), end)
         if not length or not self._data.startswith(_LINE_END, end):
             return None
-        block = self._start + end + len(_LINE_END)
-        successor = block + int(length[1]) + len(_BLANK_LINE)
-        return _Record(offset, block, successor) if successor <= self._size else None
+        successor = self._start + end + len(_LINE_END) + int(length[1]) + len(_BLANK_LINE)
+        return successor if successor <= self._size else None
+
+    def candidates(self) -> list[tuple[int, int]]:
+        """The offset and successor of everything that looks like a record and starts in the range, in order."""
+        offsets = [self._start + found.start() for found in self.magic.finditer(self._data)]
+        return [(at, successor) for at in offsets if at < self._end and (successor := self.successor(at))]
+
 
-    def candidates(self) -> list[_Record]:
-        """Everything that looks like a record and starts in the range, in order."""
-        offsets = [self._start + found.start() for found in _VERSION_LINE.finditer(self._data)]
-        return [record for offset in offsets if offset < self._end and (record := self.record_at(offset))]
+class _GzipRange(_Range):
+    """The same for an archive in which each record is a gzip member of its own."""
+
+    magic = _GZIP_MAGIC
+
+    def record(self, offset: int, successor: int) -> bytes:
+        return zlib.decompress(self._read(offset, successor), _GZIP_FORMAT)
+
+    def successor(self, offset: int) -> int | None:
+        member = zlib.decompressobj(_GZIP_FORMAT)
+        try:
+            while not member.eof and (piece := self._read(offset, offset + _READ_AHEAD)):
+                member.decompress(piece)
+                offset += len(piece)
+        except zlib.error:
+            return None
+        return offset - len(member.unused_data) if member.eof else None
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Range]]:
@@ -87,8 +104,21 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Range]]:
         for part in batch.to_pylist():
             uri = quote(re.sub("^s3a:", "s3:", part["path"]), safe="/:@")
             system, name = pyarrow.fs.FileSystem.from_uri(uri)
+            kind = _GzipRange if name.endswith(".gz") else _Range
             with system.open_input_file(name) as file:
-                yield part, _Range(file, part["start"], part["end"], part["size"])
+                yield part, kind(file, part["start"], part["end"], part["size"])
+
+
+def _parts(record: bytes) -> tuple[bytes | None, bytes | None, bytes | None]:
+    """A record's head, HTTP head and payload. All are None unless it ends where and how it should."""
+    head = record[: record.find(_BLANK_LINE) + len(_BLANK_LINE)]
+    block, length = record[len(head) : -len(_BLANK_LINE)], _CONTENT_LENGTH.search(head)
+    if not (length and int(length[1]) == len(block) and record.endswith(_BLANK_LINE)):
+        return None, None, None
+    if not _HTTP_CONTENT.search(head):
+        return head, None, block
+    http_head, _, payload = block.partition(_BLANK_LINE)
+    return head, http_head, payload
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -99,9 +129,9 @@ def _find_boundaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Each candidate with its successor and its exit, the offset at which its chain leaves the range or breaks off."""
     for part, content in _opened(batches):
         exits, rows = {}, []
-        for record in reversed(content.candidates()):
-            exits[record.start] = exits.get(record.successor, record.successor)
-            rows.append((part["file"], record.start, record.successor, exits[record.start]))
+        for offset, successor in reversed(content.candidates()):
+            exits[offset] = exits.get(successor, successor)
+            rows.append((part["file"], offset, successor, exits[offset]))
         yield _batch(rows, _BOUNDARIES)
 
 
@@ -109,15 +139,9 @@ def _read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Follow the chain through each range, whose ``start`` is known to be on it."""
     for part, content in _opened(batches):
         offset, rows = part["start"], []
-        while offset < part["end"] and (record := content.record_at(offset)):
-            head, block = content.read(offset, record.block), content.read(record.block, record.successor)
-            if block.endswith(_BLANK_LINE):
-                cut = block.find(_BLANK_LINE) + len(_BLANK_LINE) if _HTTP_CONTENT.search(head) else 0
-                parts = (head, block[:cut] or None, block[cut : -len(_BLANK_LINE)])
-            else:
-                parts = (None, None, None)
-            rows.append((part["path"], offset, record.successor - offset, *parts))
-            offset = record.successor
+        while offset < part["end"] and (successor := content.successor(offset)):
+            rows.append((part["path"], offset, successor - offset, *_parts(content.record(offset, successor))))
+            offset = successor
         if offset < part["end"]:
             rows.append((part["path"], offset, part["size"] - offset, None, None, None))
         yield _batch(rows, _RECORDS)
@@ -151,8 +175,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 16 << 20) -> Da
 
     A record has ``path``, ``offset``, ``length``, ``record_type``, ``record_id``, ``refers_to``, ``url``, its whole
     ``head``, and its block as ``http_head`` (null if there is none) and binary ``payload``. Damage is reported as a row
-    of type ``unreadable``, which spans the rest of the file if the chain breaks there. Empty files give no rows. Tasks
-    open the files through PyArrow, so it must support their file system.
+    of type ``unreadable``, which spans the rest of the file if the chain breaks there. Empty files give no rows. A
+    file whose name ends in ``.gz`` must have a gzip member for each record, as is usual. Tasks open the files through
+    PyArrow, so it must support their file system.
     """
     listing = spark.read.format("binaryFile").load(path).where("length > 0")
     files = checkpointed(listing.select(F.monotonically_increasing_id().alias("file"), "path", "length"))

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import random
 from datetime import UTC, datetime
@@ -43,6 +44,15 @@ def test_records_quoted_in_payloads_are_rejected(spark, tmp_path, range_bytes):
     assert [(row.record_type, bytes(row.payload)) for row in found] == [("resource", block) for block in blocks]
 
 
+def test_compressed_members_quoted_in_payloads_are_rejected(spark, tmp_path):
+    # Level 0 leaves the bytes of the inner archive as they are, so each of its members looks like a record.
+    blocks = [gzip.compress(record(b"inner")) * 30, b"\x1f\x8b\x08" * 9, random.Random(0).randbytes(70_000), b""] * 2
+    members = [gzip.compress(record(block), 9 * (number > 3)) for number, block in enumerate(blocks)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members) + members[0][:-9])
+    found = read_warc(spark, str(tmp_path), 48_000).orderBy("offset").collect()
+    assert [row.payload for row in found] == [*blocks, None]
+
+
 def test_damage_is_reported(spark, tmp_path):
     # Deliberately corrupted for the test: a wrong end mark, and a last record that is cut off.
     parts = [record(b"one"), record(b"two")[:-1] + b"?", record(b"three"), record(record(b"quoted") * 9)[:-30]]
