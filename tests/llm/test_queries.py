@@ -72,7 +72,9 @@ def test_quality_grades_agree_with_the_labels(spark, medium_market):
 
 def test_toxicity_is_found_among_the_held_out(spark, large_market):
     rows = with_table(queries.toxicity_scores(spark, large_market), large_market, "labels").query("held_out")
-    assert rows.predicted[rows.toxic == 1].mean() > 0.95 and rows.toxic[rows.predicted == 1].mean() > 0.95
+    assert rows.toxic[rows.predicted == 1].mean() > 0.95
+    # Some junk keeps the toxic label of the text that it was made from, but none of its abuse.
+    assert rows.query("toxic == 1 and quality == 1").predicted.mean() > 0.95
 
 
 def test_quoted_benchmark_items_are_flagged(spark, medium_market):
