@@ -1,6 +1,7 @@
 import html
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pandas as pd
@@ -40,16 +41,18 @@ def with_table(result, folder, name):
 
 
 @pytest.fixture(scope="module")
-def empty_corpus(small_market, tmp_path_factory):
+def results_on_empty_tables(spark, small_market, tmp_path_factory):
+    """Without rows a query keeps one core busy, so several run at once."""
     folder = tmp_path_factory.mktemp("corpus")
     for name in TABLES:
         pq.write_table(pq.read_schema(f"{small_market}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
-    return str(folder)
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, str(folder)).collect(), query) for query in QUERIES}
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_empty_tables_give_no_rows(results_on_empty_tables, query):
+    assert results_on_empty_tables[query].result() == []
 
 
 @pytest.mark.parametrize(
