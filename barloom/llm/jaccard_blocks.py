@@ -77,35 +77,35 @@ def _own_block(family: str) -> Column:
     return F.xxhash64(family, F.pmod(F.xxhash64("rank"), "parts"))
 
 
-def _open_lookups(sets: DataFrame) -> DataFrame:
-    """Each set's part in the lists that are probed and reach over several components and blocks of the first pass."""
-    keys = F.posexplode(F.concat("probes", "lists")).alias("position", "key")
-    ends = sets.select("node", "rank", "label", "block", F.size("probes").alias("probes"), keys)
-    ends = ends.withColumn("probing", F.col("position") < F.col("probes"))
-    spread = (F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))
-    open_keys = ends.groupBy("key").agg((spread & F.max("probing") & ~F.min("probing")).alias("open")).where("open")
-    return join_lookup(ends, open_keys, ["key"], "left_semi").select("node", "rank", "key", "probing")
-
-
-def _second_blocks(active: DataFrame, block_shingles: int) -> DataFrame:
-    """New blocks. A component that fills one gets blocks of its own, which are ``settled`` among themselves."""
-    sized = _with_parts(active, "label", block_shingles)
+def _second_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """New blocks, with their ``load``. A component that fills one gets its own, which are ``settled`` between them."""
+    sized = _with_parts(sets.withColumnRenamed("block", "first_block"), "label", block_shingles)
     settled = F.col("parts") > 1
     family = F.xxhash64(settled, F.when(settled, F.col("label")).otherwise(F.col("anchor")))
     families = sized.withColumns({"family": family, "settled": F.when(settled, F.col("label"))}).drop("parts")
     blocks = _with_parts(families, "family", block_shingles).withColumn("block", _own_block("family"))
-    load = F.sum("weight").over(Window.partitionBy("block"))
-    return blocks.select("node", "rank", "label", "settled", "block", load.alias("load"))
+    return blocks.withColumn("load", F.sum("weight").over(Window.partitionBy("block")))
+
+
+def _open_lists(blocks: DataFrame) -> DataFrame:
+    """Each block's part in the lists that are probed, and that span several components and blocks of the first pass."""
+    place, side = F.struct("load", "block").alias("place"), F.array("settled").alias("side")
+    keys = blocks.select("*", F.posexplode(F.concat("probes", "lists")).alias("position", "key"))
+    probing = (F.col("position") < F.size("probes")).alias("probing")
+    ends = keys.groupBy("key", probing, "settled", "load", "block").agg(
+        *[F.min(name).alias(f"min_{name}") for name in ("label", "first_block")],
+        *[F.max(name).alias(f"max_{name}") for name in ("label", "first_block")],
+    )
+    spread = (F.min("min_label") < F.max("max_label")) & (F.min("min_first_block") < F.max("max_first_block"))
+    open_keys = ends.groupBy("key").agg((spread & F.max("probing") & ~F.min("probing")).alias("open")).where("open")
+    return join_lookup(ends, open_keys, ["key"], "left_semi").select("key", "probing", side, place)
 
 
-def _meetings(lookups: DataFrame, blocks: DataFrame, block_shingles: int) -> DataFrame:
+def _meetings(ends: DataFrame, block_shingles: int) -> DataFrame:
     """Each ``block`` with each ``group`` that it must go to, so that every probe meets every member of its list.
 
     Of two blocks, the lighter one travels to the heavier, which receives its guests about a block's worth at a time.
     """
-    place = F.struct("load", "block").alias("place")
-    ends = lookups.join(blocks, ["node", "rank"]).select("key", "probing", F.array("settled").alias("side"), place)
-    ends = checkpointed(ends.distinct())
     probes = ends.where("probing").select("key", F.col("side")[0].alias("own"), F.col("place").alias("prober"))
     members = ends.where("NOT probing").drop("probing")
     # Sides are paired before blocks are, so the blocks of one large component are never paired with each other.
@@ -129,11 +129,9 @@ def verified_components(allocated: DataFrame, scheme: Partitioning, block_shingl
     every_block = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: F.xxhash64("anchor", part))
     visited = F.when(F.col("rank") == F.col("anchor"), every_block).otherwise(F.array("block"))
     first = _link_groups(sets.withColumn("group", F.explode(visited)), scheme)
-    labelled = checkpointed(_relabelled(sets.drop("shingles", "parts"), first))
+    labelled = checkpointed(_relabelled(sets.select("node", "rank", "label", "anchor", "weight", "block"), first))
 
-    lookups = checkpointed(_open_lookups(labelled))
-    active = labelled.join(lookups.select("node", "rank").distinct(), ["node", "rank"])
-    blocks = checkpointed(_second_blocks(active.select("node", "rank", "label", "anchor", "weight"), block_shingles))
-    visits = _meetings(lookups, blocks, block_shingles)
-    second = _link_groups(join_lookup(allocated.join(blocks, ["node", "rank"]), visits, ["block"]), scheme)
+    blocks = allocated.join(checkpointed(_second_blocks(labelled, block_shingles).drop("anchor")), ["node", "rank"])
+    visits = _meetings(checkpointed(_open_lists(blocks)), block_shingles)
+    second = _link_groups(join_lookup(blocks, visits, ["block"]), scheme)
     return _relabelled(labelled.select("node", "label").distinct(), second).withColumnRenamed("label", "root")
