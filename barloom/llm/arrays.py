@@ -9,6 +9,9 @@ import pyarrow as pa
 # An odd number with evenly spread bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# Sparse products go through this many entries at a time, which keeps their working arrays small.
+_ENTRIES_PER_STEP = 1 << 18
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finalizer of SplitMix64."""
@@ -112,11 +115,18 @@ class SparseRows(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The matrix times a vector."""
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.height).astype(float)
+        return self._sums(weights, self.columns, self.rows, self.height)
 
     def transposed_times(self, weights: np.ndarray, width: int) -> np.ndarray:
         """The transposed matrix times a vector."""
-        return np.bincount(self.columns, weights[self.rows] * self.values, width).astype(float)
+        return self._sums(weights, self.rows, self.columns, width)
+
+    def _sums(self, weights: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+        sums = np.zeros(size)
+        for start in range(0, len(self.values), _ENTRIES_PER_STEP):
+            part = slice(start, start + _ENTRIES_PER_STEP)
+            sums += np.bincount(targets[part], weights[sources[part]] * self.values[part], size)
+        return sums
 
     def to_arrow(self) -> pa.StructArray:
         """A column of type ``SPARSE_ROW``. The entries must be in the order of their rows."""
@@ -125,10 +135,10 @@ class SparseRows(NamedTuple):
         return pa.StructArray.from_arrays(fields, ["columns", "values"])
 
     @classmethod
-    def from_arrow(cls, column: pa.ChunkedArray) -> "SparseRows":
+    def from_arrow(cls, column: pa.Array | pa.ChunkedArray) -> "SparseRows":
         """The matrix in a column of type ``SPARSE_ROW``."""
         (columns, lengths), (values, _) = map(from_lists, column.flatten())
-        return cls(len(lengths), owners(lengths), columns.astype(np.int64), values)
+        return cls(len(lengths), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), columns, values)
 
 
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"

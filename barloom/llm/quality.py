@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import GOLDEN, SPARSE_ROW, SparseRows, mix, run_starts
+from barloom.llm.arrays import GOLDEN, SPARSE_ROW, SparseRows, from_lists, mix, run_starts
 from barloom.llm.frames import sample_texts
 from barloom.llm.optimize import minimize, sigmoid
 from barloom.llm.words import Words, map_texts
@@ -80,6 +80,17 @@ def ordinal_loss(
     return losses.mean() + penalty / 2 * weights @ weights, np.concatenate([by_parameter, by_weight])
 
 
+def _fit(sample: pa.Table, width: int, penalty: float) -> pa.Table:
+    """One row with the fields of the model that fits the sample best."""
+    sample = sample.sort_by("order")
+    grades, levels = np.unique(sample["target"].to_numpy(), return_inverse=True)
+    features, cuts = SparseRows.from_arrow(sample["features"]), len(grades) - 1
+    fitted = np.zeros(cuts + width)
+    if cuts:
+        fitted = minimize(lambda point: ordinal_loss(point, features, levels, penalty), fitted, _FITTING_STEPS)
+    return pa.table({"grades": [grades], "thresholds": [_thresholds(fitted[:cuts])], "weights": [fitted[cuts:]]})
+
+
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
@@ -90,7 +101,7 @@ def fit_quality_model(
 ) -> OrdinalModel:
     """Learn from ``ratings`` (``doc_id`` and a numeric ``grade``, higher is better) of ``docs`` (``doc_id``, ``text``).
 
-    The fit sees a random sample of at most ``max_rows`` rated texts with ``max_bytes`` in all. Ratings without a
+    One task fits a random sample of at most ``max_rows`` rated texts with ``max_bytes`` in all. Ratings without a
     document, a text or a finite grade are ignored. Repeated ratings count once, and differing ones each count.
     """
     grade = F.col("grade").cast("double")
@@ -100,14 +111,10 @@ def fit_quality_model(
         F.xxhash64("text", "target").alias("order"),
         map_texts(lambda texts: text_features(texts, width).to_arrow(), SPARSE_ROW).alias("features"),
     )
-    table = sample.toArrow().sort_by("order")
-    grades, levels = np.unique(table["target"].to_numpy(), return_inverse=True)
-    cuts = len(grades) - 1
-    if cuts < 1:
-        return OrdinalModel(tuple(grades.tolist()), (), np.zeros(width))
-    features = SparseRows.from_arrow(table["features"])
-    fitted = minimize(lambda at: ordinal_loss(at, features, levels, penalty), np.zeros(cuts + width), _FITTING_STEPS)
-    return OrdinalModel(tuple(grades.tolist()), tuple(_thresholds(fitted[:cuts]).tolist()), fitted[cuts:])
+    schema = "grades array<double>, thresholds array<double>, weights array<double>"
+    fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows, width, penalty), schema).toArrow()
+    grades, thresholds, weights = (from_lists(column)[0] for column in fitted.columns)
+    return OrdinalModel(tuple(grades.tolist()), tuple(thresholds.tolist()), weights if len(grades) else np.zeros(width))
 
 
 def _score(weights: np.ndarray) -> Column:
