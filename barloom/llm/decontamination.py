@@ -64,7 +64,7 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _template(tokens: Column) -> Column:
+def _template(tokens: Column, lowered_tokens: Column) -> Column:
     def canonical(token: Column, lowered: Column) -> Column:
         return (
             F.when(lowered.between("0", ":") | lowered.isin(_NUMBER_WORDS), NUMBER)
@@ -73,16 +73,17 @@ def _template(tokens: Column) -> Column:
             .otherwise(lowered)
         )
 
-    return F.zip_with(tokens, F.transform(tokens, F.lower), canonical)
+    return F.zip_with(tokens, lowered_tokens, canonical)
 
 
 def canonical_template(text: Column) -> Column:
     """A text's tokens in lower case, with ``<number>``, ``<name>`` and ``<unit>`` in place of those values."""
-    return _template(_tokens(text))
+    return _template(_tokens(text), F.transform(_tokens(text), F.lower))
 
 
 def _with_template(rows: DataFrame, text: Column) -> DataFrame:
-    return rows.withColumn("tokens", _tokens(text)).withColumn("template", _template(F.col("tokens")))
+    tokens = rows.withColumn("tokens", _tokens(text)).withColumn("lowered", F.transform("tokens", F.lower))
+    return tokens.withColumn("template", _template(F.col("tokens"), F.col("lowered")))
 
 
 def _in_window(array: str) -> Column:
@@ -97,7 +98,12 @@ def _windows(rows: DataFrame) -> DataFrame:
 
 
 def _window_values() -> Column:
-    return F.transform(_in_window("tokens"), F.lower)
+    """A plain slice, which Spark takes as it makes each window.
+
+    A lambda here would run in a later step. Until then Spark would hold all windows of a text, each with a copy of all
+    its tokens, which takes memory by the square of the text's length.
+    """
+    return _in_window("lowered")
 
 
 def _is_slot(token: Column) -> Column:

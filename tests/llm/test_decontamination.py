@@ -68,3 +68,8 @@ def test_odd_rows(spark, benchmark, settings):
 def test_empty_tables(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).isEmpty()
     assert drop_contaminated(documents(spark, [PASSAGE]), spark.createDataFrame([], BENCHMARK)).count() == 1
+
+
+def test_a_long_text_that_matches_throughout_is_dropped_without_exhausting_memory(spark, benchmark):
+    docs = documents(spark, [f"{PASSAGE}\n" * 1000, prose(3)])
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [1]
