@@ -73,3 +73,9 @@ def test_empty_tables(spark, benchmark):
 def test_a_long_text_that_matches_throughout_is_dropped_without_exhausting_memory(spark, benchmark):
     docs = documents(spark, [f"{PASSAGE}\n" * 1000, prose(3)])
     assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [1]
+
+
+def test_a_long_text_that_matches_throughout_is_checked_to_its_end(spark, benchmark):
+    docs = documents(spark, [f"{PASSAGE.upper()}\n" * 1000 + SUM])
+    (verdict,) = flag_contamination(docs, benchmark).collect()
+    assert (verdict.n_items, verdict.item_id, verdict.matched_tokens, verdict.swapped) == (2, 2, 40, False)
