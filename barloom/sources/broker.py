@@ -11,7 +11,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,8 +22,8 @@ from barloom.operators.fetching import fetch_outcomes, stacked_candles, with_can
 from barloom.operators.joins import broadcast_if_small
 from barloom.operators.rows import absent_from
 from barloom.schemas import CANDLE_FIELDS, INT, LONG, TEXT, schema
-from barloom.sources.folders import appending, read_folder
-from barloom.workspace import materialize
+from barloom.sources.folders import appending, read_folder, write_folder
+from barloom.workspace import materialize, new_folder
 
 # One call to the broker: (instrument token, first date, last date, interval) to candles with the usual fields.
 History = Callable[[int, dt.date, dt.date, str], Iterable[Mapping]]
@@ -34,6 +34,13 @@ _REPLY = schema(fetch_id=LONG, reply_id=LONG, attempt=INT, error_type=TEXT, erro
 # More candles than one reply can hold. Numbering windows in these steps orders a symbol's candles as they were sent.
 _CANDLES_PER_WINDOW = 1 << 31
 
+# A lane hands its replies to Spark once it has this many, or this many characters in their bodies.
+_BATCH_REPLIES = 1000
+_BATCH_CHARACTERS = 1 << 20
+
+# A commit has at most this many times the windows of the one before, whose pace it is planned by.
+_COMMIT_GROWTH = 8
+
 
 class FetchError(RuntimeError):
     """The broker didn't deliver every window. ``delivered`` has the candles of those that it did."""
@@ -139,29 +146,60 @@ class LiveBroker:
     """Calls the broker from executors, with one task for each lane of the rate limit.
 
     ``connect`` runs once in each task and returns the :data:`History` function of a logged-in client. Replies are
-    committed after about ``windows_per_commit`` windows, which is the most that a stop or a lost task can cost.
+    committed after about ``windows_per_commit`` windows, or after as many as the broker last answered in
+    ``seconds_per_commit`` if those are more. That is the most that a stop or a lost task can cost.
     """
 
     connect: Callable[[], History]
     limit: RateLimit = RateLimit()
     windows_per_commit: int = 2000
+    seconds_per_commit: float = 30
 
     def _call(self, fetches: DataFrame, columns: StructType, keep_going: bool) -> DataFrame:
         arrow_columns, connect, limit = to_arrow_schema(columns), self.connect, self.limit
+        most_credit = self.windows_per_commit
 
-        def work_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def lane_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             history, turns, credit = connect(), limit.turns(TaskContext.get().partitionId()), 0
             for batch in batches:
                 for fetch in batch.to_pylist():
                     calls = list(_attempts(history, fetch, turns, limit.sleep))
-                    yield pa.RecordBatch.from_pylist(calls, arrow_columns)
-                    credit += -1 if "error_type" in calls[-1] else 1
+                    yield from calls
+                    credit = min(credit + (-1 if "error_type" in calls[-1] else 1), most_credit)
                     if credit < 0 and not keep_going:
                         return
 
+        def work_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, characters = [], 0
+            for reply in lane_replies(batches):
+                held.append(reply)
+                characters += len(reply.get("body", ""))
+                if len(held) >= _BATCH_REPLIES or characters >= _BATCH_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(held, arrow_columns)
+                    held, characters = [], 0
+            if held:
+                yield pa.RecordBatch.from_pylist(held, arrow_columns)
+
         lanes = fetches.repartition(limit.lanes, *_WINDOW).sortWithinPartitions("tries", *_WINDOW)
         return lanes.mapInArrow(work_lane, columns)
 
+    def _commits(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """The fetches of each commit. The time until the next are asked for tells the broker's pace.
+
+        Fetches are dealt into turns of ``windows_per_commit`` and stored in that order, so a commit reads only its own.
+        """
+        turns = math.ceil(pending.count() / self.windows_per_commit)
+        turn = F.when(F.isnull("tries"), F.pmod(F.xxhash64(*_WINDOW), F.lit(turns))).otherwise(turns - 1)
+        queue = pending.withColumn("turn", turn)
+        if turns > 1:
+            queue = write_folder(queue.orderBy("turn"), new_folder(pending.sparkSession, "pending"))
+        done, step = 0, 1
+        while done < turns:
+            began = time.perf_counter()
+            yield queue.where(F.col("turn").between(done, done + step - 1)).drop("turn")
+            done += step
+            step = max(1, int(step * min(_COMMIT_GROWTH, self.seconds_per_commit / (time.perf_counter() - began))))
+
     def replies(self, windows: DataFrame, path: str, keep_going: bool = True) -> DataFrame:
         """Call for the windows that have no readable answer at ``path`` yet, and land a row there for each call.
 
@@ -178,12 +216,10 @@ class LiveBroker:
         pending = absent_from(wanted, answered).join(tries, _WINDOW, "left")
         pending = materialize(pending.withColumn("fetch_id", first_id + F.monotonically_increasing_id()))
 
-        commits = math.ceil(pending.count() / self.windows_per_commit)
-        turn = F.when(F.isnull("tries"), F.pmod(F.xxhash64(*_WINDOW), F.lit(commits))).otherwise(commits - 1)
-        for number in range(commits):
-            fetches = pending.where(turn == number)
-            appending(self._call(fetches, columns, keep_going)).parquet(path)
-            if not (keep_going or fetches.join(read_folder(spark, path, columns), "fetch_id", "left_anti").isEmpty()):
+        for fetches in self._commits(pending):
+            calls, made = self._call(fetches, columns, keep_going), Observation()
+            appending(calls.observe(made, F.count_if(F.col("attempt") == 1).alias("fetches"))).parquet(path)
+            if not keep_going and made.get["fetches"] < fetches.count():
                 break
         landed = read_folder(spark, path, columns)
         latest = landed.join(wanted, _WINDOW, "left_semi").groupBy(_WINDOW).agg(F.max("fetch_id").alias("fetch_id"))

@@ -210,6 +210,18 @@ def test_a_failed_window_costs_no_other_and_only_it_is_fetched_again(loader_for,
     assert len(logged(log, "call")) == 27 + 26
 
 
+@pytest.mark.parametrize(("seconds", "commits"), [(3600, 2), (0, 9)])
+def test_commits_grow_only_while_the_broker_answers_within_their_time(spark, tmp_path, seconds, commits):
+    dates = [f"DATE '2024-01-02' AS window_{end}" for end in ("start", "end")]
+    windows = spark.range(1800).selectExpr("id AS instrument_token", "'day' AS bar_interval", *dates)
+    limit = RateLimit(1e6, lanes=1, sleep=lambda seconds: None)
+    broker = LiveBroker(lambda: lambda *request: [], limit, windows_per_commit=200, seconds_per_commit=seconds)
+    replies = broker.replies(windows, str(tmp_path / "replies"), keep_going=False)
+    assert values(replies, "instrument_token") == [(token,) for token in range(1800)]
+    files = list((tmp_path / "replies").glob("part-*"))
+    assert (len(files), sum(pq.read_metadata(file).num_rows for file in files)) == (commits, 1800)
+
+
 def test_a_subclass_of_the_throttling_error_is_retried(spark, tmp_path):
     def history(*request):
         raise type("Busy", (type(THROTTLED[0], (Exception,), {}),), {})(THROTTLED[1])
