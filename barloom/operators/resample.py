@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barloom.functions.times import bucket_start, period_start, second_of_day, seconds
 from barloom.market import CALENDAR_WIDTHS, INTRADAY_WIDTHS, SESSION_OPEN
 from barloom.operators.bars import current_bars
+from barloom.operators.rows import gathered_by
 from barloom.schemas import SHARE_ID
 
 
@@ -35,16 +36,14 @@ def roll_up(bars: DataFrame, order: str) -> list[Column]:
 def resample_intraday(rows: DataFrame, widths: Collection[str], instrument: Sequence[str] = SHARE_ID) -> DataFrame:
     """Bars of each named fixed width, in buckets that are aligned to the session open.
 
-    Bars are shuffled once, by a span that every width divides. All widths are then built inside those partitions.
+    Bars are shuffled once, by a span that every width divides. All widths are then built inside those partitions,
+    whose number follows the count of ``rows``.
     """
     chosen = _chosen(widths, INTRADAY_WIDTHS)
     span = math.lcm(*chosen.values())
-    bars = (
-        current_bars(rows, instrument)
-        .withColumn("span_start", bucket_start("timestamp", span))
-        .repartition(*instrument, "span_start")
-        .withColumn("elapsed", F.pmod(second_of_day("timestamp") - SESSION_OPEN, span))
-    )
+    bars = current_bars(rows, instrument).withColumn("span_start", bucket_start("timestamp", span))
+    bars = gathered_by(bars, [*instrument, "span_start"], rows.count())
+    bars = bars.withColumn("elapsed", F.pmod(second_of_day("timestamp") - SESSION_OPEN, span))
     elapsed = F.col("elapsed")
     buckets = [
         F.struct(F.lit(name).alias("width"), (elapsed - elapsed % length).alias("offset"))

@@ -1,14 +1,18 @@
 """Picking, comparing and numbering rows by key, in ways that hold up when one key has most of them."""
 
 import datetime as dt
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.workspace import materialize
 
+ROWS_PER_TASK_SETTING = "spark.barloom.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 250_000
+
 _GROUPS_PER_PERIOD = 32
 
 
@@ -75,6 +79,26 @@ def stacked(parts: Mapping[str, DataFrame], column: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items()])
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About the most rows that a task of a heavy step gets: 250,000, or the setting ``spark.barloom.rowsPerTask``."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def gathered_by(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Bring each key's rows together, with a partition for every :func:`rows_per_task` of ``row_count``.
+
+    Left alone, Spark sizes partitions by their compressed bytes, and never makes more than its setting. That is too few
+    for a step that multiplies its rows or sorts them several times. Small tables are still left to Spark.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(row_count / rows_per_task(spark))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*key)
+    # With fewer partitions than usual, a join on the key would shuffle the rows again.
+    return rows.repartition(max(needed, usual), *key)
+
+
 def spread_by(rows: DataFrame, period: Column, series: Sequence[str]) -> DataFrame:
     """Deal ``rows`` out for writing: by period, and within one to a few dozen groups of the ``series`` columns.
 

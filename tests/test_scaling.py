@@ -1,5 +1,6 @@
 """The properties of the physical plans that large and skewed tables depend on."""
 
+import math
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,9 +12,10 @@ from barloom import workspace
 from barloom.operators.bars import current_bars
 from barloom.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_lookup
 from barloom.operators.revisions import revision_history
-from barloom.operators.rows import absent_from, numbered_within
+from barloom.operators.rows import ROWS_PER_TASK_SETTING, absent_from, numbered_within
 from barloom.plans import sql
 from barloom.plans.catalog import all_queries
+from barloom.sources.dataset import read_table
 from barloom.sources.folders import read_folder
 from tests.builders import final_plan, values
 from tests.comparison import assert_same_table, run_sql
@@ -60,6 +62,16 @@ def test_all_widths_share_one_shuffle_of_the_bars(spark, small_market):
     assert final_plan(QUERIES["resample_intraday"](spark, small_market)).count("Exchange") == 2
 
 
+@pytest.mark.parametrize("name", ["resample_intraday"])
+def test_more_bars_take_more_partitions_than_the_session_has(spark, odd_market, settings, name):
+    count = read_table(spark, odd_market, "equity_1min").count()
+    settings({**NOTHING_IS_SMALL, ROWS_PER_TASK_SETTING: str(count // 20)})
+    result = QUERIES[name](spark, odd_market)
+    plan = final_plan(result)
+    assert f", {math.ceil(count / (count // 20))}), REPARTITION_BY_NUM" in plan and plan.count("FileScan") == 1
+    assert_same_table(result.toArrow(), run_sql(sql.statements()[name], odd_market))
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, small_market):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(QUERIES["top_movers"](spark, small_market)))
 
