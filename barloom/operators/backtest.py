@@ -10,6 +10,7 @@ from barloom.functions.times import in_session, second_of_day
 from barloom.market import MINUTE, SESSION_OPEN
 from barloom.operators.bars import current_bars
 from barloom.operators.daily import SYMBOL_DAY
+from barloom.operators.rows import gathered_by
 
 _TRADE = ["range_minutes", *SYMBOL_DAY]
 
@@ -32,7 +33,7 @@ def opening_range_trades(rows: DataFrame, range_minutes: Sequence[int]) -> DataF
     above, below = close > F.col("top"), close < F.col("bottom")
     entered, is_long = moment > F.col("signal.timestamp"), F.col("signal.close") > F.col("top")
     trades = (
-        bars.repartition(*SYMBOL_DAY)
+        gathered_by(bars, SYMBOL_DAY, rows.count())
         .withColumn("range_minutes", F.explode(F.lit(sorted(set(range_minutes)))))
         .withColumns({"top": F.max(opening).over(day), "bottom": F.min(opening).over(day)})
         .withColumn("signal", first_where(above | below).over(day))
