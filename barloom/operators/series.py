@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import midnight, period_start
 from barloom.operators.bars import current_bars
-from barloom.operators.rows import top_rows
+from barloom.operators.rows import gathered_by, top_rows
 
 _SYMBOL_WEEK = ["symbol", "week"]
 
@@ -20,13 +20,13 @@ _BLOCK_BARS = 512
 
 
 def _weekly_closes(rows: DataFrame) -> DataFrame:
-    """The closes, partitioned by symbol and week.
+    """The closes, partitioned by symbol and week, in partitions whose number follows the count of ``rows``.
 
     Every use of the result reads the same shuffle files. For that they must have the same plan, so the null filter that
     a join would add to one of them is stated for all.
     """
     bars = current_bars(rows).select("symbol", period_start("date", "week").alias("week"), "timestamp", "close")
-    return bars.where(F.col("symbol").isNotNull() & F.col("week").isNotNull()).repartition(*_SYMBOL_WEEK)
+    return gathered_by(bars.where(F.col("symbol").isNotNull() & F.col("week").isNotNull()), _SYMBOL_WEEK, rows.count())
 
 
 def _with_carry(bars: DataFrame, carry: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def test_all_widths_share_one_shuffle_of_the_bars(spark, small_market):
     assert final_plan(QUERIES["resample_intraday"](spark, small_market)).count("Exchange") == 2
 
 
-@pytest.mark.parametrize("name", ["resample_intraday", "breakout_backtest"])
+@pytest.mark.parametrize("name", ["resample_intraday", "breakout_backtest", "max_drawdown", "rolling_price_bands"])
 def test_more_bars_take_more_partitions_than_the_session_has(spark, odd_market, settings, name):
     count = read_table(spark, odd_market, "equity_1min").count()
     settings({**NOTHING_IS_SMALL, ROWS_PER_TASK_SETTING: str(count // 20)})
