@@ -1,16 +1,24 @@
 """What all streaming jobs share: running the batches, and looking up the history of what a batch touches."""
 
+import math
+import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import dated
 from barloom.operators.daily import SYMBOL_DAY
 from barloom.operators.joins import broadcast_if_small, join_lookup
-from barloom.operators.rows import distinct_dates
+from barloom.operators.rows import distinct_dates, rows_per_task
 from barloom.sources.keyed_table import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+# About the most that a row of a bar table takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 64
+
 
 def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> None:
     """Call ``process(rows, batch_id)`` for every batch that has landed since the last run, then return."""
@@ -18,6 +26,26 @@ def drain(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], No
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _bytes(size: str) -> int:
+    """A size setting such as ``64m`` as a number."""
+    count, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(count) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def fitted_session(batch: DataFrame) -> SparkSession:
+    """The stream's own copy of the session, set so that a larger ``batch`` takes more tasks and not larger ones.
+
+    Bars take over ten times the space in an aggregate that they take in a file, so Spark's usual task sizes are too
+    large for them. Settings that are finer already stay, and the session that started the stream is left as it is.
+    """
+    session = batch.sparkSession
+    conf, rows = session.conf, rows_per_task(session)
+    conf.set(_PARTITIONS, max(int(conf.get(_PARTITIONS)), math.ceil(batch.count() / rows)))
+    for setting in _TASK_SIZES:
+        conf.set(setting, min(_bytes(conf.get(setting)), rows * _SHUFFLED_ROW_BYTES))
+    return session
+
+
 def touched_by(batch: DataFrame, batch_id: int) -> Callable[[KeyedTable], DataFrame]:
     """A function that reads a table's rows on just the symbol-days on which ``batch`` has a row."""
     if batch_id == 0:

@@ -18,7 +18,7 @@ from barloom.schemas import BAR_VALUES, DATE, DOUBLE, FLAG, INT, LONG, TEXT, WAL
 from barloom.sources.folders import read_folder
 from barloom.sources.keyed_table import KeyedTable, Layout
 from barloom.sources.warehouse import Warehouse
-from barloom.streaming.batches import before_batch, drain, touched_by, versioned
+from barloom.streaming.batches import before_batch, drain, fitted_session, touched_by, versioned
 from barloom.workspace import run_together
 
 DAILY_METRICS = Layout(
@@ -82,11 +82,12 @@ def maintain_view(
     ``derive`` takes the rows of each stream, and must work on each symbol and day separately. A batch is logged, the
     symbol-days that it touches are derived again, and the results that differ from the stored ones are appended.
     """
-    spark = next(iter(streams.values())).sparkSession
-    view = KeyedTable(spark, f"{folder}/view", layout)
-    logs = {name: Warehouse(spark, folder).bars(name) for name in streams}
+    path = f"{folder}/view"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = fitted_session(batch)
+        view = KeyedTable(spark, path, layout)
+        logs = {name: Warehouse(spark, folder).bars(name) for name in streams}
         appends = [partial(log.append, batch.where(F.col("table") == name)) for name, log in logs.items()]
         touched, *_ = run_together(spark, lambda: touched_by(batch, batch_id), *appends)
         new = derive(*map(touched, logs.values())).select(layout.content)
@@ -96,7 +97,7 @@ def maintain_view(
 
     tagged = [rows.withColumn("table", F.lit(name)) for name, rows in streams.items()]
     drain(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), folder, process)
-    return view
+    return KeyedTable(tagged[0].sparkSession, path, layout)
 
 
 def maintain_daily_metrics(rows: DataFrame, folder: str) -> KeyedTable:

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.operators.resample import resample_intraday
+from barloom.operators.rows import ROWS_PER_TASK_SETTING
 from barloom.plans import sql, streams
 from barloom.sources.dataset import stream_table
 from barloom.sources.keyed_table import KeyedTable
@@ -83,6 +85,23 @@ def test_one_run_takes_several_batches_and_rewrites_only_what_changed(spark, lan
     assert values(view.rows(), "version") == [(0,), (0,), (0,), (1,)]
 
 
+def test_a_large_batch_takes_more_tasks_and_leaves_the_session_alone(spark, landing, settings, tmp_path):
+    settings({ROWS_PER_TASK_SETTING: "5"})
+    landing.land_bars(*[bar("A", f"2024-01-02 10:{minute:02}", 1) for minute in range(60)])
+    names, seen = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"], []
+    before = [spark.conf.get(name) for name in names]
+
+    def derive(rows):
+        seen.append((rows.sparkSession.conf.get(names[0]), rows.rdd.getNumPartitions() > len(rows.inputFiles())))
+        return resample_intraday(rows, ["5m"])
+
+    rows = stream_table(spark, str(landing.folder), "equity_1min")
+    view = views.maintain_view({"equity_1min": rows}, derive, views.FIVE_MINUTE_BARS, str(tmp_path / "job"))
+    assert values(view.current(), "bar_count") == [(5,)] * 12
+    assert seen == [("12", True)]
+    assert [spark.conf.get(name) for name in names] == before
+
+
 def test_a_file_with_an_old_modification_time_is_not_skipped(landing, run):
     landing.land_bars(bar("A", "2024-01-02 09:15", 1))
     run(streams.stream_daily_metrics)
