@@ -16,9 +16,14 @@ def different_candles(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.groupBy(layout.content).agg(F.max("ingest_seq").alias("ingest_seq"))
 
 
+def latest_of_different(candles: DataFrame, layout: Layout) -> DataFrame:
+    """Each key's last row among :func:`different_candles`, with their number as ``candles``."""
+    return latest_rows(candles, layout.key, "ingest_seq", F.count("*").alias("candles"))
+
+
 def latest_with_counts(rows: DataFrame, layout: Layout) -> DataFrame:
     """Each key's last row, with its number of different ``candles``."""
-    return latest_rows(different_candles(rows, layout), layout.key, "ingest_seq", F.count("*").alias("candles"))
+    return latest_of_different(different_candles(rows, layout), layout)
 
 
 def load_bars(warehouse: Warehouse, name: str, bars: DataFrame, batch: str | None = None) -> None:

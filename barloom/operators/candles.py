@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import is_count, is_finite
 from barloom.functions.times import parse_date, parse_wall_clock
 from barloom.market import CALL, FUTURE, HOME_EXCHANGE, PUT
-from barloom.operators.joins import join_lookup
+from barloom.operators.joins import broadcast_if_small, join_lookup
 from barloom.operators.rows import first_listed
 from barloom.schemas import BAR_VALUES, CANDLE_FIELDS, EQUITY_BARS, PRICES, STRIKE
 
@@ -52,7 +52,8 @@ def _check_derivatives(candles: DataFrame, instruments: DataFrame, kinds: list[s
     described = first_listed(instruments, _TOKEN, "instrument_type", "exchange", "name", "expiry", "strike")
     contracts = described.where(F.col("instrument_type").isin(kinds))
     contracts = contracts.select("instrument_token", *[term.alias(name) for name, term in terms.items()])
-    checked = _reject(check_values(join_lookup(candles, contracts, _TOKEN)), ~is_count("oi"), "bad_oi")
+    checked = check_values(join_lookup(candles, broadcast_if_small(contracts), _TOKEN))
+    checked = _reject(checked, ~is_count("oi"), "bad_oi")
     return _reject(checked, ~reduce(and_, [F.col(name).isNotNull() for name in terms]), "bad_instrument")
 
 

@@ -107,7 +107,7 @@ def spread_by(rows: DataFrame, period: Column, series: Sequence[str]) -> DataFra
     group = F.pmod(F.xxhash64(period, *series), F.lit(_GROUPS_PER_PERIOD))
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
         return rows.repartition(period, group)
-    return rows.withColumn("_place", F.struct(period, group)).hint("rebalance", "_place").drop("_place")
+    return rows.withColumn("_place", F.hash(period, group)).hint("rebalance", "_place").drop("_place")
 
 
 def calendar_of(rows: DataFrame, column: str = "date") -> Column:

@@ -103,11 +103,11 @@ class KeyedTable:
         order = list(dict.fromkeys([*layout.partitions, *layout.key, layout.version]))
         day = date_of(layout.dated_by)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in layout.schema])
-        placed = typed.withColumns({"date": day, "yyyymm": month_number(day)})
+        place = {"date": day, "yyyymm": month_number(day)}
         if disjoint_files:
-            spread = placed.repartitionByRange(*order)
+            spread = typed.withColumns(place).repartitionByRange(*order)
         else:
-            spread = spread_by(placed, period_start(day, "week"), layout.series)
+            spread = spread_by(typed, period_start(day, "week"), layout.series).withColumns(place)
         appending(spread.sortWithinPartitions(*order)).partitionBy(*layout.partitions).parquet(self.path)
 
     def copy_in(self, rows: DataFrame, disjoint_files: bool = False) -> None:
@@ -123,8 +123,8 @@ class KeyedTable:
         """Make ``rows``, one per key, the current content of their keys, writing only those that change something.
 
         Versions that ``rows`` carry keep their order, and are raised as far as it takes to follow the stored ones.
-        Only the days of ``rows`` are read, and only their series are compared. ``rows`` are read several times, so
-        costly ones should be materialized.
+        Only the days of ``rows`` are read, and only their series are compared, on the days that have stored rows.
+        ``rows`` are read several times, so costly ones should be materialized.
         """
         layout = self.layout
         if layout.version not in rows.columns:
@@ -136,9 +136,9 @@ class KeyedTable:
         days, lowest = rows.agg(F.collect_set(date_of(layout.dated_by)), F.min(layout.version)).first()
         if not days:
             return
-        stored, (highest,) = run_together(
-            self.spark, lambda: self.rows_beside(rows, days), self.rows_on(days).agg(F.max(layout.version)).first
-        )
+        held = self.rows_on(days).agg(F.max(layout.version), F.collect_set("date"))
+        stored, (highest, stored_days) = run_together(self.spark, lambda: self.rows_beside(rows, days), held.first)
         shift = 0 if highest is None else max(0, highest + 1 - lowest)
-        changes = absent_from(rows, layout.current(stored))
+        on_new_day = F.coalesce(date_of(layout.dated_by).isin(sorted(set(days) - set(stored_days))), F.lit(False))
+        changes = absent_from(rows.where(~on_new_day), layout.current(stored)).unionByName(rows.where(on_new_day))
         self.append(changes.withColumn(layout.version, F.col(layout.version).cast("long") + shift))

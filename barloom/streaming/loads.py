@@ -5,14 +5,15 @@ stream's own candles the highest ``candle_seq`` wins, in whatever order files la
 of the candles that it has loaded, and a batch passes on only those that the ledger has no later candle for.
 """
 
-from collections.abc import Callable, Mapping
+import datetime as dt
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.dates import DateRange
-from barloom.jobs.bar_load import different_candles, latest_with_counts, load_bars
+from barloom.jobs.bar_load import different_candles, latest_of_different, load_bars
 from barloom.operators.bars import dated
 from barloom.operators.candles import (
     accepted,
@@ -53,6 +54,17 @@ def derivative_checks(instruments: DataFrame) -> dict[str, Check]:
     }
 
 
+def _enter(ledger: KeyedTable, rows: DataFrame, days: Collection[dt.date], batch_id: int) -> DataFrame:
+    """Append the different candles among a batch's ``rows`` to the ledger, and return them.
+
+    They are read back, which saves finding them again, unless an earlier run of the batch has left its own there.
+    """
+    candles, of_batch = different_candles(rows, ledger.layout), F.col("load_id") == batch_id
+    first_run = ledger.rows_on(days).where(of_batch).isEmpty()
+    ledger.append(candles.withColumn("load_id", F.lit(batch_id)))
+    return ledger.rows_on(days).where(of_batch).select(candles.columns) if first_run else candles
+
+
 @dataclass(frozen=True)
 class CandleStream:
     """A stream into a warehouse, with its checkpoint and ledgers in ``streams/NAME``."""
@@ -78,16 +90,16 @@ class CandleStream:
     def _load_batch(self, table_name: str, checked: DataFrame, batch_id: int, batch_name: str) -> None:
         ledger, checked = self._ledger(table_name), materialize(checked)
         key, rows = list(ledger.layout.key), (as_equity_rows if table_name == _SHARES else as_rows)(accepted(checked))
-        bars = latest_with_counts(rows, ledger.layout)
+        days = distinct_dates(dated(rows))
+        bars = latest_of_different(_enter(ledger, rows, days, batch_id), ledger.layout)
         if batch_id > 0:
-            earlier = ledger.rows_beside(rows, distinct_dates(dated(rows))).where(F.col("load_id") < batch_id)
+            earlier = ledger.rows_beside(rows, days).where(F.col("load_id") < batch_id)
             known = bars.join(earlier.groupBy(key).agg(F.max("ingest_seq").alias("known_seq")), key, "left")
             bars = known.where(F.coalesce(F.col("ingest_seq") > F.col("known_seq"), F.lit(True)))
         quarantine = self.warehouse.folder("quarantine", table_name.removesuffix("_1min"))
         run_together(
             self.warehouse.spark,
             lambda: load_bars(self.warehouse, table_name, materialize(bars), batch_name),
-            lambda: ledger.append(different_candles(rows, ledger.layout).withColumn("load_id", F.lit(batch_id))),
             lambda: append_new(rejected(checked), quarantine),
         )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom import workspace
 from barloom.operators.bars import current_bars
+from barloom.operators.candles import check_futures, check_options
 from barloom.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_lookup
 from barloom.operators.revisions import revision_history
 from barloom.operators.rows import ROWS_PER_TASK_SETTING, absent_from, numbered_within
@@ -17,7 +18,9 @@ from barloom.plans import sql
 from barloom.plans.catalog import all_queries
 from barloom.sources.dataset import read_table
 from barloom.sources.folders import read_folder
-from tests.builders import final_plan, values
+from barloom.sources.keyed_table import KeyedTable
+from barloom.sources.warehouse import Warehouse
+from tests.builders import bar, candle, equity, final_plan, share, table, values
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = all_queries()
@@ -116,6 +119,25 @@ def test_comparing_with_a_table_that_does_not_exist_yet_takes_no_join(spark, tmp
     assert "Join" not in absent_from(rows, missing)._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize(("check", "kind"), [(check_futures, "FUT"), (check_options, "CE")])
+def test_candles_are_not_shuffled_to_meet_a_few_contracts(spark, settings, check, kind):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    contracts = table(spark, "instruments", [share(1, "A1", instrument_type=kind, name="A", expiry="2024-01-25")])
+    plan = final_plan(check(table(spark, "candles", [candle(1, "2024-01-02 09:15:00", 1, oi=1)]), contracts))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_bars_of_new_days_bypass_the_comparison_with_stored_ones(spark, tmp_path, monkeypatch):
+    stored, appended = Warehouse(spark, str(tmp_path)).bars("equity_1min"), []
+    unchanged = bar("A", "2024-01-02 09:15", 1)
+    stored.append(equity(spark, unchanged, bar("A", "2024-01-02 09:16", 1)))
+    monkeypatch.setattr(KeyedTable, "append", lambda _, rows: appended.append(rows))
+    stored.upsert(equity(spark, unchanged, bar("A", "2024-01-02 09:16", 2), bar("A", "2024-01-03 09:15", 3)))
+    plan = final_plan(appended[0])
+    assert plan.index("Union") < plan.index("LeftAnti")
+    assert values(appended[0], "close") == [(2,), (3,)]
+
+
 def test_copies_of_a_bar_are_dropped_before_the_shuffle(spark):
     plan = final_plan(current_bars(copies_of_one_bar(spark, 1000)))
     assert plan.index("Exchange") < plan.index("partial_max_by")
