@@ -6,14 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.dates import DateRange
+from barloom.dates import ALL_DATES, DateRange
 from barloom.jobs.publishing import publish_industry_snapshot
 from barloom.operators.bars import dated, of_symbols
 from barloom.operators.daily import daily_summary
 from barloom.operators.futures import same_minute_basis
 from barloom.operators.intraday import move_alerts
 from barloom.operators.resample import resample_intraday
-from barloom.operators.rows import absent_from, differences
+from barloom.operators.rows import absent_from, differences, gathered_by
 from barloom.schemas import BAR_VALUES, DATE, DOUBLE, FLAG, INT, LONG, TEXT, WALL_CLOCK, schema
 from barloom.sources.folders import read_folder
 from barloom.sources.keyed_table import KeyedTable, Layout
@@ -74,6 +74,18 @@ BASIS_PAIRS = Layout(
 INDUSTRY_TREE = schema(level=INT, industry=TEXT, symbol=TEXT, date=DATE, weight=LONG, daily_return=DOUBLE)
 
 
+class View(KeyedTable):
+    """A table that a stream keeps current. Each batch adds at most one row for a key."""
+
+    def current(self, dates: DateRange = ALL_DATES) -> DataFrame:
+        """The view's content in the date range, found in partitions whose number follows the count of its rows.
+
+        No key has many rows, so dropping replaced ones before the shuffle would only hold whole files in memory.
+        """
+        rows = self.rows(dates)
+        return self.layout.current(gathered_by(rows, self.layout.key, rows.count()))
+
+
 def maintain_view(
     streams: dict[str, DataFrame], derive: Callable[..., DataFrame], layout: Layout, folder: str
 ) -> KeyedTable:
@@ -97,7 +109,7 @@ def maintain_view(
 
     tagged = [rows.withColumn("table", F.lit(name)) for name, rows in streams.items()]
     drain(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), folder, process)
-    return KeyedTable(tagged[0].sparkSession, path, layout)
+    return View(tagged[0].sparkSession, path, layout)
 
 
 def maintain_daily_metrics(rows: DataFrame, folder: str) -> KeyedTable:

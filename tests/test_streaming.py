@@ -14,7 +14,7 @@ from barloom.plans import sql, streams
 from barloom.sources.dataset import stream_table
 from barloom.sources.keyed_table import KeyedTable
 from barloom.streaming import views
-from tests.builders import at, bar, day, member, values
+from tests.builders import at, bar, day, final_plan, member, values
 from tests.comparison import assert_same_table, run_sql
 from tests.landing import Landing, forget_last_commit
 from tests.odd_market import write_market
@@ -102,6 +102,18 @@ def test_a_large_batch_takes_more_tasks_and_leaves_the_session_alone(spark, land
     assert [spark.conf.get(name) for name in names] == before
 
 
+def test_a_large_view_is_aggregated_only_in_partitions_of_bounded_size(spark, landing, settings, tmp_path):
+    job = str(tmp_path / "job")
+    landing.land_bars(*[bar("A", f"2024-01-02 10:{minute:02}", 1) for minute in range(60)])
+    streams.stream_resample_5m(spark, str(landing.folder), folder=job)
+    landing.land_bars(bar("A", "2024-01-02 10:59", 2))
+    view = views.maintain_five_minute_bars(stream_table(spark, str(landing.folder), "equity_1min"), job)
+    settings({ROWS_PER_TASK_SETTING: "1"})
+    _, shuffle, before_shuffle = final_plan(view.current()).partition(", 13), REPARTITION_BY_NUM")
+    assert shuffle and "Aggregate" not in before_shuffle
+    assert values(view.current(), "close") == [(1,)] * 11 + [(2,)]
+
+
 def test_a_file_with_an_old_modification_time_is_not_skipped(landing, run):
     landing.land_bars(bar("A", "2024-01-02 09:15", 1))
     run(streams.stream_daily_metrics)
