@@ -20,6 +20,8 @@ from barloom.schemas import DATE, INT, schema
 from barloom.sources.folders import appending, is_folder, read_months
 from barloom.workspace import run_together
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -98,6 +100,8 @@ class KeyedTable:
         Rows are gathered by week and by groups of series, so a read of a few days skips most of a month, and a single
         day is still written by many tasks. With ``disjoint_files`` they cover separate ranges of keys instead, so a
         read of a few symbols skips most. That takes one more pass, to sample the keys.
+
+        Files are compressed with Zstandard, unless the session names a codec.
         """
         layout = self.layout
         order = list(dict.fromkeys([*layout.partitions, *layout.key, layout.version]))
@@ -108,7 +112,8 @@ class KeyedTable:
             spread = typed.withColumns(place).repartitionByRange(*order)
         else:
             spread = spread_by(typed, period_start(day, "week"), layout.series).withColumns(place)
-        appending(spread.sortWithinPartitions(*order)).partitionBy(*layout.partitions).parquet(self.path)
+        writer = appending(spread.sortWithinPartitions(*order)).partitionBy(*layout.partitions)
+        writer.parquet(self.path, compression=self.spark.conf.get(_CODEC_SETTING, "zstd"))
 
     def copy_in(self, rows: DataFrame, disjoint_files: bool = False) -> None:
         """:meth:`append` those ``rows`` whose key and version aren't stored yet, so that a stopped copy can go on."""

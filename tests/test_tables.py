@@ -44,6 +44,17 @@ def test_files_are_partitioned_and_sorted_by_key(warehouse, small_market):
         assert expiry.startswith("expiry=")
 
 
+@pytest.mark.parametrize(("named", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_files_are_compressed_tightly_unless_the_session_names_a_codec(spark, warehouse, settings, named, used):
+    setting = "spark.sql.parquet.compression.codec"
+    settings({setting: named or "none"})
+    if named is None:
+        spark.conf.unset(setting)
+    stored = warehouse.bars("equity_1min")
+    stored.append(equity(spark, bar("A", JANUARY, 1)))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(stored)} == {used}
+
+
 def test_a_date_range_opens_no_other_month(spark, warehouse):
     stored = warehouse.bars("equity_1min")
     stored.append(equity(spark, bar("A", JANUARY, 1), bar("A", FEBRUARY, 2)))
