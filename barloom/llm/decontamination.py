@@ -41,6 +41,11 @@ _TOKEN = (
 # The sieve is a bitmap of this many 64-bit words, which bounds it at 16 MB for a benchmark of any size.
 _SIEVE_WORDS = 1 << 20
 
+# Arrays of tokens take dozens of times the size of their text, and Spark can't spill them. So a text of more than
+# _UNCUT_BYTES is read in pieces that begin every _PIECE_TOKENS tokens.
+_UNCUT_BYTES = 1 << 16
+_PIECE_TOKENS = 1 << 13
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -86,13 +91,28 @@ def _with_template(rows: DataFrame, text: Column) -> DataFrame:
     return tokens.withColumn("template", _template(F.col("tokens"), F.col("lowered")))
 
 
+def _pieces(text: Column, overlap: int) -> Column:
+    """A whole text as an array of pieces, each with its ``text`` and the number of tokens ``before`` it.
+
+    Cuts fall between tokens, and each piece runs ``overlap`` tokens into the next, so that no window is lost.
+    """
+    # A possessive repetition is a plain loop in Java's matcher, without recursion.
+    step = f"(?:.*?(?:{_TOKEN}))"
+    piece = rf"(?s)\G(?=({step}{{1,{_PIECE_TOKENS + overlap}}}+)){step}{{1,{_PIECE_TOKENS}}}+"
+    cut = F.regexp_extract_all(text, F.lit(piece), 1)
+    return F.transform(
+        F.when(F.octet_length(text) > _UNCUT_BYTES, cut).otherwise(F.array(text)),
+        lambda part, index: F.struct(part.alias("text"), (index * _PIECE_TOKENS).alias("before")),
+    )
+
+
 def _in_window(array: str) -> Column:
     return F.slice(array, F.col("position"), F.col("width"))
 
 
 def _windows(rows: DataFrame) -> DataFrame:
     """A row for each window of ``width`` tokens, with its ``position`` from 1 and its template's hash as ``key``."""
-    last = F.size("tokens") - F.col("width") + 1
+    last = F.size("template") - F.col("width") + 1
     positions = rows.withColumn("position", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
     return positions.withColumn("key", F.xxhash64(_in_window("template")))
 
@@ -131,10 +151,13 @@ def _document_windows(docs: DataFrame, items: DataFrame, rules: MatchRules) -> D
     word = F.pmod("key", F.lit(_SIEVE_WORDS))
     bits = F.expr("shiftleft(1L, int(key >> 32 & 63)) | shiftleft(1L, int(key >> 40 & 63))")
     sieve = items.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    templates = _with_template(docs.select(row_key().alias("row_key"), "text"), F.col("text"))
+    texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
+    pieces = texts.select("row_key", F.inline(_pieces(F.col("text"), rules.window - 1)))
+    templates = _with_template(pieces, F.col("text"))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(widths))))
     passed = windows.join(F.broadcast(sieve), (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits))
-    return passed.select("row_key", "key", "position", _window_values().alias("values"))
+    position = (F.col("before") + F.col("position")).alias("text_position")
+    return passed.select("row_key", "key", position, _window_values().alias("values"))
 
 
 def _union(arrays: Column) -> Column:
@@ -158,16 +181,21 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataF
 
     verbatim = F.col("values") == F.col("item_values")
     swaps = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda token: _is_slot(token["kinds"]))
-    covered = F.sequence("item_position", F.col("item_position") + F.size("kinds") - 1)
     pair = ["row_key", "item_id", "spelling", "item_tokens"]
-    alignments = (
-        hits.where(verbatim | (F.size("kinds") - F.size(swaps) >= rules.min_fixed_words))
-        .groupBy(*pair, (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(
-            _union(swaps).alias("swaps"),
-            _union(covered).alias("covered"),
-            _union(F.when(verbatim, covered)).alias("verbatim"),
-        )
+    # To collect sets, Spark sorts a task's hits with all their columns. So the windows' words are left behind here.
+    evidence = hits.where(verbatim | (F.size("kinds") - F.size(swaps) >= rules.min_fixed_words)).select(
+        *pair,
+        (F.col("text_position") - F.col("item_position")).alias("shift"),
+        "item_position",
+        F.size("kinds").alias("width"),
+        swaps.alias("swaps"),
+        verbatim.alias("is_verbatim"),
+    )
+    covered = F.sequence("item_position", F.col("item_position") + F.col("width") - 1)
+    alignments = evidence.groupBy(*pair, "shift").agg(
+        _union(F.col("swaps")).alias("swaps"),
+        _union(covered).alias("covered"),
+        _union(F.when(F.col("is_verbatim"), covered)).alias("verbatim"),
     )
     consistent = _conflicts(F.col("swaps")) <= rules.max_conflicts
     overlaps = alignments.groupBy(*pair).agg(

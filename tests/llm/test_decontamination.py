@@ -1,9 +1,14 @@
 """The benchmark questions in this file are made up for the test."""
 
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.llm import decontamination
 from barloom.llm.decontamination import canonical_template, drop_contaminated, flag_contamination
+from barloom.session import build_session
 from tests.llm.corpora import by_id, documents, prose, with_columns_named
 
 FORM = """{} walks {} {} to the old market while {} rides {} {} along the river. If {} then waits for {} near the gate,
@@ -79,3 +84,28 @@ def test_a_long_text_that_matches_throughout_is_checked_to_its_end(spark, benchm
     docs = documents(spark, [f"{PASSAGE.upper()}\n" * 1000 + SUM])
     (verdict,) = flag_contamination(docs, benchmark).collect()
     assert (verdict.n_items, verdict.item_id, verdict.matched_tokens, verdict.swapped) == (2, 2, 40, False)
+
+
+@pytest.mark.parametrize("piece_tokens", [1, 11])
+def test_reading_texts_in_pieces_changes_no_verdict(spark, benchmark, monkeypatch, piece_tokens):
+    awkward = "The Ann Lee Bo Cy Di, 1,2.3:4 漢字かな e\u0301 😀 𝐀𝐛 $5\r\n"
+    texts = [text for text, *_ in CASES.values()]
+    docs = documents(spark, [None, "?! ", *texts, *(f"{awkward}{text}. {awkward}" for text in texts)])
+    uncut = by_id(flag_contamination(docs, benchmark))
+    monkeypatch.setattr(decontamination, "_UNCUT_BYTES", 0)
+    monkeypatch.setattr(decontamination, "_PIECE_TOKENS", piece_tokens)
+    assert by_id(flag_contamination(docs, benchmark)) == uncut
+
+
+def check_millions_of_tokens_in_a_small_heap():
+    """Needs a process of its own, since a running session's heap is fixed."""
+    small = {"spark.master": "local[1]", "spark.driver.memory": "512m", "spark.sql.shuffle.partitions": "1"}
+    spark = build_session("barloom-small-heap", small)
+    docs = documents(spark, [PASSAGE]).withColumn("text", F.lpad("text", 8_000_000 + len(PASSAGE), "a b "))
+    (verdict,) = flag_contamination(docs, spark.createDataFrame(ITEMS, BENCHMARK)).collect()
+    assert (verdict.n_items, verdict.item_id, verdict.matched_tokens) == (1, 2, 40)
+
+
+def test_a_text_of_millions_of_tokens_needs_little_memory(pytestconfig):
+    script = f"import {__name__} as module; module.check_millions_of_tokens_in_a_small_heap()"
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True, timeout=600)
